@@ -43,9 +43,14 @@ class SharedFiles:
     """Listings and small text files below a folder, on any file system that Spark can read."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._path = lambda name: spark._jvm.org.apache.hadoop.fs.Path(subfolder(folder, name))
+        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = lambda name: hadoop_path(subfolder(folder, name))
         self._system = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def modified_at(self, name: str) -> int:
+        """When a file or folder last changed, in milliseconds."""
+        return self._system.getFileStatus(self._path(name)).getModificationTime()
+
     def names(self, folder: str) -> list[str]:
         """The entries of a subfolder; none if it does not exist."""
         if not self._system.exists(self._path(folder)):

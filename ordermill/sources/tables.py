@@ -1,8 +1,10 @@
 """Reading the source tables, each a file or folder called ``<name>.parquet``."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.sources.folders import subfolder
+from ordermill.sources.folders import SharedFiles, subfolder
 from ordermill.sources.schemas import SCHEMAS
 
 # A backlog is worked off in micro-batches of about this size, so a restart repeats little work.
@@ -20,7 +22,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     path = subfolder(folder, f"{name}.parquet")
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    found = {column.lower() for column in spark.read.parquet(path).columns}
+    found = _stored_columns(spark, path, SharedFiles(spark, folder).modified_at(f"{name}.parquet"))
     missing = [column for column in table.columns if column not in found]
     if missing:
         raise MissingColumnError(f"{path} lacks the columns: {', '.join(missing)}")
@@ -35,3 +37,9 @@ def read_stream(
     pattern = subfolder(folder, f"{{{name}}}.parquet")
     reader = spark.readStream.schema(SCHEMAS[name])
     return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+
+
+@lru_cache(maxsize=256)
+def _stored_columns(spark: SparkSession, path: str, _modified_at: int) -> frozenset[str]:
+    """Looking takes a Spark job, so the answer is kept for as long as the table is unchanged."""
+    return frozenset(column.lower() for column in spark.read.parquet(path).columns)

@@ -1,5 +1,6 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
+import importlib
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -7,6 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from ordermill.plans.jobs import JOBS
 from ordermill.sources.schemas import SCHEMAS
 
 _DUCKDB_TYPE_NAMES = {
@@ -27,6 +29,17 @@ def duckdb_over(source_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_of(job: str) -> str:
+    """The SQL statement that lies beside a job."""
+    return getattr(importlib.import_module(f"{JOBS[job].__module__}_sql"), job.upper())
+
+
+def sql_rows(source_dir: str | Path, sql: str) -> list[tuple]:
+    """The rows that DuckDB gives for ``sql``."""
+    with duckdb_over(source_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Check that two bags of rows are equal, floats to nine digits."""
     found = _sorted(actual.collect() if isinstance(actual, DataFrame) else actual)
