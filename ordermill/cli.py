@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("source_dir", help="folder with the source tables, as <name>.parquet")
     run.add_argument("--output-dir", help="folder for the tables that the job stores or maintains")
     run.add_argument("--cutoff", type=date.fromisoformat, help="first day left out, as YYYY-MM-DD")
-    run.add_argument("--save-as", metavar="PATH", help="write the result to this new Parquet folder")
+    run.add_argument("--save-as", metavar="PATH", help="a new Parquet folder for the result")
     run.add_argument("--rows", type=int, default=30, help="rows to print if the result isn't saved")
     run.add_argument("--master", help="Spark master, if spark-submit does not set one")
     return parser

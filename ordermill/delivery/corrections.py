@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.delivery.cleaning import clean_deliveries, is_delivered
-from ordermill.operators.hot_keys import HOT_KEY_ROWS, split_hot_keys, with_range_blocks
+from ordermill.operators.hot_keys import split_hot_keys, with_range_blocks
 from ordermill.operators.joins import skew_join
 from ordermill.operators.ranking import latest_per_key
 from ordermill.operators.windows import scan_in_order
@@ -57,16 +57,16 @@ def _newest_records(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return untouched.unionByName(latest_updates(stored.where(~original).unionByName(updates)))
 
 
-def delivery_version_history(updates: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def delivery_version_history(updates: DataFrame) -> DataFrame:
     """List the periods in which each corrected order kept its courier and cancellation state."""
     state = F.struct("runner_id", (~is_delivered()).alias("cancelled")).alias("state")
     states = clean_updates(updates).select("order_id", *UPDATE_ORDER, state)
-    ordinary, hot = split_hot_keys(states, "order_id", hot_key_rows)
+    [ordinary], hot = split_hot_keys([states], "order_id")
     # A resent update follows its twin and changes nothing, so ordinary orders need no distinct.
     history = _versions(ordinary, block=None)
-    if hot is None:
+    if not hot:
         return history
-    in_blocks = with_range_blocks(hot.distinct(), ["order_id", *UPDATE_ORDER])
+    in_blocks = with_range_blocks(hot[0].distinct(), ["order_id", *UPDATE_ORDER])
     return history.unionByName(_versions(in_blocks, F.col("block")))
 
 

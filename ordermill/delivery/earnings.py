@@ -10,13 +10,14 @@ from ordermill.delivery.revenue import EARNINGS_TOTAL, STANDARD_TARIFF, Tariff
 from ordermill.functions.numbers import MONEY_TOTAL, sum_or_zero
 from ordermill.sources.bucketing import IDS_PER_RANGE, ByHash, ByIdRange
 from ordermill.sources.folders import subfolder
+from ordermill.sources.storage import materialize
 from ordermill.sources.versioned import VersionedTable
 
-_ORDERS_SCHEMA = (
+_ORDERS = (
     f"order_id bigint, order_date date, revenue {MONEY_TOTAL}, delivered boolean, "
     "distance_km decimal(10,2), updated_at timestamp_ntz, update_id bigint"
 )
-_DAYS_SCHEMA = (
+_DAYS = (
     f"order_date date, n_orders bigint, revenue {MONEY_TOTAL}, courier_pay {EARNINGS_TOTAL}, "
     f"net_earnings {EARNINGS_TOTAL}"
 )
@@ -26,8 +27,8 @@ _CORRECTABLE = ("delivered", "distance_km", *UPDATE_ORDER)
 class DailyEarnings:
     """Orders, revenue, courier pay and net earnings per day; a delivered order counts once.
 
-    A narrow table of orders is kept beside the days. A refresh corrects the orders and totals
-    their days again, without reading the raw logs.
+    Beside the days lie a narrow table of all orders, written once, and a small one of the
+    corrected orders. A refresh therefore neither reads the raw logs nor rewrites a large table.
     """
 
     def __init__(
@@ -38,12 +39,10 @@ class DailyEarnings:
         ids_per_range: int = IDS_PER_RANGE,
     ):
         self._tariff = tariff
-        self._orders = VersionedTable(
-            spark, subfolder(folder, "orders"), _ORDERS_SCHEMA, ByIdRange("order_id", ids_per_range)
-        )
-        self._days = VersionedTable(
-            spark, subfolder(folder, "days"), _DAYS_SCHEMA, ByHash("order_date", buckets=1)
-        )
+        by_order, whole = ByIdRange("order_id", ids_per_range), ByHash("order_date", buckets=1)
+        self._orders = VersionedTable(spark, subfolder(folder, "orders"), _ORDERS, by_order)
+        self._corrected = VersionedTable(spark, subfolder(folder, "corrected"), _ORDERS, by_order)
+        self._days = VersionedTable(spark, subfolder(folder, "days"), _DAYS, whole)
 
     def initialise(self, items: DataFrame, deliveries: DataFrame, names: DataFrame) -> None:
         """Store all days from the uncorrected logs, unless an earlier run has done so."""
@@ -65,11 +64,14 @@ class DailyEarnings:
         """
         cleaned = clean_updates(updates).withColumn("delivered", is_delivered())
         corrections = latest_updates(cleaned.select("order_id", *_CORRECTABLE))
-        buckets = self._orders.buckets_of(updates)
-        affected = self._orders.read(buckets)
-        stale = _on_days_of(affected.join(corrections, "order_id", "left_semi"))
-        self._orders.rewrite(buckets, _corrected(affected, corrections))
-        fresh = self._totals(self._orders.read().where(stale))
+        orders = self._orders.read(self._orders.buckets_of(updates))
+        updated = materialize(orders.drop(*_CORRECTABLE).join(corrections, "order_id"))
+        self._corrected.merge(updated, lambda stored, new: latest_updates(stored.unionByName(new)))
+
+        stale = _on_days_of(updated)
+        corrected = self._corrected.read().where(stale)
+        uncorrected = self._orders.read().where(stale).join(corrected, "order_id", "left_anti")
+        fresh = self._totals(uncorrected.unionByName(corrected))
         self._days.overwrite(self._days.read().where(~stale).unionByName(fresh))
 
     def read(self) -> DataFrame:
@@ -91,16 +93,6 @@ class DailyEarnings:
         )
 
 
-def _corrected(orders: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Give each order its correction, if that is newer than the one it has."""
-    stamp, record = F.struct(*UPDATE_ORDER), F.struct(*_CORRECTABLE)
-    offered = corrections.select("order_id", stamp.alias("new_stamp"), record.alias("new_record"))
-    newest = F.when(F.col("new_stamp") > stamp, F.col("new_record")).otherwise(record)
-    return orders.join(offered, "order_id", "left").withColumns(
-        {name: newest[name] for name in _CORRECTABLE}
-    )
-
-
 def _on_days_of(orders: DataFrame) -> Column:
     """A never-null filter for the days of ``orders``, as literals by which Parquet skips data."""
     days = {day for (day,) in orders.select("order_date").distinct().collect()}

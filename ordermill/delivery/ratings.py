@@ -1,16 +1,29 @@
 """Customer ratings, and how they relate to waits and couriers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.delivery.cleaning import STARS
 from ordermill.delivery.per_order import handover_summary, item_summary, rating_summary
 from ordermill.delivery.trips import rounded_speed
+from ordermill.functions.numbers import weighted_mean
 from ordermill.functions.times import minute_field, whole_minutes_between
 from ordermill.operators.effects import crossed_effects
-from ordermill.operators.joins import skew_join
+from ordermill.operators.hot_keys import Join, within_each_key
 from ordermill.sources.storage import materialize
 
+_REPORT_COLUMNS = [
+    "order_id",
+    "customer_id",
+    "runner_id",
+    "rating",
+    "pickup_time",
+    "time_btwn_order_pickup_min",
+    "duration_min",
+    "avg_speed_km_per_min",
+    "num_pizzas",
+]
+
 
 def delivery_report(
     items: DataFrame, deliveries: DataFrame, ratings: DataFrame, corrected: bool = False
@@ -23,35 +36,33 @@ def delivery_report(
     both whole.
     """
     duration = "duration_min_corrected" if corrected else "duration_min"
-    wait = whole_minutes_between(F.col("order_time"), F.col("pickup_time"))
-    ordered = items.groupBy("order_id", "customer_id", "order_time").agg(
-        F.count("pizza_id").alias("n_pizzas")
-    )
-    trips = deliveries.groupBy(
-        "order_id",
-        "runner_id",
-        "pickup_time",
-        F.col(duration).alias("duration_min"),
-        rounded_speed(duration).alias("avg_speed_km_per_min"),
-    ).agg(F.count("*").alias("n_handovers"))
-    rated = ratings.groupBy("order_id", "rating").agg(F.count("*").alias("n_ratings"))
-    combinations = F.col("n_pizzas") * F.col("n_handovers") * F.col("n_ratings")
-    return (
-        skew_join(skew_join(trips, rated, "order_id"), ordered, "order_id")
-        .groupBy(
-            "order_id",
-            "customer_id",
-            "runner_id",
-            "rating",
-            "pickup_time",
-            (wait if corrected else minute_field(wait))
-            .try_cast("int")
-            .alias("time_btwn_order_pickup_min"),
-            "duration_min",
-            "avg_speed_km_per_min",
+    minutes = whole_minutes_between(F.col("order_time"), F.col("pickup_time"))
+    wait = (minutes if corrected else minute_field(minutes)).try_cast("int")
+
+    def report(
+        join: Join, items: DataFrame, deliveries: DataFrame, ratings: DataFrame
+    ) -> DataFrame:
+        ordered = items.groupBy("order_id", "customer_id", "order_time").agg(
+            F.count("pizza_id").alias("n_pizzas")
         )
-        .agg(F.sum(combinations).alias("num_pizzas"))
-    )
+        trips = deliveries.groupBy("order_id", "runner_id", "pickup_time", "distance_km", duration)
+        lines = (
+            join(ordered, trips.count())
+            .groupBy(
+                "order_id",
+                "customer_id",
+                "runner_id",
+                "pickup_time",
+                wait.alias("time_btwn_order_pickup_min"),
+                F.col(duration).alias("duration_min"),
+                rounded_speed(duration).alias("avg_speed_km_per_min"),
+            )
+            .agg(F.sum(F.col("n_pizzas") * F.col("count")).alias("n_pizzas"))
+        )
+        rated = join(lines, ratings.groupBy("order_id", "rating").count())
+        return rated.withColumn("num_pizzas", F.col("n_pizzas") * F.col("count"))
+
+    return within_each_key([items, deliveries, ratings], "order_id", report).select(_REPORT_COLUMNS)
 
 
 def rating_by_wait(
@@ -74,6 +85,31 @@ def rating_by_wait(
     )
 
 
+def reorder_rate_by_rating(items: DataFrame, ratings: DataFrame, days: int = 30) -> DataFrame:
+    """Give, by an order's lowest valid rating, how often its customer orders again.
+
+    ``stars`` is null for unrated orders. A reorder comes 1 to ``days`` days later, and orders too
+    recent to have had that long are left out. The window sees a customer's days, not their orders.
+    """
+    day = F.col("day")
+    orders = item_summary(items).dropna(subset=["customer_id", "order_time"])
+    per_day = materialize(
+        orders.join(rating_summary(ratings, F.min("rating").alias("stars")), "order_id", "left")
+        .groupBy("customer_id", F.unix_date(F.to_date("order_time")).alias("day"), "stars")
+        .count()
+    )
+    soon_after = Window.partitionBy("customer_id").orderBy(day).rangeBetween(1, days)
+    return (
+        per_day.withColumn("reordered", F.count("*").over(soon_after) > 0)
+        .where(day + days <= per_day.agg(F.max(day)).scalar())
+        .groupBy("stars")
+        .agg(
+            F.sum("count").alias("n_orders"),
+            weighted_mean(F.col("reordered"), F.col("count")).alias("reorder_rate"),
+        )
+    )
+
+
 def adjusted_runner_ratings(
     items: DataFrame, deliveries: DataFrame, ratings: DataFrame, penalty: float = 10.0
 ) -> DataFrame:

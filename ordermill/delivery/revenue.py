@@ -1,16 +1,21 @@
-"""Revenue and earnings. An item counts once for each delivered handover of its order."""
+"""Revenue and courier pay. A delivered item counts once per delivered handover of its order."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.delivery.cleaning import is_delivered
-from ordermill.delivery.per_order import delivered_items, delivery_counts
+from ordermill.delivery.per_order import (
+    delivered_items,
+    delivery_counts,
+    handover_summary,
+    item_summary,
+)
 from ordermill.functions.numbers import MONEY_TOTAL, sum_or_zero
-from ordermill.functions.parsing import LIST_SEPARATOR, split_list
+from ordermill.functions.parsing import CANCELLED_SUFFIX, LIST_SEPARATOR, split_list
 from ordermill.functions.times import month_start
 
 EARNINGS_TOTAL = "decimal(24,3)"
@@ -106,26 +111,82 @@ def revenue_rollup(
 ) -> DataFrame:
     """Give delivered items, customers and revenue by month and pizza, by each alone and in total.
 
-    Items are first reduced per customer, since the cube repeats its input once per level.
+    A distinct count inside a cube would shuffle every customer once per level. Instead, one row
+    of each customer is marked for every group that they belong to, and the cube adds up the marks.
     """
+
+    def first_row_per(*keys: str) -> Column:
+        rows = Window.partitionBy("customer_id", *keys).orderBy("order_month", "pizza_name")
+        return F.row_number().over(rows) == 1
+
+    # In the order of the cube's grouping ids.
+    marks = {
+        "month_pizza": F.lit(True),
+        "month": first_row_per("order_month"),
+        "pizza": first_row_per("pizza_name"),
+        "total": first_row_per(),
+    }
     dated = items.withColumn("order_month", month_start(F.col("order_time")))
     per_customer = (
         delivered_items(dated, deliveries)
         .join(names, "pizza_id")
         .groupBy("order_month", "pizza_name", "customer_id")
         .agg(F.sum("times_delivered").alias("n"))
-        .withColumn("value", F.col("n") * tariff.price())
+        .repartition("customer_id")
+        .withColumns({"value": F.col("n") * tariff.price(), **marks})
     )
-    level = F.lit(["month_pizza", "month", "pizza", "total"])[F.grouping_id()]
+    marked = F.array(*marks)[F.grouping_id()]
     cube = per_customer.cube("order_month", "pizza_name").agg(
-        level.alias("level"),
+        F.lit(list(marks))[F.grouping_id()].alias("level"),
         F.sum("n").alias("n_items"),
-        F.count_distinct("customer_id").alias("n_customers"),
+        F.count(F.when(marked, F.col("customer_id"))).alias("n_customers"),
         F.sum("value").cast(MONEY_TOTAL).alias("revenue"),
     )
     return cube.select("level", "order_month", "pizza_name", "n_items", "n_customers", "revenue")
 
 
+def revenue_lost_to_cancellations(
+    items: DataFrame, deliveries: DataFrame, names: DataFrame, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
+    """Total, by month and cause, the orders whose every handover was cancelled.
+
+    The ``cause`` is the word before the end of the note, such as ``'Kitchen'``, or else null. An
+    order with several takes the first in the alphabet.
+    """
+    word = F.regexp_extract("cancellation", rf"(?<!\S)(\S+) {CANCELLED_SUFFIX}\z", 1)
+    causes = handover_summary(deliveries, F.min(F.nullif(word, F.lit(""))).alias("cause"))
+    priced = items.join(tariff.price_list(names), "pizza_id", "left")
+    return (
+        item_summary(priced, F.sum("price").alias("value"))
+        .join(causes.where(~F.col("delivered")), "order_id")
+        .groupBy(month_start(F.col("order_time")).alias("order_month"), "cause")
+        .agg(
+            F.count("*").alias("n_orders"),
+            F.sum("n_items").alias("n_items"),
+            sum_or_zero("value").cast(MONEY_TOTAL).alias("lost_revenue"),
+        )
+    )
+
+
+def runner_weekly_pay(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+    """State each courier's pay for each week from Monday, null for trips without a pickup.
+
+    A courier is paid once per delivered order, for the greatest distance that they entered.
+    ``n_unmeasured`` counts the trips that cannot be paid until their distance is corrected.
+    """
+    trips = (
+        deliveries.where(is_delivered() & F.col("runner_id").isNotNull())
+        .groupBy("runner_id", "order_id")
+        .agg(F.min("pickup_time").cast("date").alias("day"), F.max("distance_km").alias("km"))
+    )
+    return trips.groupBy("runner_id", F.trunc("day", "week").alias("week_start")).agg(
+        F.count("*").alias("n_trips"),
+        F.count_if(F.isnull("km")).alias("n_unmeasured"),
+        sum_or_zero("km").alias("total_km"),
+        (sum_or_zero("km") * F.lit(tariff.pay_per_km)).cast(EARNINGS_TOTAL).alias("pay"),
+    )
+
+
 def _order_values(items: DataFrame, names: DataFrame, tariff: Tariff) -> DataFrame:
     priced = items.join(tariff.price_list(names), "pizza_id")
     return priced.groupBy("order_id").agg(F.sum("price").alias("value"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.delivery.cleaning import is_delivered
 from ordermill.operators.graphs import connected_components
+from ordermill.operators.hot_keys import Join, within_each_key
 from ordermill.operators.joins import skew_join
 from ordermill.sources.storage import materialize
 
@@ -18,9 +19,8 @@ def regular_couriers(
     min_share: Fraction = Fraction(1, 5),
 ) -> DataFrame:
     """Link each customer to the couriers who bring enough of their orders, in number and share."""
-    customers = items.select("order_id", "customer_id").dropna().distinct()
-    couriers = deliveries.where(is_delivered()).select("order_id", "runner_id").dropna().distinct()
-    shared = skew_join(customers, couriers, "order_id").groupBy("customer_id", "runner_id").count()
+    served = within_each_key([items, deliveries], "order_id", _who_served_whom)
+    shared = served.groupBy("customer_id", "runner_id").count()
     totals = shared.groupBy("customer_id").agg(F.sum("count").alias("total"))
     count, total = F.col("count"), F.col("total")
     return (
@@ -45,3 +45,9 @@ def delivery_territories(links: DataFrame) -> DataFrame:
     return skew_join(parties, connected_components(edges), "node", "left").select(
         "kind", "party_id", F.coalesce("component", "node").alias("territory_id")
     )
+
+
+def _who_served_whom(join: Join, items: DataFrame, deliveries: DataFrame) -> DataFrame:
+    customers = items.select("order_id", "customer_id").dropna().distinct()
+    couriers = deliveries.where(is_delivered()).select("order_id", "runner_id").dropna().distinct()
+    return join(customers, couriers)

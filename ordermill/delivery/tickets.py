@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.delivery.catalogue import parsed_recipes
+from ordermill.delivery.cleaning import is_modified
 from ordermill.functions.parsing import LIST_SEPARATOR, parse_id_list, split_list
 from ordermill.operators.lookups import translate_ids
 from ordermill.operators.ranking import number_rows
@@ -43,16 +44,21 @@ def kitchen_ingredient_lists(
 ) -> DataFrame:
     """List what goes on each pizza, by name, as in ``'capers, 2x rocket'``.
 
-    That is its recipe less its exclusions, plus all its extras.
+    That is its recipe less its exclusions, plus all its extras. Most pizzas are ordered as they
+    come, and their list is written once per recipe.
     """
-    recipe = F.coalesce("recipe", F.array())
-    kept = F.filter(recipe, lambda topping: ~F.array_contains("excluded", topping))
-    portions = F.concat(kept, parse_id_list(F.col("extras")))
-    pizzas = items.join(parsed_recipes(recipes), "pizza_id", "left").withColumn(
-        "excluded", parse_id_list(F.col("exclusions"))
-    )
-    return translate_ids(pizzas, {"portions": portions}, toppings).select(
-        "order_id", "pizza_id", _tally(F.col("portions")).alias("ingredients")
+    listed = _tally(F.col("portions"))
+    standards = translate_ids(parsed_recipes(recipes), {"portions": F.col("recipe")}, toppings)
+    pizzas = items.join(
+        standards.select("pizza_id", "recipe", listed.alias("standard")), "pizza_id", "left"
+    ).withColumn("excluded", parse_id_list(F.col("exclusions")))
+
+    kept = F.filter("recipe", lambda topping: ~F.array_contains("excluded", topping))
+    portions = F.concat(F.coalesce(kept, F.array()), parse_id_list(F.col("extras")))
+    changed = F.when(is_modified(), portions).otherwise(F.array())
+    ingredients = F.when(is_modified(), listed).otherwise(F.coalesce("standard", F.lit("")))
+    return translate_ids(pizzas, {"portions": changed}, toppings).select(
+        "order_id", "pizza_id", ingredients.alias("ingredients")
     )
 
 
@@ -62,4 +68,6 @@ def _tally(portions: Column) -> Column:
         return F.when(count > 1, F.concat(count, F.lit("x "), name)).otherwise(name)
 
     each_once = F.sort_array(F.array_distinct(portions))
-    return F.array_join(F.transform(each_once, with_count), LIST_SEPARATOR)
+    has_repeats = F.size(F.array_distinct(portions)) < F.size(portions)
+    entries = F.when(has_repeats, F.transform(each_once, with_count)).otherwise(each_once)
+    return F.array_join(entries, LIST_SEPARATOR)

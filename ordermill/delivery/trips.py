@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.delivery.cleaning import is_delivered
 from ordermill.functions.numbers import rounded_mean, rounded_ratio
 from ordermill.functions.times import period_number, plus_minutes, whole_seconds_between
+from ordermill.operators.hot_keys import Join, split_hot_keys, within_each_key
 from ordermill.operators.intervals import interval_boundaries
 from ordermill.operators.joins import skew_join
 from ordermill.operators.ranking import ascending, lower_median
@@ -16,7 +17,9 @@ _TWO_PLACES = "decimal(10,2)"
 
 def rounded_speed(minutes: str) -> Column:
     """``distance_km`` per minute, to two places; null for zero minutes."""
-    return rounded_ratio(F.col("distance_km"), F.col(minutes)).cast(_TWO_PLACES)
+    # Scaled to whole numbers, which divide far faster than decimals.
+    distance = (F.col("distance_km") * 100).cast("bigint")
+    return rounded_ratio(distance, F.col(minutes).cast("bigint") * 100).cast(_TWO_PLACES)
 
 
 def distance_by_customer(items: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -25,22 +28,22 @@ def distance_by_customer(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     ``avg_distance_km`` weighs every handover by its number of items. ``avg_distance_km_corrected``
     counts each distance of an order once.
     """
-    travelled = (
-        deliveries.groupBy("order_id")
-        .agg(
+
+    def customer_orders(join: Join, items: DataFrame, deliveries: DataFrame) -> DataFrame:
+        travelled = deliveries.groupBy("order_id").agg(
             F.count("distance_km").alias("handovers"),
             F.sum("distance_km").alias("handover_km"),
             F.count_distinct("distance_km").alias("trips"),
             F.sum_distinct("distance_km").alias("trip_km"),
         )
-        .where(F.col("trips") > 0)
-    )
-    ordered = items.groupBy("order_id", "customer_id").count()
+        ordered = items.groupBy("order_id", "customer_id").count()
+        return join(ordered, travelled.where(F.col("trips") > 0))
+
     size = F.col("count")
     per_item = rounded_ratio(F.sum(size * F.col("handover_km")), F.sum(size * F.col("handovers")))
     per_trip = rounded_ratio(F.sum("trip_km"), F.sum("trips"))
     return (
-        skew_join(ordered, travelled, "order_id")
+        within_each_key([items, deliveries], "order_id", customer_orders)
         .groupBy("customer_id")
         .agg(
             per_item.cast(_TWO_PLACES).alias("avg_distance_km"),
@@ -95,16 +98,24 @@ def speed_outliers(deliveries: DataFrame, factor: int = 3) -> DataFrame:
 def runner_trip_overlap(deliveries: DataFrame) -> DataFrame:
     """Measure how often each courier carries several orders at once, and their time on the road.
 
-    This sweeps over the instants at which trips begin and end, one week of a courier per task.
-    Trips that only touch do not overlap.
+    This sweeps over the instants at which trips begin and end; trips that only touch do not
+    overlap. An ordinary courier is swept in one task, and a very busy account week by week.
     """
+    [ordinary], hot = split_hot_keys([deliveries], "runner_id")
+    overlaps = _sweep_trips(ordinary.repartition("runner_id"), block=None)
+    if not hot:
+        return overlaps
+    return overlaps.unionByName(_sweep_trips(hot[0], period_number(F.col("instant"), days=7)))
+
+
+def _sweep_trips(deliveries: DataFrame, block: Column | None) -> DataFrame:
     trips = _timed_trips(deliveries.where(F.col("pickup_time").isNotNull()), "pickup_time")
     trips = trips.withColumn("arrival", plus_minutes(F.col("pickup_time"), F.col("duration_min")))
     timeline = scan_in_order(
         interval_boundaries(trips, ["runner_id"], "pickup_time", "arrival"),
         ["runner_id"],
         ["instant"],
-        period_number(F.col("instant"), days=7),
+        block,
         totals={"under_way": F.col("starts") - F.col("ends")},
         following={"next": F.struct("instant", "ends")},
     )

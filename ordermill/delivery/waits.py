@@ -13,8 +13,8 @@ from ordermill.functions.times import (
     seconds_between,
     whole_minutes_between,
 )
+from ordermill.operators.hot_keys import Join, within_each_key
 from ordermill.operators.intervals import interval_boundaries
-from ordermill.operators.joins import skew_join
 from ordermill.operators.ranking import ascending
 
 # Estimated quantiles are off by at most one in this many ranks.
@@ -27,13 +27,18 @@ def pickup_minutes_by_runner(items: DataFrame, deliveries: DataFrame) -> DataFra
     ``avg_minutes`` is the original reading, in which a wait of 75 minutes counts as 15.
     ``avg_minutes_corrected`` counts the whole wait. Sorted by courier.
     """
-    per_field = (
-        _item_waits(items, deliveries)
-        .groupBy("runner_id", "order_id", minute_field(F.col("minutes")).alias("field"))
-        .agg(F.sum_distinct("minutes").alias("total"), F.count_distinct("minutes").alias("waits"))
-    )
+
+    def distinct_waits(join: Join, items: DataFrame, deliveries: DataFrame) -> DataFrame:
+        minutes = F.col("minutes")
+        return (
+            _item_waits(join, items, deliveries)
+            .groupBy("runner_id", "order_id", minute_field(minutes).alias("field"))
+            .agg(F.sum_distinct(minutes).alias("total"), F.count_distinct(minutes).alias("waits"))
+        )
+
     return (
-        per_field.groupBy("runner_id")
+        within_each_key([items, deliveries], "order_id", distinct_waits)
+        .groupBy("runner_id")
         .agg(
             F.avg("field").alias("avg_minutes"),
             F.try_divide(F.sum("total"), F.sum("waits")).alias("avg_minutes_corrected"),
@@ -48,18 +53,22 @@ def prep_time_by_order_size(items: DataFrame, deliveries: DataFrame) -> DataFram
     An item counts once for each pickup of its order. ``avg_minutes`` drops the full hours of each
     wait, as the original report does, and ``avg_minutes_corrected`` keeps them.
     """
-    minutes, pairs = F.col("minutes"), F.col("n_pairs")
-    orders = (
-        _item_waits(items, deliveries)
-        .groupBy("order_id")
-        .agg(
-            F.sum(pairs).alias("num_pizzas"),
-            weighted_mean(minute_field(minutes), pairs).alias("field"),
-            weighted_mean(minutes, pairs).alias("elapsed"),
+
+    def order_means(join: Join, items: DataFrame, deliveries: DataFrame) -> DataFrame:
+        minutes, pairs = F.col("minutes"), F.col("n_pairs")
+        return (
+            _item_waits(join, items, deliveries)
+            .groupBy("order_id")
+            .agg(
+                F.sum(pairs).alias("num_pizzas"),
+                weighted_mean(minute_field(minutes), pairs).alias("field"),
+                weighted_mean(minutes, pairs).alias("elapsed"),
+            )
         )
-    )
+
     return (
-        orders.groupBy("num_pizzas")
+        within_each_key([items, deliveries], "order_id", order_means)
+        .groupBy("num_pizzas")
         .agg(F.avg("field").alias("avg_minutes"), F.avg("elapsed").alias("avg_minutes_corrected"))
         .orderBy("num_pizzas")
     )
@@ -108,15 +117,15 @@ def _order_waits(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     return orders.select("order_time", "first_pickup")
 
 
-def _item_waits(items: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The ``minutes`` from each order time to each pickup, and how many ``n_pairs`` of rows agree."""
+def _item_waits(join: Join, items: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The ``minutes`` from each order time to each pickup, which ``n_pairs`` of rows share."""
     ordered = items.groupBy("order_id", "order_time").agg(F.count("*").alias("n_items"))
     collected = (
         deliveries.where(F.col("pickup_time").isNotNull())
         .groupBy("order_id", "runner_id", "pickup_time")
         .agg(F.count("*").alias("n_handovers"))
     )
-    return skew_join(ordered, collected, "order_id").select(
+    return join(ordered, collected).select(
         "order_id",
         "runner_id",
         whole_minutes_between(F.col("order_time"), F.col("pickup_time")).alias("minutes"),

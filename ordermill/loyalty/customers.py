@@ -37,7 +37,7 @@ def customer_loyalty_profile(
 
 
 def visit_streaks(purchases: DataFrame) -> DataFrame:
-    """Find each customer's runs of daily visits: their number, the first longest, the widest gap."""
+    """Count each customer's runs of daily visits, and find the longest run and absence."""
     days = Window.partitionBy("customer_id").orderBy("order_date")
     visits = attributed(purchases).select("customer_id", "order_date").distinct()
     # Within a run, the date and the visit's number grow in step, so their difference names the run.

@@ -139,8 +139,10 @@ def member_cohort_retention(purchases: DataFrame, members: DataFrame) -> DataFra
 def _nearest_to_joining(
     purchases: DataFrame, menu: DataFrame, members: DataFrame, *sides: Nearest
 ) -> DataFrame:
-    named = menu_purchases(purchases, menu)
-    return as_of_join(named, members, "customer_id", "order_date", "join_date", sides)
+    # Names are looked up last, so that they do not travel through the shuffles.
+    on_menu = purchases.join(menu, "product_id", "left_semi")
+    nearest = as_of_join(on_menu, members, "customer_id", "order_date", "join_date", sides)
+    return menu_purchases(nearest, menu)
 
 
 def _with_join_month(members: DataFrame) -> DataFrame:

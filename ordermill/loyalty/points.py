@@ -99,7 +99,7 @@ def points_balances(
     members: DataFrame,
     scheme: PointsScheme = STANDARD_SCHEME,
 ) -> DataFrame:
-    """Give each buying member's items, points and last visit. ``purchases`` may be a stream."""
+    """Give each buying member's items, points and last visit."""
     return (
         member_earnings(purchases, menu, members, scheme)
         .groupBy("customer_id")

@@ -23,13 +23,9 @@ def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
     Undated purchases are the first day only of a customer who has no dated one.
     """
-    first_bought = (
-        menu_purchases(purchases, menu)
-        .groupBy("customer_id", "product_name")
-        .agg(F.min("order_date").alias("first_bought"))
-    )
-    earliest = best_per_group(first_bought, "customer_id", F.asc_nulls_last("first_bought"))
-    return earliest.select("customer_id", "product_name")
+    tried = purchases.groupBy("customer_id", "product_id").agg(F.min("order_date").alias("since"))
+    first = best_per_group(menu_purchases(tried, menu), "customer_id", F.asc_nulls_last("since"))
+    return first.select("customer_id", "product_name").distinct()
 
 
 def product_popularity(purchases: DataFrame, menu: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Inputs that let a linear model follow curves, the clock and the record of a customer or courier."""
+"""Inputs that let a linear model follow curves, the clock and people's track records."""
 
 import math
 from collections.abc import Sequence

@@ -6,7 +6,7 @@ Scoring is then ordinary generated code, and works on a stream as it does on a t
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,9 +41,8 @@ def _as_number(feature: Column) -> Column:
 
 
 def _examples(rows: DataFrame, label: Column, features: Sequence[Column]) -> DataFrame:
-    named = {f"x{index}": _as_number(feature) for index, feature in enumerate(features)}
-    numbers = rows.withColumns({"label": label.cast("double"), **named})
-    return VectorAssembler(inputCols=list(named), outputCol="features").transform(numbers)
+    vector = array_to_vector(F.array(*map(_as_number, features)))
+    return rows.select(label.cast("double").alias("label"), vector.alias("features"))
 
 
 def _weighted_sum(

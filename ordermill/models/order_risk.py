@@ -84,5 +84,6 @@ def _backtest(
 
     records = [F.col(f"{party}_record") for party in parties]
     risk = fit_probability(examples.where("is_training"), F.col(label), [*features, *records])
-    predictions = examples.where(~F.col("is_training")).select("order_id", label, risk.alias("risk"))
+    held_out = examples.where(~F.col("is_training"))
+    predictions = held_out.select("order_id", label, risk.alias("risk"))
     return Backtest(predictions, risk_quality(predictions, label))

@@ -1,6 +1,12 @@
-"""Tools for giving the few oversized groups of a table a plan of their own."""
+"""Giving the few oversized groups of a table a plan of their own.
 
-from collections.abc import Sequence
+The cheapest plan for work within a key shuffles each table once, by that key, and does everything
+else in place. It also puts each key in one task. A plan that is safe for any key needs several
+more shuffles. So the hot keys are set apart, and only their rows pay for the safe plan.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,29 +14,51 @@ from pyspark.sql import functions as F
 from ordermill.operators.joins import skew_join
 from ordermill.sources.storage import materialize
 
-# A key with about this many rows, or more, is spread over several tasks.
+# A key with about this many rows, or more, is spread over several tasks. A session can change it.
 HOT_KEY_ROWS = 50_000
+HOT_KEY_ROWS_SETTING = "spark.ordermill.hotKeyRows"
 
 _PROBES_PER_HOT_KEY = 50
-_COPIES_PER_CHUNK = 10_000
+_MIN_COPIES_PER_CHUNK = 10_000
+
+Join = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def split_hot_keys(
-    rows: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS
-) -> tuple[DataFrame, DataFrame | None]:
-    """Divide ``rows`` into those of ordinary keys and those of hot keys, if there are any.
+    tables: Sequence[DataFrame], key: str
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Divide each table into the rows of ordinary keys and those of keys that are hot overall.
 
-    Every row lands on one side, together with all others of its key. Key sizes are estimated from
-    a probe of the key column; a misjudged key gets the slower plan but the same result.
+    Every row lands on one side, together with all others of its key. The second list is empty if
+    no key is hot. Key sizes are estimated from a probe of the key column; a misjudged key gets
+    the slower plan but the same result.
     """
-    probe_rate = min(1.0, _PROBES_PER_HOT_KEY / hot_key_rows)
-    sizes = rows.select(key).sample(probe_rate, seed=0).groupBy(key).count()
-    hot = sizes.where(F.col("count") >= probe_rate * hot_key_rows).select(key)
+    limit = int(tables[0].sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    probe_rate = min(1.0, _PROBES_PER_HOT_KEY / limit)
+    keys = reduce(DataFrame.union, (table.select(key) for table in tables))
+    sizes = keys.sample(probe_rate, seed=0).dropna().groupBy(key).count()
+    hot = sizes.where(F.col("count") >= probe_rate * limit).select(key)
     if hot.isEmpty():
-        return rows, None
+        return list(tables), []
     # Stored, so that both sides see the same keys even when tasks are repeated.
     hot = materialize(hot)
-    return skew_join(rows, hot, key, "left_anti"), skew_join(rows, hot, key, "left_semi")
+    return (
+        [skew_join(table, hot, key, "left_anti") for table in tables],
+        [skew_join(table, hot, key, "left_semi") for table in tables],
+    )
+
+
+def within_each_key(
+    tables: Sequence[DataFrame], key: str, compute: Callable[..., DataFrame]
+) -> DataFrame:
+    """Apply ``compute(join, *tables)``, whose aggregations and joins all stay within a ``key``.
+
+    ``join`` is an inner join on the key. For ordinary keys neither it nor the aggregations
+    shuffle again. For hot keys each aggregation combines before its shuffle and each join is split.
+    """
+    ordinary, hot = split_hot_keys(tables, key)
+    result = compute(lambda a, b: a.join(b, key), *(table.repartition(key) for table in ordinary))
+    return result.unionByName(compute(partial(skew_join, keys=key), *hot)) if hot else result
 
 
 def with_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -44,11 +72,11 @@ def expand_copies(rows: DataFrame, copies: str) -> DataFrame:
 
     The copies are dealt out in chunks, so a row with billions of them occupies many tasks.
     """
-    starts = F.sequence(F.lit(1).cast("bigint"), copies, F.lit(_COPIES_PER_CHUNK))
-    chunks = rows.withColumn("_first", F.explode(starts))
+    size = F.greatest(F.ceil(F.sqrt(copies)), F.lit(_MIN_COPIES_PER_CHUNK))
+    chunks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, size)))
     # A fixed task count, since adaptive execution would merge the tiny chunk rows into one task.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    last = F.least(F.col("_first") + (_COPIES_PER_CHUNK - 1), copies)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last = F.least(F.col("_first") + size - 1, copies)
     return (
         chunks.repartition(tasks, *chunks.columns)
         .withColumn("copy", F.explode(F.sequence("_first", last)))

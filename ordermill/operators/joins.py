@@ -18,7 +18,8 @@ def skew_join(
     A side that Spark measures to be small is still broadcast.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Only an inner join can have
-    its right side split too, so reduce ``right`` to one row per key for the others.
+    its right side split too, so reduce ``right`` to one row per key for the others. Two of these
+    joins on the same key need an aggregation between them, or they share a shuffle after all.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot split the hot keys of a {how} join")

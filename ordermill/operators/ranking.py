@@ -6,12 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import quotient
-from ordermill.operators.hot_keys import (
-    HOT_KEY_ROWS,
-    expand_copies,
-    split_hot_keys,
-    with_range_blocks,
-)
+from ordermill.operators.hot_keys import expand_copies, split_hot_keys, with_range_blocks
 from ordermill.operators.joins import skew_join
 from ordermill.operators.windows import scan_in_order
 
@@ -52,22 +47,20 @@ def latest_per_key(
     return latest.select(key, "latest.*", *summed).select(*rows.columns)
 
 
-def number_rows(
-    rows: DataFrame, key: str, order: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def number_rows(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Number the rows of each non-null ``key`` from 1 in ``order``, with nulls last.
 
     Returns ``key``, ``order`` and ``number``. Ordinary keys take one window. The rows of a hot
     key are collapsed to counts, numbered range by range and expanded again.
     """
-    ordinary, hot = split_hot_keys(rows.select(key, *order), key, hot_key_rows)
+    [ordinary], hot = split_hot_keys([rows.select(key, *order)], key)
     window = Window.partitionBy(key).orderBy(*ascending(*order))
     numbered = ordinary.withColumn("number", F.row_number().over(window).cast("bigint"))
-    if hot is None:
+    if not hot:
         return numbered
 
     nulls_last = [part for name in order for part in (F.isnull(name).alias(f"no_{name}"), name)]
-    counted = hot.groupBy(key, *order).count().withColumn("position", F.struct(*nulls_last))
+    counted = hot[0].groupBy(key, *order).count().withColumn("position", F.struct(*nulls_last))
     through = scan_in_order(
         with_range_blocks(counted, [key, "position"]),
         [key],
@@ -85,11 +78,11 @@ def lower_median(rows: DataFrame, key: str, value: str) -> DataFrame:
 
     Only a histogram is sorted, so this suits values of limited precision, such as rounded ones.
     """
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(key, value).count()
+    histogram = rows.groupBy(key, value).agg(F.count(value).alias("count"))
     group = Window.partitionBy(key)
     reaches_half = 2 * F.sum("count").over(group.orderBy(value)) >= F.sum("count").over(group)
     upper_half = histogram.withColumn("reaches_half", reaches_half).where("reaches_half")
-    return upper_half.groupBy(key).agg(F.min(value).alias("median"))
+    return upper_half.where(F.col("count") > 0).groupBy(key).agg(F.min(value).alias("median"))
 
 
 def quantile_bounds(rows: DataFrame, key: str, value: str, bands: int) -> DataFrame:

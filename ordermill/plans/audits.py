@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.delivery import corrections
 from ordermill.plans.inputs import load
+from ordermill.quality import formats
 from ordermill.quality.integrity import audit_lookup, audit_orders, audit_pickup_times
 from ordermill.quality.quarantine import PARSERS, quarantine
 from ordermill.sources.folders import output_folder, subfolder
@@ -21,6 +22,11 @@ def quarantine_bad_values(
     return reduce(DataFrame.unionByName, listings)
 
 
+def raw_format_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The formats in which couriers type their values, and which of them can be read."""
+    return formats.raw_format_profile(*load(spark, source_dir, "runner_orders"))
+
+
 def source_integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many source rows dangle, repeat or cannot be true, rule by rule."""
     items, deliveries, ratings = load(spark, source_dir, "items", "deliveries", "ratings")

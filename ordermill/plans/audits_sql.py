@@ -28,6 +28,17 @@ lists AS (
 SELECT * FROM unreadable WHERE raw_value NOT IN ('', 'null')
 """
 
+RAW_FORMAT_PROFILE = f"""
+SELECT column_name, regexp_replace(text, '[0-9]', '9', 'g') AS shape, count(*) AS n_values,
+    count(typed) AS n_readable
+FROM (
+    SELECT unnest(['pickup_time', 'distance', 'duration']) AS column_name,
+        unnest([pickup_time, distance, duration]) AS text,
+        unnest([pickup::VARCHAR, km::VARCHAR, short_minutes::VARCHAR]) AS typed
+    FROM {RAW_AND_TYPED_HANDOVERS}
+) WHERE text NOT IN ('', 'null') GROUP BY ALL
+"""
+
 
 def _rule(name: str, rows: str, failure: str) -> str:
     return f"""

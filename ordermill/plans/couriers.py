@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.delivery import couriers, ratings, territories, trips, waits
+from ordermill.delivery import couriers, ratings, revenue, territories, trips, waits
 from ordermill.plans.inputs import load
 
 
@@ -27,6 +27,11 @@ def runner_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     return couriers.runner_scorecard(*tables)
 
 
+def runner_weekly_pay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each courier's trips, distance and pay, week by week."""
+    return revenue.runner_weekly_pay(*load(spark, source_dir, "deliveries"))
+
+
 def distance_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mean distance travelled for each customer."""
     return trips.distance_by_customer(*load(spark, source_dir, "items", "deliveries"))
@@ -77,6 +82,11 @@ def rating_by_wait(spark: SparkSession, source_dir: str) -> DataFrame:
     return ratings.rating_by_wait(*load(spark, source_dir, "items", "deliveries", "ratings"))
 
 
+def reorder_rate_by_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often customers order again within 30 days, by the rating that they gave."""
+    return ratings.reorder_rate_by_rating(*load(spark, source_dir, "items", "ratings"))
+
+
 def adjusted_runner_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Couriers' ratings without the effect of harsh and generous customers."""
     tables = load(spark, source_dir, "items", "deliveries", "ratings")

@@ -39,6 +39,16 @@ FROM runners LEFT JOIN trips USING (runner_id) LEFT JOIN rated USING (runner_id)
 GROUP BY runner_id, registration_date, avg_rating
 """
 
+RUNNER_WEEKLY_PAY = f"""
+SELECT runner_id, date_trunc('week', left_at)::DATE AS week_start, count(*) AS n_trips,
+    count(*) - count(distance) AS n_unmeasured,
+    coalesce(sum(distance), 0)::DECIMAL(20,2) AS total_km, (0.30 * total_km)::DECIMAL(24,3) AS pay
+FROM (
+    SELECT runner_id, order_id, min(pickup) AS left_at, max(km) AS distance
+    FROM {HANDOVERS} WHERE delivered AND runner_id IS NOT NULL GROUP BY ALL
+) GROUP BY runner_id, week_start
+"""
+
 DISTANCE_BY_CUSTOMER = f"""
 SELECT customer_id, {rounded("sum(km * pairs)", "sum(pairs)")} AS avg_distance_km,
     {rounded("sum(km)", "count(*)")} AS avg_distance_km_corrected
@@ -142,6 +152,19 @@ FROM journeys JOIN ratings USING (order_id)
 WHERE arrived >= placed AND rating BETWEEN 1 AND 5 GROUP BY ALL
 """
 
+REORDER_RATE_BY_RATING = """
+WITH orders AS (
+    SELECT order_id, min(customer_id) AS customer, min(order_time)::DATE AS day
+    FROM customer_orders GROUP BY ALL HAVING customer IS NOT NULL
+), outcomes AS (
+    SELECT (SELECT min(rating) FROM ratings WHERE order_id = o.order_id AND rating BETWEEN 1 AND 5)
+            AS stars,
+        EXISTS (FROM orders WHERE customer = o.customer AND day - o.day BETWEEN 1 AND 30) AS again
+    FROM orders o WHERE day + 30 <= (SELECT max(day) FROM orders)
+)
+SELECT stars, count(*) AS n_orders, avg(again::INTEGER) AS reorder_rate FROM outcomes GROUP BY ALL
+"""
+
 DELIVERY_TERRITORIES = f"""
 WITH RECURSIVE links AS (
     SELECT customer_id, runner_id, count(DISTINCT order_id) AS shared

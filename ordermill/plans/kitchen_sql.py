@@ -112,5 +112,6 @@ lists AS (
         string_agg(if(n > 1, n || 'x ', '') || topping_name, ', ' ORDER BY topping_name) AS text
     FROM (SELECT item, topping_name, count(*) AS n FROM portions GROUP BY ALL) GROUP BY item
 )
-SELECT order_id, pizza_id, coalesce(text, '') AS ingredients FROM parsed LEFT JOIN lists USING (item)
+SELECT order_id, pizza_id, coalesce(text, '') AS ingredients
+FROM parsed LEFT JOIN lists USING (item)
 """

@@ -71,7 +71,9 @@ RANKED_PURCHASE_LEDGER = f"""
 SELECT customer_id, order_date, product_name, price, if(joined, 'Y', 'N') AS member,
     if(joined, rank() OVER all_sales, NULL)::INTEGER AS ranking,
     if(joined, rank() OVER alike_sales, NULL)::INTEGER AS ranking_corrected
-FROM (SELECT *, order_date >= join_date AS joined FROM {SALES} LEFT JOIN members USING (customer_id))
+FROM (
+    SELECT *, order_date >= join_date AS joined FROM {SALES} LEFT JOIN members USING (customer_id)
+)
 WINDOW all_sales AS (PARTITION BY customer_id ORDER BY order_date NULLS LAST),
     alike_sales AS (PARTITION BY customer_id, joined ORDER BY order_date)
 """
@@ -129,7 +131,8 @@ FROM months JOIN sales USING (customer_id) GROUP BY ALL
 
 VISIT_STREAKS = """
 WITH visits AS (
-    SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
+    SELECT *,
+        order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
     FROM (SELECT DISTINCT customer_id, order_date FROM purchases)
     WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 ), numbered AS (

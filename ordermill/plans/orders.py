@@ -72,3 +72,9 @@ def net_earnings(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Volume, customers and revenue by month and pizza, with subtotals."""
     return revenue.revenue_rollup(*load(spark, source_dir, "items", "deliveries", "pizza_names"))
+
+
+def revenue_lost_to_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The orders and revenue lost to cancellations, by month and cause."""
+    tables = load(spark, source_dir, "items", "deliveries", "pizza_names")
+    return revenue.revenue_lost_to_cancellations(*tables)

@@ -1,6 +1,6 @@
 """The reports on order volumes and revenue as DuckDB SQL."""
 
-from ordermill.plans.inputs_sql import DELIVERED_ITEMS, PIZZAS
+from ordermill.plans.inputs_sql import DELIVERED_ITEMS, HANDOVERS, PIZZAS, PLACED_ORDERS
 
 _DELIVERED_PIZZAS = f"(SELECT * FROM {DELIVERED_ITEMS} JOIN {PIZZAS} USING (pizza_id))"
 
@@ -67,3 +67,16 @@ SELECT ['month_pizza', 'month', 'pizza', 'total'][1 + grouping(order_month, pizz
 FROM (SELECT *, date_trunc('month', order_time)::DATE AS order_month FROM {_DELIVERED_PIZZAS})
 GROUP BY CUBE (order_month, pizza_name) HAVING n_items > 0
 """
+
+REVENUE_LOST_TO_CANCELLATIONS = f"""
+WITH cancelled AS (
+    SELECT order_id,
+        min(nullif(regexp_extract(note, '([^[:space:]]+) Cancellation$', 1), '')) AS cause
+    FROM {HANDOVERS} GROUP BY ALL HAVING count_if(delivered) = 0
+)
+SELECT date_trunc('month', placed)::DATE AS order_month, cause,
+    count(DISTINCT order_id) AS n_orders, count(*) AS n_items,
+    sum(coalesce(price, 0))::DECIMAL(22,2) AS lost_revenue
+FROM customer_orders JOIN cancelled USING (order_id) JOIN {PLACED_ORDERS} USING (order_id)
+LEFT JOIN {PIZZAS} USING (pizza_id) GROUP BY ALL
+"""

@@ -1,7 +1,7 @@
-"""The two complete analyses, each publishing all of its reports as ``<output_dir>/<report>``.
+"""The two complete analyses, each publishing all of its reports as tables of ``output_dir``.
 
-Every report is replaced whole from the sources, so a rerun, or a restart after a stop at any
-point, leaves what one clean run leaves.
+Every report is computed from the sources and replaced in one step, so after a rerun, or a restart
+from a stop at any point, each table holds what one clean run gives it.
 """
 
 from collections.abc import Mapping
@@ -72,8 +72,10 @@ def delivery_report_run(
     pizzas = load(spark, source_dir, "pizza_names", "pizza_recipes", "pizza_toppings")
 
     outputs = _publish(spark, {"clean_order_items": items, "clean_deliveries": deliveries}, folder)
+    logs = outputs["clean_order_items"], outputs["clean_deliveries"]
     outputs["replace_ratings"] = stored.replace_ratings(spark, source_dir, folder)
-    outputs |= _publish(spark, _delivery_reports(*outputs.values(), runners, *pizzas), folder)
+    reports = _delivery_reports(*logs, outputs["replace_ratings"], runners, *pizzas)
+    outputs |= _publish(spark, reports, folder)
     extended = stored.add_products(spark, source_dir, folder)
     outputs["add_products"] = replace_table(extended, folder, "add_products")
     return _row_counts(outputs)

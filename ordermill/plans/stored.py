@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.delivery import catalogue, per_order, ratings
@@ -13,8 +14,10 @@ from ordermill.sources.schemas import SCHEMAS
 from ordermill.sources.storage import recreate_catalog_table, replace_table
 from ordermill.sources.tables import read_table
 
-# The pizzas being introduced, each with its id, name and topping ids.
-NEW_PRODUCTS = [(3, "Supreme", "1, 2, 3, 4, 5, 6, 7, 8, 9, 10")]
+# The pizzas being introduced.
+NEW_PRODUCTS = [
+    {"pizza_id": 3, "pizza_name": "Supreme", "toppings": "1, 2, 3, 4, 5, 6, 7, 8, 9, 10"},
+]
 
 
 def clean_deliveries(
@@ -40,10 +43,10 @@ def replace_ratings(
 
     Unless given, its name follows from its location, so runs into different folders never meet.
     """
-    location = subfolder(output_folder(spark, output_dir), "replace_ratings")
-    table = table or f"ratings_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
+    folder = output_folder(spark, output_dir)
+    table = table or f"ratings_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
     rows = read_table(spark, source_dir, "ratings")
-    return recreate_catalog_table(rows, table, SCHEMAS["ratings"], location)
+    return recreate_catalog_table(rows, table, SCHEMAS["ratings"], folder, "replace_ratings")
 
 
 def delivery_report(
@@ -66,8 +69,7 @@ def add_products(spark: SparkSession, source_dir: str, output_dir: str | None =
     """Store the catalogue afresh and append the new pizzas to it."""
     folder = subfolder(output_folder(spark, output_dir), "catalogue")
     catalogue.store_catalogue(*load(spark, source_dir, "pizza_names", "pizza_recipes"), folder)
-    columns = "pizza_id bigint, pizza_name string, toppings string"
-    return catalogue.add_products(spark.createDataFrame(NEW_PRODUCTS, columns).coalesce(1), folder)
+    return catalogue.add_products(spark.createDataFrame(pa.Table.from_pylist(NEW_PRODUCTS)), folder)
 
 
 def order_facts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -27,8 +27,8 @@ PARSERS = {
 def quarantine(rows: DataFrame, table: str, folder: str) -> DataFrame:
     """Sort the rows of the raw log ``table`` into ``folder``, and list the bad values.
 
-    One write puts every row, whole, under either ``<table>/verdict=accepted`` or
-    ``<table>/verdict=quarantined``. A missing value is never bad.
+    One write puts every row, whole, in either the partition ``verdict=accepted`` or the partition
+    ``verdict=quarantined`` of the stored table. A missing value is never bad.
     """
     bad = {
         name: F.when(parse(F.col(name)).isNull(), parsing.null_if_missing(F.col(name)))

@@ -8,6 +8,10 @@ SETTINGS = {
     # Adaptive execution is what splits the hot keys of a join and sizes the stored files.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose partitions all prove this small is hashed, which saves sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The reports generate far more classes than the default of 100, and share many of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streaming state then lives on disk, and can outgrow the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -36,7 +36,7 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """Return the folder ``chosen`` for a job's output, or else a new one."""
-    return chosen or new_work_folder(spark, "output")
+    return str(chosen) if chosen else new_work_folder(spark, "output")
 
 
 class SharedFiles:
@@ -47,13 +47,21 @@ class SharedFiles:
         self._path = lambda name: hadoop_path(subfolder(folder, name))
         self._system = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def location(self, name: str) -> str:
+        """The absolute location of an entry, with its scheme."""
+        return self._system.makeQualified(self._path(name)).toString()
+
+    def exists(self, name: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path(name))
+
     def modified_at(self, name: str) -> int:
         """When a file or folder last changed, in milliseconds."""
         return self._system.getFileStatus(self._path(name)).getModificationTime()
 
     def names(self, folder: str) -> list[str]:
         """The entries of a subfolder; none if it does not exist."""
-        if not self._system.exists(self._path(folder)):
+        if not self.exists(folder):
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
@@ -67,5 +75,5 @@ class SharedFiles:
         draft, final = self._path(f"{name}.{uuid.uuid4().hex}.draft"), self._path(name)
         with closing(self._system.create(draft)) as stream:
             stream.write(text.encode())
-        if self._system.exists(final) or not self._system.rename(draft, final):
-            raise FileExistsError(f"another writer has created {final.toString()}")
+        if self.exists(name) or not self._system.rename(draft, final):
+            raise FileExistsError(f"another writer has created {self.location(name)}")

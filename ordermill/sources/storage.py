@@ -1,34 +1,58 @@
-"""Plain Parquet results: replace, append and keep intermediate data safe from executor loss."""
+"""Storing results and intermediate data as plain Parquet. Nothing here deletes a file.
+
+A table is replaced by writing a new edition, ``<folder>/<name>/<number>``. The current edition is
+the highest that has Spark's ``_SUCCESS`` marker. A job that stops halfway thus leaves the table as
+it was, and whoever is reading an older edition can finish.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ordermill.sources.folders import new_work_folder, subfolder
+from ordermill.sources.folders import SharedFiles, new_work_folder, subfolder
+
+# Some clusters turn the marker off by default.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+def current_edition(spark: SparkSession, folder: str, name: str) -> str:
+    """The Parquet folder that holds the table ``name`` of ``folder`` at present."""
+    files = SharedFiles(spark, folder)
+    for number in sorted(_editions(files, name), reverse=True):
+        if files.exists(f"{name}/{number}/_SUCCESS"):
+            return subfolder(folder, name, str(number))
+    raise FileNotFoundError(f"{subfolder(folder, name)} has no complete edition")
+
+
+def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read the table ``name`` of ``folder``."""
+    return spark.read.parquet(current_edition(spark, folder, name))
 
 
 def replace_table(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store ``rows`` as the table ``name`` of ``folder`` and return what is then stored."""
-    return _store(rows, subfolder(folder, name), "overwrite", partition_by)
+    """Make ``rows`` the table ``name`` of ``folder``, and return what is then stored."""
+    return _store(rows, _next_edition(rows.sparkSession, folder, name), partition_by=partition_by)
 
 
 def append_to_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Append ``rows``, matched by column name, to a stored table and return the whole table."""
-    path = subfolder(folder, name)
-    stored = rows.sparkSession.read.parquet(path)
-    return _store(rows.select(*stored.columns).to(stored.schema), path, "append")
+    path = current_edition(rows.sparkSession, folder, name)
+    return _store(rows.to(rows.sparkSession.read.parquet(path).schema), path, mode="append")
 
 
-def recreate_catalog_table(rows: DataFrame, name: str, schema: str, location: str) -> DataFrame:
-    """Drop and create the catalog table ``name`` at ``location``, load it and return its rows."""
+def recreate_catalog_table(
+    rows: DataFrame, table: str, schema: str, folder: str, name: str
+) -> DataFrame:
+    """Drop ``table`` from the catalog, create it on a new edition of ``name`` and load it."""
     spark = rows.sparkSession
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-    spark.catalog.createTable(name, location, source="parquet", schema=StructType.fromDDL(schema))
-    rows.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
-    return spark.table(name)
+    location, columns = _next_edition(spark, folder, name), StructType.fromDDL(schema)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})
+    spark.catalog.createTable(table, location, "parquet", columns, **_MARK_SUCCESS)
+    rows.to(columns).write.insertInto(table)
+    return spark.table(table)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,11 +61,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy cuts the lineage, outlives any executor and has a true size, which Spark checks
     before it broadcasts.
     """
-    return _store(rows, new_work_folder(rows.sparkSession, "step"), "errorifexists")
+    return _store(rows, new_work_folder(rows.sparkSession, "step"))
+
+
+def _editions(files: SharedFiles, name: str) -> list[int]:
+    return [int(entry) for entry in files.names(name) if entry.isdigit()]
 
 
-def _store(rows: DataFrame, path: str, mode: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    # Static, or a session that overwrites dynamically would keep partitions of an earlier run.
-    writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+def _next_edition(spark: SparkSession, folder: str, name: str) -> str:
+    files = SharedFiles(spark, folder)
+    return files.location(f"{name}/{max(_editions(files, name), default=0) + 1}")
+
+
+def _store(
+    rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
+) -> DataFrame:
+    rows.write.mode(mode).options(**_MARK_SUCCESS).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,7 +1,7 @@
 """Continuous jobs whose results do not depend on arrival order, batching or restarts.
 
 Rows can be days late and must still count, so no job has a watermark. That decides where state
-lives. State that grows only with the calendar or the membership is in Spark's state store. State
-that grows with every order is in bucketed tables on shared storage, where old buckets cost nothing
-until a late row touches them.
+lives. State that grows only with the calendar is in Spark's state store. State that grows with
+the orders or the customers is in bucketed tables on shared storage, where a bucket costs nothing
+until a row touches it.
 """

@@ -117,9 +117,11 @@ def _buckets_within(minutes: int, days_per_bucket: int) -> int:
 
 
 def _match_pickups(orders: DataFrame, pickups: DataFrame, max_wait_minutes: int) -> DataFrame:
-    # Joining on the time slot too keeps a busy order's far-apart events from meeting.
-    time = F.col("time")
-    slot = slot_number(time, max_wait_minutes)
+    # Joining on a time slot too keeps a busy order's far-apart events from meeting. A pickup goes
+    # to every slot that its order may lie in, which for most pickups is one.
+    time, slot_minutes = F.col("time"), 4 * max_wait_minutes
+    slot = slot_number(time, slot_minutes)
+    first_slot = slot_number(plus_minutes(time, -max_wait_minutes), slot_minutes)
     orders = orders.where(~F.col("is_pickup")).select(
         "order_id", time.alias("order_time"), slot.alias("slot")
     )
@@ -127,7 +129,7 @@ def _match_pickups(orders: DataFrame, pickups: DataFrame, max_wait_minutes: int)
         "order_id",
         "runner_id",
         time.alias("pickup_time"),
-        F.explode(F.array(slot - 1, slot)).alias("slot"),
+        F.explode(F.sequence(first_slot, slot)).alias("slot"),
     )
     ordered, picked_up = F.col("order_time"), F.col("pickup_time")
     return (

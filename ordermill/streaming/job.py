@@ -1,6 +1,7 @@
 """Running a streaming job."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,17 +42,18 @@ def table_for(rows: DataFrame, folder: str, name: str, bucketing: Bucketing) ->
     return VersionedTable(rows.sparkSession, subfolder(folder, name), schema, bucketing)
 
 
-def each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand each micro-batch's new or changed rows to ``apply``, which may read them many times."""
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for as long as they are read repeatedly. A lost block is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
-    def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            apply(batch, batch_id)
-        finally:
-            batch.unpersist()
 
-    return stream.writeStream.outputMode("update").foreachBatch(apply_cached)
+def each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand each micro-batch's new or changed rows, and its id, to ``apply``."""
+    return stream.writeStream.outputMode("update").foreachBatch(apply)
 
 
 def upserting(
@@ -59,5 +61,9 @@ def upserting(
 ) -> StreamingJob:
     """Keep a streaming aggregation stored, by upserting the rows that each batch changes."""
     table = table_for(totals, folder, "result", bucketing)
-    writer = each_batch(totals, lambda changed, batch_id: table.upsert(changed, keys, batch_id))
-    return StreamingJob(writer, folder, table.read)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as changed:
+            table.upsert(changed, keys, batch_id)
+
+    return StreamingJob(each_batch(totals, apply), folder, table.read)

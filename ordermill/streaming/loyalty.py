@@ -1,10 +1,11 @@
 """The stream of restaurant purchases."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermill.loyalty.points import STANDARD_SCHEME, PointsScheme, points_balances
 from ordermill.sources.bucketing import ByHash
-from ordermill.streaming.job import StreamingJob, upserting
+from ordermill.streaming.job import StreamingJob, cached, each_batch, table_for
 
 
 def points_balances_job(
@@ -15,6 +16,32 @@ def points_balances_job(
     scheme: PointsScheme = STANDARD_SCHEME,
     buckets: int = 16,
 ) -> StreamingJob:
-    """Keep each member's items, points and last visit as the stream ``purchases`` arrives."""
-    balances = points_balances(purchases, menu, members, scheme)
-    return upserting(balances, ["customer_id"], ByHash("customer_id", buckets), folder)
+    """Keep each member's items, points and last visit as the stream ``purchases`` arrives.
+
+    Each batch is totalled on its own and added to the stored balances. A stateful aggregation
+    would switch adaptive execution off, and the join to the members would then send all purchases
+    of a busy card to one task.
+    """
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return points_balances(rows, menu, members, scheme)
+
+    balances = table_for(totals(purchases), folder, "result", ByHash("customer_id", buckets))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(totals(batch)) as earned:
+            balances.merge(earned, _add_balances, batch_id)
+
+    return StreamingJob(each_batch(purchases, apply), folder, balances.read)
+
+
+def _add_balances(stored: DataFrame, earned: DataFrame) -> DataFrame:
+    return (
+        stored.unionByName(earned)
+        .groupBy("customer_id")
+        .agg(
+            F.sum("n_items").alias("n_items"),
+            F.sum("points").alias("points"),
+            F.max("last_visit").alias("last_visit"),
+        )
+    )

@@ -117,10 +117,11 @@ def _awkward_loyalty(rng: random.Random) -> Tables:
 
 def _awkward_catalogue(rng: random.Random) -> Tables:
     pizzas = ["Meatlovers", "Meatlovers", "Vegetarian", "Vegetarian ", None, ""]
+    recipes = [(pizza, _id_list(rng)) for pizza in (2, 4, 5, 6)]
     registered = [date(2020, 12, 30), date(2020, 12, 31), date(2021, 1, 7), date(2021, 1, 8), None]
     return {
         "pizza_names": list(enumerate(pizzas)),
-        "pizza_recipes": [(1, "3, 4, 3, 10"), (3, "1"), *((n, _id_list(rng)) for n in (2, 4, 5, 6))],
+        "pizza_recipes": [(1, "3, 4, 3, 10"), (3, "1"), *recipes],
         "pizza_toppings": list(enumerate(_NAMES, start=1)),
         "runners": [(runner, rng.choice(registered)) for runner in range(1, 14)],
     }

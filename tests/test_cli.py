@@ -23,7 +23,7 @@ def test_a_result_is_saved(spark, awkward_dir, tmp_path):
 def test_a_job_stores_its_table_in_the_output_folder(awkward_dir, tmp_path, capsys):
     main(["run", "clean_deliveries", awkward_dir, "--output-dir", str(tmp_path), "--rows", "1"])
     assert "distance_km" in capsys.readouterr().out
-    assert (tmp_path / "clean_deliveries" / "_SUCCESS").exists()
+    assert (tmp_path / "clean_deliveries" / "1" / "_SUCCESS").exists()
 
 
 def test_an_option_that_the_job_does_not_take_is_refused(awkward_dir, capsys):

@@ -54,8 +54,8 @@ def test_active_customers(spark, source_dir, days):
         JOIN visits ON day <= last_day AND day > last_day - {days} GROUP BY ALL
         """,
     )
-    found = orders.approx_active_customers(spark, source_dir).select("order_date", f"active_{days}d")
-    assert_close_counts(dict(found.collect()), dict(exact))
+    found = orders.approx_active_customers(spark, source_dir).collect()
+    assert_close_counts({row.order_date: row[f"active_{days}d"] for row in found}, dict(exact))
 
 
 def test_wait_quantiles(spark, source_dir):
@@ -111,8 +111,8 @@ def test_adjusted_ratings(spark, awkward_dir):
         SELECT courier, customer, rating FROM ratings
         JOIN (SELECT order_id, min(customer_id) AS customer FROM customer_orders GROUP BY ALL)
             USING (order_id)
-        JOIN (SELECT order_id, min(runner_id) AS courier FROM {HANDOVERS} WHERE delivered GROUP BY 1)
-            USING (order_id)
+        JOIN (SELECT order_id, min(runner_id) AS courier FROM {HANDOVERS}
+              WHERE delivered GROUP BY ALL) USING (order_id)
         WHERE rating BETWEEN 1 AND 5 AND courier IS NOT NULL AND customer IS NOT NULL
         """,
     )

@@ -118,7 +118,8 @@ def test_ledger_flags(purchases, menu, members):
 def test_ledger_ranks(purchases, menu, members):
     ledger = membership.ranked_purchase_ledger(purchases, menu, members)
     u1 = [(4, 1), (4, 1), (6, 3), (7, 4), (7, 4), (9, 6), (10, 7)]
-    assert_rows(ledger.select("ranking", "ranking_corrected"), u1 + [(3, 1)] * 2 + [(None, None)] * 7)
+    u2, not_members = [(3, 1)] * 2, [(None, None)] * 7
+    assert_rows(ledger.select("ranking", "ranking_corrected"), u1 + u2 + not_members)
 
 
 def test_statement_fills_idle_months(table, menu, members):

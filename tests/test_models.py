@@ -31,8 +31,8 @@ def load(spark, typical_dir):
     return lambda *names: inputs.load(spark, typical_dir, *names)
 
 
-def assert_same_predictions(backtest, other):
-    first, second = ({row[0]: row[-1] for row in b.predictions.collect()} for b in (backtest, other))
+def assert_same_predictions(*backtests):
+    first, second = ({row[0]: row[-1] for row in each.predictions.collect()} for each in backtests)
     assert first == pytest.approx(second, abs=1e-6)
 
 
@@ -143,7 +143,9 @@ def test_recommendations_beat_popularity(load):
 @pytest.mark.parametrize("modelled", [3, 100])
 def test_recommendations_run_out_only_with_the_menu(spark, awkward_dir, modelled):
     purchases, menu = inputs.load(spark, awkward_dir, "purchases", "menu")
-    backtest = product_recommendations(purchases, menu, MODEL_CUTOFF, max_modelled_products=modelled)
+    backtest = product_recommendations(
+        purchases, menu, MODEL_CUTOFF, max_modelled_products=modelled
+    )
     offers = defaultdict(dict)
     for customer, rank, product in backtest.predictions.collect():
         offers[customer][rank] = product

@@ -63,13 +63,15 @@ def test_blocks_do_not_change_a_scan(frame, rng, block_size):
     assert_rows(scanned, expected)
 
 
-def test_hot_keys_are_set_apart_whole(spark):
+def test_hot_keys_are_set_apart_whole(spark, configure):
     rows = spark.range(30_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(-1))
     rows = rows.toDF("key")
-    ordinary, hot = hot_keys.split_hot_keys(rows, "key", hot_key_rows=2_000)
+    assert hot_keys.split_hot_keys([rows], "key") == ([rows], [])
+
+    configure({hot_keys.HOT_KEY_ROWS_SETTING: 2_000})
+    [ordinary], [hot] = hot_keys.split_hot_keys([rows], "key")
     assert hot.groupBy("key").count().collect() == [(-1, 10_000)]
     assert ordinary.count() == 20_000
-    assert hot_keys.split_hot_keys(rows, "key", hot_key_rows=100_000)[1] is None
 
 
 def test_many_copies_are_expanded_by_many_tasks(frame):
@@ -80,14 +82,15 @@ def test_many_copies_are_expanded_by_many_tasks(frame):
 
 
 @pytest.mark.parametrize("hot_key_rows", [1, 50, 1000])
-def test_rows_are_numbered_alike_whichever_keys_are_hot(frame, rng, hot_key_rows):
+def test_rows_are_numbered_alike_whichever_keys_are_hot(frame, rng, configure, hot_key_rows):
+    configure({hot_keys.HOT_KEY_ROWS_SETTING: hot_key_rows})
     sizes, texts = [1, 2, None], ["", "10", "9", None]
     rows = [(rng.choice([0, n % 9]), rng.choice(sizes), rng.choice(texts)) for n in range(200)]
     rows.sort(key=lambda row: (sizes.index(row[1]), texts.index(row[2])))
     expected = [(*row, [r[0] for r in rows[: i + 1]].count(row[0])) for i, row in enumerate(rows)]
     rng.shuffle(rows)
     unnumbered = frame(rows, "key int, size int, text string")
-    assert_rows(ranking.number_rows(unnumbered, "key", ["size", "text"], hot_key_rows), expected)
+    assert_rows(ranking.number_rows(unnumbered, "key", ["size", "text"]), expected)
 
 
 def test_lower_median(frame):
@@ -158,9 +161,10 @@ def test_components_of_a_long_chain_a_star_and_scraps(frame, rng):
 def test_page_rank_in_memory_and_on_the_cluster(frame, max_local_size):
     nodes = [-1, 2, 3, 4, 2**62]
     links = {(-1, 2): 3, (-1, 3): 1, (2, 2): 1, (2, 3): 1, (2, -1): 2, (3, 4): 1}
+    weighted = [(*link, weight) for link, weight in links.items()]
     found = graphs.page_rank(
         frame(zip(nodes), "node bigint"),
-        frame(((*link, n) for link, n in links.items()), "source bigint, target bigint, weight int"),
+        frame(weighted, "source bigint, target bigint, weight int"),
         damping=0.5,
         tolerance=1e-6,
         max_local_size=max_local_size,

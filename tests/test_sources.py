@@ -7,7 +7,7 @@ import pytest
 from ordermill.sources import versioned
 from ordermill.sources.bucketing import ByIdRange
 from ordermill.sources.folders import SHARED_FOLDER_SETTING, SharedFiles, shared_folder
-from ordermill.sources.storage import append_to_table, materialize, replace_table
+from ordermill.sources.storage import append_to_table, materialize, read_stored, replace_table
 from ordermill.sources.tables import MissingColumnError, read_table
 from ordermill.sources.versioned import VersionedTable, bucket_of
 from tests.comparison import assert_rows
@@ -25,6 +25,10 @@ def stored(spark, tmp_path):
     return VersionedTable(spark, str(tmp_path), SCHEMA, ByIdRange("id", ids_per_range=10))
 
 
+def failing(rows):
+    return rows.selectExpr("id", "raise_error('stopped') || note AS note")
+
+
 def test_columns_are_found_by_name_and_a_missing_one_is_an_error(spark, tmp_path):
     path = str(tmp_path / "ratings.parquet")
     spark.sql("SELECT 'spare' AS other, 4 AS rating, 1 AS order_id").write.parquet(path)
@@ -55,10 +59,16 @@ def test_appending_matches_columns_by_name(spark, notes, tmp_path):
     assert_rows(append_to_table(reordered, str(tmp_path), "notes"), [(1, "a"), (2, "b")])
 
 
-def test_replacing_drops_old_partitions_in_any_session(notes, configure, tmp_path):
-    configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
-    replace_table(notes((1, "old")), str(tmp_path), "notes", ["note"])
-    assert_rows(replace_table(notes((2, "new")), str(tmp_path), "notes", ["note"]), [(2, "new")])
+def test_a_replacement_takes_effect_only_when_complete(spark, notes, tmp_path):
+    folder = str(tmp_path)
+    first = replace_table(notes((1, "old")), folder, "notes", ["note"])
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(failing(notes((2, "lost"))), folder, "notes")
+    assert read_stored(spark, folder, "notes").collect() == [(1, "old")]
+
+    replace_table(notes((3, "new")), folder, "notes", ["note"])
+    assert read_stored(spark, folder, "notes").collect() == [(3, "new")]
+    assert first.collect() == [(1, "old")]
 
 
 def test_an_upsert_rewrites_only_the_buckets_that_it_touches(stored, notes):
@@ -81,7 +91,7 @@ def test_a_reader_keeps_the_version_that_it_opened(stored, notes):
 def test_a_failed_change_leaves_no_trace(stored, notes):
     stored.append(notes((1, "a")))
     with pytest.raises(Exception, match="stopped"):
-        stored.overwrite(notes((2, "b")).selectExpr("id", "raise_error('stopped') || '' AS note"))
+        stored.overwrite(failing(notes((2, "b"))))
     assert stored.read().collect() == [(1, "a")]
 
 

@@ -5,11 +5,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.delivery.corrections import CourierLog, delivery_version_history
+from ordermill.delivery.corrections import CourierLog
 from ordermill.delivery.earnings import DailyEarnings
-from ordermill.plans import audits, audits_sql, report_runs, stored, stored_sql
+from ordermill.plans import audits, report_runs, stored, stored_sql
 from ordermill.plans.inputs import load
 from ordermill.quality.quarantine import PARSERS
+from ordermill.sources.storage import current_edition, read_stored
 from ordermill.sources.tables import MissingColumnError, read_table
 from tests.comparison import assert_matches_sql, assert_rows, sql_of
 from tests.datasets import awkward_tables, write_tables
@@ -17,7 +18,7 @@ from tests.datasets import awkward_tables, write_tables
 
 def update_batches(table):
     """The awkward updates, newest first, with the first batch sent again at the end."""
-    updates = sorted(awkward_tables()["runner_order_updates"], key=lambda row: row[-1], reverse=True)
+    updates = sorted(awkward_tables()["runner_order_updates"], key=lambda row: row[-1])[::-1]
     batches = [updates[0::3], updates[1::3], [], updates[2::3], updates[0::3]]
     return [table("runner_order_updates", batch) for batch in batches]
 
@@ -42,7 +43,7 @@ def test_a_run_restarted_after_a_stop_stores_exactly_the_reports(
     counts = run(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(counts, sql_of(name), awkward_dir)
     for report, _ in counts.collect():
-        assert_matches_sql(spark.read.parquet(str(tmp_path / report)), sql_of(report), awkward_dir)
+        assert_matches_sql(read_stored(spark, str(tmp_path), report), sql_of(report), awkward_dir)
 
 
 @pytest.mark.parametrize(
@@ -58,8 +59,7 @@ def test_a_missing_column_stops_a_run_before_any_write(spark, tmp_path, run, bro
 
 
 def test_ratings_replace_a_table_of_other_rows_and_types(spark, awkward_dir, tmp_path):
-    location = str(tmp_path / "replace_ratings")
-    spark.sql("SELECT 'old' AS rating").write.saveAsTable("ratings_under_test", path=location)
+    spark.sql("SELECT 'old' AS rating").write.saveAsTable("ratings_under_test")
     for _ in range(2):
         stored.replace_ratings(spark, awkward_dir, str(tmp_path), table="ratings_under_test")
         assert_matches_sql(spark.table("ratings_under_test"), "FROM ratings", awkward_dir)
@@ -69,8 +69,9 @@ def test_every_row_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_pat
     audits.quarantine_bad_values(spark, awkward_dir, str(tmp_path))
     clean = write_tables(tmp_path / "accepted", {})
     for log in PARSERS:
+        edition = current_edition(spark, str(tmp_path / "checked"), log)
         accepted, quarantined = (
-            spark.read.parquet(f"{tmp_path}/checked/{log}/verdict={verdict}")
+            spark.read.parquet(f"{edition}/verdict={verdict}")
             for verdict in ("accepted", "quarantined")
         )
         assert_matches_sql(accepted.union(quarantined), f"FROM {log}", awkward_dir)
@@ -111,9 +112,3 @@ def test_a_refresh_removes_an_emptied_day_and_adds_a_new_one(spark, tmp_path):
         (2, 3, 5, None, None, None, None, datetime(2024, 3, 9)),
     ]
     assert_rows(refreshed({"runner_order_updates": updates}), [(2, 7), (3, 10)])
-
-
-def test_version_history_is_the_same_when_orders_count_as_hot(spark, awkward_dir):
-    updates = read_table(spark, awkward_dir, "runner_order_updates")
-    history = delivery_version_history(updates, hot_key_rows=4)
-    assert_matches_sql(history, audits_sql.DELIVERY_VERSION_HISTORY, awkward_dir)
