@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ordermill.delivery.cleaning import clean_deliveries, is_delivered
 from ordermill.operators.hot_keys import split_hot_keys, with_range_blocks
-from ordermill.operators.joins import skew_join
 from ordermill.operators.ranking import latest_per_key
 from ordermill.operators.windows import scan_in_order
 from ordermill.sources.bucketing import IDS_PER_RANGE, ByIdRange
@@ -22,7 +21,7 @@ def clean_updates(updates: DataFrame) -> DataFrame:
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
-    """Keep the newest update of each order."""
+    """Keep the newest row of each order. One that was never updated counts as the oldest."""
     return latest_per_key(updates, "order_id", UPDATE_ORDER)
 
 
@@ -43,20 +42,13 @@ class CourierLog:
 
         How the updates are batched, ordered or repeated makes no difference.
         """
-        self._table.merge(updates, _newest_records)
+        self._table.upsert(updates, ["order_id"], latest_updates)
 
     def read(self) -> DataFrame:
         """The stored rows; ``updated_at`` is null where no update has come."""
         return self._table.read().drop("update_id")
 
 
-def _newest_records(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    original = F.col("updated_at").isNull()
-    updated_orders = updates.select("order_id").distinct()
-    untouched = skew_join(stored.where(original), updated_orders, "order_id", "left_anti")
-    return untouched.unionByName(latest_updates(stored.where(~original).unionByName(updates)))
-
-
 def delivery_version_history(updates: DataFrame) -> DataFrame:
     """List the periods in which each corrected order kept its courier and cancellation state."""
     state = F.struct("runner_id", (~is_delivered()).alias("cancelled")).alias("state")

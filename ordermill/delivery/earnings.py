@@ -66,7 +66,7 @@ class DailyEarnings:
         corrections = latest_updates(cleaned.select("order_id", *_CORRECTABLE))
         orders = self._orders.read(self._orders.buckets_of(updates))
         updated = materialize(orders.drop(*_CORRECTABLE).join(corrections, "order_id"))
-        self._corrected.merge(updated, lambda stored, new: latest_updates(stored.unionByName(new)))
+        self._corrected.upsert(updated, ["order_id"], latest_updates)
 
         stale = _on_days_of(updated)
         corrected = self._corrected.read().where(stale)

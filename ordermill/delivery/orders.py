@@ -1,4 +1,8 @@
-"""Order volumes. A delivered item counts once for each delivered handover of its order."""
+"""Order volumes.
+
+``delivered`` is the result of :func:`ordermill.delivery.per_order.delivered_items`, which a run of
+several reports computes once. Its items count once for each delivered handover of their order.
+"""
 
 from collections.abc import Sequence
 
@@ -6,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.delivery.cleaning import is_modified
-from ordermill.delivery.per_order import delivered_items, delivery_counts, item_summary
+from ordermill.delivery.per_order import delivery_counts, item_summary
 from ordermill.functions.sketches import distinct_estimate, distinct_sketch
 from ordermill.functions.times import weekday_from_sunday
 from ordermill.operators.ranking import ascending, top_k
@@ -19,17 +23,15 @@ def order_totals(items: DataFrame) -> DataFrame:
     )
 
 
-def delivered_by_product(items: DataFrame, deliveries: DataFrame, names: DataFrame) -> DataFrame:
+def delivered_by_product(delivered: DataFrame, names: DataFrame) -> DataFrame:
     """Count the delivered items of each pizza name."""
-    named = delivered_items(items, deliveries).join(names, "pizza_id")
-    return _count_delivered(named, "pizza_name")
+    return _count_delivered(delivered.join(names, "pizza_id"), "pizza_name")
 
 
-def customer_product_mix(items: DataFrame, deliveries: DataFrame, names: DataFrame) -> DataFrame:
+def customer_product_mix(delivered: DataFrame, names: DataFrame) -> DataFrame:
     """Count each customer's delivered items by pizza name, sorted by customer."""
-    named = delivered_items(items, deliveries).join(names, "pizza_id")
     keys = ("customer_id", "pizza_name")
-    return _count_delivered(named, *keys).orderBy(*ascending(*keys))
+    return _count_delivered(delivered.join(names, "pizza_id"), *keys).orderBy(*ascending(*keys))
 
 
 def largest_delivery(items: DataFrame, deliveries: DataFrame, k: int = 1) -> DataFrame:
@@ -39,19 +41,19 @@ def largest_delivery(items: DataFrame, deliveries: DataFrame, k: int = 1) -> Dat
     return top_k(orders.select("order_id", size), "num_pizzas_ordered", "order_id", k)
 
 
-def modification_breakdown(items: DataFrame, deliveries: DataFrame) -> DataFrame:
+def modification_breakdown(delivered: DataFrame) -> DataFrame:
     """Count each customer's delivered items with and without changes, sorted by customer."""
     status = F.when(is_modified(), "modified").otherwise("unmodified")
-    labelled = delivered_items(items.withColumn("modification_status", status), deliveries)
+    labelled = delivered.withColumn("modification_status", status)
     keys = ("customer_id", "modification_status")
     return _count_delivered(labelled, *keys).orderBy(*ascending(*keys))
 
 
-def fully_modified_items(items: DataFrame, deliveries: DataFrame) -> DataFrame:
+def fully_modified_items(delivered: DataFrame) -> DataFrame:
     """Count the delivered items with both exclusions and extras; no row if there are none."""
-    both = items.where(F.col("exclusions").isNotNull() & F.col("extras").isNotNull())
+    both = delivered.where(F.col("exclusions").isNotNull() & F.col("extras").isNotNull())
     status = F.lit("exclusions and extras").alias("modification_status")
-    return _count_delivered(delivered_items(both, deliveries), status)
+    return _count_delivered(both, status)
 
 
 def volume_by_hour(items: DataFrame) -> DataFrame:

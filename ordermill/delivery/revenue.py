@@ -1,4 +1,8 @@
-"""Revenue and courier pay. A delivered item counts once per delivered handover of its order."""
+"""Revenue and courier pay.
+
+``delivered`` is the result of :func:`ordermill.delivery.per_order.delivered_items`. Its items count
+once for each delivered handover of their order.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -8,12 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.delivery.cleaning import is_delivered
-from ordermill.delivery.per_order import (
-    delivered_items,
-    delivery_counts,
-    handover_summary,
-    item_summary,
-)
+from ordermill.delivery.per_order import handover_summary, item_summary
 from ordermill.functions.numbers import MONEY_TOTAL, sum_or_zero
 from ordermill.functions.parsing import CANCELLED_SUFFIX, LIST_SEPARATOR, split_list
 from ordermill.functions.times import month_start
@@ -46,16 +45,16 @@ STANDARD_TARIFF = Tariff(prices={"Meatlovers": 12, "Vegetarian": 10})
 
 
 def gross_revenue(
-    items: DataFrame, deliveries: DataFrame, names: DataFrame, tariff: Tariff = STANDARD_TARIFF
+    delivered: DataFrame, names: DataFrame, tariff: Tariff = STANDARD_TARIFF
 ) -> DataFrame:
     """Total the list prices of the delivered pizzas; null if none has a price."""
-    orders = _order_values(items, names, tariff).join(delivery_counts(deliveries), "order_id")
-    revenue = F.sum(F.col("value") * F.col("times_delivered"))
-    return orders.agg(revenue.cast(MONEY_TOTAL).alias("revenue"))
+    priced = delivered.join(tariff.price_list(names), "pizza_id")
+    by_price = priced.groupBy("price").agg(F.sum("times_delivered").alias("n_items"))
+    return by_price.agg(F.sum(F.col("price") * F.col("n_items")).cast(MONEY_TOTAL).alias("revenue"))
 
 
 def revenue_with_extras(
-    items: DataFrame, deliveries: DataFrame, names: DataFrame, tariff: Tariff = STANDARD_TARIFF
+    delivered: DataFrame, names: DataFrame, tariff: Tariff = STANDARD_TARIFF
 ) -> DataFrame:
     """Total the delivered, priced pizzas with a fee for their extras.
 
@@ -63,20 +62,14 @@ def revenue_with_extras(
     it charges per character, and loses a pizza name whole if none of its items has extras.
     """
     extras, times = F.col("extras"), F.col("times_delivered")
-    measured = items.select(
-        "order_id",
-        "pizza_id",
-        F.length(F.replace(extras, F.lit(LIST_SEPARATOR))).alias("characters"),
-        F.array_size(split_list(extras)).alias("elements"),
-    )
+    characters = F.length(F.replace(extras, F.lit(LIST_SEPARATOR)))
     by_name = (
-        delivered_items(measured, deliveries)
-        .join(tariff.price_list(names), "pizza_id")
+        delivered.join(tariff.price_list(names), "pizza_id")
         .groupBy("pizza_name", "price")
         .agg(
             F.sum(times).alias("n_items"),
-            F.sum(times * F.col("characters")).alias("characters"),
-            sum_or_zero(times * F.col("elements")).alias("elements"),
+            F.sum(times * characters).alias("characters"),
+            sum_or_zero(times * F.array_size(split_list(extras))).alias("elements"),
         )
     )
 
@@ -102,12 +95,14 @@ def net_earnings(
         .agg(F.count("distance_km").alias("handovers"), F.sum_distinct("distance_km").alias("km"))
     )
     earned = F.col("value") * F.col("handovers") - F.col("km") * F.lit(tariff.pay_per_km)
-    orders = _order_values(items, names, tariff).join(travelled, "order_id")
+    priced = items.join(tariff.price_list(names), "pizza_id")
+    values = priced.groupBy("order_id").agg(F.sum("price").alias("value"))
+    orders = values.join(travelled, "order_id")
     return orders.agg(F.sum(earned).cast(EARNINGS_TOTAL).alias("net_earnings"))
 
 
 def revenue_rollup(
-    items: DataFrame, deliveries: DataFrame, names: DataFrame, tariff: Tariff = STANDARD_TARIFF
+    delivered: DataFrame, names: DataFrame, tariff: Tariff = STANDARD_TARIFF
 ) -> DataFrame:
     """Give delivered items, customers and revenue by month and pizza, by each alone and in total.
 
@@ -126,10 +121,9 @@ def revenue_rollup(
         "pizza": first_row_per("pizza_name"),
         "total": first_row_per(),
     }
-    dated = items.withColumn("order_month", month_start(F.col("order_time")))
     per_customer = (
-        delivered_items(dated, deliveries)
-        .join(names, "pizza_id")
+        delivered.join(names, "pizza_id")
+        .withColumn("order_month", month_start(F.col("order_time")))
         .groupBy("order_month", "pizza_name", "customer_id")
         .agg(F.sum("times_delivered").alias("n"))
         .repartition("customer_id")
@@ -185,8 +179,3 @@ def runner_weekly_pay(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) -
         sum_or_zero("km").alias("total_km"),
         (sum_or_zero("km") * F.lit(tariff.pay_per_km)).cast(EARNINGS_TOTAL).alias("pay"),
     )
-
-
-def _order_values(items: DataFrame, names: DataFrame, tariff: Tariff) -> DataFrame:
-    priced = items.join(tariff.price_list(names), "pizza_id")
-    return priced.groupBy("order_id").agg(F.sum("price").alias("value"))

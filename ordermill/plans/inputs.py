@@ -3,21 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.delivery.cleaning import clean_deliveries, clean_order_items
+from ordermill.delivery.per_order import delivered_items
 from ordermill.sources.tables import read_table
 
-_CLEANED = {
-    "items": ("customer_orders", clean_order_items),
-    "deliveries": ("runner_orders", clean_deliveries),
+# The inputs that are derived, each with its function and that function's own inputs.
+_DERIVED = {
+    "items": (clean_order_items, ["customer_orders"]),
+    "deliveries": (clean_deliveries, ["runner_orders"]),
+    "delivered_items": (delivered_items, ["items", "deliveries"]),
 }
 
 
 def load(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
-    """Read source tables by name. ``items`` and ``deliveries`` are the two logs, cleaned."""
+    """Read source tables, or the cleaned ``items``, ``deliveries`` and ``delivered_items``."""
     return [_load_one(spark, source_dir, name) for name in names]
 
 
 def _load_one(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    if name not in _CLEANED:
+    if name not in _DERIVED:
         return read_table(spark, source_dir, name)
-    raw_name, clean = _CLEANED[name]
-    return clean(read_table(spark, source_dir, raw_name))
+    derive, inputs = _DERIVED[name]
+    return derive(*load(spark, source_dir, *inputs))

@@ -1,4 +1,8 @@
-"""The models. Those that predict also log their quality on the held-out data."""
+"""The models.
+
+One that predicts returns its predictions for the held-out data. It logs their quality and stores
+it as the table ``<job>_quality`` of ``output_dir``.
+"""
 
 import logging
 from datetime import date
@@ -16,6 +20,8 @@ from ordermill.models import (
 )
 from ordermill.models.evaluation import Backtest
 from ordermill.plans.inputs import load
+from ordermill.sources.folders import output_folder
+from ordermill.sources.storage import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -25,51 +31,60 @@ FORECAST_CUTOFF = date(2021, 6, 1)
 
 
 def trip_duration_model(
-    spark: SparkSession, source_dir: str, cutoff: date = MODEL_CUTOFF
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, cutoff: date = MODEL_CUTOFF
 ) -> DataFrame:
     """Predict each trip's minutes from its distance, courier and time of day."""
     [deliveries] = load(spark, source_dir, "deliveries")
-    return _reported("trip duration", trip_duration.trip_duration_model(deliveries, cutoff))
+    backtest = trip_duration.trip_duration_model(deliveries, cutoff)
+    return _reported(backtest, "trip_duration_model", output_dir)
 
 
 def cancellation_risk_model(
-    spark: SparkSession, source_dir: str, cutoff: date = MODEL_CUTOFF
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, cutoff: date = MODEL_CUTOFF
 ) -> DataFrame:
     """Predict whether an incoming order will be cancelled."""
     tables = load(spark, source_dir, "items", "deliveries")
-    return _reported("cancellation risk", order_risk.cancellation_risk_model(*tables, cutoff))
+    backtest = order_risk.cancellation_risk_model(*tables, cutoff)
+    return _reported(backtest, "cancellation_risk_model", output_dir)
 
 
 def low_rating_model(
-    spark: SparkSession, source_dir: str, cutoff: date = MODEL_CUTOFF
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, cutoff: date = MODEL_CUTOFF
 ) -> DataFrame:
     """Predict whether a finished order will be rated badly."""
     tables = load(spark, source_dir, "items", "deliveries", "ratings")
-    return _reported("low rating risk", order_risk.low_rating_model(*tables, cutoff))
+    backtest = order_risk.low_rating_model(*tables, cutoff)
+    return _reported(backtest, "low_rating_model", output_dir)
 
 
 def customer_lapse_model(
-    spark: SparkSession, source_dir: str, cutoff: date = MODEL_CUTOFF
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, cutoff: date = MODEL_CUTOFF
 ) -> DataFrame:
     """Predict which restaurant customers will stay away for 60 days."""
     tables = load(spark, source_dir, "purchases", "menu", "members")
-    return _reported("lapse risk", lapse.customer_lapse_model(*tables, cutoff))
+    backtest = lapse.customer_lapse_model(*tables, cutoff)
+    return _reported(backtest, "customer_lapse_model", output_dir)
 
 
 def hourly_demand_forecast(
-    spark: SparkSession, source_dir: str, cutoff: date = FORECAST_CUTOFF
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = FORECAST_CUTOFF,
 ) -> DataFrame:
     """Forecast the pizzas ordered in each hour of the next four weeks."""
     [items] = load(spark, source_dir, "items")
-    return _reported("hourly demand", demand.hourly_demand_forecast(items, cutoff))
+    backtest = demand.hourly_demand_forecast(items, cutoff)
+    return _reported(backtest, "hourly_demand_forecast", output_dir)
 
 
 def product_recommendations(
-    spark: SparkSession, source_dir: str, cutoff: date = MODEL_CUTOFF
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, cutoff: date = MODEL_CUTOFF
 ) -> DataFrame:
     """Recommend five untried products to each restaurant customer."""
     tables = load(spark, source_dir, "purchases", "menu")
-    return _reported("recommendations", recommendations.product_recommendations(*tables, cutoff))
+    backtest = recommendations.product_recommendations(*tables, cutoff)
+    return _reported(backtest, "product_recommendations", output_dir)
 
 
 def customer_taste_segments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,6 +98,8 @@ def membership_effect_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return membership_effect.membership_effect_model(*tables)
 
 
-def _reported(model: str, backtest: Backtest) -> DataFrame:
-    log.info("held-out quality of %s: %s", model, backtest.quality.first().asDict())
+def _reported(backtest: Backtest, model: str, output_dir: str | None) -> DataFrame:
+    folder = output_folder(backtest.quality.sparkSession, output_dir)
+    quality = replace_table(backtest.quality, folder, f"{model}_quality")
+    log.info("held-out quality of %s: %s", model, quality.first().asDict())
     return backtest.predictions

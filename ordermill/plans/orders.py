@@ -13,14 +13,12 @@ def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def delivered_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many of each pizza were delivered."""
-    tables = load(spark, source_dir, "items", "deliveries", "pizza_names")
-    return orders.delivered_by_product(*tables)
+    return orders.delivered_by_product(*load(spark, source_dir, "delivered_items", "pizza_names"))
 
 
 def customer_product_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many of each pizza each customer received."""
-    tables = load(spark, source_dir, "items", "deliveries", "pizza_names")
-    return orders.customer_product_mix(*tables)
+    return orders.customer_product_mix(*load(spark, source_dir, "delivered_items", "pizza_names"))
 
 
 def largest_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,12 +28,12 @@ def largest_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def modification_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's delivered pizzas with and without changes."""
-    return orders.modification_breakdown(*load(spark, source_dir, "items", "deliveries"))
+    return orders.modification_breakdown(*load(spark, source_dir, "delivered_items"))
 
 
 def fully_modified_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many delivered pizzas had both exclusions and extras."""
-    return orders.fully_modified_items(*load(spark, source_dir, "items", "deliveries"))
+    return orders.fully_modified_items(*load(spark, source_dir, "delivered_items"))
 
 
 def volume_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,13 +53,12 @@ def approx_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gross_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The list price of all delivered pizzas."""
-    return revenue.gross_revenue(*load(spark, source_dir, "items", "deliveries", "pizza_names"))
+    return revenue.gross_revenue(*load(spark, source_dir, "delivered_items", "pizza_names"))
 
 
 def revenue_with_extras(spark: SparkSession, source_dir: str) -> DataFrame:
     """The revenue of delivered pizzas with a fee for extras."""
-    tables = load(spark, source_dir, "items", "deliveries", "pizza_names")
-    return revenue.revenue_with_extras(*tables)
+    return revenue.revenue_with_extras(*load(spark, source_dir, "delivered_items", "pizza_names"))
 
 
 def net_earnings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,7 +68,7 @@ def net_earnings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Volume, customers and revenue by month and pizza, with subtotals."""
-    return revenue.revenue_rollup(*load(spark, source_dir, "items", "deliveries", "pizza_names"))
+    return revenue.revenue_rollup(*load(spark, source_dir, "delivered_items", "pizza_names"))
 
 
 def revenue_lost_to_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,12 +23,13 @@ from ordermill.delivery import (
     trips,
     waits,
 )
+from ordermill.delivery.per_order import delivered_items
 from ordermill.loyalty import membership, points, spending
 from ordermill.plans import stored
 from ordermill.plans.inputs import load
 from ordermill.plans.loyalty import WELCOME_CUTOFF
 from ordermill.sources.folders import output_folder
-from ordermill.sources.storage import replace_table
+from ordermill.sources.storage import materialize, replace_table
 
 # Several reports run at once, so that one's last few tasks do not leave the cluster idle.
 CONCURRENT_REPORTS = 6
@@ -61,8 +62,8 @@ def delivery_report_run(
 ) -> DataFrame:
     """Clean the logs, load the ratings, publish the delivery reports and extend the catalogue.
 
-    The reports read the stored clean logs, so the raw text is parsed once. Returns the number of
-    rows stored for each output.
+    The reports read the stored clean logs, so the raw text is parsed once, and those on delivered
+    items share one join. Returns the number of rows stored for each output.
     """
     folder = output_folder(spark, output_dir)
     # All seven tables are opened first, so that a missing column stops the run before any write.
@@ -90,14 +91,15 @@ def _delivery_reports(
     recipes: DataFrame,
     topping_names: DataFrame,
 ) -> dict[str, DataFrame]:
+    delivered = materialize(delivered_items(items, deliveries).drop("order_id", "order_time"))
     return {
         "order_totals": orders.order_totals(items),
         "deliveries_by_runner": couriers.deliveries_by_runner(deliveries),
-        "delivered_by_product": orders.delivered_by_product(items, deliveries, names),
-        "customer_product_mix": orders.customer_product_mix(items, deliveries, names),
+        "delivered_by_product": orders.delivered_by_product(delivered, names),
+        "customer_product_mix": orders.customer_product_mix(delivered, names),
         "largest_delivery": orders.largest_delivery(items, deliveries),
-        "modification_breakdown": orders.modification_breakdown(items, deliveries),
-        "fully_modified_items": orders.fully_modified_items(items, deliveries),
+        "modification_breakdown": orders.modification_breakdown(delivered),
+        "fully_modified_items": orders.fully_modified_items(delivered),
         "volume_by_hour": orders.volume_by_hour(items),
         "volume_by_weekday": orders.volume_by_weekday(items),
         "runner_signups_by_week": couriers.runner_signups_by_week(runners),
@@ -111,8 +113,8 @@ def _delivery_reports(
         "top_extra": toppings.top_extra(items, topping_names),
         "top_exclusion": toppings.top_exclusion(items, topping_names),
         "order_item_modifiers": tickets.order_item_modifiers(items),
-        "gross_revenue": revenue.gross_revenue(items, deliveries, names),
-        "revenue_with_extras": revenue.revenue_with_extras(items, deliveries, names),
+        "gross_revenue": revenue.gross_revenue(delivered, names),
+        "revenue_with_extras": revenue.revenue_with_extras(delivered, names),
         "delivery_report": ratings.delivery_report(items, deliveries, stored_ratings),
         "net_earnings": revenue.net_earnings(items, deliveries, names),
     }

@@ -55,6 +55,10 @@ class SharedFiles:
         """Whether there is such a file or folder."""
         return self._system.exists(self._path(name))
 
+    def is_file(self, name: str) -> bool:
+        """Whether there is such a file, as opposed to a folder or nothing."""
+        return self._system.isFile(self._path(name))
+
     def modified_at(self, name: str) -> int:
         """When a file or folder last changed, in milliseconds."""
         return self._system.getFileStatus(self._path(name)).getModificationTime()
@@ -65,6 +69,10 @@ class SharedFiles:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def numbered(self, folder: str) -> list[int]:
+        """The entries of a subfolder whose names are numbers."""
+        return [int(name) for name in self.names(folder) if name.isdecimal()]
+
     def read_text(self, name: str) -> str:
         """The content of a file."""
         with closing(self._system.open(self._path(name))) as stream:

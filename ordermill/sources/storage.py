@@ -19,7 +19,7 @@ _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 def current_edition(spark: SparkSession, folder: str, name: str) -> str:
     """The Parquet folder that holds the table ``name`` of ``folder`` at present."""
     files = SharedFiles(spark, folder)
-    for number in sorted(_editions(files, name), reverse=True):
+    for number in sorted(files.numbered(name), reverse=True):
         if files.exists(f"{name}/{number}/_SUCCESS"):
             return subfolder(folder, name, str(number))
     raise FileNotFoundError(f"{subfolder(folder, name)} has no complete edition")
@@ -64,13 +64,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, new_work_folder(rows.sparkSession, "step"))
 
 
-def _editions(files: SharedFiles, name: str) -> list[int]:
-    return [int(entry) for entry in files.names(name) if entry.isdigit()]
-
-
 def _next_edition(spark: SparkSession, folder: str, name: str) -> str:
     files = SharedFiles(spark, folder)
-    return files.location(f"{name}/{max(_editions(files, name), default=0) + 1}")
+    return files.location(f"{name}/{max(files.numbered(name), default=0) + 1}")
 
 
 def _store(

@@ -33,10 +33,12 @@ def read_stream(
     spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Read a table, with its declared schema, as a stream of its present and future files."""
-    # A plain path must be a folder; a pattern also matches a table that is a single file.
-    pattern = subfolder(folder, f"{{{name}}}.parquet")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    entry = f"{name}.parquet"
+    if SharedFiles(spark, folder).is_file(entry):
+        # Spark streams only from folders and patterns, so a single file is written as a pattern.
+        entry = f"{{{entry}}}"
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(subfolder(folder, entry))
 
 
 @lru_cache(maxsize=256)

@@ -7,9 +7,9 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermill.operators.joins import skew_join
 from ordermill.sources.bucketing import Bucketing
 from ordermill.sources.folders import SharedFiles, subfolder
 
@@ -57,16 +57,22 @@ class VersionedTable:
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
         self._bucketing = bucketing
+        self._last_seen = Version(repr(bucketing))
 
     def current(self) -> Version:
         """The latest committed version; number 0 before the first commit."""
-        numbers = [int(name) for name in self._files.names("versions") if name.isdigit()]
-        if not numbers:
-            return Version(repr(self._bucketing))
-        stored = Version(**json.loads(self._files.read_text(f"versions/{max(numbers)}")))
-        if stored.bucketing != repr(self._bucketing):
-            raise ValueError(f"{self._folder} is divided {stored.bucketing}, not {self._bucketing}")
-        return stored
+        number = self._last_seen.number
+        if number == 0:
+            number = max(self._files.numbered("versions"), default=0)
+        # A stream commits every minute, so the ever longer list of versions is read only once.
+        while self._files.exists(f"versions/{number + 1}"):
+            number += 1
+        if number > self._last_seen.number:
+            stored = Version(**json.loads(self._files.read_text(f"versions/{number}")))
+            if stored.bucketing != self._last_seen.bucketing:
+                raise ValueError(f"{self._folder} is already divided {stored.bucketing}")
+            self._last_seen = stored
+        return self._last_seen
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -119,28 +125,30 @@ class VersionedTable:
 
     def append_unseen(self, rows: DataFrame, batch_id: int | None = None) -> Version:
         """Add, once each, the ``rows`` that the table does not hold yet. Nulls are equal."""
-        stored = self.read(self.buckets_of(rows))
-        both = stored.withColumn("_stored", F.lit(1)).unionByName(rows, allowMissingColumns=True)
-        times_stored = both.groupBy(*stored.columns).agg(F.count("_stored").alias("_stored"))
-        return self.append(times_stored.where(F.col("_stored") == 0), batch_id)
+        unseen = rows.select(*self._schema.names).distinct()
+        if self.exists():
+            # Intersecting first lets Spark broadcast a small batch and merely scan the table.
+            unseen = unseen.subtract(self.read(self.buckets_of(rows)).intersect(unseen))
+        return self.append(unseen, batch_id)
 
-    def merge(
+    def upsert(
         self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        rows: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame] | None = None,
         batch_id: int | None = None,
     ) -> Version:
-        """Replace the buckets that ``changes`` touch by ``combine(their rows, changes)``."""
-        buckets = self.buckets_of(changes)
-        return self.rewrite(buckets, combine(self.read(buckets), changes), batch_id)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> Version:
-        """Insert ``rows`` in place of the stored rows with the same non-null ``keys``."""
-
-        def replace_matching(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, list(keys), "left_anti").unionByName(new)
-
-        return self.merge(rows, replace_matching, batch_id)
+        """Put ``rows`` in place of the stored rows with the same non-null ``keys``.
+
+        With ``combine``, those stored rows and the new ones go to it together, and its result
+        takes their place. The bucket must follow from the keys.
+        """
+        buckets = self.buckets_of(rows)
+        stored, changed = self.read(buckets), rows.select(*keys).distinct()
+        if combine:
+            rows = combine(skew_join(stored, changed, keys, "left_semi").unionByName(rows))
+        untouched = skew_join(stored, changed, keys, "left_anti")
+        return self.rewrite(buckets, untouched.unionByName(rows), batch_id)
 
     def unused_folders(self) -> list[str]:
         """The parts of older versions and failed attempts, for a retention job to remove."""

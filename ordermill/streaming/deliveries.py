@@ -72,11 +72,12 @@ def delivery_state_job(
     seen = table_for(stream, folder, "seen", ByIdRange("order_id", ids_per_range))
     states = table_for(stream, folder, "result", ByIdRange("order_id", ids_per_range))
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return latest_per_key(stored.union(new), "order_id", UPDATE_ORDER, summed=["n_updates"])
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, "order_id", UPDATE_ORDER, summed=["n_updates"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        states.merge(seen.read(parts=seen.append_unseen(batch, batch_id).added), combine, batch_id)
+        new_updates = seen.read(parts=seen.append_unseen(batch, batch_id).added)
+        states.upsert(new_updates, ["order_id"], newest, batch_id)
 
     return StreamingJob(each_batch(stream, apply), folder, lambda: states.read().drop("update_id"))
 

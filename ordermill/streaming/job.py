@@ -64,6 +64,6 @@ def upserting(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as changed:
-            table.upsert(changed, keys, batch_id)
+            table.upsert(changed, keys, batch_id=batch_id)
 
     return StreamingJob(each_batch(totals, apply), folder, table.read)

@@ -30,18 +30,14 @@ def points_balances_job(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(totals(batch)) as earned:
-            balances.merge(earned, _add_balances, batch_id)
+            balances.upsert(earned, ["customer_id"], _add_up, batch_id)
 
     return StreamingJob(each_batch(purchases, apply), folder, balances.read)
 
 
-def _add_balances(stored: DataFrame, earned: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(earned)
-        .groupBy("customer_id")
-        .agg(
-            F.sum("n_items").alias("n_items"),
-            F.sum("points").alias("points"),
-            F.max("last_visit").alias("last_visit"),
-        )
+def _add_up(balances: DataFrame) -> DataFrame:
+    return balances.groupBy("customer_id").agg(
+        F.sum("n_items").alias("n_items"),
+        F.sum("points").alias("points"),
+        F.max("last_visit").alias("last_visit"),
     )

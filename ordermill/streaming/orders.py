@@ -9,7 +9,7 @@ from ordermill.functions.times import hour_start
 from ordermill.sources.bucketing import DAYS_PER_PERIOD, ByPeriod
 from ordermill.sources.folders import subfolder
 from ordermill.sources.versioned import VersionedTable
-from ordermill.streaming.job import StreamingJob, each_batch, table_for, upserting
+from ordermill.streaming.job import StreamingJob, cached, each_batch, table_for, upserting
 
 # Tables with a few rows per hour stay small at any volume, so a bucket can span a year.
 _DAYS_PER_SUMMARY_BUCKET = 365
@@ -65,15 +65,18 @@ def hourly_volume_job(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         new_orders = seen.read(parts=seen.append_unseen(batch, batch_id).added)
-        increments = _add_volumes(
-            batch.select("hour_start", F.lit(1).alias("n_items"), F.lit(0).alias("n_orders")),
-            new_orders.select("hour_start", F.lit(0).alias("n_items"), F.lit(1).alias("n_orders")),
-        )
-        volumes.merge(increments, _add_volumes, batch_id)
+        tallies = _tally(batch, n_items=1).union(_tally(new_orders, n_orders=1))
+        with cached(_add_up(tallies)) as increments:
+            volumes.upsert(increments, ["hour_start"], _add_up, batch_id)
 
     return StreamingJob(each_batch(items, apply), folder, volumes.read)
 
 
-def _add_volumes(some: DataFrame, others: DataFrame) -> DataFrame:
-    both = some.unionByName(others).groupBy("hour_start")
-    return both.agg(F.sum("n_items").alias("n_items"), F.sum("n_orders").alias("n_orders"))
+def _tally(rows: DataFrame, n_items: int = 0, n_orders: int = 0) -> DataFrame:
+    return rows.withColumns({"n_items": F.lit(n_items), "n_orders": F.lit(n_orders)})
+
+
+def _add_up(volumes: DataFrame) -> DataFrame:
+    return volumes.groupBy("hour_start").agg(
+        F.sum("n_items").alias("n_items"), F.sum("n_orders").alias("n_orders")
+    )

@@ -10,6 +10,7 @@ from ordermill.delivery import (
     cleaning,
     couriers,
     orders,
+    per_order,
     ratings,
     revenue,
     tickets,
@@ -48,6 +49,11 @@ def deliveries(table):
     return cleaning.clean_deliveries(table("runner_orders", rows))
 
 
+@pytest.fixture(scope="module")
+def delivered(items, deliveries):
+    return per_order.delivered_items(items, deliveries)
+
+
 @pytest.fixture(scope="module")
 def names(table):
     return table("pizza_names", [(1, "Classic"), (2, "Garden"), (3, "Deluxe")])
@@ -69,14 +75,14 @@ def test_volumes_include_cancelled_orders(items):
     assert orders.volume_by_weekday(items).collect() == [(0, 3), (1, 1), (6, 3)]
 
 
-def test_delivered_counts(items, deliveries, names):
+def test_delivered_counts(deliveries, delivered, names):
     assert_rows(couriers.deliveries_by_runner(deliveries), [(1, 2), (2, 1), (3, 1)])
     assert_rows(
-        orders.delivered_by_product(items, deliveries, names),
+        orders.delivered_by_product(delivered, names),
         [("Classic", 4), ("Garden", 1), ("Deluxe", 1)],
     )
     assert_rows(
-        orders.customer_product_mix(items, deliveries, names),
+        orders.customer_product_mix(delivered, names),
         [(7, "Classic", 3), (8, "Classic", 1), (8, "Garden", 1), (9, "Deluxe", 1)],
     )
 
@@ -86,12 +92,12 @@ def test_the_smaller_order_id_wins_a_tie_for_largest(items, deliveries):
     assert orders.largest_delivery(items, deliveries, k=3).collect() == [(1, 2), (3, 2), (2, 1)]
 
 
-def test_modifications(items, deliveries):
+def test_modifications(delivered):
     assert_rows(
-        orders.modification_breakdown(items, deliveries),
+        orders.modification_breakdown(delivered),
         [(7, "modified", 1), (7, "unmodified", 2), (8, "modified", 2), (9, "unmodified", 1)],
     )
-    assert_rows(orders.fully_modified_items(items, deliveries), [("exclusions and extras", 1)])
+    assert_rows(orders.fully_modified_items(delivered), [("exclusions and extras", 1)])
 
 
 def test_different_years_share_a_signup_week(table):
@@ -187,9 +193,9 @@ def test_an_excluded_topping_can_come_back_as_an_extra(table, recipes, pantry):
     assert lists.collect() == [(1, 2, "basil, 2x corn")]
 
 
-def test_money(items, deliveries, names):
-    assert revenue.gross_revenue(items, deliveries, names, TARIFF).collect() == [(58,)]
-    assert revenue.revenue_with_extras(items, deliveries, names, TARIFF).collect() == [(52, 61)]
+def test_money(items, deliveries, delivered, names):
+    assert revenue.gross_revenue(delivered, names, TARIFF).collect() == [(58,)]
+    assert revenue.revenue_with_extras(delivered, names, TARIFF).collect() == [(52, 61)]
     assert revenue.net_earnings(items, deliveries, names, TARIFF).collect() == [(Decimal("50.05"),)]
 
 

@@ -23,6 +23,7 @@ from ordermill.models.trip_duration import trip_duration_model
 from ordermill.plans import inputs, models
 from ordermill.plans.inputs_sql import SALES
 from ordermill.plans.models import FORECAST_CUTOFF, MODEL_CUTOFF
+from ordermill.sources.storage import read_stored
 from tests.comparison import sql_rows
 
 
@@ -121,10 +122,12 @@ def test_a_steady_rise_in_demand_is_continued(table):
     assert busy == (noon, 20, pytest.approx(20))
 
 
-def test_held_out_quality_is_logged(spark, awkward_dir, caplog):
+def test_held_out_quality_is_logged_and_stored(spark, awkward_dir, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "ordermill"):
-        models.hourly_demand_forecast(spark, awkward_dir)
+        models.hourly_demand_forecast(spark, awkward_dir, str(tmp_path))
     assert "model_error" in caplog.text
+    quality = read_stored(spark, str(tmp_path), "hourly_demand_forecast_quality")
+    assert quality.first().n_examples == 672
 
 
 def test_recommendations_beat_popularity(load):

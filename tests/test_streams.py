@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from ordermill.plans import streams, streams_sql
 from ordermill.plans.jobs import JOBS
 from ordermill.sources.folders import SharedFiles
-from ordermill.sources.tables import read_stream
+from ordermill.sources.tables import read_stream, read_table
 from ordermill.streaming.orders import hourly_volume_job
 from tests.comparison import assert_matches_sql, sql_of
 from tests.datasets import awkward_tables, write_tables
@@ -86,6 +86,14 @@ def test_either_side_of_a_match_across_buckets_may_come_first(spark, tmp_path, f
     assert after(tables) == [(1, ordered, None, picked_up, 7200)]
 
 
+def test_a_source_may_be_partitioned_by_one_of_its_columns(spark, awkward_dir, tmp_path):
+    source = arrive(tmp_path, 0, 1)
+    purchases = read_table(spark, awkward_dir, "purchases")
+    purchases.write.parquet(f"{source}/purchases.parquet", "overwrite", partitionBy="product_id")
+    balances = streams.stream_loyalty_points(spark, source)
+    assert_matches_sql(balances, streams_sql.STREAM_LOYALTY_POINTS, awkward_dir)
+
+
 def test_a_running_job_picks_up_new_files_one_batch_at_a_time(spark, tmp_path):
     source = tmp_path / "source"
     items = read_stream(spark, arrive(source, 0, 3), "customer_orders", bytes_per_batch=1)
