@@ -16,9 +16,9 @@ def product_pairs(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
     ``lift`` is that count relative to what it would be if the two sold independently.
     """
-    baskets = visit_baskets(purchases, menu)
-    counts = materialize(cooccurrence_counts(baskets, "products", "products"))
     a, b, together = F.col("a"), F.col("b"), F.col("n_rows")
+    symmetric = cooccurrence_counts(visit_baskets(purchases, menu), "products", "products")
+    counts = materialize(symmetric.where((a <= b) | a.isNull()))
     all_baskets = counts.where(a.isNull()).select(together).scalar()
     alone = counts.where(a == b)
     lift = (together / F.col("with_a")) * (all_baskets / F.col("with_b"))

@@ -6,7 +6,7 @@ more shuffles. So the hot keys are set apart, and only their rows pay for the sa
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,9 +56,15 @@ def within_each_key(
     ``join`` is an inner join on the key. For ordinary keys neither it nor the aggregations
     shuffle again. For hot keys each aggregation combines before its shuffle and each join is split.
     """
+
+    def join_hot(left: DataFrame, right: DataFrame) -> DataFrame:
+        # Stored, so that Spark knows both sizes in advance. If it found one side small only after
+        # shuffling the other, it would read each hot key in a single task.
+        return skew_join(materialize(left), materialize(right), key)
+
     ordinary, hot = split_hot_keys(tables, key)
     result = compute(lambda a, b: a.join(b, key), *(table.repartition(key) for table in ordinary))
-    return result.unionByName(compute(partial(skew_join, keys=key), *hot)) if hot else result
+    return result.unionByName(compute(join_hot, *hot)) if hot else result
 
 
 def with_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:

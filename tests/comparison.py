@@ -34,6 +34,11 @@ def sql_of(job: str) -> str:
     return getattr(importlib.import_module(f"{JOBS[job].__module__}_sql"), job.upper())
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, which is the final one once ``result`` has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def sql_rows(source_dir: str | Path, sql: str) -> list[tuple]:
     """The rows that DuckDB gives for ``sql``."""
     with duckdb_over(source_dir) as connection:

@@ -6,12 +6,13 @@ import pytest
 from ordermill.session import build_session
 from ordermill.sources.schemas import SCHEMAS
 from tests.datasets import awkward_tables, write_tables
+from tests.settings import SHORT_JOBS
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        **SHORT_JOBS,
         # A zone with clock changes, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

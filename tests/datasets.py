@@ -61,12 +61,14 @@ _BUSY_NIGHTS = [
 
 
 def write_tables(folder: Path, tables: Tables) -> str:
-    """Add one file to every source table of ``folder``; a table left out gets no rows."""
+    """Add one file to each of ``tables`` in ``folder``, and create any other table as empty."""
     for name, columns in SCHEMAS.items():
+        target = folder / f"{name}.parquet"
+        if name not in tables and target.exists():
+            continue
         fields = (column.split() for column in columns.split(", "))
         schema = pa.schema({field: _ARROW_TYPES[kind] for field, kind in fields})
         records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        target = folder / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
         # Hidden until it is complete, since a running stream may be watching the folder.
         pq.write_table(pa.Table.from_pylist(records, schema), target / "_draft")

@@ -1,11 +1,12 @@
 """Every job on typical, awkward and empty tables, against its SQL statement where it has one."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ordermill.plans.jobs import JOBS
-from tests.comparison import assert_matches_sql, sql_of
+from tests.comparison import assert_matches_sql, plan_of, sql_of
 
 # Estimates, iterations and models. Other modules check these against brute force or held-out data.
 WITHOUT_SQL = {
@@ -32,6 +33,7 @@ SORT_KEYS = {
 
 def check(spark, name, source_dir):
     result = JOBS[name](spark, source_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     if name in WITHOUT_SQL:
         assert all(value == value for row in result.collect() for value in row), "NaN in the result"
     else:

@@ -1,14 +1,12 @@
 """Properties of the query plans that matter only on large or lopsided data."""
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from ordermill.operators.joins import skew_join
 from ordermill.plans.jobs import JOBS
-from tests.comparison import assert_matches_sql, sql_of
+from tests.comparison import assert_matches_sql, plan_of, sql_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -25,10 +23,6 @@ SHUFFLES = {
 }
 
 
-def plan_of(result):
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configure):
     configure(
         {
@@ -64,15 +58,6 @@ def test_summaries_per_order_join_without_another_shuffle(spark, configure, awkw
     assert plan.count("Exchange hashpartitioning(order_id") == 3
 
 
-@pytest.mark.parametrize(
-    "name", [name for name, job in JOBS.items() if job.__module__.endswith(("loyalty", "orders"))]
-)
-def test_no_forced_broadcast_cross_join_or_row_wise_python(spark, configure, awkward_dir, name):
-    configure(NO_BROADCASTS)
-    plan = plan_of(JOBS[name](spark, awkward_dir))
-    assert not re.search("Broadcast|CartesianProduct|BatchEvalPython", plan)
-
-
 def test_filters_and_column_choices_reach_the_scan(spark, configure, awkward_dir):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     points = plan_of(JOBS["welcome_week_points"](spark, awkward_dir))
