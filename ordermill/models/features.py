@@ -30,6 +30,11 @@ def daily_waves(time: Column, harmonics: int = 4) -> list[Column]:
     return [wave(angle * k) for k in range(1, harmonics + 1) for wave in (F.sin, F.cos)]
 
 
+def shrunk_mean(value: Column, prior_weight: float) -> Column:
+    """Aggregate: the mean of ``value`` together with ``prior_weight`` zeros."""
+    return sum_or_zero(value) / (F.count(value) + prior_weight)
+
+
 def with_track_record(
     rows: DataFrame, training: DataFrame, key: str, surprise: Column, prior_weight: float
 ) -> DataFrame:
@@ -39,13 +44,9 @@ def with_track_record(
     record leaves out the fold of its own order, or a model would learn to read its label there.
     """
     fold = F.pmod(F.xxhash64("order_id"), _FOLDS).cast("int")
-
-    def record_without(left_out: int) -> Column:
-        others = F.when(fold != left_out, surprise)
-        return sum_or_zero(others) / (F.count(others) + prior_weight)
-
     # The last entry leaves out no fold and serves the held-out rows.
-    by_fold = F.array(*(record_without(left_out) for left_out in range(_FOLDS + 1)))
+    without_each = [F.when(fold != left_out, surprise) for left_out in range(_FOLDS + 1)]
+    by_fold = F.array(*(shrunk_mean(others, prior_weight) for others in without_each))
     records = training.groupBy(key).agg(by_fold.alias("_records"))
     record = F.col("_records")[F.when(F.col("is_training"), fold).otherwise(_FOLDS)]
     joined = skew_join(rows, records, key, "left")

@@ -9,8 +9,9 @@ from ordermill.delivery.cleaning import is_delivered
 from ordermill.delivery.per_order import handover_summary
 from ordermill.functions.times import midnight
 from ordermill.models.evaluation import Backtest, error_quality
-from ordermill.models.features import daily_waves, ramps, with_track_record
+from ordermill.models.features import daily_waves, ramps, shrunk_mean
 from ordermill.models.linear import fit_value
+from ordermill.operators.joins import skew_join
 from ordermill.sources.storage import materialize
 
 # The last knots let the curve fall again where a distance is more likely a typing slip.
@@ -28,21 +29,23 @@ def trip_duration_model(deliveries: DataFrame, cutoff: date) -> Backtest:
         handover_summary(deliveries.where(is_delivered()), F.count("*").alias("n_trips"))
         .where((F.col("n_trips") == 1) & (F.col("distance_km") > 0) & (F.col("duration_min") > 0))
         .select("order_id", "runner_id", "departure", "distance_km", "duration_min")
-    ).withColumn("is_training", F.col("departure") < midnight(cutoff))
-    training, held_out = trips.where("is_training"), trips.where(~F.col("is_training"))
+    )
+    before_cutoff = F.col("departure") < midnight(cutoff)
+    training, held_out = trips.where(before_cutoff), trips.where(~before_cutoff)
 
     log_minutes = F.log("duration_min")
     curve = ramps(F.col("distance_km").cast("double"), _DISTANCE_KNOTS_KM)
     typical = fit_value(training, log_minutes, curve + daily_waves(F.col("departure")))
-    surprises = training.withColumn("surprise", log_minutes - typical)
-    paced = with_track_record(
-        held_out, surprises, "runner_id", F.col("surprise"), _COURIER_PRIOR_TRIPS
+    paces = (
+        training.withColumn("surprise", log_minutes - typical)
+        .groupBy("runner_id")
+        .agg(shrunk_mean(F.col("surprise"), _COURIER_PRIOR_TRIPS).alias("pace"))
     )
     predictions = materialize(
-        paced.select(
+        skew_join(held_out, paces, "runner_id", "left").select(
             "order_id",
             F.col("duration_min").alias("actual_minutes"),
-            F.exp(typical + F.col("runner_id_record")).alias("predicted_minutes"),
+            F.exp(typical + F.coalesce("pace", F.lit(0.0))).alias("predicted_minutes"),
         )
     )
     forecasts = {

@@ -1,6 +1,6 @@
 """Ridge regression on two crossed categorical factors, each with any number of levels."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import skew_join
@@ -27,26 +27,22 @@ def crossed_effects(cells: DataFrame, penalty: float, tolerance: float = 1e-7) -
         F.col(name) for name in ("effect", "residual", "direction", "image", "diagonal")
     )
     for _ in range(_MAX_ITERATIONS):
-        observation = Observation()
-        state = materialize(
-            _with_image(state, cells).observe(
-                observation,
-                F.coalesce(F.max(F.abs(residual)), F.lit(0.0)).alias("largest_residual"),
-                F.sum(direction * image).alias("curvature"),
-                F.sum(residual * residual / diagonal).alias("norm"),
-                F.sum(residual * image / diagonal).alias("overlap"),
-                F.sum(image * image / diagonal).alias("image_norm"),
-            )
-        )
-        sums = observation.get
+        state = materialize(_with_image(state, cells))
+        largest_residual, curvature, norm, overlap, image_norm = state.agg(
+            F.coalesce(F.max(F.abs(residual)), F.lit(0.0)),
+            F.sum(direction * image),
+            F.sum(residual * residual / diagonal),
+            F.sum(residual * image / diagonal),
+            F.sum(image * image / diagonal),
+        ).first()
         # Each diagonal entry exceeds the rest of its row by the penalty, which bounds the error.
-        if sums["largest_residual"] <= tolerance * penalty:
+        if largest_residual <= tolerance * penalty:
             return state.select("subject", "effect")
-        step = sums["norm"] / sums["curvature"]
-        next_norm = sums["norm"] - 2 * step * sums["overlap"] + step**2 * sums["image_norm"]
+        step = norm / curvature
+        next_norm = norm - 2 * step * overlap + step**2 * image_norm
         state = state.withColumns(
             {"effect": effect + step * direction, "residual": residual - step * image}
-        ).withColumn("direction", residual / diagonal + next_norm / sums["norm"] * direction)
+        ).withColumn("direction", residual / diagonal + next_norm / norm * direction)
     raise ArithmeticError(f"the effects did not converge in {_MAX_ITERATIONS} iterations")
 
 

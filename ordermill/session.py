@@ -8,6 +8,8 @@ SETTINGS = {
     # Adaptive execution is what splits the hot keys of a join and sizes the stored files.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark would otherwise record only mean sizes, and see no hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A join whose partitions all prove this small is hashed, which saves sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The reports generate far more classes than the default of 100, and share many of them.

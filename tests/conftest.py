@@ -5,7 +5,7 @@ import pytest
 
 from ordermill.session import build_session
 from ordermill.sources.schemas import SCHEMAS
-from tests.datasets import awkward_tables, write_tables
+from tests.datasets import arrow_table, awkward_tables, write_tables
 from tests.settings import SHORT_JOBS
 
 
@@ -43,7 +43,7 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def table(spark):
     """Build a source table from rows."""
-    return lambda name, rows: spark.createDataFrame(rows, SCHEMAS[name]).coalesce(2)
+    return lambda name, rows: spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
 @pytest.fixture(scope="session")

@@ -60,19 +60,22 @@ _BUSY_NIGHTS = [
 ]
 
 
+def arrow_table(name: str, rows: Sequence[tuple]) -> pa.Table:
+    """``rows`` with the declared schema of the source table ``name``."""
+    fields = (column.split() for column in SCHEMAS[name].split(", "))
+    schema = pa.schema({field: _ARROW_TYPES[kind] for field, kind in fields})
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def write_tables(folder: Path, tables: Tables) -> str:
     """Add one file to each of ``tables`` in ``folder``, and create any other table as empty."""
-    for name, columns in SCHEMAS.items():
+    for name in SCHEMAS:
         target = folder / f"{name}.parquet"
-        if name not in tables and target.exists():
-            continue
-        fields = (column.split() for column in columns.split(", "))
-        schema = pa.schema({field: _ARROW_TYPES[kind] for field, kind in fields})
-        records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        target.mkdir(parents=True, exist_ok=True)
-        # Hidden until it is complete, since a running stream may be watching the folder.
-        pq.write_table(pa.Table.from_pylist(records, schema), target / "_draft")
-        (target / "_draft").rename(target / f"{uuid.uuid4()}.parquet")
+        if name in tables or not target.exists():
+            target.mkdir(parents=True, exist_ok=True)
+            # Hidden until it is complete, since a running stream may be watching the folder.
+            pq.write_table(arrow_table(name, tables.get(name, [])), target / "_draft")
+            (target / "_draft").rename(target / f"{uuid.uuid4()}.parquet")
     return str(folder)
 
 
