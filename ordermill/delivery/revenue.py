@@ -144,8 +144,8 @@ def revenue_lost_to_cancellations(
 ) -> DataFrame:
     """Total, by month and cause, the orders whose every handover was cancelled.
 
-    The ``cause`` is the word before the end of the note, such as ``'Kitchen'``, or else null. An
-    order with several takes the first in the alphabet.
+    The ``cause`` of ``'Kitchen Cancellation'`` is ``'Kitchen'``, and a bare ``'Cancellation'`` has
+    none. An order with several causes takes the first in the alphabet.
     """
     word = F.regexp_extract("cancellation", rf"(?<!\S)(\S+) {CANCELLED_SUFFIX}\z", 1)
     causes = handover_summary(deliveries, F.min(F.nullif(word, F.lit(""))).alias("cause"))
@@ -163,7 +163,7 @@ def revenue_lost_to_cancellations(
 
 
 def runner_weekly_pay(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
-    """State each courier's pay for each week from Monday, null for trips without a pickup.
+    """State each courier's pay for each week from Monday. Trips without a pickup have no week.
 
     A courier is paid once per delivered order, for the greatest distance that they entered.
     ``n_unmeasured`` counts the trips that cannot be paid until their distance is corrected.

@@ -81,7 +81,10 @@ def order_facts(spark: SparkSession, source_dir: str, output_dir: str | None = N
 def merge_delivery_updates(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the late corrections into the stored courier log, which the first run creates."""
+    """Merge the late corrections into the stored courier log.
+
+    The first run copies ``runner_orders``. Later runs into the same folder take in only updates.
+    """
     log = CourierLog(spark, subfolder(output_folder(spark, output_dir), "courier_log"))
     log.initialise(read_table(spark, source_dir, "runner_orders"))
     log.merge(read_table(spark, source_dir, "runner_order_updates"))
@@ -91,7 +94,11 @@ def merge_delivery_updates(
 def daily_earnings_refresh(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the late corrections to the stored daily earnings, which the first run creates."""
+    """Apply the late corrections to the stored daily earnings.
+
+    The first run totals the orders placed so far. Later runs into the same folder take in only
+    updates of those orders.
+    """
     earnings = DailyEarnings(spark, subfolder(output_folder(spark, output_dir), "daily_earnings"))
     earnings.initialise(*load(spark, source_dir, "items", "deliveries", "pizza_names"))
     earnings.refresh(read_table(spark, source_dir, "runner_order_updates"))

@@ -32,7 +32,10 @@ class Version:
         return self.kept + self.added
 
     def includes(self, batch_id: int | None) -> bool:
-        return batch_id is not None and batch_id <= self.batch_id
+        """Whether this is a replay. Spark replays only the last batch, never an older one."""
+        if batch_id is not None and batch_id < self.batch_id:
+            raise ValueError(f"batch {batch_id} follows {self.batch_id}: is the checkpoint lost?")
+        return batch_id == self.batch_id
 
 
 def bucket_of(part: str) -> int:
@@ -105,7 +108,7 @@ class VersionedTable:
             before.number + 1,
             before.batch_id if batch_id is None else batch_id,
             kept=[part for part in before.parts if bucket_of(part) not in buckets],
-            added=self._write(rows),
+            added=self._write(rows, before.number + 1),
         )
         self._files.publish_text(f"versions/{after.number}", json.dumps(asdict(after)))
         return after
@@ -151,13 +154,18 @@ class VersionedTable:
         return self.rewrite(buckets, untouched.unionByName(rows), batch_id)
 
     def unused_folders(self) -> list[str]:
-        """The parts of older versions and failed attempts, for a retention job to remove."""
-        used = set(self.current().parts)
-        written = (part for change in self._files.names("data") for part in self._parts_of(change))
-        return [subfolder(self._folder, part) for part in written if part not in used]
+        """The parts of older versions and failed attempts, for a retention job to remove.
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        change = uuid.uuid4().hex
+        Those of a change that may still be under way are never among them.
+        """
+        current = self.current()
+        changes = self._files.names("data")
+        settled = [change for change in changes if int(change.partition("-")[0]) <= current.number]
+        written = {part for change in settled for part in self._parts_of(change)}
+        return [subfolder(self._folder, part) for part in sorted(written - set(current.parts))]
+
+    def _write(self, rows: DataFrame, number: int) -> list[str]:
+        change = f"{number}-{uuid.uuid4().hex}"
         bucketed = rows.to(self._schema).withColumn("bucket", self._bucketing.bucket())
         writer = bucketed.hint("rebalance", "bucket").write.partitionBy("bucket")
         writer.parquet(subfolder(self._folder, "data", change))

@@ -102,6 +102,17 @@ def test_a_replayed_batch_adds_nothing_and_names_the_same_rows(stored, notes):
     assert stored.append_unseen(batch, batch_id=1) == version
     assert stored.read(parts=version.added).collect() == [(1, "a")]
     assert stored.read().count() == 2
+    with pytest.raises(ValueError, match="checkpoint"):
+        stored.append_unseen(batch, batch_id=0)
+
+
+def test_a_change_that_is_about_to_commit_is_not_unused(stored, notes, monkeypatch):
+    unused = []
+    monkeypatch.setattr(
+        SharedFiles, "publish_text", lambda *_: unused.append(stored.unused_folders())
+    )
+    stored.append(notes((1, "a")))
+    assert unused == [[]]
 
 
 def test_many_appends_are_compacted(stored, notes, monkeypatch):
