@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.delivery.cleaning import is_modified
 from ordermill.delivery.per_order import delivery_counts, item_summary
 from ordermill.functions.sketches import distinct_estimate, distinct_sketch
 from ordermill.functions.times import weekday_from_sunday
@@ -43,7 +42,7 @@ def largest_delivery(items: DataFrame, deliveries: DataFrame, k: int = 1) -> Dat
 
 def modification_breakdown(delivered: DataFrame) -> DataFrame:
     """Count each customer's delivered items with and without changes, sorted by customer."""
-    status = F.when(is_modified(), "modified").otherwise("unmodified")
+    status = F.when(F.col("modified"), "modified").otherwise("unmodified")
     labelled = delivered.withColumn("modification_status", status)
     keys = ("customer_id", "modification_status")
     return _count_delivered(labelled, *keys).orderBy(*ascending(*keys))

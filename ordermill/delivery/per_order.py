@@ -7,7 +7,7 @@ without a second shuffle. Spark computes only those of their columns that a repo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.delivery.cleaning import is_delivered, is_valid_rating
+from ordermill.delivery.cleaning import is_delivered, is_modified, is_valid_rating
 from ordermill.functions.times import plus_minutes, whole_seconds_between
 from ordermill.operators.joins import skew_join
 
@@ -61,8 +61,12 @@ def delivery_counts(deliveries: DataFrame) -> DataFrame:
 
 
 def delivered_items(items: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The items of delivered orders, each once, with the order's ``times_delivered``."""
-    return skew_join(items, delivery_counts(deliveries), "order_id")
+    """The items of delivered orders, each once, with the order's ``times_delivered``.
+
+    A report that needs only the flag ``modified`` does not carry the two lists through the join.
+    """
+    flagged = items.withColumn("modified", is_modified())
+    return skew_join(flagged, delivery_counts(deliveries), "order_id")
 
 
 def order_facts(items: DataFrame, deliveries: DataFrame, ratings: DataFrame) -> DataFrame:
