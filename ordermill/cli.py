@@ -19,7 +19,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     job = JOBS[options.job]
-    optional = {"output_dir": options.output_dir, "cutoff": options.cutoff}
+    optional = {"output_dir": options.output_dir, "cutoff": options.cutoff, "every": options.every}
     given = {name: value for name, value in optional.items() if value is not None}
     for name in given.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{options.job} takes no --{name.replace('_', '-')}")
@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("source_dir", help="folder with the source tables, as <name>.parquet")
     run.add_argument("--output-dir", help="folder for the tables that the job stores or maintains")
     run.add_argument("--cutoff", type=date.fromisoformat, help="first day left out, as YYYY-MM-DD")
+    run.add_argument("--every", help="keep a stream running, with a batch every, say, '1 minute'")
     run.add_argument("--save-as", metavar="PATH", help="a new Parquet folder for the result")
     run.add_argument("--rows", type=int, default=30, help="rows to print if the result isn't saved")
     run.add_argument("--master", help="Spark master, if spark-submit does not set one")

@@ -21,7 +21,8 @@ def product_pairs(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     counts = materialize(symmetric.where((a <= b) | a.isNull()))
     all_baskets = counts.where(a.isNull()).select(together).scalar()
     alone = counts.where(a == b)
-    lift = (together / F.col("with_a")) * (all_baskets / F.col("with_b"))
+    by_chance = F.col("with_a").cast("double") * F.col("with_b")
+    lift = together.cast("double") * all_baskets / by_chance
     return (
         counts.where(a < b)
         .join(alone.select(a, together.alias("with_a")), "a")

@@ -10,11 +10,12 @@ from ordermill.sources.storage import materialize
 
 
 def customer_taste_segments(
-    purchases: DataFrame, menu: DataFrame, segments: int = 6, seed: int = 0
+    purchases: DataFrame, menu: DataFrame, segments: int = 6, attempts: int = 4
 ) -> DataFrame:
     """Cluster customers by k-means on their purchase counts per product, scaled to length 1.
 
-    The scaling makes the mix of products matter and not their amount.
+    The scaling makes the mix of products matter and not their amount. A single start often merges
+    two tastes and splits a third, so the tightest of several ``attempts`` is kept.
     """
     position = F.row_number().over(Window.orderBy("product_id")) - 1
     positions = menu.select("product_id", position.alias("position"))
@@ -36,8 +37,9 @@ def customer_taste_segments(
     profiles = materialize(customers.select("customer_id", "n_items", profile.alias("features")))
     if profiles.isEmpty():
         return profiles.drop("features").withColumn("segment", F.lit(0))
-    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
-    return k_means.fit(profiles).transform(profiles).drop("features")
+    k_means = KMeans(k=segments, maxIter=100, tol=1e-3, predictionCol="segment")
+    fits = (k_means.setSeed(seed).fit(profiles) for seed in range(attempts))
+    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(profiles).drop("features")
 
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:

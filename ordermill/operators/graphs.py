@@ -1,5 +1,7 @@
 """Connected components and PageRank on edge tables."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -65,40 +67,46 @@ def page_rank(
     with probability ``damping`` and otherwise, or from a dead end, jumps to any node. It stops
     once a step moves less than ``tolerance`` of the probability.
     """
-    if not 0 <= damping < 1:
-        raise ValueError("damping must be at least 0 and below 1")
+    if not 0 < damping < 1:
+        raise ValueError("damping must lie between 0 and 1")
+    # Each step shrinks the error by the damping, so anything left after these is rounding noise.
+    max_steps = math.ceil(math.log(tolerance / 2, damping))
     links = materialize(links.select("source", "target", "weight"))
     outflow = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
     chance = damping * F.col("weight") / F.col("outflow")
-    steps = skew_join(links, outflow, "source").select("source", "target", chance.alias("chance"))
+    moves = skew_join(links, outflow, "source").select("source", "target", chance.alias("chance"))
 
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     if n_nodes + links.count() <= max_local_size:
-        return _walk_in_memory(nodes, steps, tolerance)
-    return _walk_on_cluster(nodes, n_nodes, materialize(steps), tolerance)
+        return _walk_in_memory(nodes, moves, tolerance, max_steps)
+    return _walk_on_cluster(nodes, n_nodes, materialize(moves), tolerance, max_steps)
 
 
-def _walk_in_memory(nodes: DataFrame, steps: DataFrame, tolerance: float) -> DataFrame:
+def _walk_in_memory(
+    nodes: DataFrame, moves: DataFrame, tolerance: float, max_steps: int
+) -> DataFrame:
     ids = np.sort(nodes.toArrow()["node"].to_numpy())
-    source, target, chance = (column.to_numpy() for column in steps.toArrow().columns)
+    source, target, chance = (column.to_numpy() for column in moves.toArrow().columns)
     source, target = np.searchsorted(ids, source), np.searchsorted(ids, target)
-    scores, moved = np.full(len(ids), 1 / len(ids)), 1.0
-    while moved > tolerance:
+    scores = np.full(len(ids), 1 / len(ids))
+    for _ in range(max_steps):
         arrived = np.bincount(target, weights=scores[source] * chance, minlength=len(ids))
         updated = arrived + (1 - arrived.sum()) / len(ids)
         scores, moved = updated, np.abs(updated - scores).sum()
+        if moved <= tolerance:
+            break
     return nodes.sparkSession.createDataFrame(pa.table({"node": ids, "score": scores}))
 
 
 def _walk_on_cluster(
-    nodes: DataFrame, n_nodes: int, steps: DataFrame, tolerance: float
+    nodes: DataFrame, n_nodes: int, moves: DataFrame, tolerance: float, max_steps: int
 ) -> DataFrame:
-    scores, moved = nodes.select("node", F.lit(1 / n_nodes).alias("score")), 1.0
-    while moved > tolerance:
+    scores = nodes.select("node", F.lit(1 / n_nodes).alias("score"))
+    for _ in range(max_steps):
         arrived = (
-            skew_join(steps, scores.withColumnRenamed("node", "source"), "source")
+            skew_join(moves, scores.withColumnRenamed("node", "source"), "source")
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("score") * F.col("chance")).alias("arrived"))
         )
@@ -107,4 +115,6 @@ def _walk_on_cluster(
         updated = F.col("arrived") + jumped / n_nodes
         moved = step.agg(F.sum(F.abs(updated - F.col("score")))).first()[0]
         scores = step.select("node", updated.alias("score"))
+        if moved <= tolerance:
+            break
     return scores

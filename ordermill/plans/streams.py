@@ -1,6 +1,7 @@
-"""The streaming jobs, each run until it has caught up with the files that have arrived.
+"""The streaming jobs.
 
-Run again with the same ``output_dir``, a job reads only the files that are new.
+A job catches up with the files that have arrived and stops. With ``every``, such as ``"1 minute"``,
+it keeps running. Started again with the same ``output_dir``, it reads only the files that are new.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,74 +13,74 @@ from ordermill.streaming import deliveries, loyalty, orders
 
 
 def stream_clean_order_items(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Clean and name the incoming items, and append them to a table."""
     return orders.cleaned_items_job(
         read_stream(spark, source_dir, "customer_orders"),
         read_table(spark, source_dir, "pizza_names"),
         subfolder(output_folder(spark, output_dir), "stream_clean_order_items"),
-    ).catch_up()
+    ).run(every)
 
 
 def stream_hourly_volume(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the pizzas and orders of every clock hour counted."""
     return orders.hourly_volume_job(
         read_stream(spark, source_dir, "customer_orders"),
         subfolder(output_folder(spark, output_dir), "stream_hourly_volume"),
-    ).catch_up()
+    ).run(every)
 
 
 def stream_extras_demand(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a rolling 24-hour count of the requests for each extra."""
     return orders.extras_demand_job(
         read_stream(spark, source_dir, "customer_orders"),
         read_table(spark, source_dir, "pizza_toppings"),
         subfolder(output_folder(spark, output_dir), "stream_extras_demand"),
-    ).catch_up()
+    ).run(every)
 
 
 def stream_loyalty_points(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each member's points balance current."""
     return loyalty.points_balances_job(
         read_stream(spark, source_dir, "purchases"),
         *load(spark, source_dir, "menu", "members"),
         subfolder(output_folder(spark, output_dir), "stream_loyalty_points"),
-    ).catch_up()
+    ).run(every)
 
 
 def stream_order_pickups(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Match incoming orders with incoming pickups, and append each wait."""
     return deliveries.order_pickups_job(
         read_stream(spark, source_dir, "customer_orders"),
         read_stream(spark, source_dir, "runner_orders"),
         subfolder(output_folder(spark, output_dir), "stream_order_pickups"),
-    ).catch_up()
+    ).run(every)
 
 
 def stream_delivery_state(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the newest cleaned state of each corrected order."""
     return deliveries.delivery_state_job(
         read_stream(spark, source_dir, "runner_order_updates"),
         subfolder(output_folder(spark, output_dir), "stream_delivery_state"),
-    ).catch_up()
+    ).run(every)
 
 
 def stream_runner_shifts(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each courier's pickups grouped into shifts."""
     return deliveries.runner_shifts_job(
         read_stream(spark, source_dir, "runner_orders"),
         subfolder(output_folder(spark, output_dir), "stream_runner_shifts"),
-    ).catch_up()
+    ).run(every)

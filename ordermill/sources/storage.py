@@ -46,8 +46,13 @@ def append_to_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def recreate_catalog_table(
     rows: DataFrame, table: str, schema: str, folder: str, name: str
 ) -> DataFrame:
-    """Drop ``table`` from the catalog, create it on a new edition of ``name`` and load it."""
+    """Drop ``table`` from the catalog, create it on a new edition of ``name`` and load it.
+
+    A managed table of that name is refused, since dropping it would delete somebody's files.
+    """
     spark = rows.sparkSession
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+        raise ValueError(f"{table} is a managed table; drop it yourself or choose another name")
     location, columns = _next_edition(spark, folder, name), StructType.fromDDL(schema)
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})
     spark.catalog.createTable(table, location, "parquet", columns, **_MARK_SUCCESS)

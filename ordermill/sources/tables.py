@@ -2,6 +2,7 @@
 
 from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.sources.folders import SharedFiles, subfolder
@@ -16,16 +17,10 @@ class MissingColumnError(ValueError):
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema.
-
-    A missing column is an error, where Spark alone would fill it with nulls.
-    """
-    path = subfolder(folder, f"{name}.parquet")
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    found = _stored_columns(spark, path, SharedFiles(spark, folder).modified_at(f"{name}.parquet"))
-    missing = [column for column in table.columns if column not in found]
-    if missing:
-        raise MissingColumnError(f"{path} lacks the columns: {', '.join(missing)}")
+    """Read a table with its declared schema."""
+    entry = f"{name}.parquet"
+    table = spark.read.schema(SCHEMAS[name]).parquet(subfolder(folder, entry))
+    _require_columns(table, SharedFiles(spark, folder), entry)
     return table
 
 
@@ -33,15 +28,32 @@ def read_stream(
     spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Read a table, with its declared schema, as a stream of its present and future files."""
-    entry = f"{name}.parquet"
-    if SharedFiles(spark, folder).is_file(entry):
-        # Spark streams only from folders and patterns, so a single file is written as a pattern.
-        entry = f"{{{entry}}}"
+    entry, files = f"{name}.parquet", SharedFiles(spark, folder)
+    # Spark streams only from folders and patterns, so a single file is written as a pattern.
+    path = subfolder(folder, f"{{{entry}}}" if files.is_file(entry) else entry)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(subfolder(folder, entry))
+    stream = reader.parquet(path)
+    _require_columns(stream, files, entry)
+    return stream
+
+
+def _require_columns(table: DataFrame, files: SharedFiles, entry: str) -> None:
+    """Fail on a missing column, which Spark alone would fill with nulls."""
+    found = _stored_columns(table.sparkSession, files.location(entry), files.modified_at(entry))
+    missing = [column for column in table.columns if found and column not in found]
+    if missing:
+        raise MissingColumnError(f"{files.location(entry)} lacks the columns: {', '.join(missing)}")
 
 
 @lru_cache(maxsize=256)
 def _stored_columns(spark: SparkSession, path: str, _modified_at: int) -> frozenset[str]:
-    """Looking takes a Spark job, so the answer is kept for as long as the table is unchanged."""
-    return frozenset(column.lower() for column in spark.read.parquet(path).columns)
+    """The columns of a table's files; none if it has no files yet.
+
+    Looking takes a Spark job, so the answer is kept for as long as the table is unchanged.
+    """
+    try:
+        return frozenset(column.lower() for column in spark.read.parquet(path).columns)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return frozenset()

@@ -24,15 +24,15 @@ class StreamingJob:
     folder: str
     read: Callable[[], DataFrame]
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Look for new files every ``interval``; without one, stop after the present files."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Look for new files ``every`` so often, such as ``"1 minute"``, or else only once."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = subfolder(self.folder, "checkpoint")
         return self.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
-    def catch_up(self) -> DataFrame:
-        """Process everything that has arrived and return the stored result."""
-        self.start().awaitTermination()
+    def run(self, every: str | None = None) -> DataFrame:
+        """Start, wait until the job has caught up or is stopped, and return the stored result."""
+        self.start(every).awaitTermination()
         return self.read()
 
 

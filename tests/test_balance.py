@@ -23,8 +23,19 @@ from tests.settings import SHORT_JOBS
 FILES = 8
 MEASURED = [name for name in JOBS if not name.endswith("_report_run")]
 
-# The position of each table's hot column.
-HOT_COLUMNS = {"purchases": 0, "customer_orders": 0, "runner_orders": 1, "ratings": 0}
+# Each of these columns gets one value in a different third of its table's rows.
+HOT_COLUMNS = {
+    "purchases": ["customer_id", "order_date", "product_id"],
+    "customer_orders": ["order_id", "customer_id", "order_time"],
+    "runner_orders": ["runner_id", "pickup_time"],
+    "ratings": ["order_id"],
+}
+
+# A hot value is its column's most common one, except where that would match nothing.
+HOT_VALUES = {
+    "order_id": "(SELECT mode(order_id) FROM customer_orders)",
+    "pickup_time": "'2021-01-05 12:30:00'",
+}
 
 SCALED_DOWN = {
     HOT_KEY_ROWS_SETTING: "2000",
@@ -39,13 +50,16 @@ SCALED_DOWN = {
 }
 
 
+def lopsided_rows(source_dir: str, table: str) -> list[tuple]:
+    rows = f"SELECT *, row_number() OVER () % 3 AS third FROM {table}"
+    for third, column in enumerate(HOT_COLUMNS.get(table, [])):
+        hot = HOT_VALUES.get(column, f"(SELECT mode({column}) FROM {table})")
+        rows = f"SELECT * REPLACE (if(third = {third}, {hot}, {column}) AS {column}) FROM ({rows})"
+    return sql_rows(source_dir, f"SELECT * EXCLUDE (third) FROM ({rows})")
+
+
 def lopsided_copy(source_dir: str, folder: Path) -> str:
-    """Give every third row of the large tables the key that is most common there."""
-    tables = {name: sql_rows(source_dir, f"FROM {name}") for name in SCHEMAS}
-    for name, column in HOT_COLUMNS.items():
-        keys = tables["customer_orders" if name == "ratings" else name]
-        [(hot, _)] = Counter(row[column] for row in keys).most_common(1)
-        tables[name][::3] = [(*row[:column], hot, *row[column + 1 :]) for row in tables[name][::3]]
+    tables = {name: lopsided_rows(source_dir, name) for name in SCHEMAS}
     for part in range(FILES):
         shares = {name: tables[name][part::FILES] for name in HOT_COLUMNS}
         write_tables(folder, shares if part else {**tables, **shares})
@@ -95,7 +109,7 @@ def busiest_tasks(typical_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def rows_of_hot_courier(typical_dir):
-    """The hot order and the hot card have more rows still."""
+    """The hot keys of the purchases and the items have more rows still."""
     return sql_rows(typical_dir, "SELECT count(*) // 3 FROM runner_orders")[0][0]
 
 

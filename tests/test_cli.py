@@ -1,5 +1,8 @@
 """The command line."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ordermill.cli import main
@@ -26,6 +29,23 @@ def test_a_job_stores_its_table_in_the_output_folder(awkward_dir, tmp_path, caps
     assert (tmp_path / "clean_deliveries" / "1" / "_SUCCESS").exists()
 
 
+def test_a_stream_keeps_running_until_it_is_stopped(spark, awkward_dir, tmp_path):
+    path = str(tmp_path / "shifts")
+    command = ["run", "stream_runner_shifts", awkward_dir, "--every", "1 second", "--save-as", path]
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(main, command)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            assert not running.done()
+        finally:
+            query.stop()
+        running.result()
+    assert_matches_sql(spark.read.parquet(path), sql_of("stream_runner_shifts"), awkward_dir)
+
+
 def test_an_option_that_the_job_does_not_take_is_refused(awkward_dir, capsys):
     with pytest.raises(SystemExit):
         main(["run", "customer_spend", awkward_dir, "--cutoff", "2021-01-01"])

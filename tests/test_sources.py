@@ -8,7 +8,7 @@ from ordermill.sources import versioned
 from ordermill.sources.bucketing import ByIdRange
 from ordermill.sources.folders import SHARED_FOLDER_SETTING, SharedFiles, shared_folder
 from ordermill.sources.storage import append_to_table, materialize, read_stored, replace_table
-from ordermill.sources.tables import MissingColumnError, read_table
+from ordermill.sources.tables import MissingColumnError, read_stream, read_table
 from ordermill.sources.versioned import VersionedTable, bucket_of
 from tests.comparison import assert_rows
 
@@ -35,8 +35,15 @@ def test_columns_are_found_by_name_and_a_missing_one_is_an_error(spark, tmp_path
     assert read_table(spark, str(tmp_path), "ratings").collect() == [(1, 4)]
 
     spark.sql("SELECT 1L AS order_id").write.parquet(path, mode="overwrite")
-    with pytest.raises(MissingColumnError, match="columns: rating"):
-        read_table(spark, str(tmp_path), "ratings")
+    for read in (read_table, read_stream):
+        with pytest.raises(MissingColumnError, match="columns: rating"):
+            read(spark, str(tmp_path), "ratings")
+
+
+def test_a_table_may_have_no_files_yet(spark, tmp_path):
+    (tmp_path / "ratings.parquet").mkdir()
+    assert read_table(spark, str(tmp_path), "ratings").isEmpty()
+    assert read_stream(spark, str(tmp_path), "ratings").columns == ["order_id", "rating"]
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -59,12 +59,20 @@ def test_a_missing_column_stops_a_run_before_any_write(spark, tmp_path, run, bro
 
 
 def test_ratings_replace_a_table_of_other_rows_and_types(spark, awkward_dir, tmp_path):
-    spark.sql("SELECT 'old' AS rating").write.saveAsTable("ratings_under_test")
+    old = spark.sql("SELECT 'old' AS rating")
+    old.write.saveAsTable("ratings_under_test", path=str(tmp_path / "elsewhere"))
     for _ in range(2):
         stored.replace_ratings(spark, awkward_dir, str(tmp_path), table="ratings_under_test")
         assert_matches_sql(spark.table("ratings_under_test"), "FROM ratings", awkward_dir)
 
 
+def test_ratings_do_not_destroy_a_managed_table(spark, awkward_dir):
+    spark.range(1).write.saveAsTable("somebody_elses")
+    with pytest.raises(ValueError, match="managed"):
+        stored.replace_ratings(spark, awkward_dir, table="somebody_elses")
+    assert spark.table("somebody_elses").count() == 1
+
+
 def test_every_row_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_path):
     audits.quarantine_bad_values(spark, awkward_dir, str(tmp_path))
     clean = write_tables(tmp_path / "accepted", {})
