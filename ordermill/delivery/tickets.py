@@ -53,7 +53,7 @@ def kitchen_ingredient_lists(
         standards.select("pizza_id", "recipe", listed.alias("standard")), "pizza_id", "left"
     ).withColumn("excluded", parse_id_list(F.col("exclusions")))
 
-    kept = F.filter("recipe", lambda topping: ~F.array_contains("excluded", topping))
+    kept = F.filter("recipe", lambda topping: F.array_position("excluded", topping) == 0)
     portions = F.concat(F.coalesce(kept, F.array()), parse_id_list(F.col("extras")))
     changed = F.when(is_modified(), portions).otherwise(F.array())
     ingredients = F.when(is_modified(), listed).otherwise(F.coalesce("standard", F.lit("")))

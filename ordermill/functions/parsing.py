@@ -56,9 +56,14 @@ def split_list(text: Column) -> Column:
 
 
 def parse_id_list(text: Column) -> Column:
-    """Read a list's integer elements in order, ignoring all others; a null list is empty."""
-    ids = F.array_compact(F.transform(split_list(text), parse_integer))
-    return F.coalesce(ids, F.array().cast("array<bigint>"))
+    """Read a list's integer elements in order, ignoring all others; a null list is empty.
+
+    An id too large for bigint comes out as null, and so matches nothing.
+    """
+    # One pattern over the whole text stays in generated code, which a lambda per element does not.
+    element = rf"(?:\A|{LIST_SEPARATOR})({_INTEGER})(?={LIST_SEPARATOR}|\z)"
+    ids = F.regexp_extract_all(text, F.lit(element)).try_cast("array<bigint>")
+    return F.coalesce(ids, F.array())
 
 
 def _cast_if_shaped(text: Column, pattern: str, data_type: str) -> Column:

@@ -25,7 +25,10 @@ _ARROW_TYPES = {
 
 # The last two differ in order between code points and UTF-16 units.
 _NAMES = [None, "", "tea", "tea", "Tea", "tea ", "oil, herbed", "été", "～", "\U0001f336"]
-_JUNK_LISTS = ["NULL", " ", "7,15", "2, ", ", ", " 3 ,  4", "+1, 02", "1.0", "1e1", "3\n", "-2, x"]
+_JUNK_LISTS = [
+    *["NULL", " ", "7,15", "2, ", ", ", " 3 ,  4", "+1, 02", "1.0", "1e1", "3\n", "-2, x"],
+    "99999999999999999999, 3",
+]
 _JUNK_PICKUPS = [
     "2021-02-30 10:00:00",
     "2021-03-14 24:00:00",

@@ -113,7 +113,7 @@ def test_quantile_bounds(frame, rng):
 
 @pytest.mark.parametrize("max_inline_entries", [0, 10])
 def test_ids_are_translated_inline_or_by_join(frame, max_inline_entries):
-    rows = frame(enumerate([[2, 1, 2], [2, 1, 2], [3, 9], []]), "row int, ids array<bigint>")
+    rows = frame(enumerate([[2, 1, 2], [2, 1, 2], [3, 9, None], []]), "row int, ids array<bigint>")
     dictionary = frame([(1, "one"), (2, "two"), (3, None)], "key bigint, word string")
     named = translate_ids(rows, {"words": F.col("ids")}, dictionary, max_inline_entries)
     twice = ["two", "one", "two"]

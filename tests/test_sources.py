@@ -55,6 +55,17 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session) == "hdfs:///shared"
 
 
+def test_a_single_machine_gets_a_shared_folder_of_its_own(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    local = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=local, conf={})
+    assert shared_folder(session).startswith(str(tmp_path))
+    assert shared_folder(session) == chosen[1]
+
+
 def test_intermediate_data_goes_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
