@@ -1,12 +1,12 @@
 """Every job on typical, awkward and empty tables, against its SQL statement where it has one."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ordermill.plans.jobs import JOBS
 from tests.comparison import assert_matches_sql, plan_of, sql_of
+from tests.together import started_together
 
 # Estimates, iterations and models. Other modules check these against brute force or held-out data.
 WITHOUT_SQL = {
@@ -42,13 +42,8 @@ def check(spark, name, source_dir):
 
 @pytest.fixture(scope="module", params=["typical", "awkward", "empty"])
 def checks(spark, request):
-    """Start the selected checks together, since small jobs mostly wait for Spark's scheduler."""
     source_dir = request.getfixturevalue(f"{request.param}_dir")
-    tests = [item for item in request.session.items if item.module is request.module]
-    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(check, spark, name, source_dir) for name in names}
-    pool.shutdown(cancel_futures=True)
+    yield from started_together(request, lambda name: check(spark, name, source_dir))
 
 
 @pytest.mark.parametrize("name", JOBS)

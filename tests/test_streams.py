@@ -13,6 +13,7 @@ from ordermill.sources.tables import read_stream, read_table
 from ordermill.streaming.orders import hourly_volume_job
 from tests.comparison import assert_matches_sql, sql_of
 from tests.datasets import awkward_tables, write_tables
+from tests.together import started_together
 
 STREAMED = ("purchases", "customer_orders", "runner_orders", "runner_order_updates")
 STREAMING_JOBS = [name for name in JOBS if name.startswith("stream_")]
@@ -32,14 +33,24 @@ def forget_last_batch(checkpoint: Path) -> None:
         (checkpoint / "commits" / name).unlink()
 
 
+@pytest.fixture(scope="module")
+def replays(spark, request, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("replays")
+
+    def check(name):
+        source, output = folder / name, folder / "output"
+        JOBS[name](spark, arrive(source, 0, 3), str(output))
+        JOBS[name](spark, arrive(source, 1, 3), str(output))
+        forget_last_batch(output / name / "checkpoint")
+        result = JOBS[name](spark, arrive(source, 2, 3), str(output))
+        assert_matches_sql(result, sql_of(name), source)
+
+    yield from started_together(request, check)
+
+
 @pytest.mark.parametrize("name", STREAMING_JOBS)
-def test_late_rows_and_a_replayed_batch_leave_the_exact_result(spark, tmp_path, name):
-    source, output = tmp_path / "source", tmp_path / "output"
-    JOBS[name](spark, arrive(source, 0, 3), str(output))
-    JOBS[name](spark, arrive(source, 1, 3), str(output))
-    forget_last_batch(output / name / "checkpoint")
-    result = JOBS[name](spark, arrive(source, 2, 3), str(output))
-    assert_matches_sql(result, sql_of(name), source)
+def test_late_rows_and_a_replayed_batch_leave_the_exact_result(replays, name):
+    replays[name].result()
 
 
 @pytest.mark.parametrize(
