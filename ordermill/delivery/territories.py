@@ -18,16 +18,32 @@ def regular_couriers(
     min_deliveries: int = 3,
     min_share: Fraction = Fraction(1, 5),
 ) -> DataFrame:
-    """Link each customer to the couriers who bring enough of their orders, in number and share."""
-    served = within_each_key([items, deliveries], "order_id", _who_served_whom)
-    shared = served.groupBy("customer_id", "runner_id").count()
-    totals = shared.groupBy("customer_id").agg(F.sum("count").alias("total"))
-    count, total = F.col("count"), F.col("total")
-    return (
-        skew_join(shared.where(count >= min_deliveries), totals, "customer_id")
-        .where(count * min_share.denominator >= total * min_share.numerator)
-        .select("customer_id", "runner_id")
+    """Link each customer to the couriers who bring enough of their orders, in number and share.
+
+    An order with many customers and many couriers is not expanded into all of their pairs. A
+    customer's total is known from counts alone, and they are paired only if a courier who brought
+    every one of their orders would qualify. That leaves at most ``1 / min_share`` pairs per order
+    of theirs.
+    """
+    customers = items.select("order_id", "customer_id").dropna()
+    couriers = deliveries.where(is_delivered()).select("order_id", "runner_id").dropna()
+    orders = materialize(within_each_key([customers, couriers], "order_id", _with_courier_counts))
+
+    count, total, n_couriers = F.col("count"), F.col("total"), F.col("n_couriers")
+    large_share = count * min_share.denominator >= total * min_share.numerator
+    enough = large_share & (count >= min_deliveries)
+    candidates = (
+        orders.groupBy("customer_id")
+        .agg(F.count("*").alias("count"), F.sum(n_couriers).alias("total"))
+        .where(enough)
+        .drop("count")
     )
+    handed_on = skew_join(orders.where(n_couriers > 1), candidates, "customer_id", "left_semi")
+    served = orders.where(n_couriers == 1).unionByName(
+        skew_join(handed_on.drop("runner_id"), couriers.distinct(), "order_id")
+    )
+    shared = served.groupBy("customer_id", "runner_id").count()
+    return skew_join(shared, candidates, "customer_id").where(enough).drop("count", "total")
 
 
 def delivery_territories(links: DataFrame) -> DataFrame:
@@ -47,7 +63,8 @@ def delivery_territories(links: DataFrame) -> DataFrame:
     )
 
 
-def _who_served_whom(join: Join, items: DataFrame, deliveries: DataFrame) -> DataFrame:
-    customers = items.select("order_id", "customer_id").dropna().distinct()
-    couriers = deliveries.where(is_delivered()).select("order_id", "runner_id").dropna().distinct()
-    return join(customers, couriers)
+def _with_courier_counts(join: Join, customers: DataFrame, couriers: DataFrame) -> DataFrame:
+    counts = couriers.groupBy("order_id").agg(
+        F.count_distinct("runner_id").alias("n_couriers"), F.min("runner_id").alias("runner_id")
+    )
+    return join(customers.distinct(), counts)

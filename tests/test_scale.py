@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.delivery.territories import regular_couriers
 from ordermill.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from ordermill.operators.joins import skew_join
 from ordermill.plans.jobs import JOBS
@@ -46,6 +47,18 @@ def test_results_are_the_same_when_some_keys_are_hot(spark, configure, awkward_d
     assert_matches_sql(JOBS[name](spark, awkward_dir), sql_of(name), awkward_dir)
 
 
+def test_an_order_shared_by_everyone_is_not_expanded_into_pairs(spark):
+    # Order 0 has 200,000 customers and as many couriers. Customer -1 always has courier -1.
+    party = F.greatest("id", F.lit(-1))
+    rows = spark.range(-3, 200_000).select(
+        F.least("id", F.lit(0)).alias("order_id"),
+        party.alias("customer_id"),
+        party.alias("runner_id"),
+        F.lit(None).alias("cancellation"),
+    )
+    assert regular_couriers(rows, rows).collect() == [(-1, -1)]
+
+
 @pytest.mark.parametrize("name", SHUFFLES)
 def test_ordinary_keys_are_shuffled_once_per_table(spark, configure, awkward_dir, name):
     configure(NO_BROADCASTS)
