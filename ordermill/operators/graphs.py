@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = between_two.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = materialize(ordered.distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges)), instead_of=[edges])
     centres = edges.select("low").distinct().select("low", "low")
     return edges.union(centres).toDF("node", "component")
 

@@ -1,13 +1,17 @@
 """Locations on the storage that all machines of the cluster share."""
 
 import tempfile
+import threading
 import uuid
 from contextlib import closing
+from functools import cache
 
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MAKING_FOLDER = threading.Lock()
+
 
 def subfolder(folder: str, *names: str) -> str:
     """Extend a path or a URI."""
@@ -17,7 +21,8 @@ def subfolder(folder: str, *names: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the cluster names for intermediate data.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a temporary folder that lasts
+    as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -25,8 +30,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermill-"))
-    return context.getCheckpointDir()
+    with _MAKING_FOLDER:
+        return _folder_of_process().name
+
+
+@cache
+def _folder_of_process() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="ordermill-", ignore_cleanup_errors=True)
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
@@ -40,7 +50,7 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 
 class SharedFiles:
-    """Listings and small text files below a folder, on any file system that Spark can read."""
+    """Listings and small files below a folder, on any file system that Spark can read."""
 
     def __init__(self, spark: SparkSession, folder: str):
         hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -73,15 +83,40 @@ class SharedFiles:
         """The entries of a subfolder whose names are numbers."""
         return [int(name) for name in self.names(folder) if name.isdecimal()]
 
-    def read_text(self, name: str) -> str:
+    def read(self, name: str) -> bytes:
         """The content of a file."""
         with closing(self._system.open(self._path(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
         draft, final = self._path(f"{name}.{uuid.uuid4().hex}.draft"), self._path(name)
         with closing(self._system.create(draft)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self.exists(name) or not self._system.rename(draft, final):
             raise FileExistsError(f"another writer has created {self.location(name)}")
+
+    def read_text(self, name: str) -> str:
+        """The content of a text file."""
+        return self.read(name).decode()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Publish a text file."""
+        self.publish(name, text.encode())
+
+
+class ScratchFolder(SharedFiles):
+    """A new folder for intermediate data, at ``path``: the only kind that the library removes."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.path = new_work_folder(spark, label)
+        super().__init__(spark, self.path)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
+        self._system.deleteOnExit(self._path(""))
+
+    def remove(self) -> None:
+        """Remove the folder at once."""
+        self._system.cancelDeleteOnExit(self._path(""))
+        self._system.delete(self._path(""), True)

@@ -1,20 +1,27 @@
-"""Storing results and intermediate data as plain Parquet. Nothing here deletes a file.
+"""Storing results and intermediate data as plain Parquet. Results are never deleted.
 
 A table is replaced by writing a new edition, ``<folder>/<name>/<number>``. The current edition is
 the highest that has Spark's ``_SUCCESS`` marker. A job that stops halfway thus leaves the table as
 it was, and whoever is reading an older edition can finish.
 """
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ordermill.sources.folders import SharedFiles, new_work_folder, subfolder
+from ordermill.sources.folders import ScratchFolder, SharedFiles, subfolder
 
 # Some clusters turn the marker off by default.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_CLEANUP = threading.Lock()
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+
 
 def current_edition(spark: SparkSession, folder: str, name: str) -> str:
     """The Parquet folder that holds the table ``name`` of ``folder`` at present."""
@@ -60,13 +67,44 @@ def recreate_catalog_table(
     return spark.table(table)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, instead_of: Sequence[DataFrame] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of the copy.
 
     The copy cuts the lineage, outlives any executor and has a true size, which Spark checks
-    before it broadcasts.
+    before it broadcasts. It lasts until it is released or the application ends. The earlier
+    copies ``instead_of`` are released as soon as it is complete.
+    """
+    folder = ScratchFolder(rows.sparkSession, "step")
+    with _dropping_shuffle_files(rows.sparkSession):
+        copy = _store(rows, folder.path)
+    folder.remove_at_exit()
+    _STEP_FOLDERS[copy] = folder
+    release(*instead_of)
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove copies that ``materialize`` returned. Any other DataFrame is left alone."""
+    for copy in copies:
+        if folder := _STEP_FOLDERS.pop(copy, None):
+            folder.remove()
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Free a write's shuffle files when it ends, not at some later garbage collection.
+
+    A session that has chosen the setting itself keeps its choice.
     """
-    return _store(rows, new_work_folder(rows.sparkSession, "step"))
+    with _CHANGING_CLEANUP:
+        unset = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+        if unset:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
 def _next_edition(spark: SparkSession, folder: str, name: str) -> str:

@@ -1,13 +1,22 @@
 """Reading the sources, the shared folder and the versioned tables."""
 
+import tempfile
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from ordermill.sources import versioned
 from ordermill.sources.bucketing import ByIdRange
 from ordermill.sources.folders import SHARED_FOLDER_SETTING, SharedFiles, shared_folder
-from ordermill.sources.storage import append_to_table, materialize, read_stored, replace_table
+from ordermill.sources.storage import (
+    append_to_table,
+    materialize,
+    read_stored,
+    release,
+    replace_table,
+)
 from ordermill.sources.tables import MissingColumnError, read_stream, read_table
 from ordermill.sources.versioned import VersionedTable, bucket_of
 from tests.comparison import assert_rows
@@ -55,15 +64,11 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session) == "hdfs:///shared"
 
 
-def test_a_single_machine_gets_a_shared_folder_of_its_own(monkeypatch, tmp_path):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    chosen = [None]
-    local = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-    )
+def test_a_single_machine_gets_a_shared_folder_and_its_context_is_left_alone():
+    local = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=local, conf={})
-    assert shared_folder(session).startswith(str(tmp_path))
-    assert shared_folder(session) == chosen[1]
+    assert Path(shared_folder(session)).parent == Path(tempfile.gettempdir())
+    assert shared_folder(session) == shared_folder(session)
 
 
 def test_intermediate_data_goes_to_the_shared_folder(spark):
@@ -71,6 +76,18 @@ def test_intermediate_data_goes_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_only_intermediate_copies_can_be_released(spark, notes, tmp_path):
+    def on_disk(rows):
+        return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
+
+    stored = replace_table(notes((1, "a")), str(tmp_path), "notes")
+    first = materialize(stored)
+    second = materialize(first, instead_of=[first, stored])
+    assert (on_disk(stored), on_disk(first), on_disk(second)) == (True, False, True)
+    release(second, stored)
+    assert (on_disk(stored), on_disk(second)) == (True, False)
+
+
 def test_appending_matches_columns_by_name(spark, notes, tmp_path):
     replace_table(notes((1, "a")), str(tmp_path), "notes")
     reordered = spark.sql("SELECT 'b' AS note, 2 AS id")
