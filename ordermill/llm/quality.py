@@ -32,21 +32,23 @@ class Rule:
     """Rejects an unusually high, or if ``two_sided`` also low, ratio of two ``COUNTS``.
 
     ``min_spread`` stands in for the distance between the quartiles where that is smaller. Without
-    it, a group that mostly has no symbols would reject a document for having one.
+    it, a group that mostly has no symbols would reject a document for having one. ``padding`` is
+    added to the denominator, because two repeats among six lines say less than twenty among sixty.
     """
 
     name: str
     count: str
     per: str
     min_spread: float
+    padding: int = 0
     two_sided: bool = False
 
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", min_spread=0.5, two_sided=True),
+    Rule("word_length", "word_chars", "n_words", min_spread=0.3, two_sided=True),
     Rule("symbols", "n_symbols", "n_words", min_spread=0.03),
-    Rule("duplicate_lines", "n_dup_lines", "n_lines", min_spread=0.08),
-    Rule("repeated_phrases", "n_repeat_words", "n_words", min_spread=0.08),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines", min_spread=0.08, padding=5),
+    Rule("repeated_phrases", "n_repeat_words", "n_words", min_spread=0.08, padding=50),
 )
 
 
@@ -150,7 +152,7 @@ def _base_failed(policy: Policy) -> Column:
 
 
 def _signal(rule: Rule) -> Column:
-    return F.try_divide(rule.count, rule.per)
+    return F.try_divide(rule.count, F.col(rule.per) + rule.padding)
 
 
 def _sketched(counted: DataFrame, policy: Policy) -> DataFrame:
