@@ -28,7 +28,7 @@ Weighing = Callable[[DataFrame], DataFrame]
 _LOTS = 2**16
 _TOLERANCE = 1e-6
 _MAX_NEWTON_STEPS = 100
-_REPAIR_PASSES = 3
+_REPAIR_PASSES = 2
 # A tilt at which every rate is 0 for all purposes.
 _EXCLUDING_TILT = -100.0
 
@@ -210,8 +210,8 @@ def _round_classes(rated: DataFrame, seed: int) -> DataFrame:
     """Round each class's expected copies up or down to its ``quota``, keeping the source's total.
 
     A seeded coin decides first. Then classes are turned the other way, shortest first, for as long
-    as that brings the source nearer to its target. A source has at most one class for each size up
-    to its longest document, which bounds the windows.
+    as that brings the source nearer to its target, and one swap closes most of what is left. A
+    source has at most one class for each size up to its longest document, which bounds the windows.
     """
     size, quota = F.col("size"), F.col("quota")
     # The last digits of a sum depend on the order of its terms, and must not decide anything.
@@ -223,9 +223,29 @@ def _round_classes(rated: DataFrame, seed: int) -> DataFrame:
     shortfall = F.col("shortfall")
     turned = F.when(shortfall > 0, F.ceil("expected")).otherwise(F.floor("expected"))
     moved = F.sum(F.abs(turned - quota) * size).over(source.orderBy("size"))
+    missing = F.round(F.col("target") - F.sum(quota * size).over(source), 2)
     for _ in range(_REPAIR_PASSES):
-        missing = F.round(F.col("target") - F.sum(quota * size).over(source), 2)
         classes = classes.withColumn("shortfall", missing).withColumn(
             "quota", F.when(moved - size / 2 < F.abs(shortfall), turned).otherwise(quota)
         )
+    classes = _swap_best_pair(classes.withColumn("shortfall", missing))
     return classes.select("origin", "size", "n", "quota", "rate", "source_size", "target")
+
+
+def _swap_best_pair(classes: DataFrame) -> DataFrame:
+    """Turn one class of each source up and one down, if their sizes differ by about its shortfall.
+
+    With the shortfall added to the sizes of those that can go down, the best two are neighbours.
+    """
+    turn = F.signum(F.col("expected") - F.col("quota")).cast("bigint")
+    level = F.col("size") + F.when(turn < 0, F.col("shortfall")).otherwise(0)
+    in_line = Window.partitionBy("origin").orderBy(turn == 0, level, "size")
+    miss = F.when(turn * F.lag(turn).over(in_line) < 0, level - F.lag(level).over(in_line))
+    by_miss = Window.partitionBy("origin").orderBy(F.asc_nulls_last("miss"), "size")
+    best = (F.row_number().over(by_miss) == 1) & (F.col("miss") < F.abs("shortfall"))
+    in_pair = F.col("best") | F.lead("best").over(in_line)
+    return (
+        classes.withColumn("miss", miss)
+        .withColumn("best", best)
+        .withColumn("quota", F.col("quota") + F.when(in_pair, turn).otherwise(0))
+    )
