@@ -3,6 +3,7 @@
 Two n-gram models are counted, one on the target documents and one on the whole corpus. They are
 matched: same vocabulary, order and smoothing, and the background's counts are scaled to the size
 of the target. A document resembles the target if the target model finds it less surprising.
+The loss is a mean per token, so it does not notice that a text repeats itself.
 
 The count tables grow with the corpus and never leave the cluster. Each shard of documents sends
 its distinct n-grams, already counted, to the buckets that own them, and gets the totals back. The

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ordermill.llm import queries, queries_sql
+from ordermill.llm.lm_scoring import cross_entropy_difference
 from tests.llm import brute_force
 from tests.llm.corpora import bag
 
@@ -70,8 +71,16 @@ def test_the_mix_meets_every_target(spark, typical_dir):
     assert (plan.taken <= 2 * plan["size"]).all()
 
 
-def test_good_documents_outside_the_target_score_better_than_junk(spark, typical_dir):
-    labels = queries.read_table(spark, typical_dir, "labels")
-    scored = queries.target_likeness(spark, typical_dir).join(labels, "doc_id").toPandas()
-    good, junk = scored.query("quality == toxic == 1").score, scored.query("quality == 0").score
-    assert np.less.outer(good.to_numpy(), junk.to_numpy()).mean() > 0.75
+def test_every_document_has_a_likeness_to_the_target(spark, typical_dir, texts):
+    scored = queries.target_likeness(spark, typical_dir).toPandas()
+    assert sorted(scored.doc_id) == list(texts) and np.isfinite(scored.score).all()
+
+
+def test_held_out_good_documents_score_better_than_garbled_ones(spark, typical_dir):
+    documents, labels = (queries.read_table(spark, typical_dir, n) for n in ("documents", "labels"))
+    scored = cross_entropy_difference(documents, labels.where("quality = 1 AND doc_id % 2 = 0"))
+    known = scored.join(labels, "doc_id").join(documents, "doc_id").toPandas()
+    good = known.query("quality == 1 and doc_id % 2 == 1").score
+    # The other junk is ordinary prose said many times, which a loss per token cannot show.
+    garbled = known[(known.quality == 0) & known.text.str.contains("[#|]")].score
+    assert np.less.outer(good.to_numpy(), garbled.to_numpy()).mean() > 0.95
