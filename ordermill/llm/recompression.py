@@ -18,7 +18,7 @@ import numpy as np
 from ordermill.llm.arrays import run_starts, scramble
 
 # Beyond this many tokens a phrase is rare enough, and a longer one would only suit fewer windows.
-_TELLING_TOKENS = 7
+_TELLING_TOKENS = 6
 _OUTSIDE = 2**29
 _RUN_MARK = np.uint64(2**63)
 _NAME_BITS, _SLACK_BITS, _PLACE_BITS = 34, 6, 20
