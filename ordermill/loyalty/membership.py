@@ -54,20 +54,17 @@ def purchase_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) -
     )
 
 
-def ranked_purchase_ledger(
-    purchases: DataFrame, menu: DataFrame, members: DataFrame, rank_type: str = "int"
-) -> DataFrame:
+def ranked_purchase_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """List every menu purchase, and rank by date those made as a member.
 
     ``ranking`` also counts the purchases before joining; ``ranking_corrected`` starts at 1 on
     joining. Purchases of one day tie and leave gaps. The ranks are running totals of daily counts,
-    so a customer's purchases are never sorted together. Pass ``rank_type="bigint"`` once a card
-    may pass two billion purchases.
+    so a customer's purchases are never sorted together.
     """
     days = Window.partitionBy("customer_id").orderBy("order_date")
 
     def rank(counted: Column) -> Column:
-        return (F.sum(counted).over(days) - F.col("n_items") + 1).cast(rank_type)
+        return F.sum(counted).over(days) - F.col("n_items") + 1
 
     ranks = (
         visit_spend(purchases, menu)

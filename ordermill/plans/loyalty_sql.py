@@ -69,8 +69,8 @@ FROM {SALES} LEFT JOIN members USING (customer_id)
 
 RANKED_PURCHASE_LEDGER = f"""
 SELECT customer_id, order_date, product_name, price, if(joined, 'Y', 'N') AS member,
-    if(joined, rank() OVER all_sales, NULL)::INTEGER AS ranking,
-    if(joined, rank() OVER alike_sales, NULL)::INTEGER AS ranking_corrected
+    if(joined, rank() OVER all_sales, NULL) AS ranking,
+    if(joined, rank() OVER alike_sales, NULL) AS ranking_corrected
 FROM (
     SELECT *, order_date >= join_date AS joined FROM {SALES} LEFT JOIN members USING (customer_id)
 )
