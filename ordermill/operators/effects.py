@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import skew_join
-from ordermill.sources.storage import materialize
+from ordermill.sources.storage import materialize, release
 
 _MAX_ITERATIONS = 1_000
 
@@ -22,12 +22,12 @@ def crossed_effects(cells: DataFrame, penalty: float, tolerance: float = 1e-7) -
     if penalty <= 0:
         raise ValueError("the penalty must be positive for the effects to be unique")
     cells = materialize(_with_rater_shares(cells, penalty))
-    state = _initial_state(cells, penalty)
+    state = stored = _initial_state(cells, penalty)
     effect, residual, direction, image, diagonal = (
         F.col(name) for name in ("effect", "residual", "direction", "image", "diagonal")
     )
     for _ in range(_MAX_ITERATIONS):
-        state = materialize(_with_image(state, cells))
+        state = stored = materialize(_with_image(state, cells), instead_of=[stored])
         largest_residual, curvature, norm, overlap, image_norm = state.agg(
             F.coalesce(F.max(F.abs(residual)), F.lit(0.0)),
             F.sum(direction * image),
@@ -37,6 +37,7 @@ def crossed_effects(cells: DataFrame, penalty: float, tolerance: float = 1e-7) -
         ).first()
         # Each diagonal entry exceeds the rest of its row by the penalty, which bounds the error.
         if largest_residual <= tolerance * penalty:
+            release(cells)
             return state.select("subject", "effect")
         step = norm / curvature
         next_norm = norm - 2 * step * overlap + step**2 * image_norm

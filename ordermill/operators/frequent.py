@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import skew_join
-from ordermill.sources.storage import materialize
+from ordermill.sources.storage import materialize, release
 
 
 def heavy_hitters(rows: DataFrame, min_share: float) -> DataFrame:
@@ -43,5 +43,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: int) -> DataFrame:
         frequent = materialize(support.where(F.col("support") >= min_support))
         found.append(frequent)
         if frequent.isEmpty():
+            release(growing)
             return reduce(DataFrame.unionByName, found)
-        growing = skew_join(grown.where(F.size("items") > 0), frequent, "itemset", "left_semi")
+        extensible = skew_join(grown.where(F.size("items") > 0), frequent, "itemset", "left_semi")
+        growing = materialize(extensible, instead_of=[growing])

@@ -2,16 +2,14 @@
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import skew_join
-from ordermill.sources.storage import materialize
+from ordermill.sources.storage import materialize, release
 
-# A walk over at most this many nodes and links (some 24 MB) is iterated in memory.
-MAX_LOCAL_WALK_SIZE = 1_000_000
+# A walk is stored, and tested for convergence, only after this many steps.
+_STEPS_PER_PASS = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -55,66 +53,55 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def page_rank(
-    nodes: DataFrame,
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_local_size: int = MAX_LOCAL_WALK_SIZE,
+    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
 ) -> DataFrame:
-    """Give each bigint ``node`` its long-run probability, ``score``, in a damped random walk.
+    """Give each ``node`` its long-run probability, ``score``, in a damped random walk.
 
     ``links`` has a ``source``, a ``target`` and a positive ``weight``. The walk follows a link
     with probability ``damping`` and otherwise, or from a dead end, jumps to any node. It stops
-    once a step moves less than ``tolerance`` of the probability.
+    once a pass of several steps moves less than ``tolerance`` of the probability.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
-    # Each step shrinks the error by the damping, so anything left after these is rounding noise.
-    max_steps = math.ceil(math.log(tolerance / 2, damping))
     links = materialize(links.select("source", "target", "weight"))
     outflow = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    chance = damping * F.col("weight") / F.col("outflow")
-    moves = skew_join(links, outflow, "source").select("source", "target", chance.alias("chance"))
-
-    n_nodes = nodes.count()
-    if n_nodes == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-    if n_nodes + links.count() <= max_local_size:
-        return _walk_in_memory(nodes, moves, tolerance, max_steps)
-    return _walk_on_cluster(nodes, n_nodes, materialize(moves), tolerance, max_steps)
+    chance = (damping * F.col("weight") / F.col("outflow")).alias("chance")
+    moves = materialize(skew_join(links, outflow, "source").select("source", "target", chance))
+    jumping = F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping).alias("jumping")
+    nodes = nodes.join(outflow.withColumnRenamed("source", "node"), "node", "left")
+    state = nodes.select("node", jumping, F.lit(1.0).alias("mass"), F.lit(0.0).alias("score"))
+    state = materialize(state, instead_of=[links])
 
-
-def _walk_in_memory(
-    nodes: DataFrame, moves: DataFrame, tolerance: float, max_steps: int
-) -> DataFrame:
-    ids = np.sort(nodes.toArrow()["node"].to_numpy())
-    source, target, chance = (column.to_numpy() for column in moves.toArrow().columns)
-    source, target = np.searchsorted(ids, source), np.searchsorted(ids, target)
-    scores = np.full(len(ids), 1 / len(ids))
-    for _ in range(max_steps):
-        arrived = np.bincount(target, weights=scores[source] * chance, minlength=len(ids))
-        updated = arrived + (1 - arrived.sum()) / len(ids)
-        scores, moved = updated, np.abs(updated - scores).sum()
-        if moved <= tolerance:
-            break
-    return nodes.sparkSession.createDataFrame(pa.table({"node": ids, "score": scores}))
-
-
-def _walk_on_cluster(
-    nodes: DataFrame, n_nodes: int, moves: DataFrame, tolerance: float, max_steps: int
-) -> DataFrame:
-    scores = nodes.select("node", F.lit(1 / n_nodes).alias("score"))
-    for _ in range(max_steps):
-        arrived = (
-            skew_join(moves, scores.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("chance")).alias("arrived"))
+    # Each step shrinks the error by the damping, so anything left after these is rounding noise.
+    passes_left = math.ceil(math.log(tolerance / 2, damping) / _STEPS_PER_PASS) + 1
+    while True:
+        mass = F.col("mass")
+        total, jumped, moved = state.agg(
+            F.sum(mass), F.avg(mass * F.col("jumping")), F.sum(F.abs(mass - F.col("score")))
+        ).first()
+        scores = state.select("node", "jumping", (mass / F.lit(total)).alias("score"))
+        if total is None or moved <= tolerance or not passes_left:
+            release(moves)
+            return scores.drop("jumping")
+        state = materialize(_walk(scores, moves, jumped / total), instead_of=[state])
+        passes_left -= 1
+
+
+def _walk(scores: DataFrame, moves: DataFrame, landing: float) -> DataFrame:
+    """Add the ``mass`` that each node has one pass after having its ``score``.
+
+    What jumps onto a node, ``landing``, is held fixed during the pass, so that no step waits for
+    a global sum. It no longer changes at the solution, which is therefore the same.
+    """
+    landed = scores.select("node", F.lit(landing).alias("mass"), "jumping", "score")
+    walked = scores.withColumnRenamed("score", "mass")
+    for _ in range(_STEPS_PER_PASS):
+        leaving = walked.select(F.col("node").alias("source"), "mass")
+        carried = (F.col("mass") * F.col("chance")).alias("mass")
+        arrived = moves.join(leaving, "source").select(F.col("target").alias("node"), carried)
+        walked = (
+            landed.unionByName(arrived, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(*(F.sum(name).alias(name) for name in ("mass", "jumping", "score")))
         )
-        step = materialize(scores.join(arrived, "node", "left").fillna({"arrived": 0.0}))
-        jumped = 1 - step.agg(F.sum("arrived")).first()[0]
-        updated = F.col("arrived") + jumped / n_nodes
-        moved = step.agg(F.sum(F.abs(updated - F.col("score")))).first()[0]
-        scores = step.select("node", updated.alias("score"))
-        if moved <= tolerance:
-            break
-    return scores
+    return walked

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations, pairwise, product
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from ordermill.operators.effects import crossed_effects
 from ordermill.operators.joins import skew_join
 from ordermill.operators.lookups import translate_ids
 from ordermill.operators.windows import scan_in_order
+from ordermill.sources import folders
 from tests import brute_force
 from tests.comparison import assert_rows
 
@@ -157,22 +159,40 @@ def test_components_of_a_long_chain_a_star_and_scraps(frame, rng):
     assert_rows(found, brute_force.components(edges).items())
 
 
-@pytest.mark.parametrize("max_local_size", [0, 1000])
-def test_page_rank_in_memory_and_on_the_cluster(frame, max_local_size):
+@pytest.mark.parametrize(
+    "links",
+    [
+        {(-1, 2): 3, (-1, 3): 1, (2, 2): 1, (2, 3): 1, (2, -1): 2, (3, 4): 1},
+        {(-1, 2): 1, (2, 3): 1, (3, 2): 1},
+    ],
+    ids=["dead ends", "a cycle that mixes slowly"],
+)
+def test_page_rank(frame, links):
     nodes = [-1, 2, 3, 4, 2**62]
-    links = {(-1, 2): 3, (-1, 3): 1, (2, 2): 1, (2, 3): 1, (2, -1): 2, (3, 4): 1}
     weighted = [(*link, weight) for link, weight in links.items()]
     found = graphs.page_rank(
         frame(zip(nodes), "node bigint"),
         frame(weighted, "source bigint, target bigint, weight int"),
-        damping=0.5,
         tolerance=1e-6,
-        max_local_size=max_local_size,
     )
-    expected = brute_force.page_rank(nodes, links, damping=0.5)
+    expected = brute_force.page_rank(nodes, links, damping=0.85)
     assert dict(found.collect()) == pytest.approx(expected, abs=1e-6)
 
 
+def test_a_finished_loop_keeps_only_what_its_result_reads(frame, monkeypatch, tmp_path):
+    monkeypatch.setattr(folders, "shared_folder", lambda spark: str(tmp_path))
+    chain = frame([(n, n + 1, 1, 0.5) for n in range(9)], "a int, b int, n int, total double")
+    results = [
+        graphs.connected_components(chain.select("a", "b")),
+        graphs.page_rank(
+            frame(zip(range(10)), "node int"), chain.toDF("source", "target", "weight", "_"), 0.2
+        ),
+        crossed_effects(chain.toDF("subject", "rater", "n", "total"), penalty=1),
+    ]
+    read = {Path(file).parent.name for result in results for file in result.inputFiles()}
+    assert {folder.name for folder in tmp_path.iterdir()} == read and len(read) == 3
+
+
 def test_effects_are_exact_with_a_rater_who_gives_most_ratings(frame, rng):
     values = [(rng.randrange(6), rng.choice([0, 0, n % 9]), rng.gauss(0, 2)) for n in range(900)]
     cells = (
