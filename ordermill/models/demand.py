@@ -1,9 +1,9 @@
 """Pizzas ordered per hour in the coming weeks."""
 
-import statistics
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import midnight, plus_minutes
@@ -11,16 +11,16 @@ from ordermill.models.evaluation import Backtest, error_quality
 from ordermill.sources.storage import materialize
 
 _HOURS_PER_WEEK = 7 * 24
-_MIN_WEEKS_FOR_TREND = 8
 
 
 def hourly_demand_forecast(
-    items: DataFrame, cutoff: date, weeks: int = 4, history_weeks: int = 52
+    items: DataFrame, cutoff: date, weeks: int = 4, half_life_weeks: float = 26.0
 ) -> Backtest:
     """Forecast the items of every hour in the ``weeks`` from ``cutoff``.
 
-    A week's total follows the linear trend of the last ``history_weeks``, and is shared out like
-    the demand of those weeks. The quality compares this with always predicting the mean hour.
+    A week's total follows the trend of all earlier weeks, and is shared out like their demand. A
+    week counts half as much for every ``half_life_weeks`` of its age. The quality compares this
+    with always predicting the mean hour.
     """
     time, hour, count = F.col("order_time"), F.col("hour"), F.col("count")
     # Hours and weeks are numbered from the cutoff, so the past is negative.
@@ -32,10 +32,11 @@ def hourly_demand_forecast(
         .count()
     )
     past = counts.where(hour < 0)
-    recent = past.where(week >= -history_weeks)
-    level, slope = _trend(recent.groupBy(week.alias("week")).agg(F.sum(count)))
-    profile = recent.groupBy(hour_of_week.alias("slot")).agg(F.sum(count).alias("usual"))
-    share = F.coalesce(F.col("usual") / recent.agg(F.sum(count)).scalar(), F.lit(0.0))
+    weighted = count * F.pow(2.0, week / half_life_weeks)
+    usual = F.try_divide(F.sum(weighted), past.agg(F.sum(weighted)).scalar())
+    profile = past.groupBy(hour_of_week.alias("slot")).agg(usual.alias("share"))
+    weekly = past.groupBy(week).agg(F.sum(count), F.min(hour_of_week))
+    total = _weekly_trend(sorted(weekly.collect()), dict(profile.collect()), half_life_weeks, week)
 
     predictions = (
         items.sparkSession.range(weeks * _HOURS_PER_WEEK)
@@ -45,7 +46,7 @@ def hourly_demand_forecast(
         .select(
             plus_minutes(midnight(cutoff), hour * 60).alias("hour_start"),
             F.coalesce(count, F.lit(0)).alias("actual_items"),
-            (share * F.greatest(level + slope * week, F.lit(0.0))).alias("predicted_items"),
+            (F.coalesce("share", F.lit(0.0)) * total).alias("predicted_items"),
         )
     )
     forecasts = {
@@ -55,15 +56,31 @@ def hourly_demand_forecast(
     return Backtest(predictions, error_quality(predictions, "actual_items", forecasts))
 
 
-def _trend(weekly: DataFrame) -> tuple[float, float]:
-    """Fit a line to rows of (week, total), where an absent week had no demand."""
-    totals = dict(weekly.collect())
-    if not totals:
-        return 0.0, 0.0
-    # Trade may have begun in the middle of the first week, so it counts only if it is all there is.
-    weeks = range(min(min(totals) + 1, -1), 0)
-    values = [totals.get(week, 0) for week in weeks]
-    if len(weeks) < _MIN_WEEKS_FOR_TREND:
-        return statistics.fmean(values), 0.0
-    line = statistics.linear_regression(weeks, values)
-    return line.intercept, line.slope
+def _weekly_trend(
+    history: list[tuple[int, int, int]], shares: dict[int, float], half_life: float, week: Column
+) -> Column:
+    """The total of a future ``week``, from rows of past week, total and first hour with demand.
+
+    A weighted line is fitted, where an absent week had no demand. Its slope is shrunk as far as
+    the scatter, or a short history, leaves it in doubt. A decline flattens out above zero.
+    """
+    if not history:
+        return F.lit(0.0)
+    first_week, _, first_slot = history[0]
+    weeks = np.arange(first_week, 0)
+    totals, observed = np.zeros(len(weeks)), np.ones(len(weeks))
+    totals[[row[0] - first_week for row in history]] = [row[1] for row in history]
+    # Trade may have begun in the middle of the first week, which then stands for only its share.
+    missed = sum(share or 0 for slot, share in shares.items() if slot < first_slot)
+    observed[0] = max(1 - missed, 1 / _HOURS_PER_WEEK)
+    totals, weights = totals / observed, observed * 2 ** (weeks / half_life)
+
+    centre, level = np.average(weeks, weights=weights), np.average(totals, weights=weights)
+    ages, excess = weeks - centre, totals - level
+    slope = weights @ (ages * excess) / (weights @ ages**2 or 1)
+    evidence = max(len(weeks) - 2, 0) * (weights @ (slope * ages) ** 2)
+    scatter = weights @ (excess - slope * ages) ** 2
+    growth = slope * evidence / ((evidence + scatter) * level or 1)
+
+    change = (week - float(centre)) * float(growth)
+    return F.when(change > 0, 1 + change).otherwise(F.exp(change)) * float(level)

@@ -3,11 +3,11 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Risks are compared to this many places, which limits the ROC curve to 10,001 points.
-_RISK_PLACES = 4
+from ordermill.operators.hot_keys import with_range_blocks
+from ordermill.operators.windows import scan_in_order
 
 
 @dataclass(frozen=True)
@@ -19,17 +19,19 @@ class Backtest:
 
 
 def risk_quality(predictions: DataFrame, label: str) -> DataFrame:
-    """Give the area under the ROC curve of ``risk``, and its mean beside the true share."""
+    """Give the exact area under the ROC curve of ``risk``, and its mean beside the true share."""
     positives, negatives = F.col("positives"), F.col("negatives")
-    points = predictions.groupBy(F.round("risk", _RISK_PLACES).alias("level")).agg(
+    points = predictions.groupBy("risk").agg(
         F.count_if(label).alias("positives"),
         F.count_if(~F.col(label)).alias("negatives"),
         F.sum("risk").alias("total_risk"),
     )
-    beaten = F.sum(negatives).over(Window.orderBy("level")) - negatives / 2
+    in_blocks = with_range_blocks(points, ["risk"])
+    curve = scan_in_order(in_blocks, [], ["risk"], F.col("block"), totals={"through": negatives})
+    beaten = F.col("through") - negatives / 2
     n = F.sum(positives + negatives)
-    mean_beaten = F.try_divide(F.sum(positives * F.col("beaten")), F.sum(positives))
-    return points.withColumn("beaten", beaten).agg(
+    mean_beaten = F.try_divide(F.sum(positives * beaten), F.sum(positives))
+    return curve.agg(
         F.coalesce(n, F.lit(0)).alias("n_examples"),
         F.try_divide(mean_beaten, F.sum(negatives)).alias("area_under_roc"),
         (F.sum("total_risk") / n).alias("mean_risk"),

@@ -33,7 +33,8 @@ def customer_lapse_model(
     training = materialize(_customers_as_of(visits, members, earlier, horizon_days))
     risk = fit_probability(training, F.col("lapsed"), _features())
     customers = _customers_as_of(visits, members, cutoff, horizon_days)
-    predictions = materialize(customers.select("customer_id", "lapsed", risk.alias("risk")))
+    predictions = customers.select("customer_id", "lapsed", risk.alias("risk"))
+    predictions = materialize(predictions, instead_of=[visits, training])
     return Backtest(predictions, risk_quality(predictions, "lapsed"))
 
 

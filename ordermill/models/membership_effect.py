@@ -1,34 +1,72 @@
 """How much extra spend joining the loyalty scheme causes."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.loyalty.purchases import visit_spend
 from ordermill.operators.joins import skew_join
+from ordermill.operators.periods import observed_period
 from ordermill.sources.storage import materialize
 
-_STRATUM = ["month", "visits_band", "spend_band", "history_band"]
+_STRATUM = ["month", "visited", "ever_buys", "visits_band", "spend_band", "history_band"]
+_MONTH = "yyyy-MM"
 
 
 def membership_effect_model(
-    purchases: DataFrame, menu: DataFrame, members: DataFrame, days: int = 28
+    purchases: DataFrame,
+    menu: DataFrame,
+    members: DataFrame,
+    days: int = 28,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Estimate the extra spend per member in the ``days`` after joining.
 
     Comparing members with their own past misleads, because people join while they are active.
-    So each visit at which someone joined is matched with non-members' visits of the same month,
-    recent visits, recent spend and length of history. The ``effect`` is how much more the members'
-    spend rose from the ``days`` before the visit to the ``days`` after it.
-
-    There is one row per ``cohort``, a join month or ``'all'``. ``prior_gap`` is the difference in
-    spend that was there before, near zero when matching works. ``standard_error`` allows for a
-    customer's visits being related. The estimate speaks for those who joined at a visit, and
-    assumes that they would otherwise have developed like their matches.
+    So each member's join day is matched with days of non-members that are alike in month, in
+    having a visit or not, and in recent visits, recent spend and length of history. The ``effect``
+    is how much more the members' spend rose from the ``days`` before to the ``days`` after.
+
+    There is one row per ``cohort``, a join month or ``'all'``. Of its ``n_enrolled`` members, the
+    estimate uses ``n_members``. The others have no join date (``n_undated``), joined too near the
+    first or the ``last_day`` of trade (``n_short_window``) or resemble nobody (``n_unmatched``).
+    ``prior_gap`` is the difference in spend that was there before, near zero when matching works.
+    ``standard_error`` allows for a customer's days being related. The estimate assumes that
+    members would otherwise have developed like their matches.
     """
-    visits = materialize(_comparable_visits(visit_spend(purchases, menu), members, days))
+    visits = materialize(visit_spend(purchases, menu))
+    first, last = observed_period(visits, F.col("order_date"))
+
+    def has_window(day: str) -> Column:
+        ends = [F.lit(end).cast("date") for end in (first, last_day or last)]
+        inside = F.col(day).between(F.date_add(ends[0], days), F.date_sub(ends[1], days))
+        return F.coalesce(inside, F.lit(False))
+
+    compared = _comparable_days(visits, members, days, first, last_day or last)
+    compared = materialize(compared.where(has_window("order_date")), instead_of=[visits])
+
+    cohorts = F.array_compact(F.array(F.date_format("join_date", _MONTH), F.lit("all")))
+    dated = F.isnotnull("join_date")
+    enrolled = members.withColumn("cohort", F.explode(cohorts)).groupBy("cohort")
+    counts = enrolled.agg(
+        F.count("*").alias("n_enrolled"),
+        F.count_if(~dated).alias("n_undated"),
+        F.count_if(dated & ~has_window("join_date")).alias("n_short_window"),
+        F.count_if(has_window("join_date")).alias("n_unmatched"),
+    )
+    return (
+        counts.join(_estimates(compared), "cohort", "left")
+        .fillna(0, ["n_members", "n_non_members"])
+        .withColumn("n_unmatched", F.col("n_unmatched") - F.col("n_members"))
+        .orderBy("cohort")
+    )
+
+
+def _estimates(compared: DataFrame) -> DataFrame:
     joined, before, after = F.col("joined"), F.col("before"), F.col("after")
     strata = (
-        visits.groupBy(*_STRATUM)
+        compared.groupBy(*_STRATUM)
         .agg(
             F.try_divide(F.count_if(joined), F.count_if(~joined)).alias("match_weight"),
             F.avg(F.when(~joined, before)).alias("usual_before"),
@@ -38,7 +76,7 @@ def membership_effect_model(
     )
     weight = F.when(joined, 1.0).otherwise(-F.col("match_weight"))
     per_customer = (
-        skew_join(visits, strata, _STRATUM)
+        skew_join(compared, strata, _STRATUM)
         .withColumn("cohort", F.explode(F.array("month", F.lit("all"))))
         .groupBy("cohort", "customer_id")
         .agg(
@@ -55,51 +93,71 @@ def membership_effect_model(
     effect = F.sum(excess) / n
     # The sum of (excess - joins * effect) squared, multiplied out; joins is 0 or 1.
     spread = F.sum(excess * excess) - 2 * effect * F.sum(joins * excess) + effect * effect * n
-    return (
-        per_customer.groupBy("cohort")
-        .agg(
-            n.alias("n_members"),
-            F.count_if("is_match").alias("n_non_members"),
-            F.avg(before).alias("spend_before"),
-            F.avg(after).alias("spend_after"),
-            F.avg("gap").alias("prior_gap"),
-            effect.alias("effect"),
-            F.when(n > 1, F.sqrt(F.greatest(spread, F.lit(0.0))) / n).alias("standard_error"),
-        )
-        .orderBy("cohort")
+    return per_customer.groupBy("cohort").agg(
+        n.alias("n_members"),
+        F.count_if("is_match").alias("n_non_members"),
+        F.avg(before).alias("spend_before"),
+        F.avg(after).alias("spend_after"),
+        F.avg("gap").alias("prior_gap"),
+        effect.alias("effect"),
+        F.when(n > 1, F.sqrt(F.greatest(spread, F.lit(0.0))) / n).alias("standard_error"),
     )
 
 
-def _comparable_visits(visits: DataFrame, members: DataFrame, days: int) -> DataFrame:
-    """Joining visits and non-members' visits, with ``days`` of observed trade on either side."""
+def _comparable_days(
+    visits: DataFrame, members: DataFrame, days: int, first: date | None, last: date | None
+) -> DataFrame:
+    """Each join day, and the days of customers who stay out for ``days`` more, with strata."""
     day, spend = F.unix_date("order_date"), F.col("spend").cast("double")
-    timeline = Window.partitionBy("customer_id").orderBy(day)
+    customer = Window.partitionBy("customer_id")
+    timeline = customer.orderBy(day)
     earlier, later = timeline.rangeBetween(-days, -1), timeline.rangeBetween(1, days)
-    trade = visits.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
     until_joining = F.datediff("join_date", "order_date")
     stays_out = F.col("enrolled").isNull() | (until_joining > days)
     return (
-        visits.withColumns(
+        _calendar(visits, members, first, last)
+        .withColumns(
             {
                 "before": F.coalesce(F.sum(spend).over(earlier), F.lit(0.0)),
                 "after": F.coalesce(F.sum(spend).over(later), F.lit(0.0)),
-                "visits_band": _band(F.count("*").over(earlier), per_doubling=2),
-                "history_band": _band(F.count("*").over(timeline), per_doubling=1),
+                # A non-member is only known by some purchase, so none matches one who never buys.
+                "ever_buys": F.count(spend).over(customer) > 0,
+                "visits_band": _band(F.count(spend).over(earlier), per_doubling=2),
+                "history_band": _band(F.count(spend).over(timeline), per_doubling=1),
             }
         )
         .join(members.withColumn("enrolled", F.lit(True)), "customer_id", "left")
-        .where(day.between(trade["first"] + days, trade["last"] - days))
         .where((until_joining == 0) | stays_out)
-        .select(
-            "customer_id",
-            (~stays_out).alias("joined"),
-            "before",
-            "after",
-            F.date_format("order_date", "yyyy-MM").alias("month"),
-            "visits_band",
-            _band(F.col("before"), per_doubling=2).alias("spend_band"),
-            "history_band",
+        .withColumns(
+            {
+                "joined": ~stays_out,
+                "month": F.date_format("order_date", _MONTH),
+                "visited": spend.isNotNull(),
+                "spend_band": _band(F.col("before"), per_doubling=2),
+            }
         )
+        .select("customer_id", "order_date", "joined", "before", "after", *_STRATUM)
+    )
+
+
+def _calendar(
+    visits: DataFrame, members: DataFrame, first: date | None, last: date | None
+) -> DataFrame:
+    """Each customer's visits, join day and one day of every week; ``spend`` is null off visits.
+
+    The windows of neighbouring days are nearly the same, so one day stands for its week.
+    """
+    weekday = F.pmod(F.hash("customer_id"), F.lit(7))
+    offsets = F.sequence(F.lit(0), F.lit(max(0, (last - first).days) if first else 0), F.lit(7))
+    weekly = visits.select("customer_id").distinct().withColumn("offset", F.explode(offsets))
+    day = F.date_add(F.lit(first).cast("date"), F.col("offset") + weekday)
+    other_days = members.select("customer_id", "join_date").union(weekly.select("customer_id", day))
+    return (
+        visits.select("customer_id", "order_date", "spend")
+        .union(other_days.dropna().withColumn("spend", F.lit(None)))
+        .repartition("customer_id")
+        .groupBy("customer_id", "order_date")
+        .agg(F.max("spend").alias("spend"))
     )
 
 

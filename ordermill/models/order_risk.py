@@ -73,14 +73,14 @@ def _backtest(
 ) -> Backtest:
     """Fit ``label`` on ``features`` of the ``inputs``, and on both parties' track records."""
     parties = ("customer_id", "courier_id")
-    examples = materialize(orders.select("order_id", "order_time", label, *parties, *inputs))
-    examples = examples.withColumn("is_training", F.col("order_time") < midnight(cutoff))
+    orders = materialize(orders.select("order_id", "order_time", label, *parties, *inputs))
+    examples = orders.withColumn("is_training", F.col("order_time") < midnight(cutoff))
     past = examples.where("is_training")
     outcome = F.col(label).cast("double")
     surprise = outcome - (past.agg(F.avg(outcome)).first()[0] or 0.0)
     for party in parties:
         examples = with_track_record(examples, past, party, surprise, _PRIOR_ORDERS)
-    examples = materialize(examples)
+    examples = materialize(examples, instead_of=[orders])
 
     records = [F.col(f"{party}_record") for party in parties]
     risk = fit_probability(examples.where("is_training"), F.col(label), [*features, *records])

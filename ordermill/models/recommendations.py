@@ -1,23 +1,18 @@
 """Products that a customer has not tried and is likely to buy."""
 
-from collections.abc import Iterator
 from datetime import date
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from ordermill.loyalty.purchases import attributed, menu_purchases
 from ordermill.models.evaluation import Backtest
 from ordermill.operators.cooccurrence import cooccurrence_counts
-from ordermill.operators.ranking import top_k
+from ordermill.operators.joins import skew_join
 from ordermill.sources.storage import materialize
 
-# The weights between this many products take 16 MB, which bounds the broadcast.
-MAX_MODELLED_PRODUCTS = 2_000
+# Weights are whole multiples of one over this, so their sums do not depend on the order of rows.
+_WEIGHT_UNITS = 2**30
 
 
 def product_recommendations(
@@ -25,99 +20,96 @@ def product_recommendations(
     menu: DataFrame,
     cutoff: date,
     k: int = 5,
-    penalty: float = 300.0,
-    max_modelled_products: int = MAX_MODELLED_PRODUCTS,
+    prior_buyers: float = 20.0,
+    influence: float = 2.0,
 ) -> Backtest:
     """Rank ``k`` untried menu products for each customer who bought before ``cutoff``.
 
-    Every popular product is predicted from all others by ridge regression (Steck, "Embarrassingly
-    Shallow Autoencoders for Sparse Data", 2019). That needs only the counts of shared buyers, and
-    so one pass and no iteration. The rest of a very long menu follows in order of popularity.
+    A product starts from the logarithm of its buyers, and each tried product adds the logarithm
+    of how much more often the two share a buyer than by chance. ``prior_buyers`` damps that for
+    rare pairs. One customer's choices are not independent evidence, so their sum is scaled by
+    ``influence`` over the square root of their number. The whole menu is modelled, and the weights
+    stay a table.
 
     The quality counts the customers who later buy a recommended product, against recommending
     the most popular untried ones.
     """
-    before, product = F.col("order_date") < cutoff, F.col("product_id")
-    customers = materialize(
+    tried, place = F.col("tried"), F.col("place")
+    first_bought = materialize(
         menu_purchases(attributed(purchases), menu)
-        .groupBy("customer_id", product)
-        .agg(F.min("order_date").alias("order_date"))
-        .groupBy("customer_id")
-        .agg(
-            F.collect_list(F.when(before, product)).alias("tried"),
-            F.collect_list(F.when(~before, product)).alias("discovered"),
-        )
-        .where(F.size("tried") > 0)
+        .groupBy("customer_id", "product_id")
+        .agg((F.min("order_date") < cutoff).alias("tried"))
     )
-    # Nobody needs to look further down the popularity list than past all that they have tried.
-    depth = k + (customers.agg(F.max(F.size("tried"))).first()[0] or 0)
-    popular = _most_popular(customers, menu, max(depth, max_modelled_products))
-    weights = _fit_weights(customers, popular[:max_modelled_products], penalty)
-    scored = materialize(_recommend(customers, popular, weights, k))
-
-    ranked = scored.select("customer_id", F.posexplode("model").alias("position", "product_id"))
-    predictions = ranked.select("customer_id", (F.col("position") + 1).alias("rank"), product)
-    quality = scored.agg(
+    products = materialize(_by_popularity(first_bought.where(tried), menu))
+    histories = skew_join(first_bought, products, "product_id").groupBy("customer_id")
+    customers = histories.agg(
+        F.collect_list(F.when(tried, place)).alias("tried"),
+        F.collect_list(F.when(~tried, place)).alias("discovered"),
+    )
+    customers = materialize(customers.where(F.size("tried") > 0), instead_of=[first_bought])
+    weights = _fit_weights(customers, prior_buyers)
+    offers = materialize(_rank(customers, products, weights, k, influence), instead_of=[weights])
+
+    offered = offers.groupBy("customer_id").agg(F.collect_list("place").alias("offered"))
+    quality = customers.join(offered, "customer_id", "left").agg(
         F.count_if(F.size("discovered") > 0).alias("n_examples"),
-        F.count_if(F.arrays_overlap("model", "discovered")).alias("model_hits"),
-        F.count_if(F.arrays_overlap("baseline", "discovered")).alias("baseline_hits"),
+        F.count_if(F.arrays_overlap("offered", "discovered")).alias("model_hits"),
+        F.count_if(F.arrays_overlap(_most_popular_untried(k), "discovered")).alias("baseline_hits"),
+    )
+    return Backtest(offers.select("customer_id", "rank", "product_id"), quality)
+
+
+def _by_popularity(tried: DataFrame, menu: DataFrame) -> DataFrame:
+    """Each product's ``buyers`` and its ``place`` by them, which then stands for the product."""
+    counted = menu.join(tried.groupBy("product_id").count(), "product_id", "left")
+    place = F.row_number().over(Window.orderBy(F.desc("count"), "product_id")).cast("bigint")
+    buyers = F.coalesce("count", F.lit(0))
+    return counted.select("product_id", buyers.alias("buyers"), place.alias("place"))
+
+
+def _most_popular_untried(k: int) -> Column:
+    leading = F.sequence(F.lit(1), F.size("tried") + k).cast("array<bigint>")
+    return F.slice(F.array_except(leading, "tried"), 1, k)
+
+
+def _fit_weights(customers: DataFrame, prior_buyers: float) -> DataFrame:
+    """The ``weight`` with which having tried product ``a`` speaks for product ``b``.
+
+    A pair within one standard deviation of chance, or below it, has weight 0 and no row.
+    """
+    shared = F.col("n_rows")
+    pairs = materialize(cooccurrence_counts(customers, "tried", "tried").where("a <> b"))
+    margins = pairs.groupBy("a").agg(F.sum(shared).cast("double"))
+    chance = F.col("with_a") * F.col("with_b") / pairs.agg(F.sum(shared)).scalar()
+    lift = (shared + prior_buyers) / (chance + prior_buyers)
+    weights = (
+        pairs.join(margins.toDF("a", "with_a"), "a")
+        .join(margins.toDF("b", "with_b"), "b")
+        .where(shared > chance + F.sqrt(chance))
+        .select("a", "b", (F.log(lift) * _WEIGHT_UNITS).cast("bigint").alias("weight"))
+    )
+    return materialize(weights, instead_of=[pairs])
+
+
+def _rank(
+    customers: DataFrame, products: DataFrame, weights: DataFrame, k: int, influence: float
+) -> DataFrame:
+    """Each customer's best products. One without evidence can only win by its popularity."""
+    customer = ["customer_id", F.size("tried").alias("n_tried")]
+    tried = customers.select(*customer, F.explode("tried").alias("place"))
+    supported = skew_join(tried, weights.withColumnRenamed("a", "place"), "place")
+    popular = customers.select(*customer, F.explode(_most_popular_untried(k)), F.lit(0))
+    # A null weight marks a product that the customer has tried already.
+    candidates = (
+        supported.select("customer_id", "n_tried", F.col("b").alias("place"), "weight")
+        .union(popular)
+        .union(tried.withColumn("weight", F.lit(None)))
+        .groupBy("customer_id", "n_tried", "place")
+        .agg(F.sum("weight").alias("weight"), F.bool_and(F.isnotnull("weight")).alias("untried"))
+        .where("untried")
     )
-    return Backtest(predictions, quality)
-
-
-def _most_popular(customers: DataFrame, menu: DataFrame, n: int) -> np.ndarray:
-    buyers = customers.select(F.explode("tried").alias("product_id")).groupBy("product_id").count()
-    ranked = top_k(menu.join(buyers, "product_id", "left"), "count", "product_id", n)
-    return np.array([row.product_id for row in ranked.collect()], dtype=np.int64)
-
-
-def _fit_weights(customers: DataFrame, products: np.ndarray, penalty: float) -> np.ndarray:
-    """The weight with which having tried one of ``products`` speaks for each other one."""
-    modelled = F.filter("tried", lambda product: product.isin(products.tolist()))
-    counts = cooccurrence_counts(customers.select(modelled.alias("tried")), "tried", "tried")
-    a, b, shared = (column.to_numpy() for column in counts.dropna().toArrow().columns)
-    position = pd.Index(products).get_indexer
-    gram = penalty * np.eye(len(products))
-    gram[position(a), position(b)] += shared
-    # Not linalg.inv, which some OpenBLAS builds never finish in a process that has forked.
-    inverse = np.linalg.pinv(gram, hermitian=True)
-    return (np.eye(len(products)) - inverse / np.diag(inverse)).astype(np.float32)
-
-
-def _recommend(customers: DataFrame, popular: np.ndarray, weights: np.ndarray, k: int) -> DataFrame:
-    """Add each customer's best untried products by the ``model`` and by popularity alone."""
-    shipped = customers.sparkSession.sparkContext.broadcast((popular, weights))
-
-    # Nested, so that Spark ships them to executors that do not have this package installed.
-    def best(scores: np.ndarray, tried: pa.ListArray, products: np.ndarray) -> pa.Array:
-        rows = np.arange(len(scores))
-        n_open = np.isfinite(scores).sum(axis=1)
-        picks = np.empty((len(scores), k), dtype=np.int64)
-        for rank in range(k):
-            picks[:, rank] = scores.argmax(axis=1)
-            scores[rows, picks[:, rank]] = -np.inf
-        chosen = list(products[picks])
-        rest = products[scores.shape[1] :]
-        for row in np.flatnonzero(n_open < k):
-            untried_rest = rest[~np.isin(rest, tried[row].values.to_numpy())]
-            chosen[row] = np.concatenate([chosen[row][: n_open[row]], untried_rest])[:k]
-        return pa.array(chosen, pa.list_(pa.int64()))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products, matrix = shipped.value
-        position = pd.Index(products[: len(matrix)]).get_indexer
-        for batch in batches:
-            tried = batch["tried"]
-            owners = np.repeat(np.arange(len(tried)), tried.value_lengths().to_numpy())
-            columns = position(tried.flatten().to_numpy())
-            has_tried = np.zeros((len(tried), len(matrix)), dtype=np.float32)
-            has_tried[owners[columns >= 0], columns[columns >= 0]] = 1
-            by_popularity = -np.arange(len(matrix), dtype=np.float32)
-            for name, scores in (("model", has_tried @ matrix), ("baseline", by_popularity)):
-                open_scores = np.where(has_tried > 0, -np.inf, scores)
-                batch = batch.append_column(name, best(open_scores, tried, products))
-            yield batch.drop_columns("tried")
-
-    ids = ArrayType(LongType())
-    schema = customers.drop("tried").schema.add("model", ids).add("baseline", ids)
-    return customers.mapInArrow(score, schema)
+    evidence = F.col("weight") / _WEIGHT_UNITS / F.sqrt("n_tried")
+    score = F.log1p("buyers") + influence * evidence
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(score.desc(), "place"))
+    ranked = skew_join(candidates, products, "place").withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= k).select("customer_id", "rank", "product_id", "place")

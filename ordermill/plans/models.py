@@ -92,10 +92,12 @@ def customer_taste_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.customer_taste_segments(*load(spark, source_dir, "purchases", "menu"))
 
 
-def membership_effect_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def membership_effect_model(
+    spark: SparkSession, source_dir: str, last_day: date | None = None
+) -> DataFrame:
     """Estimate the extra spend that joining causes in a member's first four weeks."""
     tables = load(spark, source_dir, "purchases", "menu", "members")
-    return membership_effect.membership_effect_model(*tables)
+    return membership_effect.membership_effect_model(*tables, last_day=last_day)
 
 
 def _reported(backtest: Backtest, model: str, output_dir: str | None) -> DataFrame:

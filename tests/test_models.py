@@ -21,10 +21,33 @@ from ordermill.models.recommendations import product_recommendations
 from ordermill.models.segments import customer_taste_segments
 from ordermill.models.trip_duration import trip_duration_model
 from ordermill.plans import inputs, models
-from ordermill.plans.inputs_sql import SALES
+from ordermill.plans.inputs_sql import HANDOVERS, PLACED_ORDERS, SALES
 from ordermill.plans.models import FORECAST_CUTOFF, MODEL_CUTOFF
 from ordermill.sources.storage import read_stored
-from tests.comparison import sql_rows
+from tests.comparison import assert_rows, sql_rows
+
+# The rows that each model must predict, with their true outcomes.
+HELD_OUT = {
+    "trip_duration_model": f"""
+        SELECT order_id, minutes FROM {HANDOVERS} WHERE delivered
+        QUALIFY count(*) OVER (PARTITION BY order_id) = 1
+            AND km > 0 AND minutes > 0 AND pickup >= '2021-05-01'""",
+    "cancellation_risk_model": f"""
+        SELECT order_id, NOT bool_or(delivered) FROM {PLACED_ORDERS}
+        JOIN {HANDOVERS} USING (order_id) WHERE placed >= '2021-05-01' GROUP BY ALL""",
+    "low_rating_model": f"""
+        SELECT order_id, min(rating) <= 2 FROM {PLACED_ORDERS}
+        JOIN runner_orders USING (order_id) JOIN ratings USING (order_id)
+        WHERE placed >= '2021-05-01' AND rating BETWEEN 1 AND 5 GROUP BY ALL""",
+    "customer_lapse_model": """
+        SELECT customer_id, NOT bool_or(order_date BETWEEN '2021-05-01' AND '2021-06-29')
+        FROM purchases WHERE customer_id IS NOT NULL
+        GROUP BY ALL HAVING min(order_date) < '2021-05-01'""",
+    "hourly_demand_forecast": """
+        SELECT hour, count(order_id)
+        FROM range(TIMESTAMP '2021-06-01', TIMESTAMP '2021-06-29', INTERVAL 1 HOUR) hours (hour)
+        LEFT JOIN customer_orders ON date_trunc('hour', order_time) = hour GROUP BY ALL""",
+}
 
 
 @pytest.fixture
@@ -50,6 +73,22 @@ def test_area_under_the_curve_counts_ties_as_half(spark):
     assert quality.first() == pytest.approx((5, 4.5 / 6, 0.48, 0.4))
 
 
+def test_area_under_the_curve_tells_the_closest_risks_apart(spark):
+    rng = np.random.default_rng(1)
+    bad = rng.random(2_000) < 0.3
+    risk = 0.5 + (rng.integers(0, 500, 2_000) + 100 * bad) * 1e-12
+    rows = spark.createDataFrame(zip(bad.tolist(), risk.tolist()), "bad boolean, risk double")
+    exact = (1 + np.sign(np.subtract.outer(risk[bad], risk[~bad])).mean()) / 2
+    assert risk_quality(rows, "bad").first().area_under_roc == pytest.approx(exact)
+
+
+@pytest.mark.parametrize("name", HELD_OUT)
+def test_a_model_predicts_every_held_out_row(spark, typical_dir, name):
+    predictions = getattr(models, name)(spark, typical_dir).collect()
+    assert_rows([row[:2] for row in predictions], sql_rows(typical_dir, HELD_OUT[name]))
+    assert all(0 <= row[2] < 10_000 for row in predictions)
+
+
 def test_a_label_that_never_occurs_gives_a_small_risk(spark):
     rows = spark.range(98)
     assert rows.select(fit_probability(rows, F.lit(False), [F.col("id")])).first()[0] == 0.01
@@ -122,6 +161,21 @@ def test_a_steady_rise_in_demand_is_continued(table):
     assert busy == (noon, 20, pytest.approx(20))
 
 
+def test_history_of_any_age_and_length_shapes_the_forecast(table):
+    def forecast(items_by_week):
+        noon = datetime(2021, 6, 1, 12)
+        times = [noon + timedelta(weeks=week) for week, n in items_by_week.items() for _ in range(n)]
+        items = table("customer_orders", [(1, None, None, None, None, time) for time in times])
+        predictions = hourly_demand_forecast(items, noon.date(), weeks=1).predictions
+        return predictions.agg(F.sum("predicted_items")).first()[0]
+
+    steady = dict.fromkeys(range(-120, 0), 10)
+    assert forecast(steady) == pytest.approx(10)
+    assert forecast({**steady, -100: 200}) != pytest.approx(10, abs=0.05)
+    assert forecast(dict.fromkeys(range(-120, -53), 10)) > 0
+    assert forecast({-2: 10, -1: 30}) == pytest.approx(20, abs=0.5)
+
+
 def test_held_out_quality_is_logged_and_stored(spark, awkward_dir, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "ordermill"):
         models.hourly_demand_forecast(spark, awkward_dir, str(tmp_path))
@@ -143,12 +197,21 @@ def test_recommendations_beat_popularity(load):
     assert sorted(blind.predictions.collect()) == sorted(backtest.predictions.collect())
 
 
-@pytest.mark.parametrize("modelled", [3, 100])
-def test_recommendations_run_out_only_with_the_menu(spark, awkward_dir, modelled):
+def test_a_rare_product_of_a_long_menu_is_recommended_on_merit(table):
+    # Products 0 and 1 are the least popular of 2,500, but whoever buys one buys the other.
+    day = MODEL_CUTOFF - timedelta(days=1)
+    purchases = [(f"{product}/{n}", day, product) for product in range(2, 2_500) for n in range(11)]
+    purchases += [(f"fan {n}", day, product) for n in range(9) for product in (0, 1)]
+    purchases += [(f"pair {product // 2}", day, product) for product in range(2, 2_500)]
+    menu = table("menu", [(product, None, None) for product in range(2_500)])
+    bought = table("purchases", [*purchases, ("newcomer", day, 0)])
+    offers = product_recommendations(bought, menu, MODEL_CUTOFF).predictions
+    assert offers.where("customer_id = 'newcomer' AND rank = 1").first().product_id == 1
+
+
+def test_recommendations_run_out_only_with_the_menu(spark, awkward_dir):
     purchases, menu = inputs.load(spark, awkward_dir, "purchases", "menu")
-    backtest = product_recommendations(
-        purchases, menu, MODEL_CUTOFF, max_modelled_products=modelled
-    )
+    backtest = product_recommendations(purchases, menu, MODEL_CUTOFF)
     offers = defaultdict(dict)
     for customer, rank, product in backtest.predictions.collect():
         offers[customer][rank] = product
@@ -210,3 +273,30 @@ def test_a_planted_membership_effect_is_found(table, extra_visit_chance):
     assert overall.standard_error < 1.5
     assert abs(overall.effect - 28 * 10 * extra_visit_chance) < 3 * overall.standard_error
     assert abs(overall.prior_gap) < 1
+
+
+@pytest.mark.parametrize("extra_visit_chance", [0.0, 0.1])
+def test_members_who_join_without_a_visit_count_too(table, extra_visit_chance):
+    rng = random.Random(4)
+    days = [date(2024, 1, 1) + timedelta(days=n) for n in range(120)]
+    purchases, members = [("stray", date(2031, 1, 1), 1)], [("undated", None), ("idle", days[60])]
+    for customer in map(str, range(3_000)):
+        visit_chance = rng.choice([0.05, 0.3])
+        joined = rng.choice(days) if rng.random() < 0.3 + visit_chance else None
+        members += [(customer, joined)] if joined else []
+        for day in days:
+            welcomed = joined and 0 < (day - joined).days <= 28
+            if rng.random() < visit_chance + (extra_visit_chance if welcomed else 0):
+                purchases.append((customer, day, 1))
+
+    menu = table("menu", [(1, "soup", Decimal(10))])
+    estimates = membership_effect_model(table("purchases", purchases), menu, table("members", members))
+    overall = estimates.where("cohort = 'all'").first()
+    assert overall.standard_error < 1.5
+    assert abs(overall.effect - 28 * 10 * extra_visit_chance) < 3 * overall.standard_error
+
+    with_window = sum(days[28] <= joined <= days[-29] for _, joined in members[1:])
+    assert (overall.n_enrolled, overall.n_undated) == (len(members), 1)
+    assert overall.n_short_window == len(members) - 1 - with_window
+    assert overall.n_members + overall.n_unmatched == with_window
+    assert 1 <= overall.n_unmatched < 0.02 * with_window
