@@ -1,5 +1,7 @@
 """Customer ratings, and how they relate to waits and couriers."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from ordermill.functions.numbers import weighted_mean
 from ordermill.functions.times import minute_field, whole_minutes_between
 from ordermill.operators.effects import crossed_effects
 from ordermill.operators.hot_keys import Join, within_each_key
+from ordermill.operators.periods import observed_period
 from ordermill.sources.storage import materialize
 
 _REPORT_COLUMNS = [
@@ -62,7 +65,8 @@ def delivery_report(
         rated = join(lines, ratings.groupBy("order_id", "rating").count())
         return rated.withColumn("num_pizzas", F.col("n_pizzas") * F.col("count"))
 
-    return within_each_key([items, deliveries, ratings], "order_id", report).select(_REPORT_COLUMNS)
+    reported = within_each_key([items, deliveries, ratings], "order_id", report, paired=True)
+    return reported.select(_REPORT_COLUMNS)
 
 
 def rating_by_wait(
@@ -85,11 +89,14 @@ def rating_by_wait(
     )
 
 
-def reorder_rate_by_rating(items: DataFrame, ratings: DataFrame, days: int = 30) -> DataFrame:
+def reorder_rate_by_rating(
+    items: DataFrame, ratings: DataFrame, days: int = 30, last_day: date | None = None
+) -> DataFrame:
     """Give, by an order's lowest valid rating, how often its customer orders again.
 
-    ``stars`` is null for unrated orders. A reorder comes 1 to ``days`` days later, and orders too
-    recent to have had that long are left out. The window sees a customer's days, not their orders.
+    ``stars`` is null for unrated orders. A reorder comes 1 to ``days`` days later. Orders that
+    had less time than that before ``last_day``, by default the end of the observed period, are
+    left out. The window sees a customer's days, not their orders.
     """
     day = F.col("day")
     orders = item_summary(items).dropna(subset=["customer_id", "order_time"])
@@ -98,10 +105,11 @@ def reorder_rate_by_rating(items: DataFrame, ratings: DataFrame, days: int = 30)
         .groupBy("customer_id", F.unix_date(F.to_date("order_time")).alias("day"), "stars")
         .count()
     )
+    last_day = last_day or observed_period(per_day, F.date_from_unix_date(day))[1]
     soon_after = Window.partitionBy("customer_id").orderBy(day).rangeBetween(1, days)
     return (
         per_day.withColumn("reordered", F.count("*").over(soon_after) > 0)
-        .where(day + days <= per_day.agg(F.max(day)).scalar())
+        .where(day + days <= F.unix_date(F.lit(last_day).cast("date")))
         .groupBy("stars")
         .agg(
             F.sum("count").alias("n_orders"),

@@ -30,14 +30,18 @@ def pickup_minutes_by_runner(items: DataFrame, deliveries: DataFrame) -> DataFra
 
     def distinct_waits(join: Join, items: DataFrame, deliveries: DataFrame) -> DataFrame:
         minutes = F.col("minutes")
+        ordered = _ends_of_minutes(items, ["order_id"], "order_time")
+        picked_up = deliveries.where(F.col("pickup_time").isNotNull())
+        collected = _ends_of_minutes(picked_up, ["order_id", "runner_id"], "pickup_time")
         return (
-            _item_waits(join, items, deliveries)
+            join(ordered, collected)
+            .withColumn("minutes", whole_minutes_between(F.col("order_time"), F.col("pickup_time")))
             .groupBy("runner_id", "order_id", minute_field(minutes).alias("field"))
             .agg(F.sum_distinct(minutes).alias("total"), F.count_distinct(minutes).alias("waits"))
         )
 
     return (
-        within_each_key([items, deliveries], "order_id", distinct_waits)
+        within_each_key([items, deliveries], "order_id", distinct_waits, paired=True)
         .groupBy("runner_id")
         .agg(
             F.avg("field").alias("avg_minutes"),
@@ -67,7 +71,7 @@ def prep_time_by_order_size(items: DataFrame, deliveries: DataFrame) -> DataFram
         )
 
     return (
-        within_each_key([items, deliveries], "order_id", order_means)
+        within_each_key([items, deliveries], "order_id", order_means, paired=True)
         .groupBy("num_pizzas")
         .agg(F.avg("field").alias("avg_minutes"), F.avg("elapsed").alias("avg_minutes_corrected"))
         .orderBy("num_pizzas")
@@ -117,6 +121,16 @@ def _order_waits(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     return orders.select("order_time", "first_pickup")
 
 
+def _ends_of_minutes(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Each key's first and last ``time`` in every clock minute.
+
+    The waits from one minute to another have at most two whole lengths, and the ends give both.
+    """
+    minutes = rows.groupBy(*keys, F.to_date(time), F.hour(time), F.minute(time))
+    ends = minutes.agg(F.array_distinct(F.array(F.min(time), F.max(time))).alias("ends"))
+    return ends.select(*keys, F.explode("ends").alias(time))
+
+
 def _item_waits(join: Join, items: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The ``minutes`` from each order time to each pickup, which ``n_pairs`` of rows share."""
     ordered = items.groupBy("order_id", "order_time").agg(F.count("*").alias("n_items"))

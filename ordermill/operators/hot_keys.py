@@ -5,10 +5,11 @@ else in place. It also puts each key in one task. A plan that is safe for any ke
 more shuffles. So the hot keys are set apart, and only their rows pay for the safe plan.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import skew_join
@@ -19,25 +20,34 @@ HOT_KEY_ROWS = 50_000
 HOT_KEY_ROWS_SETTING = "spark.ordermill.hotKeyRows"
 
 _PROBES_PER_HOT_KEY = 50
+# A task can form this many pairs for each row that it can read.
+_PAIRS_PER_ROW = 20
 _MIN_COPIES_PER_CHUNK = 10_000
 
 Join = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def split_hot_keys(
-    tables: Sequence[DataFrame], key: str
+    tables: Sequence[DataFrame], key: str, paired: bool = False
 ) -> tuple[list[DataFrame], list[DataFrame]]:
     """Divide each table into the rows of ordinary keys and those of keys that are hot overall.
 
     Every row lands on one side, together with all others of its key. The second list is empty if
-    no key is hot. Key sizes are estimated from a probe of the key column; a misjudged key gets
-    the slower plan but the same result.
+    no key is hot. If the tables' rows will be ``paired``, a key is also hot when the product of its
+    two largest shares is. Key sizes are estimated from a probe of the key column; a misjudged key
+    gets the slower plan but the same result.
     """
-    limit = int(tables[0].sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    probe_rate = min(1.0, _PROBES_PER_HOT_KEY / limit)
-    keys = reduce(DataFrame.union, (table.select(key) for table in tables))
-    sizes = keys.sample(probe_rate, seed=0).dropna().groupBy(key).count()
-    hot = sizes.where(F.col("count") >= probe_rate * limit).select(key)
+    limit = _hot_key_rows(tables[0])
+    # A large product can come from two modest factors, which takes a denser probe to see.
+    probe_rate = min(1.0, _PROBES_PER_HOT_KEY * (10 if paired else 1) / limit)
+    tagged = (table.select(key, F.lit(n).alias("table")) for n, table in enumerate(tables))
+    probed = reduce(DataFrame.union, tagged).sample(probe_rate, seed=0).dropna().groupBy(key)
+    is_hot = F.count("*") >= probe_rate * limit
+    if paired:
+        shares = [F.count_if(F.col("table") == n) / probe_rate for n in range(len(tables))]
+        largest = F.sort_array(F.array(*shares), asc=False)
+        is_hot |= largest[0] * largest[1] >= _PAIRS_PER_ROW * limit
+    hot = probed.agg(is_hot.alias("is_hot")).where("is_hot").select(key)
     if hot.isEmpty():
         return list(tables), []
     # Stored, so that both sides see the same keys even when tasks are repeated.
@@ -49,24 +59,50 @@ def split_hot_keys(
 
 
 def within_each_key(
-    tables: Sequence[DataFrame], key: str, compute: Callable[..., DataFrame]
+    tables: Sequence[DataFrame], key: str, compute: Callable[..., DataFrame], paired: bool = False
 ) -> DataFrame:
     """Apply ``compute(join, *tables)``, whose aggregations and joins all stay within a ``key``.
 
-    ``join`` is an inner join on the key. For ordinary keys neither it nor the aggregations
-    shuffle again. For hot keys each aggregation combines before its shuffle and each join is split.
+    ``join`` is an inner join of distinct rows on the key; say ``paired`` if both of its sides can
+    have many for one key. For ordinary keys neither it nor the aggregations shuffle again. For hot
+    keys each aggregation combines before its shuffle and each join is split.
     """
 
     def join_hot(left: DataFrame, right: DataFrame) -> DataFrame:
         # Stored, so that Spark knows both sizes in advance. If it found one side small only after
         # shuffling the other, it would read each hot key in a single task.
-        return skew_join(materialize(left), materialize(right), key)
+        return (block_join if paired else skew_join)(materialize(left), materialize(right), key)
 
-    ordinary, hot = split_hot_keys(tables, key)
+    ordinary, hot = split_hot_keys(tables, key, paired)
     result = compute(lambda a, b: a.join(b, key), *(table.repartition(key) for table in ordinary))
     return result.unionByName(compute(join_hot, *hot)) if hot else result
 
 
+def block_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Join distinct rows on ``key`` so that every task forms a bounded number of a key's pairs.
+
+    Adaptive execution splits by the bytes that go into a join, and so misses a small input with a
+    huge output. Here each side of a key is hashed into blocks, and every two blocks are one cell.
+    """
+    rows_per_block = math.isqrt(_PAIRS_PER_ROW * _hot_key_rows(left))
+    n_blocks = F.ceil(F.count("*") / rows_per_block)
+    lefts = left.groupBy(key).agg(n_blocks.alias("_lefts"))
+    grid = lefts.join(right.groupBy(key).agg(n_blocks.alias("_rights")), key)
+    grid, cell = materialize(grid), [key, "_lefts", "_rights"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            skew_join(rows, grid, key)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(other, _each_below(other))
+            .repartition(tasks, *cell)
+        )
+
+    cells = in_cells(left, "_lefts", "_rights").join(in_cells(right, "_rights", "_lefts"), cell)
+    return cells.drop("_lefts", "_rights")
+
+
 def with_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``block``, which cuts distinct rows into similar pieces and rises along ``order``."""
     # Stored, because Spark may draw other range bounds each time that it runs the shuffle.
@@ -88,3 +124,11 @@ def expand_copies(rows: DataFrame, copies: str) -> DataFrame:
         .withColumn("copy", F.explode(F.sequence("_first", last)))
         .drop("_first")
     )
+
+
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+
+
+def _each_below(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))

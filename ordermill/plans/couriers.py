@@ -1,5 +1,7 @@
 """Reports on couriers, trips and waiting times."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.delivery import couriers, ratings, revenue, territories, trips, waits
@@ -82,9 +84,12 @@ def rating_by_wait(spark: SparkSession, source_dir: str) -> DataFrame:
     return ratings.rating_by_wait(*load(spark, source_dir, "items", "deliveries", "ratings"))
 
 
-def reorder_rate_by_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+def reorder_rate_by_rating(
+    spark: SparkSession, source_dir: str, last_day: date | None = None
+) -> DataFrame:
     """How often customers order again within 30 days, by the rating that they gave."""
-    return ratings.reorder_rate_by_rating(*load(spark, source_dir, "items", "ratings"))
+    tables = load(spark, source_dir, "items", "ratings")
+    return ratings.reorder_rate_by_rating(*tables, last_day=last_day)
 
 
 def adjusted_runner_ratings(spark: SparkSession, source_dir: str) -> DataFrame:

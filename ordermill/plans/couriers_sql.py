@@ -156,11 +156,13 @@ REORDER_RATE_BY_RATING = """
 WITH orders AS (
     SELECT order_id, min(customer_id) AS customer, min(order_time)::DATE AS day
     FROM customer_orders GROUP BY ALL HAVING customer IS NOT NULL
+), days AS (
+    SELECT day, day - lag(day) OVER (ORDER BY day) AS gap FROM (SELECT DISTINCT day FROM orders)
 ), outcomes AS (
     SELECT (SELECT min(rating) FROM ratings WHERE order_id = o.order_id AND rating BETWEEN 1 AND 5)
             AS stars,
         EXISTS (FROM orders WHERE customer = o.customer AND day - o.day BETWEEN 1 AND 30) AS again
-    FROM orders o WHERE day + 30 <= (SELECT max(day) FROM orders)
+    FROM orders o WHERE day + 30 <= (SELECT max(day) FROM days WHERE gap <= 7)
 )
 SELECT stars, count(*) AS n_orders, avg(again::INTEGER) AS reorder_rate FROM outcomes GROUP BY ALL
 """

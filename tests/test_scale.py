@@ -1,9 +1,16 @@
 """Properties of the query plans that matter only on large or lopsided data."""
 
+from datetime import date
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.delivery import waits
+from ordermill.delivery.ratings import delivery_report
 from ordermill.delivery.territories import regular_couriers
+from ordermill.functions.times import midnight
+from ordermill.operators import hot_keys
 from ordermill.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from ordermill.operators.joins import skew_join
 from ordermill.plans.jobs import JOBS
@@ -47,6 +54,64 @@ def test_results_are_the_same_when_some_keys_are_hot(spark, configure, awkward_d
     assert_matches_sql(JOBS[name](spark, awkward_dir), sql_of(name), awkward_dir)
 
 
+def crowded_order(spark, n_times):
+    """One order with ``n_times`` order times a second apart, and a pickup an hour after each."""
+    time = midnight(date(2024, 3, 4)) + F.make_dt_interval(secs=F.col("id"))
+    return spark.range(n_times).select(
+        *(F.lit(1).alias(name) for name in ("order_id", "customer_id", "pizza_id", "runner_id")),
+        *(F.lit(3).alias(name) for name in ("distance_km", "duration_min", "rating")),
+        time.alias("order_time"),
+        (time + F.expr("INTERVAL 1 HOUR")).alias("pickup_time"),
+    )
+
+
+@pytest.fixture
+def pairs_per_task(monkeypatch, configure):
+    """The rows that each task of a report's first hot join puts out, once the report is built."""
+    configure({"spark.sql.shuffle.partitions": 40})
+    block_join, counts = hot_keys.block_join, []
+
+    def measured(*arguments):
+        joined = block_join(*arguments)
+        if not counts:
+            tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+            counts.extend(count for _, count in tasks.collect())
+        return joined
+
+    monkeypatch.setattr(hot_keys, "block_join", measured)
+    return counts
+
+
+def test_the_pairs_of_one_crowded_order_are_spread_over_many_tasks(spark, pairs_per_task):
+    rows = crowded_order(spark, 20_000)
+    waits.prep_time_by_order_size(rows, rows)
+    assert sum(pairs_per_task) == 20_000**2 and max(pairs_per_task) < 20_000**2 / 15
+
+
+def test_spreading_an_order_leaves_its_mean_waits_as_they_are(spark, pairs_per_task):
+    rows = crowded_order(spark, 3_000)
+    found = waits.prep_time_by_order_size(rows, rows).first()
+    lags = np.arange(-2_999, 3_000)
+    minutes, pairs = np.trunc((lags + 3600) / 60), 3_000 - abs(lags)
+    means = [np.average(values, weights=pairs) for values in (np.fmod(minutes, 60), minutes)]
+    assert len(pairs_per_task) > 4 and found == pytest.approx((3_000**2, *means))
+
+
+def test_distinct_waits_need_only_the_ends_of_each_minute(spark, pairs_per_task):
+    rows = crowded_order(spark, 20_000)
+    found = waits.pickup_minutes_by_runner(rows, rows).first()
+    assert sum(pairs_per_task) == (2 * 334) ** 2
+    minutes = np.unique(np.trunc((np.arange(-19_999, 20_000) + 3600) / 60))
+    assert found == pytest.approx((1, np.unique(np.fmod(minutes, 60)).mean(), minutes.mean()))
+
+
+def test_the_delivery_report_spreads_a_crowded_order(spark, pairs_per_task):
+    rows = crowded_order(spark, 3_001)
+    report = delivery_report(rows, rows, rows.limit(1))
+    assert max(pairs_per_task) < 3_001**2 / 4
+    assert report.agg(F.sum("num_pizzas")).first()[0] == 3_001**2
+
+
 def test_an_order_shared_by_everyone_is_not_expanded_into_pairs(spark):
     # Order 0 has 200,000 customers and as many couriers. Customer -1 always has courier -1.
     party = F.greatest("id", F.lit(-1))
