@@ -7,6 +7,7 @@ it keeps running. Started again with the same ``output_dir``, it reads only the
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.plans.inputs import load
+from ordermill.sources.bucketing import DAYS_PER_PERIOD, IDS_PER_RANGE
 from ordermill.sources.folders import output_folder, subfolder
 from ordermill.sources.tables import read_stream, read_table
 from ordermill.streaming import deliveries, loyalty, orders
@@ -24,12 +25,17 @@ def stream_clean_order_items(
 
 
 def stream_hourly_volume(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    days_per_bucket: int = DAYS_PER_PERIOD,
 ) -> DataFrame:
     """Keep the pizzas and orders of every clock hour counted."""
     return orders.hourly_volume_job(
         read_stream(spark, source_dir, "customer_orders"),
         subfolder(output_folder(spark, output_dir), "stream_hourly_volume"),
+        days_per_bucket=days_per_bucket,
     ).run(every)
 
 
@@ -56,31 +62,46 @@ def stream_loyalty_points(
 
 
 def stream_order_pickups(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    days_per_bucket: int = DAYS_PER_PERIOD,
 ) -> DataFrame:
     """Match incoming orders with incoming pickups, and append each wait."""
     return deliveries.order_pickups_job(
         read_stream(spark, source_dir, "customer_orders"),
         read_stream(spark, source_dir, "runner_orders"),
         subfolder(output_folder(spark, output_dir), "stream_order_pickups"),
+        days_per_bucket=days_per_bucket,
     ).run(every)
 
 
 def stream_delivery_state(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> DataFrame:
     """Keep the newest cleaned state of each corrected order."""
     return deliveries.delivery_state_job(
         read_stream(spark, source_dir, "runner_order_updates"),
         subfolder(output_folder(spark, output_dir), "stream_delivery_state"),
+        ids_per_range=ids_per_range,
     ).run(every)
 
 
 def stream_runner_shifts(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    days_per_bucket: int = DAYS_PER_PERIOD,
 ) -> DataFrame:
     """Keep each courier's pickups grouped into shifts."""
     return deliveries.runner_shifts_job(
         read_stream(spark, source_dir, "runner_orders"),
         subfolder(output_folder(spark, output_dir), "stream_runner_shifts"),
+        days_per_bucket=days_per_bucket,
     ).run(every)

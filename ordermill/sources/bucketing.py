@@ -15,14 +15,13 @@ DAYS_PER_PERIOD = 7
 
 @dataclass(frozen=True)
 class ByIdRange:
-    """Ranges of ids that grow with time, dealt in turn to a fixed number of buckets."""
+    """Ranges of ids that grow with time. A bucket holds one range, however long the history."""
 
     column: str
     ids_per_range: int = IDS_PER_RANGE
-    buckets: int = 1024
 
     def bucket(self) -> Column:
-        return F.pmod(quotient(F.col(self.column), F.lit(self.ids_per_range)), self.buckets)
+        return quotient(F.col(self.column), F.lit(self.ids_per_range))
 
 
 @dataclass(frozen=True)

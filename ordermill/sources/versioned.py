@@ -6,7 +6,8 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.operators.joins import skew_join
@@ -51,15 +52,24 @@ class VersionedTable:
     file that names the current folders appears. A reader sees all of a change or none of it.
 
     A change may carry the ``batch_id`` of its micro-batch, and is then skipped when replayed.
-    There must be one writer at a time, and ``bucketing`` is fixed by the first commit.
+    There must be one writer at a time, and ``bucketing`` is fixed by the first commit. Files are
+    sorted by the non-null column ``sort_by``, by default that of the bucketing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, bucketing: Bucketing):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        bucketing: Bucketing,
+        sort_by: str | None = None,
+    ):
         self._spark = spark
         self._files = SharedFiles(spark, folder)
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
         self._bucketing = bucketing
+        self._sort_by = sort_by or bucketing.column
         self._last_seen = Version(repr(bucketing))
 
     def current(self) -> Version:
@@ -92,12 +102,29 @@ class VersionedTable:
         ]
         return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
+    def read_around(
+        self, rows: DataFrame, reach: int = 0, parts: Collection[str] | None = None
+    ) -> DataFrame:
+        """The stored rows that may share a value of ``sort_by`` with ``rows``.
+
+        Only buckets at most ``reach`` from those of ``rows`` are read, and of these only ``parts``.
+        The range of each bucket's values reaches the scan, which skips most of the sorted files.
+        """
+        parts = self.current().parts if parts is None else parts
+        if not parts:
+            return self.read(parts=[])
+        by_bucket, column = rows.groupBy(self._bucketing.bucket()), F.col(self._sort_by)
+        bounds = by_bucket.agg(F.min(column), F.max(column)).collect()
+        near = {bucket + step for bucket, _, _ in bounds for step in range(-reach, reach + 1)}
+        ranges = [column.between(low, high) for _, low, high in bounds]
+        return self.read(near, parts).where(_any_of(ranges))
+
     def buckets_of(self, rows: DataFrame) -> set[int]:
         """The buckets that ``rows`` belong to."""
         return {bucket for (bucket,) in rows.select(self._bucketing.bucket()).distinct().collect()}
 
     def rewrite(
-        self, buckets: Collection[int], rows: DataFrame, batch_id: int | None = None
+        self, buckets: Collection[int], rows: DataFrame | None, batch_id: int | None = None
     ) -> Version:
         """Empty ``buckets`` and add ``rows``, matched by column name, in one commit."""
         before = self.current()
@@ -108,7 +135,7 @@ class VersionedTable:
             before.number + 1,
             before.batch_id if batch_id is None else batch_id,
             kept=[part for part in before.parts if bucket_of(part) not in buckets],
-            added=self._write(rows, before.number + 1),
+            added=[] if rows is None else self._write(rows, before.number + 1),
         )
         self._files.publish_text(f"versions/{after.number}", json.dumps(asdict(after)))
         return after
@@ -117,13 +144,26 @@ class VersionedTable:
         """Replace all rows."""
         return self.rewrite({bucket_of(part) for part in self.current().parts}, rows)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> Version:
-        """Add ``rows``, which are then the ``added`` parts of the returned version."""
+    def clear(self) -> Version:
+        """Remove all rows."""
+        return self.rewrite({bucket_of(part) for part in self.current().parts}, None)
+
+    def append(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> Version:
+        """Add ``rows``, which are then the ``added`` parts of the returned version.
+
+        ``combine`` reduces the rows of a bucket when it is compacted.
+        """
         before = self.current()
         sizes = Counter(bucket_of(part) for part in before.parts)
         crowded = {bucket for bucket, size in sizes.items() if size >= MAX_PARTS_PER_BUCKET}
         if crowded and not before.includes(batch_id):
-            self.rewrite(crowded, self.read(crowded))
+            stored = self.read(crowded)
+            self.rewrite(crowded, combine(stored) if combine else stored)
         return self.rewrite((), rows, batch_id)
 
     def append_unseen(self, rows: DataFrame, batch_id: int | None = None) -> Version:
@@ -131,7 +171,7 @@ class VersionedTable:
         unseen = rows.select(*self._schema.names).distinct()
         if self.exists():
             # Intersecting first lets Spark broadcast a small batch and merely scan the table.
-            unseen = unseen.subtract(self.read(self.buckets_of(rows)).intersect(unseen))
+            unseen = unseen.subtract(self.read_around(rows).intersect(unseen))
         return self.append(unseen, batch_id)
 
     def upsert(
@@ -167,10 +207,18 @@ class VersionedTable:
     def _write(self, rows: DataFrame, number: int) -> list[str]:
         change = f"{number}-{uuid.uuid4().hex}"
         bucketed = rows.to(self._schema).withColumn("bucket", self._bucketing.bucket())
-        writer = bucketed.hint("rebalance", "bucket").write.partitionBy("bucket")
-        writer.parquet(subfolder(self._folder, "data", change))
+        in_order = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", self._sort_by)
+        in_order.write.partitionBy("bucket").parquet(subfolder(self._folder, "data", change))
         return self._parts_of(change)
 
     def _parts_of(self, change: str) -> list[str]:
         names = self._files.names(f"data/{change}")
         return [f"data/{change}/{name}" for name in names if name.startswith("bucket=")]
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A disjunction as a balanced tree, since a long chain would overflow the optimiser's stack."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:])

@@ -13,7 +13,7 @@ from ordermill.operators.joins import skew_join
 from ordermill.operators.ranking import latest_per_key
 from ordermill.sources.bucketing import DAYS_PER_PERIOD, IDS_PER_RANGE, ByIdRange, ByPeriod
 from ordermill.sources.versioned import bucket_of
-from ordermill.streaming.job import StreamingJob, each_batch, table_for
+from ordermill.streaming.job import StreamingJob, cached, each_batch, table_for
 
 _SHIFT_COLUMNS = ("runner_id", "shift_start", "shift_end", "n_pickups")
 
@@ -37,7 +37,7 @@ def order_pickups_job(
         "order_id", F.col("pickup_time").alias("time"), F.lit(True).alias("is_pickup"), "runner_id"
     )
     stream = pickups.unionByName(orders, allowMissingColumns=True).where(F.isnotnull("time"))
-    events = table_for(stream, folder, "events", ByPeriod("time", days_per_bucket))
+    events = table_for(stream, folder, "events", ByPeriod("time", days_per_bucket), "order_id")
 
     def match(order_events: DataFrame, pickup_events: DataFrame) -> DataFrame:
         return _match_pickups(order_events, pickup_events, max_wait_minutes)
@@ -48,8 +48,8 @@ def order_pickups_job(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = events.append_unseen(batch, batch_id)
-        near = {bucket_of(part) + n for part in version.added for n in range(-reach, reach + 1)}
-        new, old = events.read(parts=version.added), events.read(near, version.kept)
+        new = events.read(parts=version.added)
+        old = events.read_around(new, reach, version.kept)
         matches.append(match(new, old.union(new)).union(match(old, new)), batch_id)
 
     return StreamingJob(each_batch(stream, apply), folder, matches.read)
@@ -90,8 +90,8 @@ def runner_shifts_job(
 ) -> StreamingJob:
     """Keep each courier's shifts: runs of pickups at most ``gap_minutes`` apart.
 
-    Shifts are bucketed by their end. A batch cannot change one that ended more than the gap
-    before its first pickup, so older buckets are left alone.
+    Shifts are bucketed by their end. A batch is merged only with the shifts that its pickups touch,
+    and only the buckets that lose one of these are rewritten.
     """
     pickups = clean_deliveries(runner_orders).select("runner_id", "pickup_time").dropna()
 
@@ -101,14 +101,35 @@ def runner_shifts_job(
     by_end = ByPeriod("shift_end", days_per_bucket)
     shifts = table_for(pieces(pickups).toDF(*_SHIFT_COLUMNS), folder, "result", by_end)
 
+    def reached_by(new: DataFrame) -> DataFrame:
+        """The stored shifts that lie within the gap of a new piece of the same courier."""
+        reach = new.select(
+            F.col("runner_id").alias("courier"),
+            plus_minutes(F.col("start"), -gap_minutes).alias("since"),
+            plus_minutes(F.col("end"), gap_minutes).alias("until"),
+        )
+        oldest = min(shifts.buckets_of(reach.withColumnRenamed("since", "shift_end")), default=None)
+        if oldest is None:
+            return shifts.read(parts=[])
+        later = [part for part in shifts.current().parts if bucket_of(part) >= oldest]
+        # Passed as text, because a Python time would go through the local time zone.
+        last = F.lit(reach.agg(F.max("until").cast("string")).first()[0]).try_cast("timestamp_ntz")
+        start, end = F.col("shift_start"), F.col("shift_end")
+        touches = [F.col("runner_id") == F.col("courier"), start <= reach.until, end >= reach.since]
+        near = shifts.read(parts=later).where(last.isNull() | (start <= last))
+        return near.join(reach, touches, "left_semi")
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = shifts.buckets_of(batch.withColumnRenamed("pickup_time", "shift_end"))
-        if not touched:
+        if shifts.current().includes(batch_id):
             return
-        oldest = min(touched) - _buckets_within(gap_minutes, days_per_bucket)
-        recent = {bucket for bucket in map(bucket_of, shifts.current().parts) if bucket >= oldest}
-        merged = merge_sessions(pieces(batch).union(shifts.read(recent)), "runner_id", gap_minutes)
-        shifts.rewrite(recent, merged.toDF(*_SHIFT_COLUMNS), batch_id)
+        with cached(pieces(batch)) as new, cached(reached_by(new)) as reached:
+            merged = merge_sessions(new.union(reached), "runner_id", gap_minutes)
+            rows = merged.toDF(*_SHIFT_COLUMNS)
+            if changing := shifts.buckets_of(reached):
+                others = shifts.read(changing).join(reached, ["runner_id", "shift_start"], "anti")
+                shifts.rewrite(changing, others.unionByName(rows), batch_id)
+            else:
+                shifts.append(rows, batch_id)
 
     return StreamingJob(each_batch(pickups, apply), folder, shifts.read)
 

@@ -36,10 +36,12 @@ class StreamingJob:
         return self.read()
 
 
-def table_for(rows: DataFrame, folder: str, name: str, bucketing: Bucketing) -> VersionedTable:
+def table_for(
+    rows: DataFrame, folder: str, name: str, bucketing: Bucketing, sort_by: str | None = None
+) -> VersionedTable:
     """The table ``name`` of the job in ``folder``, with the columns of ``rows``."""
     schema = rows.schema.simpleString()
-    return VersionedTable(rows.sparkSession, subfolder(folder, name), schema, bucketing)
+    return VersionedTable(rows.sparkSession, subfolder(folder, name), schema, bucketing, sort_by)
 
 
 @contextmanager

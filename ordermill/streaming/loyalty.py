@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.numbers import MONEY_TOTAL
 from ordermill.loyalty.points import STANDARD_SCHEME, PointsScheme, points_balances
 from ordermill.sources.bucketing import ByHash
-from ordermill.streaming.job import StreamingJob, cached, each_batch, table_for
+from ordermill.streaming.job import StreamingJob, each_batch, table_for
 
 
 def points_balances_job(
@@ -18,9 +19,10 @@ def points_balances_job(
 ) -> StreamingJob:
     """Keep each member's items, points and last visit as the stream ``purchases`` arrives.
 
-    Each batch is totalled on its own and added to the stored balances. A stateful aggregation
-    would switch adaptive execution off, and the join to the members would then send all purchases
-    of a busy card to one task.
+    Each batch is totalled on its own and stored as changes to its members' balances, so that it
+    leaves all others alone. Reading adds the changes up, and so does the occasional compaction. A
+    stateful aggregation would switch adaptive execution off, and the join to the members would
+    then send all purchases of a busy card to one task.
     """
 
     def totals(rows: DataFrame) -> DataFrame:
@@ -29,15 +31,14 @@ def points_balances_job(
     balances = table_for(totals(purchases), folder, "result", ByHash("customer_id", buckets))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(totals(batch)) as earned:
-            balances.upsert(earned, ["customer_id"], _add_up, batch_id)
+        balances.append(totals(batch), batch_id, _add_up)
 
-    return StreamingJob(each_batch(purchases, apply), folder, balances.read)
+    return StreamingJob(each_batch(purchases, apply), folder, lambda: _add_up(balances.read()))
 
 
 def _add_up(balances: DataFrame) -> DataFrame:
     return balances.groupBy("customer_id").agg(
         F.sum("n_items").alias("n_items"),
-        F.sum("points").alias("points"),
+        F.sum("points").cast(MONEY_TOTAL).alias("points"),
         F.max("last_visit").alias("last_visit"),
     )

@@ -55,7 +55,7 @@ def hourly_volume_job(
     """
     timed = customer_orders.where(F.col("order_time").isNotNull())
     items = timed.select(hour_start(F.col("order_time")).alias("hour_start"), "order_id")
-    seen = table_for(items, folder, "seen", ByPeriod("hour_start", days_per_bucket))
+    seen = table_for(items, folder, "seen", ByPeriod("hour_start", days_per_bucket), "order_id")
     volumes = VersionedTable(
         items.sparkSession,
         subfolder(folder, "result"),

@@ -19,7 +19,7 @@ from ordermill.sources.storage import (
 )
 from ordermill.sources.tables import MissingColumnError, read_stream, read_table
 from ordermill.sources.versioned import VersionedTable, bucket_of
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 
 SCHEMA = "id bigint, note string"
 
@@ -115,6 +115,15 @@ def test_an_upsert_rewrites_only_the_buckets_that_it_touches(stored, notes):
     assert [bucket_of(folder) for folder in stored.unused_folders()] == [0]
 
 
+def test_a_lookup_reads_few_buckets_and_pushes_its_range_into_the_scan(stored, notes, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    stored.append(notes(*((n, "x") for n in [*range(40), 10_253])))
+    around = stored.read_around(notes((12, None), (14, None)))
+    assert_rows(around, [(12, "x"), (13, "x"), (14, "x")])
+    assert stored.read({1}).count() == 10 and len(around.inputFiles()) == 1
+    assert "GreaterThanOrEqual(id,12), LessThanOrEqual(id,14)" in plan_of(around)
+
+
 def test_a_reader_keeps_the_version_that_it_opened(stored, notes):
     stored.append(notes((1, "a")))
     opened = stored.read()
@@ -159,6 +168,13 @@ def test_many_appends_are_compacted(stored, notes, monkeypatch):
     assert_rows(stored.read(), [(n, "x") for n in range(4)])
 
 
+def test_compaction_can_combine_rows(stored, notes, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PARTS_PER_BUCKET", 2)
+    for _ in range(3):
+        stored.append(notes((1, "x")), combine=lambda rows: rows.distinct())
+    assert stored.read().count() == 2
+
+
 def test_a_table_cannot_be_reopened_with_other_buckets(spark, stored, notes, tmp_path):
     stored.append(notes((1, "a")))
     with pytest.raises(ValueError, match="divided"):

@@ -1,8 +1,10 @@
 """The streaming jobs under late rows, restarts and stops in the middle of a batch."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -81,6 +83,40 @@ def test_a_late_pickup_unites_two_shifts_across_buckets(spark, tmp_path):
     assert after("07 00:30") == [(5, datetime(2024, 3, 6, 23), datetime(2024, 3, 7, 2), 3)]
 
 
+def written_by_second_batch(spark, folder, name, first, second):
+    """Run a job after each arrival. Returns its result and the rows of each newly written file."""
+    JOBS[name](spark, write_tables(folder / "source", first), str(folder / "output"))
+    before = set((folder / "output").rglob("*.parquet"))
+    result = JOBS[name](spark, write_tables(folder / "source", second), str(folder / "output"))
+    files = set((folder / "output").rglob("*.parquet")) - before
+    return result, [pq.read_metadata(file).num_rows for file in files]
+
+
+def test_a_pickup_that_is_a_year_late_rewrites_one_bucket(spark, tmp_path):
+    def pickups(*times):
+        return {"runner_orders": [(1, 5, str(time), None, None, None) for time in times]}
+
+    noons = [datetime(2024, 1, 4, 12) + timedelta(days=n) for n in range(364)]
+    late = pickups(noons[0] + timedelta(hours=1))
+    job = "stream_runner_shifts"
+    shifts, written = written_by_second_batch(spark, tmp_path, job, pickups(*noons), late)
+    assert written == [7]
+    assert_matches_sql(shifts, sql_of(job), tmp_path / "source")
+
+
+def test_a_small_batch_leaves_the_other_balances_alone(spark, tmp_path):
+    cards, day = list(map(str, range(500))), date(2024, 3, 1)
+    tables = {
+        "menu": [(1, "soup", Decimal(2))],
+        "members": [(card, None) for card in cards],
+        "purchases": [(card, day, 1) for card in cards],
+    }
+    one = {"purchases": [("7", day, 1)]}
+    points, written = written_by_second_batch(spark, tmp_path, "stream_loyalty_points", tables, one)
+    assert written == [1]
+    assert points.where("n_items > 1").collect() == [("7", 2, 40, day)]
+
+
 @pytest.mark.parametrize("first", ["customer_orders", "runner_orders"])
 def test_either_side_of_a_match_across_buckets_may_come_first(spark, tmp_path, first):
     ordered, picked_up = datetime(2024, 3, 6, 23), datetime(2024, 3, 7, 1)
