@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from ordermill.delivery.cleaning import clean_deliveries, is_delivered
 from ordermill.operators.hot_keys import split_hot_keys, with_range_blocks
+from ordermill.operators.joins import skew_join
 from ordermill.operators.ranking import latest_per_key
 from ordermill.operators.windows import scan_in_order
 from ordermill.sources.bucketing import IDS_PER_RANGE, ByIdRange
 from ordermill.sources.schemas import SCHEMAS
+from ordermill.sources.storage import materialize, release
 from ordermill.sources.versioned import VersionedTable
 
 # The order in which an order's updates took place, whatever the order of their arrival.
@@ -25,6 +27,17 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return latest_per_key(updates, "order_id", UPDATE_ORDER)
 
 
+def newer_updates(updates: DataFrame, table: VersionedTable) -> DataFrame:
+    """Store each order's newest update, unless ``table`` already has that one or a newer one."""
+    position = F.struct(*UPDATE_ORDER)
+    applied = table.read_around(updates).where(F.isnotnull("update_id"))
+    compared = latest_updates(updates).join(
+        applied.select("order_id", position.alias("applied")), "order_id", "left"
+    )
+    newer = compared.where(F.isnull("applied") | (position > F.col("applied")))
+    return materialize(newer.drop("applied"))
+
+
 class CourierLog:
     """The raw courier log as a stored table in which the newest record of each order wins."""
 
@@ -32,22 +45,44 @@ class CourierLog:
         bucketing = ByIdRange("order_id", ids_per_range)
         self._table = VersionedTable(spark, folder, SCHEMAS["runner_order_updates"], bucketing)
 
-    def initialise(self, runner_orders: DataFrame) -> None:
-        """Store the uncorrected log, unless an earlier run has done so."""
+    def load(self, runner_orders: DataFrame) -> None:
+        """Take in the orders of the uncorrected log that are new, or differ from those stored.
+
+        The log may be limited to recent orders, but must hold all rows of each. An order that has
+        been corrected keeps its correction.
+        """
+        rows = runner_orders.withColumns(dict.fromkeys(UPDATE_ORDER, F.lit(None)))
         if not self._table.exists():
-            self._table.append(runner_orders.withColumns(dict.fromkeys(UPDATE_ORDER, F.lit(None))))
+            self._table.append(rows)
+            return
+        # Hashing a row's JSON tells apart nulls in different columns.
+        row_hash = F.xxhash64(F.to_json(F.struct(*runner_orders.columns)))
+        digest = F.sum(row_hash.cast("decimal(28,0)"))
+        stored = self._table.read_around(rows).groupBy("order_id")
+        known = stored.agg(digest.alias("stored"), F.max("update_id").alias("update_id"))
+        compared = rows.groupBy("order_id").agg(digest.alias("given")).join(known, "order_id", "left")
+        differs = F.isnull("update_id") & ~F.col("given").eqNullSafe(F.col("stored"))
+        changed = compared.where(differs).select("order_id")
+        self._replace_orders(materialize(skew_join(runner_orders, changed, "order_id", "left_semi")))
 
     def merge(self, updates: DataFrame) -> None:
         """Replace each updated order's rows by its newest update, stored or given.
 
-        How the updates are batched, ordered or repeated makes no difference.
+        How the updates are batched, ordered or repeated makes no difference, and those that
+        change nothing write nothing.
         """
-        self._table.upsert(updates, ["order_id"], latest_updates)
+        self._replace_orders(newer_updates(updates, self._table))
 
     def read(self) -> DataFrame:
         """The stored rows; ``updated_at`` is null where no update has come."""
         return self._table.read().drop("update_id")
 
+    def _replace_orders(self, changed: DataFrame) -> None:
+        if not changed.isEmpty():
+            absent = {name: F.lit(None) for name in UPDATE_ORDER if name not in changed.columns}
+            self._table.upsert(changed.withColumns(absent), ["order_id"])
+        release(changed)
+
 
 def delivery_version_history(updates: DataFrame) -> DataFrame:
     """List the periods in which each corrected order kept its courier and cancellation state."""

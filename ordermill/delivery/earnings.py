@@ -1,34 +1,35 @@
-"""A stored table of daily revenue and courier pay that follows late corrections."""
+"""A stored table of daily revenue and courier pay that follows new orders and late corrections."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.delivery.cleaning import is_delivered
-from ordermill.delivery.corrections import UPDATE_ORDER, clean_updates, latest_updates
+from ordermill.delivery.corrections import UPDATE_ORDER, clean_updates, newer_updates
 from ordermill.delivery.per_order import handover_summary, item_summary
 from ordermill.delivery.revenue import EARNINGS_TOTAL, STANDARD_TARIFF, Tariff
 from ordermill.functions.numbers import MONEY_TOTAL, sum_or_zero
 from ordermill.sources.bucketing import IDS_PER_RANGE, ByHash, ByIdRange
 from ordermill.sources.folders import subfolder
-from ordermill.sources.storage import materialize
+from ordermill.sources.storage import materialize, release
 from ordermill.sources.versioned import VersionedTable
 
-_ORDERS = (
-    f"order_id bigint, order_date date, revenue {MONEY_TOTAL}, delivered boolean, "
-    "distance_km decimal(10,2), updated_at timestamp_ntz, update_id bigint"
-)
+_TRIP = ("delivered", "distance_km")
+_TRIP_COLUMNS = "delivered boolean, distance_km decimal(10,2)"
+_ORDERS = f"order_id bigint, order_date date, revenue {MONEY_TOTAL}, {_TRIP_COLUMNS}"
+_CORRECTIONS = f"order_id bigint, {_TRIP_COLUMNS}, updated_at timestamp_ntz, update_id bigint"
 _DAYS = (
     f"order_date date, n_orders bigint, revenue {MONEY_TOTAL}, courier_pay {EARNINGS_TOTAL}, "
     f"net_earnings {EARNINGS_TOTAL}"
 )
-_CORRECTABLE = ("delivered", "distance_km", *UPDATE_ORDER)
 
 
 class DailyEarnings:
     """Orders, revenue, courier pay and net earnings per day; a delivered order counts once.
 
-    Beside the days lie a narrow table of all orders, written once, and a small one of the
-    corrected orders. A refresh therefore neither reads the raw logs nor rewrites a large table.
+    Beside the days lie a narrow table of all orders and a small one of their latest corrections.
+    A change first notes the days that it makes stale, so that a run that stops halfway is
+    completed by the next. Only those days are totalled again, and one that is left without a
+    delivered order disappears. Input that changes nothing writes nothing.
     """
 
     def __init__(
@@ -38,46 +39,63 @@ class DailyEarnings:
         tariff: Tariff = STANDARD_TARIFF,
         ids_per_range: int = IDS_PER_RANGE,
     ):
-        self._tariff = tariff
         by_order, whole = ByIdRange("order_id", ids_per_range), ByHash("order_date", buckets=1)
+        self._tariff = tariff
         self._orders = VersionedTable(spark, subfolder(folder, "orders"), _ORDERS, by_order)
-        self._corrected = VersionedTable(spark, subfolder(folder, "corrected"), _ORDERS, by_order)
+        self._updates = VersionedTable(spark, subfolder(folder, "updates"), _CORRECTIONS, by_order)
+        self._stale = VersionedTable(spark, subfolder(folder, "stale"), "order_date date", whole)
         self._days = VersionedTable(spark, subfolder(folder, "days"), _DAYS, whole)
 
-    def initialise(self, items: DataFrame, deliveries: DataFrame, names: DataFrame) -> None:
-        """Store all days from the uncorrected logs, unless an earlier run has done so."""
-        if self._days.exists():
-            return
+    def load(self, items: DataFrame, deliveries: DataFrame, names: DataFrame) -> None:
+        """Take in the orders of the uncorrected logs that are new, or differ from those stored.
+
+        The logs may be limited to recent orders, but must hold all rows of each.
+        """
         priced = items.join(self._tariff.price_list(names), "pizza_id", "left")
-        self._orders.overwrite(
-            item_summary(priced, sum_or_zero("price").alias("revenue"))
+        orders = (
+            item_summary(priced, sum_or_zero("price").cast(MONEY_TOTAL).alias("revenue"))
             .join(handover_summary(deliveries), "order_id", "left")
-            .withColumn("order_date", F.to_date("order_time"))
-            .withColumns(dict.fromkeys(UPDATE_ORDER, F.lit(None)))
+            .select("order_id", F.to_date("order_time").alias("order_date"), "revenue", *_TRIP)
         )
-        self._days.overwrite(self._totals(self._orders.read()))
+        stored = self._orders.read().select("order_id", F.struct("*").alias("stored"))
+        compared = orders.join(stored, "order_id", "left")
+        changed = compared.where(~F.struct(*orders.columns).eqNullSafe(F.col("stored")))
+        # An order whose earliest item arrives late leaves one day for another.
+        was_on = F.when(F.isnull("stored"), F.col("order_date")).otherwise(F.col("stored.order_date"))
+        changed = materialize(changed.withColumn("was_on", was_on).drop("stored"))
+        days = changed.select(F.explode(F.array("order_date", "was_on")).alias("order_date"))
+        self._apply(self._orders, changed.drop("was_on"), days)
+        release(changed)
 
     def refresh(self, updates: DataFrame) -> None:
-        """Apply raw ``updates``, new or seen before, and total only the days of their orders again.
-
-        A day that is left without a delivered order disappears.
-        """
+        """Apply raw ``updates``, new or seen before. One for an unknown order waits for it."""
         cleaned = clean_updates(updates).withColumn("delivered", is_delivered())
-        corrections = latest_updates(cleaned.select("order_id", *_CORRECTABLE))
-        orders = self._orders.read(self._orders.buckets_of(updates))
-        updated = materialize(orders.drop(*_CORRECTABLE).join(corrections, "order_id"))
-        self._corrected.upsert(updated, ["order_id"], latest_updates)
-
-        stale = _on_days_of(updated)
-        corrected = self._corrected.read().where(stale)
-        uncorrected = self._orders.read().where(stale).join(corrected, "order_id", "left_anti")
-        fresh = self._totals(uncorrected.unionByName(corrected))
-        self._days.overwrite(self._days.read().where(~stale).unionByName(fresh))
+        newer = newer_updates(cleaned.select("order_id", *_TRIP, *UPDATE_ORDER), self._updates)
+        affected = self._orders.read_around(newer).join(newer, "order_id", "left_semi")
+        self._apply(self._updates, newer, affected.select("order_date"))
+        release(newer)
 
     def read(self) -> DataFrame:
         """The stored days."""
         return self._days.read()
 
+    def _apply(self, table: VersionedTable, changed: DataFrame, days: DataFrame) -> None:
+        if not changed.isEmpty():
+            self._stale.append(days.distinct())
+            table.upsert(changed, ["order_id"])
+        if self._stale.current().parts:
+            stale = _on_days_of(self._stale.read())
+            fresh = self._totals(self._corrected(self._orders.read().where(stale)))
+            self._days.overwrite(self._days.read().where(~stale).unionByName(fresh))
+            self._stale.clear()
+
+    def _corrected(self, orders: DataFrame) -> DataFrame:
+        trip = F.struct(*_TRIP)
+        updates = self._updates.read_around(orders).select("order_id", trip.alias("update"))
+        current = F.coalesce("update", trip).alias("trip")
+        corrected = orders.join(updates, "order_id", "left").select("order_date", "revenue", current)
+        return corrected.select("order_date", "revenue", "trip.*")
+
     def _totals(self, orders: DataFrame) -> DataFrame:
         revenue = F.sum("revenue")
         pay = sum_or_zero("distance_km") * F.lit(self._tariff.pay_per_km)

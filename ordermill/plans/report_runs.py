@@ -29,7 +29,7 @@ from ordermill.plans import stored
 from ordermill.plans.inputs import load
 from ordermill.plans.loyalty import WELCOME_CUTOFF
 from ordermill.sources.folders import output_folder
-from ordermill.sources.storage import materialize, replace_table
+from ordermill.sources.storage import materialize, release, replace_table
 
 # Several reports run at once, so that one's last few tasks do not leave the cluster idle.
 CONCURRENT_REPORTS = 6
@@ -75,8 +75,10 @@ def delivery_report_run(
     outputs = _publish(spark, {"clean_order_items": items, "clean_deliveries": deliveries}, folder)
     logs = outputs["clean_order_items"], outputs["clean_deliveries"]
     outputs["replace_ratings"] = stored.replace_ratings(spark, source_dir, folder)
-    reports = _delivery_reports(*logs, outputs["replace_ratings"], runners, *pizzas)
+    delivered = materialize(delivered_items(*logs).drop("order_id", "order_time"))
+    reports = _delivery_reports(*logs, delivered, outputs["replace_ratings"], runners, *pizzas)
     outputs |= _publish(spark, reports, folder)
+    release(delivered)
     extended = stored.add_products(spark, source_dir, folder)
     outputs["add_products"] = replace_table(extended, folder, "add_products")
     return _row_counts(outputs)
@@ -85,13 +87,13 @@ def delivery_report_run(
 def _delivery_reports(
     items: DataFrame,
     deliveries: DataFrame,
+    delivered: DataFrame,
     stored_ratings: DataFrame,
     runners: DataFrame,
     names: DataFrame,
     recipes: DataFrame,
     topping_names: DataFrame,
 ) -> dict[str, DataFrame]:
-    delivered = materialize(delivered_items(items, deliveries).drop("order_id", "order_time"))
     return {
         "order_totals": orders.order_totals(items),
         "deliveries_by_runner": couriers.deliveries_by_runner(deliveries),

@@ -1,6 +1,6 @@
 """Jobs that build or maintain a stored table, and return what is then stored."""
 
-import hashlib
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,14 @@ from ordermill.delivery import catalogue, per_order, ratings
 from ordermill.delivery.corrections import CourierLog
 from ordermill.delivery.earnings import DailyEarnings
 from ordermill.plans.inputs import load
+from ordermill.sources.bucketing import IDS_PER_RANGE
 from ordermill.sources.folders import output_folder, subfolder
 from ordermill.sources.schemas import SCHEMAS
 from ordermill.sources.storage import recreate_catalog_table, replace_table
 from ordermill.sources.tables import read_table
 
+RATINGS_TABLE = "ordermill_ratings"
+
 # The pizzas being introduced.
 NEW_PRODUCTS = [
     {"pizza_id": 3, "pizza_name": "Supreme", "toppings": "1, 2, 3, 4, 5, 6, 7, 8, 9, 10"},
@@ -37,14 +40,10 @@ def clean_order_items(
 
 
 def replace_ratings(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, table: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, table: str = RATINGS_TABLE
 ) -> DataFrame:
-    """Recreate the catalog table of ratings and load it.
-
-    Unless given, its name follows from its location, so runs into different folders never meet.
-    """
+    """Recreate the catalog table of ratings and load it."""
     folder = output_folder(spark, output_dir)
-    table = table or f"ratings_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
     rows = read_table(spark, source_dir, "ratings")
     return recreate_catalog_table(rows, table, SCHEMAS["ratings"], folder, "replace_ratings")
 
@@ -65,11 +64,18 @@ def delivery_report_corrected(
     return delivery_report(spark, source_dir, output_dir, corrected=True)
 
 
-def add_products(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def add_products(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    products: Sequence[Mapping] = NEW_PRODUCTS,
+) -> DataFrame:
     """Store the catalogue afresh and append the new pizzas to it."""
     folder = subfolder(output_folder(spark, output_dir), "catalogue")
     catalogue.store_catalogue(*load(spark, source_dir, "pizza_names", "pizza_recipes"), folder)
-    return catalogue.add_products(spark.createDataFrame(pa.Table.from_pylist(NEW_PRODUCTS)), folder)
+    columns = pa.schema({"pizza_id": pa.int64(), "pizza_name": pa.string(), "toppings": pa.string()})
+    new = spark.createDataFrame(pa.Table.from_pylist(list(products), columns))
+    return catalogue.add_products(new, folder)
 
 
 def order_facts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,27 +85,34 @@ def order_facts(spark: SparkSession, source_dir: str, output_dir: str | None = N
 
 
 def merge_delivery_updates(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> DataFrame:
     """Merge the late corrections into the stored courier log.
 
-    The first run copies ``runner_orders``. Later runs into the same folder take in only updates.
+    The first run copies ``runner_orders``. Later runs into the same folder write only what is new.
     """
-    log = CourierLog(spark, subfolder(output_folder(spark, output_dir), "courier_log"))
-    log.initialise(read_table(spark, source_dir, "runner_orders"))
+    folder = subfolder(output_folder(spark, output_dir), "courier_log")
+    log = CourierLog(spark, folder, ids_per_range)
+    log.load(read_table(spark, source_dir, "runner_orders"))
     log.merge(read_table(spark, source_dir, "runner_order_updates"))
     return log.read()
 
 
 def daily_earnings_refresh(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> DataFrame:
-    """Apply the late corrections to the stored daily earnings.
+    """Apply new orders and late corrections to the stored daily earnings.
 
-    The first run totals the orders placed so far. Later runs into the same folder take in only
-    updates of those orders.
+    Later runs into the same folder total only the days on which something has changed.
     """
-    earnings = DailyEarnings(spark, subfolder(output_folder(spark, output_dir), "daily_earnings"))
-    earnings.initialise(*load(spark, source_dir, "items", "deliveries", "pizza_names"))
+    folder = subfolder(output_folder(spark, output_dir), "daily_earnings")
+    earnings = DailyEarnings(spark, folder, ids_per_range=ids_per_range)
+    earnings.load(*load(spark, source_dir, "items", "deliveries", "pizza_names"))
     earnings.refresh(read_table(spark, source_dir, "runner_order_updates"))
     return earnings.read()

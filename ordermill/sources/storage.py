@@ -20,6 +20,7 @@ _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CHANGING_CLEANUP = threading.Lock()
+_CHANGING_CATALOG = threading.Lock()
 _STEP_FOLDERS: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
@@ -57,14 +58,15 @@ def recreate_catalog_table(
 
     A managed table of that name is refused, since dropping it would delete somebody's files.
     """
-    spark = rows.sparkSession
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
-        raise ValueError(f"{table} is a managed table; drop it yourself or choose another name")
-    location, columns = _next_edition(spark, folder, name), StructType.fromDDL(schema)
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})
-    spark.catalog.createTable(table, location, "parquet", columns, **_MARK_SUCCESS)
-    rows.to(columns).write.insertInto(table)
-    return spark.table(table)
+    spark, catalog = rows.sparkSession, rows.sparkSession.catalog
+    with _CHANGING_CATALOG:
+        if catalog.tableExists(table) and catalog.getTable(table).tableType == "MANAGED":
+            raise ValueError(f"{table} is a managed table; drop it yourself or choose another name")
+        location, columns = _next_edition(spark, folder, name), StructType.fromDDL(schema)
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})
+        catalog.createTable(table, location, "parquet", columns, **_MARK_SUCCESS)
+        rows.to(columns).write.insertInto(table)
+        return spark.table(table)
 
 
 def materialize(rows: DataFrame, instead_of: Sequence[DataFrame] = ()) -> DataFrame:

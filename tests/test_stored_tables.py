@@ -10,6 +10,7 @@ from ordermill.delivery.earnings import DailyEarnings
 from ordermill.plans import audits, report_runs, stored, stored_sql
 from ordermill.plans.inputs import load
 from ordermill.quality.quarantine import PARSERS
+from ordermill.sources.folders import SharedFiles
 from ordermill.sources.storage import current_edition, read_stored
 from ordermill.sources.tables import MissingColumnError, read_table
 from tests.comparison import assert_matches_sql, assert_rows, sql_of
@@ -66,6 +67,14 @@ def test_ratings_replace_a_table_of_other_rows_and_types(spark, awkward_dir, tmp
         assert_matches_sql(spark.table("ratings_under_test"), "FROM ratings", awkward_dir)
 
 
+def test_loading_the_ratings_again_leaves_no_further_table(spark, awkward_dir):
+    stored.replace_ratings(spark, awkward_dir)
+    tables = [table.name for table in spark.catalog.listTables()]
+    stored.delivery_report(spark, awkward_dir)
+    assert stored.RATINGS_TABLE in tables
+    assert [table.name for table in spark.catalog.listTables()] == tables
+
+
 def test_ratings_do_not_destroy_a_managed_table(spark, awkward_dir):
     spark.range(1).write.saveAsTable("somebody_elses")
     with pytest.raises(ValueError, match="managed"):
@@ -90,7 +99,7 @@ def test_every_row_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_pat
 def test_the_courier_log_ignores_batching_order_and_restarts(spark, table, awkward_dir, tmp_path):
     for batch in update_batches(table):
         log = CourierLog(spark, str(tmp_path))
-        log.initialise(read_table(spark, awkward_dir, "runner_orders"))
+        log.load(read_table(spark, awkward_dir, "runner_orders"))
         log.merge(batch)
     assert_matches_sql(log.read(), stored_sql.MERGE_DELIVERY_UPDATES, awkward_dir)
 
@@ -98,7 +107,7 @@ def test_the_courier_log_ignores_batching_order_and_restarts(spark, table, awkwa
 def test_daily_earnings_ignore_batching_order_and_restarts(spark, table, awkward_dir, tmp_path):
     for batch in update_batches(table):
         earnings = DailyEarnings(spark, str(tmp_path))
-        earnings.initialise(*load(spark, awkward_dir, "items", "deliveries", "pizza_names"))
+        earnings.load(*load(spark, awkward_dir, "items", "deliveries", "pizza_names"))
         earnings.refresh(batch)
     assert_matches_sql(earnings.read(), stored_sql.DAILY_EARNINGS_REFRESH, awkward_dir)
 
@@ -120,3 +129,35 @@ def test_a_refresh_removes_an_emptied_day_and_adds_a_new_one(spark, tmp_path):
         (2, 3, 5, None, None, None, None, datetime(2024, 3, 9)),
     ]
     assert_rows(refreshed({"runner_order_updates": updates}), [(2, 7), (3, 10)])
+
+
+@pytest.mark.parametrize("name", ["merge_delivery_updates", "daily_earnings_refresh"])
+def test_a_second_run_takes_in_new_rows_and_a_third_writes_nothing(spark, tmp_path, name):
+    tables, output = awkward_tables(), tmp_path / "output"
+    logs = ("customer_orders", "runner_orders", "runner_order_updates")
+    for half in (0, 1):
+        arrivals = {log: tables[log][half::2] for log in logs}
+        source = write_tables(tmp_path / "source", arrivals if half else {**tables, **arrivals})
+        assert_matches_sql(getattr(stored, name)(spark, source, str(output)), sql_of(name), source)
+
+    files = set(output.rglob("*"))
+    getattr(stored, name)(spark, source, str(output))
+    assert set(output.rglob("*")) == files
+
+
+@pytest.mark.parametrize("commits", [2, 6], ids=["after the orders", "after the updates"])
+def test_earnings_that_stop_before_totalling_are_completed_later(
+    spark, awkward_dir, tmp_path, monkeypatch, commits
+):
+    publish, published = SharedFiles.publish_text, []
+
+    def publish_only_some(files, *arguments):
+        if len(published) == commits:
+            raise OSError("stopped")
+        published.append(publish(files, *arguments))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(SharedFiles, "publish_text", publish_only_some)
+        stored.daily_earnings_refresh(spark, awkward_dir, str(tmp_path))
+    days = stored.daily_earnings_refresh(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(days, stored_sql.DAILY_EARNINGS_REFRESH, awkward_dir)
