@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date
@@ -9,6 +10,20 @@ from datetime import date
 from ordermill.plans.jobs import JOBS
 from ordermill.session import build_session
 
+# The options that only some jobs take, by the name of the job's parameter.
+_JOB_OPTIONS = {
+    "output_dir": ("--output-dir", str, "folder for the tables that the job stores or maintains"),
+    "cutoff": ("--cutoff", date.fromisoformat, "first day left out, as YYYY-MM-DD"),
+    "last_day": ("--last-day", date.fromisoformat, "last day that the logs cover, as YYYY-MM-DD"),
+    "every": ("--every", str, "keep a stream running, with a batch every, say, '1 minute'"),
+    "table": ("--table", str, "name of the catalog table to replace"),
+    "customer_ids": ("--customer", str, "a card to report on; may be repeated"),
+    "products": ("--product", json.loads, "pizza_id, pizza_name and toppings as a JSON object"),
+    "ids_per_range": ("--ids-per-range", int, "order ids in one bucket of a stored table"),
+    "days_per_bucket": ("--days-per-bucket", int, "days in one bucket of a stream's tables"),
+}
+_REPEATABLE = ("customer_ids", "products")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -19,10 +34,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     job = JOBS[options.job]
-    optional = {"output_dir": options.output_dir, "cutoff": options.cutoff, "every": options.every}
-    given = {name: value for name, value in optional.items() if value is not None}
+    given = {name: getattr(options, name) for name in _JOB_OPTIONS if name in options}
     for name in given.keys() - inspect.signature(job).parameters.keys():
-        parser.error(f"{options.job} takes no --{name.replace('_', '-')}")
+        parser.error(f"{options.job} takes no {_JOB_OPTIONS[name][0]}")
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("ordermill").setLevel(logging.INFO)
@@ -40,9 +54,11 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name that 'list' prints")
     run.add_argument("source_dir", help="folder with the source tables, as <name>.parquet")
-    run.add_argument("--output-dir", help="folder for the tables that the job stores or maintains")
-    run.add_argument("--cutoff", type=date.fromisoformat, help="first day left out, as YYYY-MM-DD")
-    run.add_argument("--every", help="keep a stream running, with a batch every, say, '1 minute'")
+    for name, (flag, parse, purpose) in _JOB_OPTIONS.items():
+        action = "append" if name in _REPEATABLE else "store"
+        run.add_argument(
+            flag, dest=name, action=action, type=parse, default=argparse.SUPPRESS, help=purpose
+        )
     run.add_argument("--save-as", metavar="PATH", help="a new Parquet folder for the result")
     run.add_argument("--rows", type=int, default=30, help="rows to print if the result isn't saved")
     run.add_argument("--master", help="Spark master, if spark-submit does not set one")

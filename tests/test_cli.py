@@ -46,6 +46,24 @@ def test_a_stream_keeps_running_until_it_is_stopped(spark, awkward_dir, tmp_path
     assert_matches_sql(spark.read.parquet(path), sql_of("stream_runner_shifts"), awkward_dir)
 
 
+def test_jobs_take_their_own_options(spark, awkward_dir, tmp_path):
+    def result_of(job, *options):
+        main(["run", job, awkward_dir, "--save-as", str(tmp_path / job), *options])
+        return spark.read.parquet(str(tmp_path / job))
+
+    assert result_of("replace_ratings", "--table", "stars").count() == spark.table("stars").count()
+
+    product = '{"pizza_id": 777, "pizza_name": "Plain", "toppings": "1"}'
+    assert (777, "Plain", "1") in result_of("add_products", "--product", product).collect()
+
+    card = JOBS["loyalty_points"](spark, awkward_dir).dropna().first().customer_id
+    points = result_of("loyalty_points", "--customer", card, "--customer", "nobody")
+    assert [row.customer_id for row in points.collect()] == [card]
+
+    result_of("stream_runner_shifts", "--days-per-bucket", "90", "--output-dir", str(tmp_path / "o"))
+    assert "days=90" in (tmp_path / "o/stream_runner_shifts/result/versions/1").read_text()
+
+
 def test_an_option_that_the_job_does_not_take_is_refused(awkward_dir, capsys):
     with pytest.raises(SystemExit):
         main(["run", "customer_spend", awkward_dir, "--cutoff", "2021-01-01"])
