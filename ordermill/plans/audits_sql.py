@@ -28,13 +28,18 @@ lists AS (
 SELECT * FROM unreadable WHERE raw_value NOT IN ('', 'null')
 """
 
-RAW_FORMAT_PROFILE = f"""
-SELECT column_name, regexp_replace(text, '[0-9]', '9', 'g') AS shape, count(*) AS n_values,
-    count(typed) AS n_readable
+RAW_FORMAT_PROFILE = rf"""
+SELECT column_name,
+    CASE WHEN length(text) <= 24 AND regexp_matches(text, '[0-9]')
+          AND len(regexp_extract_all(text, '\pL+')) <= 1
+         THEN regexp_replace(text, '[0-9]', '9', 'g') ELSE '<free text>' END AS shape,
+    count(*) AS n_values, count(typed) AS n_readable,
+    count(*) FILTER (typed = originally) AS n_readable_originally
 FROM (
     SELECT unnest(['pickup_time', 'distance', 'duration']) AS column_name,
         unnest([pickup_time, distance, duration]) AS text,
-        unnest([pickup::VARCHAR, km::VARCHAR, short_minutes::VARCHAR]) AS typed
+        unnest([pickup::VARCHAR, km::VARCHAR, minutes::VARCHAR]) AS typed,
+        unnest([pickup::VARCHAR, km::VARCHAR, short_minutes::VARCHAR]) AS originally
     FROM {RAW_AND_TYPED_HANDOVERS}
 ) WHERE text NOT IN ('', 'null') GROUP BY ALL
 """

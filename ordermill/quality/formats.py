@@ -1,29 +1,50 @@
 """Profiling how couriers write their times, distances and durations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.parsing import null_if_missing
+from ordermill.functions.parsing import null_if_missing, parse_minutes
 from ordermill.quality.quarantine import PARSERS
 
+FREE_TEXT = "<free text>"
+
+# A format is short, and has a digit and at most one word. Anything else is free text.
+_FORMAT = r"(?s)\A(?=.{1,24}\z)(?=.*[0-9])\P{L}*\p{L}*\P{L}*\z"
+_CORRECTED_PARSERS = {"duration": parse_minutes}
+
 
 def raw_format_profile(runner_orders: DataFrame) -> DataFrame:
     """Count the values of each hand-typed column by shape, and how many cleaning can read.
 
-    A ``shape`` is the text with every digit written as 9, such as ``'9.9 km'``. A frequent shape
-    with few readable values is a format worth teaching to the parser.
+    A ``shape`` is the text with every digit written as 9, such as ``'9.9 km'``, or ``FREE_TEXT``.
+    A frequent shape with few ``n_readable`` values is a format worth teaching to the parser.
+    ``n_readable_originally`` counts those that the original reading gets right as well, which of a
+    duration sees only two characters.
     """
-    values = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.regexp_replace(null_if_missing(F.col(name)), "[0-8]", "9").alias("shape"),
-            parse(F.col(name)).isNotNull().alias("readable"),
+    values = []
+    for name, parse_originally in PARSERS["runner_orders"].items():
+        text = F.col(name)
+        value = _CORRECTED_PARSERS.get(name, parse_originally)(text)
+        values.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                _shape(null_if_missing(text)).alias("shape"),
+                value.isNotNull().alias("readable"),
+                (parse_originally(text) == value).alias("readable_originally"),
+            )
         )
-        for name, parse in PARSERS["runner_orders"].items()
-    ]
     return (
         runner_orders.select(F.inline(F.array(*values)))
         .where(F.col("shape").isNotNull())
         .groupBy("column_name", "shape")
-        .agg(F.count("*").alias("n_values"), F.count_if("readable").alias("n_readable"))
+        .agg(
+            F.count("*").alias("n_values"),
+            F.count_if("readable").alias("n_readable"),
+            F.count_if("readable_originally").alias("n_readable_originally"),
+        )
     )
+
+
+def _shape(text: Column) -> Column:
+    masked = F.regexp_replace(text, "[0-8]", "9")
+    return F.when(text.rlike(_FORMAT), masked).when(text.isNotNull(), FREE_TEXT)
