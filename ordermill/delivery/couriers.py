@@ -9,6 +9,7 @@ from ordermill.functions.numbers import rounded_ratio
 from ordermill.functions.times import week_from_new_year
 from ordermill.operators.joins import skew_join
 from ordermill.operators.ranking import ascending
+from ordermill.sources.storage import materialize
 
 
 def deliveries_by_runner(deliveries: DataFrame) -> DataFrame:
@@ -47,10 +48,12 @@ def runner_scorecard(runners: DataFrame, runner_orders: DataFrame, ratings: Data
     This takes the raw log, because only rows that are equal before cleaning count as resends.
     All figures but ``n_trips`` are about delivered trips.
     """
-    trips = clean_deliveries(runner_orders.distinct())
-    by_duration = trips.groupBy(
-        "runner_id", is_delivered().alias("delivered"), "duration_min_corrected"
-    ).agg(
+    # A digest stands for the raw row in the shuffle, since a note can be thousands of characters.
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    cleaned = clean_deliveries(runner_orders.withColumn("digest", digest), "digest")
+    flagged = cleaned.withColumn("delivered", is_delivered()).drop("cancellation", "duration_min")
+    trips = materialize(flagged.distinct().drop("digest"))
+    by_duration = trips.groupBy("runner_id", "delivered", "duration_min_corrected").agg(
         F.count("*").alias("n"),
         F.sum("distance_km").alias("km"),
         F.min("pickup_time").alias("pickup"),
@@ -66,7 +69,7 @@ def runner_scorecard(runners: DataFrame, runner_orders: DataFrame, ratings: Data
         F.percentile(delivered("duration_min_corrected"), 0.5, F.col("n")).alias("median_minutes"),
         F.min(delivered("pickup")).cast("date").alias("first_day"),
     )
-    served = clean_deliveries(runner_orders).where(is_delivered()).select("runner_id", "order_id")
+    served = trips.where("delivered").select("runner_id", "order_id")
     rated = (
         skew_join(served.distinct(), rating_summary(ratings), "order_id")
         .groupBy("runner_id")
