@@ -4,10 +4,14 @@ Each stage takes the session, the documents that the stage before it kept, and t
 source tables. All but the last return documents again.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.llm import line_dedup, mixing, packing, quality, settings, simhash
 from ordermill.llm.queries import read_table
+from ordermill.session import build_session
 from ordermill.sources.storage import materialize
 
 
@@ -17,8 +21,11 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each boilerplate line in one document only."""
-    return line_dedup.remove_common_lines(docs, settings.COMMON_LINES)
+    """Leave each boilerplate line in one document only, and keep ``n_chars`` true."""
+    cleaned = line_dedup.remove_common_lines(docs, settings.COMMON_LINES)
+    if "n_chars" not in cleaned.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,3 +58,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), instead_of=[docs])
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.source_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

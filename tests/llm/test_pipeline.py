@@ -39,6 +39,13 @@ def test_each_stage_acts_on_the_stored_result_of_the_last(spark, awkward, token_
     assert bag(whole.drop("sequence_id", "offset")) == bag(docs.drop("sequence_id", "offset"))
 
 
+def test_character_counts_follow_the_texts(spark, awkward):
+    counted = awkward.selectExpr("*", "BIGINT(length(text)) AS n_chars")
+    cleaned = corpus_pipeline.remove_common_lines(spark, counted, "")
+    assert cleaned.dtypes == counted.dtypes
+    assert cleaned.where("NOT n_chars <=> length(text)").isEmpty()
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, corpus, tmp_path):
     corpus([]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
