@@ -84,7 +84,10 @@ def assess_quality(documents: DataFrame, policy: Policy = Policy()) -> DataFrame
 def filter_by_quality(
     documents: DataFrame, policy: Policy = Policy(), thresholds: DataFrame | None = None
 ) -> DataFrame:
-    """Keep the documents that pass, by ``thresholds`` or else by those fitted to themselves."""
+    """Keep the documents that pass, by ``thresholds`` or else by those fitted to themselves.
+
+    A language and source that ``thresholds`` lacks can only fail outright.
+    """
     if thresholds is None:
         thresholds = fit_thresholds(sketch_signals(documents, policy), policy)
     judged = _judged(_counted(documents, F.struct("*")), thresholds, policy)

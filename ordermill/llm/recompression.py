@@ -53,9 +53,9 @@ def window_anchors(tokens: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarr
     """
     if width == 1:
         return tokens, np.arange(len(tokens))
-    if len(tokens) >= 2**_PLACE_BITS // 8:
-        raise ValueError("too many tokens to anchor at once")
     names, starts, lengths, earliest, latest = map(np.concatenate, zip(*_phrases(tokens, width)))
+    if len(names) > 2**_PLACE_BITS:
+        raise ValueError("too many tokens to anchor at once")
 
     merit = np.minimum(lengths, _TELLING_TOKENS).astype(np.int64) << _SLACK_BITS
     merit = (merit | np.minimum(latest - earliest, 2**_SLACK_BITS - 1)) << _NAME_BITS
