@@ -204,7 +204,8 @@ class LineIndex:
             return keys.select(_KEY).filter(passes)
 
         lines = materialize(_lines(rows, self._rule))
-        keys = self._beside_filters(lines.select(*_KEY).distinct()).applyInArrow(probe, _KEY_COLUMNS)
+        shards = self._beside_filters(lines.select(*_KEY).distinct())
+        keys = shards.applyInArrow(probe, _KEY_COLUMNS)
         return materialize(skew_join(lines, keys, _KEY, "left_semi"), instead_of=[lines])
 
     def _with_dropped_lines(self, documents: DataFrame) -> DataFrame:

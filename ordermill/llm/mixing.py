@@ -20,7 +20,7 @@ from ordermill.llm.texts import word_count
 from ordermill.operators.hot_keys import with_range_blocks
 from ordermill.operators.joins import skew_join
 from ordermill.operators.windows import scan_in_order
-from ordermill.sources.storage import materialize, release
+from ordermill.sources.storage import materialize
 
 Weighing = Callable[[DataFrame], DataFrame]
 
@@ -203,7 +203,8 @@ def _opening_tilts(cap: int) -> list[Column]:
         .when(F.col("target") == 0, _EXCLUDING_TILT)
         .otherwise(F.try_divide(log_ratio, F.col("typical")))
     )
-    return [tilt.alias("tilt"), F.least(*extremes).alias("low"), F.greatest(*extremes).alias("high")]
+    low, high = F.least(*extremes), F.greatest(*extremes)
+    return [tilt.alias("tilt"), low.alias("low"), high.alias("high")]
 
 
 def _round_classes(rated: DataFrame, seed: int) -> DataFrame:

@@ -48,9 +48,9 @@ def pack_documents(
                 yield doc_id, piece, start, len(own), ids_crc32(own), own.tobytes()
 
     texts = documents.select(F.col("doc_id").cast("bigint"), text_bytes())
-    numbered = map_tuples(texts, cut, _PIECES).withColumn("piece_id", F.monotonically_increasing_id())
+    pieces = map_tuples(texts, cut, _PIECES)
     # Stored, so that the numbers stay the same when a later task is repeated.
-    pieces = materialize(numbered)
+    pieces = materialize(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
     placements = place_pieces(pieces, capacity, pieces_per_pool).drop("length")
     return pieces.join(placements, "piece_id").drop("piece_id")
 
@@ -76,7 +76,7 @@ def place_pieces(pieces: DataFrame, capacity: int, pieces_per_pool: int = 8192)
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Join packed pieces into sequences: ``sequence_id``, serialized ``ids`` and ``pieces``.
 
-    ``pieces`` has the ``offset``, ``length``, ``doc_id`` and ``piece`` of each, for attention masks.
+    For attention masks, ``pieces`` has each ``offset``, ``length``, ``doc_id`` and ``piece``.
     """
     described = F.struct("offset", "length", "doc_id", "piece")
     parts = F.array_sort(F.collect_list(F.struct(described.alias("piece"), "ids")))
@@ -85,7 +85,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.piece").alias("pieces"))
 
 
-def _search_pools(pieces: DataFrame, capacity: int, pieces_per_pool: int, afresh: bool) -> DataFrame:
+def _search_pools(
+    pieces: DataFrame, capacity: int, pieces_per_pool: int, afresh: bool
+) -> DataFrame:
     """Deal whole sequences into pools, and improve each, from a new best fit if ``afresh``."""
     n_pools = max(1, math.ceil(pieces.count() / pieces_per_pool))
     schema = arrow_schema(_PLACEMENTS)

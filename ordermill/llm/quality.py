@@ -172,7 +172,8 @@ def _drawn_towards(own: DataFrame, wider: DataFrame, keys: list[str], weight: in
     prior = wider.select(parent, F.struct(*_QUARTILES).alias("prior"))
     trust = F.col("n") / (F.col("n") + weight)
     blended = [
-        (trust * F.col(name) + (1 - trust) * F.col("prior")[name]).alias(name) for name in _QUARTILES
+        (trust * F.col(name) + (1 - trust) * F.col("prior")[name]).alias(name)
+        for name in _QUARTILES
     ]
     return skew_join(own.select("*", parent), prior, "parent").select(*keys, *blended)
 

@@ -96,10 +96,8 @@ def candidate_segments(rows: DataFrame, windowing: Windowing, copies_per_shard:
     counts = anchored.groupBy("anchor").agg(F.sum("weight").alias("copies"))
     shared = materialize(counts.where(F.col("copies") > 1))
     routes = F.ceil(F.col("copies") / copies_per_shard)
-    salt = F.pmod(F.xxhash64("row_digest", "first"), routes)
-    segment = F.struct(
-        "first", "n_windows", (routes > 1).alias("spread"), (F.xxhash64("anchor", salt)).alias("route")
-    )
+    route = F.xxhash64("anchor", F.pmod(F.xxhash64("row_digest", "first"), routes))
+    segment = F.struct("first", "n_windows", (routes > 1).alias("spread"), route.alias("route"))
     by_row = skew_join(anchored, shared, "anchor").groupBy(*ROW_KEY)
     candidates = by_row.agg(F.collect_set(segment).alias("segments"))
     return materialize(candidates, instead_of=[anchored, shared])

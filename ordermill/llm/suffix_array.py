@@ -103,7 +103,9 @@ def _sorted_together(
     return packed >> np.uint64(_PACKED_BITS), packed.view(np.int64) & (2**_PACKED_BITS - 1)
 
 
-def _matching_bytes(words: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
+def _matching_bytes(
+    words: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray
+) -> np.ndarray:
     """The length of the match at each pair of positions, compared eight bytes at a time."""
     most = np.minimum(most, len(words) - 1 - np.maximum(a, b))
     matched, lanes, done = np.empty(len(a), np.int64), np.arange(len(a)), 0

@@ -97,7 +97,9 @@ def tuples_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from rows
 
 
-def in_chunks(items: Iterable[Item], size: Callable[[Item], int], full: int) -> Iterator[list[Item]]:
+def in_chunks(
+    items: Iterable[Item], size: Callable[[Item], int], full: int
+) -> Iterator[list[Item]]:
     """Gather consecutive items into lists, each closed once its total size reaches ``full``."""
     chunk, total = [], 0
     for item in items:

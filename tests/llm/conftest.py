@@ -35,4 +35,8 @@ def encoding(spark):
 def token_ids():
     """Encode a whole text with nothing but the tokenizer."""
     tokenizer = Tokenizer.from_file(tokenizer_file(settings.TOKENIZER))
-    return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, settings.END_ID]
+
+    def encode(text):
+        return [*tokenizer.encode(text or "", add_special_tokens=False).ids, settings.END_ID]
+
+    return encode

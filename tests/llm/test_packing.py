@@ -54,11 +54,11 @@ def test_small_pools_waste_little_once_their_remainders_meet(spark):
 @pytest.mark.parametrize("capacity", [64, 4096])
 def test_pieces_hold_every_token_and_tile_their_sequences(awkward, encoding, token_ids, capacity):
     expected = []
-    for document in awkward_documents():
-        ids = np.array(token_ids(document.text), "<u2")
+    for doc_id, text, *_ in awkward_documents():
+        ids = np.array(token_ids(text), "<u2")
         for piece, start in enumerate(range(0, len(ids), capacity)):
             own = ids[start : start + capacity]
-            expected.append((document.doc_id, piece, start, len(own), ids_crc32(own), own.tobytes()))
+            expected.append((doc_id, piece, start, len(own), ids_crc32(own), own.tobytes()))
     packed = pack_documents(awkward, encoding, capacity, pieces_per_pool=30)
     assert bag(packed.drop("sequence_id", "offset")) == bag(expected)
 

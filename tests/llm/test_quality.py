@@ -66,11 +66,13 @@ def test_thresholds_fitted_on_earlier_batches_judge_a_new_one(corpus):
     first, second = map(quality.sketch_signals, batches)
     thresholds = quality.fit_thresholds(first.union(second))
     new = corpus([Document(1, prose("new", 80)), Document(2, with_symbols("new"))])
-    assert [row.doc_id for row in quality.filter_by_quality(new, thresholds=thresholds).collect()] == [1]
+    kept = quality.filter_by_quality(new, thresholds=thresholds)
+    assert [row.doc_id for row in kept.collect()] == [1]
 
 
 def test_verdicts_agree_with_labels_that_the_rules_never_saw(spark, typical_dir):
-    labelled = quality_verdicts(spark, typical_dir).join(read_table(spark, typical_dir, "labels"), "doc_id")
+    labels = read_table(spark, typical_dir, "labels")
+    labelled = quality_verdicts(spark, typical_dir).join(labels, "doc_id")
     judged = labelled.where("NOT base_failed").collect()
     assert np.mean([row.kept for row in judged if row.quality == 1]) > 0.99
     assert np.mean([row.kept for row in judged if row.quality == 0]) < 0.05

@@ -38,7 +38,10 @@ def test_a_query_returns_what_its_statement_says(spark, typical_dir, name):
 def test_near_duplicates_equal_brute_force(spark, typical_dir, texts):
     prints = {doc_id: brute_force.simhash(text) for doc_id, text in texts.items()}
     groups, smallest = brute_force.hamming_groups(set(prints.values()), 2), {}
-    expected = [(n, f"{own:016x}", smallest.setdefault(groups[own], n)) for n, own in prints.items()]
+    expected = [
+        (doc_id, f"{own:016x}", smallest.setdefault(groups[own], doc_id))
+        for doc_id, own in prints.items()
+    ]
     assert bag(queries.near_duplicates(spark, typical_dir)) == bag(expected)
 
 

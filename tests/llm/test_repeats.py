@@ -3,7 +3,6 @@
 import os
 import random
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,10 +21,10 @@ FEW_WORDS = st.sampled_from([b"a", b"b", b"c"])
 
 def assert_bytes_removed(table, documents, width, **sizes):
     texts = [(document.text or "").encode() for document in documents]
-    expected = [
-        (one.doc_id, len(text), spans_of(gone), bytes(b for n, b in enumerate(text) if n not in gone))
-        for one, text, gone in zip(documents, texts, removed_units(texts, width))
-    ]
+    expected = []
+    for one, text, gone in zip(documents, texts, removed_units(texts, width)):
+        kept = bytes(byte for n, byte in enumerate(text) if n not in gone)
+        expected.append((one.doc_id, len(text), spans_of(gone), kept))
     assert_result(remove_repeated_bytes(table, width, **sizes), expected)
 
 
@@ -44,14 +43,17 @@ def assert_result(result, expected):
 
 
 BOTH = pytest.mark.parametrize(
-    "check, width", [(assert_bytes_removed, 200), (assert_words_removed, 35)], ids=["bytes", "words"]
+    "check, width",
+    [(assert_bytes_removed, 200), (assert_words_removed, 35)],
+    ids=["bytes", "words"],
 )
 
 
 @settings(deadline=None, max_examples=300)
 @given(FEW_BYTES, st.integers(1, 40))
 def test_suffixes_are_sorted_and_their_common_prefixes_exact(data, depth):
-    assert suffix_array.suffix_array(data).tolist() == sorted(range(len(data)), key=lambda n: data[n:])
+    in_order = sorted(range(len(data)), key=lambda start: data[start:])
+    assert suffix_array.suffix_array(data).tolist() == in_order
 
     some = suffix_array.suffix_array(data, depth)
     some = some[some % 7 > 0]

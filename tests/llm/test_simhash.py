@@ -72,7 +72,8 @@ def test_exactly_one_row_of_each_group_stays(awkward):
     kept = simhash.drop_near_duplicates(awkward)
     assert kept.columns == awkward.columns and bag(kept) <= bag(awkward)
     leaders = {row[:2] for row in expected_groups(awkward_documents()) if row[0] == row[2]}
-    assert bag((row.doc_id, brute_force.simhash(row.text)) for row in kept.collect()) == bag(leaders)
+    found = [(row.doc_id, brute_force.simhash(row.text)) for row in kept.collect()]
+    assert bag(found) == bag(leaders)
 
 
 def test_an_empty_table_has_no_groups(corpus):

@@ -37,7 +37,7 @@ def test_a_tokenizer_that_sees_white_space_gets_whole_texts_and_wide_ids(spark):
     assert encoded(Encoding.load(spark, path, 70_000), text) == [*whole, 70_000]
 
 
-def test_awkward_documents_come_back_in_order_and_without_gaps(awkward, encoding, token_ids, tmp_path):
+def test_awkward_documents_come_back_whole_and_in_order(awkward, encoding, token_ids, tmp_path):
     store = write_token_store(awkward, str(tmp_path / "my store"), encoding)
     rows = store.read().orderBy("start").collect()
     expected = ((one.doc_id, *token_ids(one.text)) for one in awkward_documents())
@@ -62,7 +62,7 @@ def test_one_short_document_can_be_read_by_offset_and_dictionary(
     ids = np.frombuffer(zstandard.ZstdDecompressor(dictionary).decompress(frame), "<u2")
     assert ids.tolist() == token_ids(texts[77])
     chosen = store.read(store.index.where("doc_id IN (3, 4, 9, 599)")).collect()
-    assert {row.doc_id: row.ids for row in chosen} == {n: token_ids(texts[n]) for n in (3, 4, 9, 599)}
+    assert [row.ids for row in sorted(chosen)] == [token_ids(texts[n]) for n in (3, 4, 9, 599)]
 
     with pytest.raises(FileExistsError):
         write_token_store(corpus([]), str(tmp_path), encoding)
