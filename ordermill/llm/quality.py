@@ -102,7 +102,7 @@ def sketch_signals(documents: DataFrame, policy: Policy = Policy()) -> DataFrame
 
 def fit_thresholds(sketches: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Give each ``lang`` and ``source`` a column per rule, with its ``least`` and ``most``."""
-    sketches = materialize(sketches)
+    sketches = materialize(quantile_sketch.merge(sketches, ["rule", "lang", "source"]))
     quartiles = quantile_sketch.quantiles(sketches, ["rule"], _QUARTILES)
     for keys in (["rule", "lang"], ["rule", "lang", "source"]):
         own = quantile_sketch.quantiles(sketches, keys, _QUARTILES)

@@ -8,7 +8,7 @@ among tasks or days. A group has one row per occupied ``bucket``: about 230 per
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.005
@@ -32,15 +32,7 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
     """Merge by ``keys``, and give each group's size ``n`` and a column for each named level."""
-    group = Window.partitionBy(*keys)
-    cumulated = merge(sketches, keys).select(
-        *keys,
-        (F.pow(F.lit(_GROWTH), "bucket") * (1 - RELATIVE_ERROR)).alias("value"),
-        F.sum("count").over(group.orderBy("bucket")).alias("through"),
-        F.sum("count").over(group).alias("n"),
-    )
-    reached = [
-        F.min(F.when(F.col("through") >= level * F.col("n"), F.col("value"))).alias(name)
-        for name, level in levels.items()
-    ]
-    return cumulated.groupBy(*keys).agg(F.max("n").alias("n"), *reached)
+    value = F.pow(F.lit(_GROWTH), "bucket") * (1 - RELATIVE_ERROR)
+    found = F.percentile(value, list(levels.values()), F.col("count"))
+    named = [found[place].alias(name) for place, name in enumerate(levels)]
+    return sketches.groupBy(*keys).agg(F.sum("count").alias("n"), *named)

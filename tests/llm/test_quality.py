@@ -22,7 +22,7 @@ def test_sketches_keep_their_error_bound_however_they_are_merged(spark):
 
     levels = {"tenth": 0.1, "median": 0.5, "top": 0.99}
     n, *found = quantile_sketch.quantiles(daily, [], levels).first()
-    exact = np.quantile(values, list(levels.values()), method="inverted_cdf")
+    exact = np.quantile(values, list(levels.values()))
     assert n == 2000 and found == pytest.approx(exact, rel=quantile_sketch.RELATIVE_ERROR, abs=0)
 
 
