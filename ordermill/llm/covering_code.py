@@ -5,6 +5,7 @@ The syndrome of a word is the exclusive or of the positions of its set bits. The
 its home, so the covering radius is 1 and every anchor is home to exactly 64 words.
 """
 
+from collections.abc import Iterable
 from functools import cache, reduce
 from itertools import combinations
 from operator import xor
@@ -20,10 +21,15 @@ _PARITY_CHECKS = [
 ]
 
 
+def parities(words: np.ndarray, checks: Iterable[np.uint64]) -> np.ndarray:
+    """A linear map of unsigned words: each of its bits is the parity of a word under one mask."""
+    bits = ((np.bitwise_count(words & check) & 1).astype(np.int32) for check in checks)
+    return sum(bit << digit for digit, bit in enumerate(bits))
+
+
 def syndromes(words: np.ndarray) -> np.ndarray:
     """The syndrome, 0 to 63, of each unsigned word."""
-    parities = (np.bitwise_count(words & check) & 1 for check in _PARITY_CHECKS)
-    return sum(parity << digit for digit, parity in enumerate(parities))
+    return parities(words, _PARITY_CHECKS)
 
 
 @cache

@@ -6,8 +6,8 @@ inequality it meets each close fingerprint at that one's home. Only distinct fin
 and an anchor has at most 64 residents, so no group of copies, however large, makes an anchor hot.
 """
 
-import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby, repeat
 from operator import itemgetter
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import groups, ranges, run_starts, scramble
-from ordermill.llm.covering_code import COVERING_RADIUS, anchor_offsets, syndromes
+from ordermill.llm.covering_code import COVERING_RADIUS, anchor_offsets, parities, syndromes
 from ordermill.llm.tasks import (
     Batches,
     arrow_schema,
@@ -39,9 +39,10 @@ SEED = 42
 LARGEST_DISTANCE = 3
 
 _RESIDENTS_PER_CELL = 2**17
+_MIN_CELL_BITS = 8
 _REPLICAS_AT_ONCE = 2**21
 _SHINGLES_AT_ONCE = 2**15
-_PARCELS = "cell int, visiting boolean, fingerprints binary, offsets binary"
+_PARCELS = "cell int, visiting boolean, fingerprints binary"
 
 
 def near_duplicate_groups(
@@ -94,34 +95,31 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """
     if not 0 <= max_distance <= LARGEST_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {LARGEST_DISTANCE}")
-    needed = math.ceil(fingerprints.count() / _RESIDENTS_PER_CELL)
-    n_cells = max(needed, 4 * shuffle_partitions(fingerprints.sparkSession))
+    cell_bits = max(_MIN_CELL_BITS, (fingerprints.count() // _RESIDENTS_PER_CELL).bit_length())
+    tasks = max(shuffle_partitions(fingerprints.sparkSession), 2**cell_bits // 8)
     schema = arrow_schema(_PARCELS)
 
     def send(batches: Batches) -> Batches:
-        join = _AnchorJoin(max_distance)
+        join = _AnchorJoin(max_distance, cell_bits)
         for batch in batches:
-            for parcels in join.replicate(batch[0].to_numpy().view(np.uint64), n_cells):
+            for parcels in join.replicate(batch[0].to_numpy().view(np.uint64)):
                 yield pa.record_batch([list(column) for column in zip(*parcels)], schema=schema)
 
     def compare(parcels: Iterator[tuple]) -> Iterator[tuple]:
-        join = _AnchorJoin(max_distance)
+        join = _AnchorJoin(max_distance, cell_bits)
         cells = groupby(parcels, itemgetter(0))
-        return _spanning_forest(link for _, cell in cells for link in join.links_in_cell(cell))
+        return _spanning_forest(link for cell in cells for link in join.links_in_cell(*cell))
 
     parcels = map_batches(fingerprints.select("fingerprint"), send, _PARCELS)
-    delivered = parcels.repartition(n_cells // 4, "cell").sortWithinPartitions("cell", "visiting")
+    delivered = parcels.repartition(tasks, "cell").sortWithinPartitions("cell", "visiting")
     return map_tuples(delivered, compare, "a bigint, b bigint")
 
 
 def _grouped(rows: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Give each keyed row its ``fingerprint`` and the id and key of its group's ``keeper``."""
-    simhash = text_function(rows.sparkSession, lambda text: fingerprint(text, shingle_words), "long")
-    printed = materialize(
-        rows.select(
-            *ROW_KEY, "document.doc_id", simhash(text_bytes("document.text")).alias("fingerprint")
-        )
-    )
+    of_text = partial(fingerprint, shingle_words=shingle_words)
+    simhash = text_function(rows.sparkSession, of_text, "bigint")(text_bytes("document.text"))
+    printed = materialize(rows.select(*ROW_KEY, "document.doc_id", simhash.alias("fingerprint")))
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *ROW_KEY)
     distinct = materialize(printed.groupBy("fingerprint").agg(F.min(precedence).alias("keeper")))
 
@@ -136,51 +134,68 @@ def _grouped(rows: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 class _AnchorJoin:
     """Both ends of the shuffle of fingerprints to anchors.
 
-    Anchors are hashed into cells. A parcel holds many replicas for one cell, each as the
-    fingerprint and the number of the mask that leads from it to the anchor.
+    Anchors are spread over cells by a linear hash of all their bits. Being linear, it tells which
+    masks lead from a word to the anchors of a given cell. So a fingerprint crosses the shuffle
+    only once for each cell, in a parcel with many others, and is replicated on arrival.
     """
 
-    def __init__(self, max_distance: int):
-        self._max_distance = max_distance
-        self._masks, self._bounds = anchor_offsets(COVERING_RADIUS + max_distance)
-        self._offset_type = np.min_scalar_type(len(self._masks))
-
-    def replicate(self, fingerprints: np.ndarray, n_cells: int) -> Iterator[list[tuple]]:
-        """Lists of the parcels that carry ``fingerprints`` to their anchors."""
-        step = _REPLICAS_AT_ONCE * 64 // len(self._masks)
+    def __init__(self, max_distance: int, cell_bits: int):
+        self._max_distance, self._n_cells = max_distance, 2**cell_bits
+        self._checks = scramble(np.arange(1, cell_bits + 1, dtype=np.uint64))
+        masks, bounds = anchor_offsets(COVERING_RADIUS + max_distance)
+        self._home_masks = masks[bounds[:-1]]
+        self._steps = [np.unique(self._cells(some)) for some in np.split(masks, bounds[1:-1])]
+        self._masks = masks[np.argsort(self._routes(masks, 0))]
+        self._mask_routes = self._routes(self._masks, 0)
+
+    def replicate(self, fingerprints: np.ndarray) -> Iterator[list[tuple]]:
+        """Lists of the parcels that carry ``fingerprints`` to the cells of their anchors."""
+        step = _REPLICAS_AT_ONCE // max(map(len, self._steps))
         for start in range(0, len(fingerprints), step):
-            replicas = self._replicas(fingerprints[start : start + step])
-            words, offsets, visiting = map(np.concatenate, zip(*replicas))
-            cells = scramble(words ^ self._masks[offsets]) % np.uint64(n_cells)
-            yield [
-                (label // 2, bool(label % 2), words[own].tobytes(), offsets[own].tobytes())
-                for label, own in groups(2 * cells + visiting)
-            ]
-
-    def links_in_cell(self, parcels: Iterable[tuple]) -> Iterator[tuple[int, int]]:
-        """Compare the replicas in a cell's parcels, residents first, with those at their anchor."""
+            addressed = self._addressed(fingerprints[start : start + step])
+            words, labels = map(np.concatenate, zip(*addressed))
+            yield [(n // 2, bool(n % 2), words[own].tobytes()) for n, own in groups(labels)]
+
+    def links_in_cell(self, cell: int, parcels: Iterable[tuple]) -> Iterator[tuple[int, int]]:
+        """Compare each replica in a cell, whose residents come first, with those at its anchor."""
         residents = None
         for visiting, arrivals in groupby(parcels, itemgetter(1)):
+            contents = map(itemgetter(2), arrivals)
             if not visiting:
-                words, anchors = self._unpacked(list(arrivals))
-                residents = _Residents(words, anchors)
-                yield from residents.links(words, anchors, self._max_distance)
-            elif residents:
-                for some in in_chunks(arrivals, lambda parcel: len(parcel[2]), 2**19):
-                    yield from residents.links(*self._unpacked(some), self._max_distance)
-
-    def _replicas(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+                contents = list(contents)
+                words = np.frombuffer(b"".join(contents), np.uint64)
+                residents = _Residents(words, self._homes(words))
+            for some in in_chunks(contents, len, 2**17) if residents else ():
+                replicas = self._at_anchors(np.frombuffer(b"".join(some), np.uint64), cell)
+                yield from residents.links(*replicas, self._max_distance)
+
+    def _addressed(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Copies of the words, each labelled with twice its cell, plus 1 if it is only visiting."""
         for syndrome, alike in groups(syndromes(words)):
-            first, end = self._bounds[syndrome : syndrome + 2]
-            anchors = words[alike, None] ^ self._masks[first:end]
-            # Two close words would meet at both their homes. The visit to the higher one suffices.
-            word, offset = np.nonzero(anchors >= anchors[:, :1])
-            yield words[alike[word]], (first + offset).astype(self._offset_type), offset > 0
-
-    def _unpacked(self, parcels: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-        words = np.frombuffer(b"".join(parcel[2] for parcel in parcels), np.uint64)
-        offsets = np.frombuffer(b"".join(parcel[3] for parcel in parcels), self._offset_type)
-        return words, words ^ self._masks[offsets]
+            own = words[alike]
+            cells = self._cells(own)[:, None] ^ self._steps[syndrome]
+            ahead = (cells - self._cells(self._homes(own))[:, None]) % self._n_cells
+            # Two close words would meet at both their homes. The shorter way round suffices.
+            going = np.nonzero(ahead <= self._n_cells // 2)
+            yield own[going[0]], 2 * cells[going] + (ahead[going] > 0)
+
+    def _at_anchors(self, words: np.ndarray, cell: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each word once for every anchor of ``cell`` that it reaches, and that anchor."""
+        routes = self._routes(words, cell)
+        first = self._mask_routes.searchsorted(routes)
+        counts = self._mask_routes.searchsorted(routes, side="right") - first
+        replicas = np.repeat(words, counts)
+        return replicas, replicas ^ self._masks[ranges(first, counts)]
+
+    def _homes(self, words: np.ndarray) -> np.ndarray:
+        return words ^ self._home_masks[syndromes(words)]
+
+    def _cells(self, words: np.ndarray) -> np.ndarray:
+        return parities(words, self._checks)
+
+    def _routes(self, words: np.ndarray, cell: int) -> np.ndarray:
+        """The syndrome and hash, as one number, of the masks that lead to anchors of ``cell``."""
+        return syndromes(words) * self._n_cells + (self._cells(words) ^ cell)
 
 
 class _Residents:
