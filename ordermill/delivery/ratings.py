@@ -9,7 +9,7 @@ from ordermill.delivery.cleaning import STARS
 from ordermill.delivery.per_order import handover_summary, item_summary, rating_summary
 from ordermill.delivery.trips import rounded_speed
 from ordermill.functions.numbers import weighted_mean
-from ordermill.functions.times import minute_field, whole_minutes_between
+from ordermill.functions.times import elapsed, minute_field, whole_minutes_between
 from ordermill.operators.effects import crossed_effects
 from ordermill.operators.hot_keys import Join, within_each_key
 from ordermill.operators.periods import observed_period
@@ -39,7 +39,7 @@ def delivery_report(
     both whole.
     """
     duration = "duration_min_corrected" if corrected else "duration_min"
-    minutes = whole_minutes_between(F.col("order_time"), F.col("pickup_time"))
+    minutes = whole_minutes_between(F.col("start"), F.col("end"))
     wait = (minutes if corrected else minute_field(minutes)).try_cast("int")
 
     def report(
@@ -49,8 +49,11 @@ def delivery_report(
             F.count("pizza_id").alias("n_pizzas")
         )
         trips = deliveries.groupBy("order_id", "runner_id", "pickup_time", "distance_km", duration)
+        # Whatever depends on one side alone is worked out before the rows multiply.
+        per_trip = {"end": elapsed(F.col("pickup_time")), "speed": rounded_speed(duration)}
+        ordered = ordered.withColumn("start", elapsed(F.col("order_time")))
         lines = (
-            join(ordered, trips.count())
+            join(ordered, trips.count().withColumns(per_trip))
             .groupBy(
                 "order_id",
                 "customer_id",
@@ -58,7 +61,7 @@ def delivery_report(
                 "pickup_time",
                 wait.alias("time_btwn_order_pickup_min"),
                 F.col(duration).alias("duration_min"),
-                rounded_speed(duration).alias("avg_speed_km_per_min"),
+                F.col("speed").alias("avg_speed_km_per_min"),
             )
             .agg(F.sum(F.col("n_pizzas") * F.col("count")).alias("n_pizzas"))
         )

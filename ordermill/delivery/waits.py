@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.delivery.per_order import handover_summary, item_summary
-from ordermill.functions.numbers import weighted_mean
+from ordermill.functions.numbers import quotient, weighted_mean
 from ordermill.functions.times import (
+    elapsed,
     hour_start,
     minute_field,
     seconds_between,
@@ -122,11 +123,12 @@ def _order_waits(items: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def _ends_of_minutes(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Each key's first and last ``time`` in every clock minute.
+    """Each key's first and last ``time`` in every clock minute, as an ``elapsed`` interval.
 
     The waits from one minute to another have at most two whole lengths, and the ends give both.
     """
-    minutes = rows.groupBy(*keys, F.to_date(time), F.hour(time), F.minute(time))
+    minute = quotient(F.col(time).cast("bigint"), F.lit(60))
+    minutes = rows.withColumn(time, elapsed(F.col(time))).groupBy(*keys, minute)
     ends = minutes.agg(F.array_distinct(F.array(F.min(time), F.max(time))).alias("ends"))
     return ends.select(*keys, F.explode("ends").alias(time))
 
@@ -139,9 +141,11 @@ def _item_waits(join: Join, items: DataFrame, deliveries: DataFrame) -> DataFram
         .groupBy("order_id", "runner_id", "pickup_time")
         .agg(F.count("*").alias("n_handovers"))
     )
+    ordered = ordered.withColumn("start", elapsed(F.col("order_time")))
+    collected = collected.withColumn("end", elapsed(F.col("pickup_time")))
     return join(ordered, collected).select(
         "order_id",
         "runner_id",
-        whole_minutes_between(F.col("order_time"), F.col("pickup_time")).alias("minutes"),
+        whole_minutes_between(F.col("start"), F.col("end")).alias("minutes"),
         (F.col("n_items") * F.col("n_handovers")).alias("n_pairs"),
     )

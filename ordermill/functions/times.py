@@ -19,6 +19,11 @@ def midnight(day: date) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
+def elapsed(time: Column) -> Column:
+    """The interval since the year 1 began. Two subtract like their times, but far faster."""
+    return time - F.lit("0001-01-01").cast("timestamp_ntz")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end``, fractions included."""
     return (end - start).cast("decimal(18,6)").cast("double")
