@@ -60,10 +60,11 @@ class CourierLog:
         digest = F.sum(row_hash.cast("decimal(28,0)"))
         stored = self._table.read_around(rows).groupBy("order_id")
         known = stored.agg(digest.alias("stored"), F.max("update_id").alias("update_id"))
-        compared = rows.groupBy("order_id").agg(digest.alias("given")).join(known, "order_id", "left")
+        given = rows.groupBy("order_id").agg(digest.alias("given"))
         differs = F.isnull("update_id") & ~F.col("given").eqNullSafe(F.col("stored"))
-        changed = compared.where(differs).select("order_id")
-        self._replace_orders(materialize(skew_join(runner_orders, changed, "order_id", "left_semi")))
+        changed = given.join(known, "order_id", "left").where(differs).select("order_id")
+        theirs = skew_join(runner_orders, changed, "order_id", "left_semi")
+        self._replace_orders(materialize(theirs))
 
     def merge(self, updates: DataFrame) -> None:
         """Replace each updated order's rows by its newest update, stored or given.

@@ -61,7 +61,8 @@ class DailyEarnings:
         compared = orders.join(stored, "order_id", "left")
         changed = compared.where(~F.struct(*orders.columns).eqNullSafe(F.col("stored")))
         # An order whose earliest item arrives late leaves one day for another.
-        was_on = F.when(F.isnull("stored"), F.col("order_date")).otherwise(F.col("stored.order_date"))
+        day = F.col("order_date")
+        was_on = F.when(F.isnull("stored"), day).otherwise(F.col("stored.order_date"))
         changed = materialize(changed.withColumn("was_on", was_on).drop("stored"))
         days = changed.select(F.explode(F.array("order_date", "was_on")).alias("order_date"))
         self._apply(self._orders, changed.drop("was_on"), days)
@@ -92,8 +93,8 @@ class DailyEarnings:
     def _corrected(self, orders: DataFrame) -> DataFrame:
         trip = F.struct(*_TRIP)
         updates = self._updates.read_around(orders).select("order_id", trip.alias("update"))
-        current = F.coalesce("update", trip).alias("trip")
-        corrected = orders.join(updates, "order_id", "left").select("order_date", "revenue", current)
+        corrected = orders.join(updates, "order_id", "left")
+        corrected = corrected.withColumn("trip", F.coalesce("update", trip))
         return corrected.select("order_date", "revenue", "trip.*")
 
     def _totals(self, orders: DataFrame) -> DataFrame:

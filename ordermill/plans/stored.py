@@ -73,8 +73,8 @@ def add_products(
     """Store the catalogue afresh and append the new pizzas to it."""
     folder = subfolder(output_folder(spark, output_dir), "catalogue")
     catalogue.store_catalogue(*load(spark, source_dir, "pizza_names", "pizza_recipes"), folder)
-    columns = pa.schema({"pizza_id": pa.int64(), "pizza_name": pa.string(), "toppings": pa.string()})
-    new = spark.createDataFrame(pa.Table.from_pylist(list(products), columns))
+    columns = {"pizza_id": pa.int64(), "pizza_name": pa.string(), "toppings": pa.string()}
+    new = spark.createDataFrame(pa.Table.from_pylist(list(products), pa.schema(columns)))
     return catalogue.add_products(new, folder)
 
 

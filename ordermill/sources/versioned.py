@@ -1,10 +1,13 @@
 """Parquet tables that take upserts and appends atomically."""
 
 import json
+import math
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,8 @@ from ordermill.sources.folders import SharedFiles, subfolder
 # A bucket that appends have grown to this many parts is compacted, which keeps reads cheap.
 MAX_PARTS_PER_BUCKET = 32
 
+_RANGES_PER_FILTER = 16
+
 
 @dataclass(frozen=True)
 class Version:
@@ -116,8 +121,7 @@ class VersionedTable:
         by_bucket, column = rows.groupBy(self._bucketing.bucket()), F.col(self._sort_by)
         bounds = by_bucket.agg(F.min(column), F.max(column)).collect()
         near = {bucket + step for bucket, _, _ in bounds for step in range(-reach, reach + 1)}
-        ranges = [column.between(low, high) for _, low, high in bounds]
-        return self.read(near, parts).where(_any_of(ranges))
+        return self.read(near, parts).where(_covering(column, sorted(row[1:] for row in bounds)))
 
     def buckets_of(self, rows: DataFrame) -> set[int]:
         """The buckets that ``rows`` belong to."""
@@ -207,7 +211,8 @@ class VersionedTable:
     def _write(self, rows: DataFrame, number: int) -> list[str]:
         change = f"{number}-{uuid.uuid4().hex}"
         bucketed = rows.to(self._schema).withColumn("bucket", self._bucketing.bucket())
-        in_order = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", self._sort_by)
+        balanced = bucketed.hint("rebalance", "bucket")
+        in_order = balanced.sortWithinPartitions("bucket", self._sort_by)
         in_order.write.partitionBy("bucket").parquet(subfolder(self._folder, "data", change))
         return self._parts_of(change)
 
@@ -216,9 +221,9 @@ class VersionedTable:
         return [f"data/{change}/{name}" for name in names if name.startswith("bucket=")]
 
 
-def _any_of(conditions: Sequence[Column]) -> Column:
-    """A disjunction as a balanced tree, since a long chain would overflow the optimiser's stack."""
-    if len(conditions) <= 1:
-        return conditions[0] if conditions else F.lit(False)
-    half = len(conditions) // 2
-    return _any_of(conditions[:half]) | _any_of(conditions[half:])
+def _covering(column: Column, ranges: Sequence[tuple]) -> Column:
+    """A filter that passes all the sorted closed ``ranges``. Many are joined into a few."""
+    step = max(1, math.ceil(len(ranges) / _RANGES_PER_FILTER))
+    joined = (ranges[start : start + step] for start in range(0, len(ranges), step))
+    tests = [column.between(some[0][0], max(high for _, high in some)) for some in joined]
+    return reduce(or_, tests, F.lit(False))

@@ -60,8 +60,9 @@ def test_jobs_take_their_own_options(spark, awkward_dir, tmp_path):
     points = result_of("loyalty_points", "--customer", card, "--customer", "nobody")
     assert [row.customer_id for row in points.collect()] == [card]
 
-    result_of("stream_runner_shifts", "--days-per-bucket", "90", "--output-dir", str(tmp_path / "o"))
-    assert "days=90" in (tmp_path / "o/stream_runner_shifts/result/versions/1").read_text()
+    output = tmp_path / "output"
+    result_of("stream_runner_shifts", "--days-per-bucket", "90", "--output-dir", str(output))
+    assert "days=90" in (output / "stream_runner_shifts/result/versions/1").read_text()
 
 
 def test_an_option_that_the_job_does_not_take_is_refused(awkward_dir, capsys):

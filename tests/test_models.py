@@ -2,7 +2,7 @@
 
 import logging
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -164,7 +164,7 @@ def test_a_steady_rise_in_demand_is_continued(table):
 def test_history_of_any_age_and_length_shapes_the_forecast(table):
     def forecast(items_by_week):
         noon = datetime(2021, 6, 1, 12)
-        times = [noon + timedelta(weeks=week) for week, n in items_by_week.items() for _ in range(n)]
+        times = [noon + timedelta(weeks=week) for week in Counter(items_by_week).elements()]
         items = table("customer_orders", [(1, None, None, None, None, time) for time in times])
         predictions = hourly_demand_forecast(items, noon.date(), weeks=1).predictions
         return predictions.agg(F.sum("predicted_items")).first()[0]
@@ -290,7 +290,8 @@ def test_members_who_join_without_a_visit_count_too(table, extra_visit_chance):
                 purchases.append((customer, day, 1))
 
     menu = table("menu", [(1, "soup", Decimal(10))])
-    estimates = membership_effect_model(table("purchases", purchases), menu, table("members", members))
+    tables = table("purchases", purchases), menu, table("members", members)
+    estimates = membership_effect_model(*tables)
     overall = estimates.where("cohort = 'all'").first()
     assert overall.standard_error < 1.5
     assert abs(overall.effect - 28 * 10 * extra_visit_chance) < 3 * overall.standard_error

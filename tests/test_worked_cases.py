@@ -77,8 +77,9 @@ def test_revenue_rollup(run):
     items = [item(1, at("12:00")), item(1, at("12:00"), 8, 3), item(1, at("12:00"), pizza=99)]
     items += [item(2), item(3, at("12:00"))]
     handovers = [handover(1), handover(1), handover(2), handover(3, note="Cancellation")]
+    tables = {"runner_orders": handovers, "pizza_names": PIZZA_NAMES}
     assert_rows(
-        run("revenue_rollup", customer_orders=items, runner_orders=handovers, pizza_names=PIZZA_NAMES),
+        run("revenue_rollup", customer_orders=items, **tables),
         [
             ("month_pizza", day(1), "Meatlovers", 2, 1, 24),
             ("month_pizza", day(1), "Special", 2, 1, None),
@@ -95,7 +96,8 @@ def test_revenue_rollup(run):
 def test_runner_scorecard(run):
     handovers = [handover(1, at("12:00"), 5, "2km", "10")] * 2
     handovers += [handover(1, at("12:00"), 5, "2 km", "10"), handover(2, None, 5, "far", "105")]
-    handovers += [handover(4, None, 5, "1.5", "21"), handover(3, at("09:00", 1), note="Cancellation")]
+    handovers += [handover(4, None, 5, "1.5", "21")]
+    handovers += [handover(3, at("09:00", 1), note="Cancellation")]
     ratings = [(1, 5), (2, 2), (2, 2), (2, 9), (3, 1)]
     runners = [(5, day(6)), (6, day(1))]
     assert_rows(
@@ -259,13 +261,15 @@ def test_reorder_rate_ignores_a_stray_future_date(run, options, expected):
     orders = [(1, 1), (1, 31), (2, 1), (2, 32), (3, 2), (4, 2600)]
     items = [item(n, at("12:00", number), customer) for n, (customer, number) in enumerate(orders)]
     ratings = [(0, 5), (2, 5), (4, 4), (4, 1), (4, 0)]
-    assert_rows(run("reorder_rate_by_rating", options, customer_orders=items, ratings=ratings), expected)
+    rates = run("reorder_rate_by_rating", options, customer_orders=items, ratings=ratings)
+    assert_rows(rates, expected)
 
 
 def test_raw_format_profile(run):
     durations = ["9mins", "7mins", "105 minutes", "41 minutes", "about 20", "null", ""]
     durations += ["ask Sam", "rang 3 times at the door", "5 or so"]
-    handovers = [handover(1, duration=text) for text in durations] + [handover(2, distance="3,5 km")]
+    handovers = [handover(1, duration=text) for text in durations]
+    handovers += [handover(2, distance="3,5 km")]
     assert_rows(
         run("raw_format_profile", runner_orders=handovers),
         [
