@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from ordermill.llm.arrays import groups
 from ordermill.llm.tasks import arrow_schema, ship_library, tuples_of
 
-# Below this squared length, no inner product of two vectors can overflow 64 bits.
-MAX_SQUARED_NORM = 2.0**62
+# A query's weight. Wrapped in an array of objects, it makes products that cannot overflow.
+Factor = int | np.ndarray
+
+MAX_SCORE = 2**63 - 1
 
 _HITS = "query_id bigint, id bigint, score bigint"
 _SEED_TERMS = 16
@@ -28,13 +30,12 @@ def quantised_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Turn ``vec_id`` and ``embedding`` into the ``id``, ``terms`` and ``weights`` of a search.
 
     Each dimension is a term of weight ``floor(scale * x)``, so a short vector is padded with
-    zeros. A vector is left out if it is null, holds a null or non-finite number, or is so large
-    that its scores would not fit in 64 bits.
+    zeros. A weight beyond 64 bits stops at that limit. A vector is left out if it is null, or
+    holds a null or non-finite number.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    # Null fails this test, and Spark orders NaN above every number.
-    return embeddings.where(squared_norm < MAX_SQUARED_NORM).select(
+    # Null fails this test, and Spark orders NaN above infinity.
+    return embeddings.where(F.forall("embedding", lambda x: F.abs(x) < math.inf)).select(
         F.col("vec_id").alias("id"),
         F.transform("embedding", lambda _, dimension: dimension).alias("terms"),
         F.transform(scaled, lambda x: F.floor(x)).alias("weights"),
@@ -53,9 +54,9 @@ def top_k_search(
     """Find each query's ``k`` best rows: ``query_id``, ``rank`` from 1, ``id`` and ``score``.
 
     Both tables hold an ``id`` and two parallel integer arrays: distinct ``terms`` and their
-    ``weights``, of either sign. The score is the inner product, 0 without a common term, and ties
-    go to the smaller id. Rows with a null id or array take no part. Corpus rows that repeat an id
-    are separate candidates; query rows that do share one ranking.
+    ``weights``, of either sign. The score is the inner product, 0 without a common term and at most
+    ``MAX_SCORE`` either way. Ties go to the smaller id. Rows with a null id or array take no part.
+    Corpus rows that repeat an id are separate candidates; query rows that do share one ranking.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -113,6 +114,7 @@ class Postings:
     def __init__(self, rows: np.ndarray, weights: np.ndarray, shard_size: int):
         self._by_weight = rows[np.argsort(weights)]
         self._extremes = int(weights.min()), int(weights.max())
+        self.magnitude = max(map(abs, self._extremes))
         self._rows, self._weights = rows, weights
         # A term of most rows is addressed directly, which is smaller and needs no search.
         if 2 * len(rows) >= shard_size:
@@ -123,18 +125,18 @@ class Postings:
         """The most that the term can add to a score; a row without it gets 0."""
         return max(0, factor * self._extremes[0], factor * self._extremes[1])
 
-    def champions(self, factor: int, count: int) -> np.ndarray:
+    def champions(self, factor: Factor, count: int) -> np.ndarray:
         """The rows to which the term adds most."""
         return self._by_weight[-count:] if factor > 0 else self._by_weight[:count]
 
-    def traverse(self, factor: int, scores: np.ndarray) -> None:
+    def traverse(self, factor: Factor, scores: np.ndarray) -> None:
         """Add the term's part to the scores of all rows."""
         if self._rows is None:
             scores += factor * self._weights
         else:
             scores[self._rows] += factor * self._weights
 
-    def probe(self, factor: int, rows: np.ndarray) -> np.ndarray:
+    def probe(self, factor: Factor, rows: np.ndarray) -> np.ndarray:
         """The term's part in the scores of some rows."""
         if self._rows is None:
             return factor * self._weights[rows]
@@ -145,7 +147,7 @@ class Postings:
 @dataclass(slots=True)
 class _QueryTerm:
     postings: Postings
-    factor: int
+    factor: Factor
     bound: int
 
 
@@ -174,6 +176,9 @@ class ShardIndex:
             if weight and (postings := self._postings.get(term))
         ]
         query.sort(key=lambda term: -term.bound)
+        may_overflow = sum(abs(term.factor) * term.postings.magnitude for term in query) > MAX_SCORE
+        for term in query if may_overflow else ():
+            term.factor = np.array(term.factor, object)
         # ``headroom[i]`` is the most that the terms from the i-th on can add together.
         headroom = [*accumulate((term.bound for term in reversed(query)), initial=0)][::-1]
         allowed = self._ids != skipped_id
@@ -181,7 +186,7 @@ class ShardIndex:
 
         # The terms after the essential ones cannot lift a row to the threshold by themselves.
         n_essential = sum(room >= threshold for room in headroom[:-1])
-        scores = np.zeros(len(self._ids), np.int64)
+        scores = np.zeros(len(self._ids), object if may_overflow else np.int64)
         for term in query[:n_essential]:
             term.postings.traverse(term.factor, scores)
 
@@ -192,6 +197,7 @@ class ShardIndex:
             competitive = np.flatnonzero(scores >= threshold - room)
             rows, scores = rows[competitive], scores[competitive]
 
+        scores = scores.clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
         best = np.lexsort((self._ids[rows], -scores))[:k]
         best = np.repeat(best, np.minimum(self._copies[rows[best]], k))[:k]
         return self._ids[rows[best]], scores[best]
@@ -206,4 +212,5 @@ class ShardIndex:
         if len(rows) < k:
             return -math.inf
         scores = sum(term.postings.probe(term.factor, rows) for term in query)
-        return int(np.sort(scores)[-k])
+        reached = int(np.sort(scores)[-k])
+        return min(reached, MAX_SCORE) if reached > -MAX_SCORE else -math.inf

@@ -59,13 +59,23 @@ def test_postings_of_weak_terms_are_probed_but_not_traversed(monkeypatch):
 
 def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark):
     rows = [(0, [1.0, -0.001]), (1, [0.5]), (2, []), (None, [1.0, 1.0]), (3, None)]
-    rows += [(4, [None, 1.0]), (5, [math.nan, 1.0]), (6, [-math.inf, 1.0]), (7, [3e38, 1.0])]
+    rows += [(4, [None, 1.0]), (5, [math.nan, 1.0]), (6, [-math.inf, 1.0])]
     embeddings = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
     vectors = quantised_vectors(embeddings.selectExpr("*", "1 AS id", "2 AS terms", "3 AS score"))
     found = top_k_search(vectors.where("id = 0"), vectors, 5)
     assert bag(found) == bag([(0, 1, 0, 65_537), (0, 2, 1, 32_768), (0, 3, 2, 0)])
 
 
+def test_huge_vectors_score_exactly_until_the_score_no_longer_fits(spark):
+    rows = [(0, [2.0**40, 2.0**40, 1.0]), (1, [2.0**40, -(2.0**40), 3.0]), (2, [0.5, 0.0, 0.0])]
+    rows += [(3, [2.0**30]), (4, [3e38]), (5, [-3e38])]
+    vectors = quantised_vectors(spark.createDataFrame(rows, "vec_id int, embedding array<float>"))
+    found = top_k_search(vectors.where("id = 0"), vectors, 4, skip_own_id=True)
+    limit = 2**63 - 1
+    expected = [(3, limit), (4, limit), (2, 2**55), (1, 3 * 256**2)]
+    assert [(row.id, row.score) for row in sorted(found.collect())] == expected
+
+
 def test_an_empty_side_gives_no_hits(spark):
     some = spark.createDataFrame([(1, [1], [1])], VECTORS)
     assert top_k_search(some.limit(0), some, 3).isEmpty()
