@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.delivery import corrections
 from ordermill.plans.inputs import load
 from ordermill.quality import formats
-from ordermill.quality.integrity import audit_lookup, audit_orders, audit_pickup_times
+from ordermill.quality.integrity import audit_lookup, audit_orders
 from ordermill.quality.quarantine import PARSERS, quarantine
 from ordermill.sources.folders import output_folder, subfolder
 from ordermill.sources.tables import read_table
@@ -37,7 +37,6 @@ def source_integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         audit_lookup("unknown_pizza", items, names, "pizza_id"),
         audit_lookup("unknown_runner", deliveries, runners, "runner_id"),
         audit_orders(items, deliveries, ratings),
-        audit_pickup_times(items, deliveries),
     ]
     return reduce(DataFrame.unionByName, audits)
 

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.delivery.cleaning import is_valid_rating
-from ordermill.delivery.per_order import item_summary
 from ordermill.functions.numbers import sum_or_zero
 from ordermill.operators.joins import skew_join
+from ordermill.sources.storage import materialize
 
 
 def audit_lookup(rule: str, rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -23,11 +23,15 @@ def audit_lookup(rule: str, rows: DataFrame, lookup: DataFrame, key: str) -> Dat
 
 
 def audit_orders(items: DataFrame, deliveries: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Check that the items, handovers and ratings of each order fit together, in one shuffle."""
+    """Check that the items, handovers and ratings of each order fit together, in one shuffle.
+
+    Handovers are read again only for the rare orders with pickups both before and after they were
+    placed.
+    """
     one = F.lit(1)
     logs = [
-        items.select("order_id", one.alias("item")),
-        deliveries.select("order_id", one.alias("handover")),
+        items.select("order_id", one.alias("item"), "order_time"),
+        deliveries.select("order_id", one.alias("handover"), "pickup_time"),
         ratings.select("order_id", one.alias("rated"), "rating"),
     ]
     orders = (
@@ -38,26 +42,37 @@ def audit_orders(items: DataFrame, deliveries: DataFrame, ratings: DataFrame) ->
             F.count("handover").alias("handovers"),
             F.count("rated").alias("ratings"),
             F.count_if(~is_valid_rating()).alias("off_scale"),
+            F.min("order_time").alias("placed"),
+            F.count("pickup_time").alias("pickups"),
+            (F.min("pickup_time") < F.min("order_time")).alias("any_early"),
+            (F.max("pickup_time") < F.min("order_time")).alias("all_early"),
         )
     )
     n_items, n_handovers, n_ratings = F.col("items"), F.col("handovers"), F.col("ratings")
     has_id = F.col("order_id").isNotNull()
-    return _tally(
-        orders,
-        no_handover=(n_items, F.when(n_handovers == 0, n_items)),
-        no_items=(n_handovers, F.when(n_items == 0, n_handovers)),
-        repeated_handover=(n_handovers, F.when(n_handovers > 1, n_handovers)),
-        unknown_order=(n_ratings, F.when(n_handovers == 0, n_ratings)),
-        repeated_rating=(n_ratings, F.when(has_id & (n_ratings > 1), n_ratings)),
-        rating_out_of_range=(n_ratings, F.col("off_scale")),
+    failures = {
+        "no_handover": ("items", F.when(n_handovers == 0, n_items)),
+        "no_items": ("handovers", F.when(n_items == 0, n_handovers)),
+        "repeated_handover": ("handovers", F.when(n_handovers > 1, n_handovers)),
+        "pickup_before_order": ("handovers", F.when(F.col("all_early"), F.col("pickups"))),
+        "unknown_order": ("ratings", F.when(n_handovers == 0, n_ratings)),
+        "repeated_rating": ("ratings", F.when(has_id & (n_ratings > 1), n_ratings)),
+        "rating_out_of_range": ("ratings", F.col("off_scale")),
+    }
+    undecided = F.when(F.col("any_early") & ~F.col("all_early"), F.struct("order_id", "placed"))
+    totals = materialize(
+        orders.groupBy(undecided.alias("undecided")).agg(
+            *(F.sum(log).alias(log) for log in ("items", "handovers", "ratings")),
+            *(F.sum(failed).alias(rule) for rule, (_, failed) in failures.items()),
+        )
     )
-
-
-def audit_pickup_times(items: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Count the handovers that were picked up before their order was placed."""
-    handovers = skew_join(deliveries, item_summary(items), "order_id", "left")
-    too_early = F.when(F.col("pickup_time") < F.col("order_time"), 1)
-    return _tally(handovers, pickup_before_order=(F.lit(1), too_early))
+    reread = skew_join(deliveries, totals.select("undecided.*"), "order_id")
+    early = reread.where(F.col("pickup_time") < F.col("placed"))
+    counted = totals.unionByName(
+        early.select(one.alias("pickup_before_order")), allowMissingColumns=True
+    )
+    rules = {rule: (F.col(log), F.col(rule)) for rule, (log, _) in failures.items()}
+    return _tally(counted, **rules)
 
 
 def _tally(rows: DataFrame, **rules: tuple[Column, Column]) -> DataFrame:
