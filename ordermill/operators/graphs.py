@@ -98,7 +98,7 @@ def _walk(scores: DataFrame, moves: DataFrame, landing: float) -> DataFrame:
     for _ in range(_STEPS_PER_PASS):
         leaving = walked.select(F.col("node").alias("source"), "mass")
         carried = (F.col("mass") * F.col("chance")).alias("mass")
-        arrived = moves.join(leaving, "source").select(F.col("target").alias("node"), carried)
+        arrived = skew_join(moves, leaving, "source").select(F.col("target").alias("node"), carried)
         walked = (
             landed.unionByName(arrived, allowMissingColumns=True)
             .groupBy("node")
