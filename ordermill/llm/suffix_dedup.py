@@ -31,6 +31,7 @@ from ordermill.llm.texts import keyed, text_bytes, word_hashes
 from ordermill.sources.storage import materialize
 
 _WINDOWS_PER_MERGE = 2**18
+# The low bits of a hash hold its place among the bytes that are anchored at once.
 _PLACE_BITS = np.uint64(17)
 
 
