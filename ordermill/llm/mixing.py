@@ -6,7 +6,7 @@ duality they are ``min(cap, exp(tilt * size))``, with one multiplier ``tilt`` pe
 Newton's method finds the multipliers. The rates are then rounded into whole copies.
 
 Documents of one source and size are alike in all of this, so the work is done on a histogram of
-such classes. Only single numbers reach the driver, however many sources there are.
+such classes. Only single numbers are collected, however many sources there are.
 """
 
 import math
@@ -26,6 +26,7 @@ Weighing = Callable[[DataFrame], DataFrame]
 
 # A class is dealt into this many lots, so that no task has to number all copies of one text.
 _LOTS = 2**16
+_NAMED, _UNNAMED = "0", "1"
 _TOLERANCE = 1e-6
 _MAX_NEWTON_STEPS = 100
 _REPAIR_PASSES = 2
@@ -97,7 +98,7 @@ def _planned(
         raise ValueError("max_copies must be positive, and total_share must not be negative")
     draw = F.xxhash64(F.lit(recipe.seed), "doc_id", "text")
     # Unlike the source itself, this joins where it is null and sorts null last.
-    origin = F.struct(F.isnull("source").alias("unnamed"), F.col("source").alias("name"))
+    origin = F.coalesce(F.concat(F.lit(_NAMED), F.col("source").cast("string")), F.lit(_UNNAMED))
     rows = documents.select(
         carried.alias("document"),
         origin.alias("origin"),
@@ -131,7 +132,8 @@ def _targets(classes: DataFrame, recipe: Recipe) -> DataFrame:
         F.max(size).alias("longest"),
         F.try_divide(F.sum(tokens.cast("double") * size), F.sum(tokens)).alias("typical"),
     )
-    sources = materialize(recipe.weigh(sources.withColumn("source", F.col("origin.name"))))
+    name = F.when(F.col("origin") != _UNNAMED, F.substr("origin", F.lit(len(_NAMED) + 1)))
+    sources = materialize(recipe.weigh(sources.withColumn("source", name)))
     supply, weight = F.col("source_size") * float(recipe.max_copies), F.col("weight")
 
     # The level only rises, and each pass but the last finds another source that runs out.

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.llm.mixing import Recipe, cyclic_weights, mix_sources, named_weights, plan_mix
+from tests.comparison import plan_of
 from tests.llm.brute_force import words_of
 from tests.llm.corpora import Document, awkward_documents, bag
 
@@ -78,8 +79,13 @@ def test_unweighted_sources_are_left_out_and_supply_limits_the_rest(corpus):
     plan = plan_mix(documents, recipe, size)
     taken = {name: sum(r.size * r.copies for r in rows) for name, rows in by_source(plan).items()}
     assert taken == {"a": 300, "b": 140, "c": 0, None: 0, "empty": 0}
-    executed = plan._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in executed for word in ("Python", "Pandas", "InArrow"))
+
+
+def test_documents_are_shuffled_once_and_never_enter_python(corpus, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    documents = corpus([Document(n, "a few words") for n in range(9)])
+    plan = plan_of(mix_sources(documents, RECIPE))
+    assert plan.count("Exchange") == 2 and "Python" not in plan and "InArrow" not in plan
 
 
 def test_an_empty_table_has_no_plan(corpus):
