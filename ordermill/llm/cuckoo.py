@@ -19,11 +19,12 @@ class CuckooFilter:
     """Holds a 16-bit tag of each key, in one of two buckets. Keys are 64-bit hashes.
 
     A key that is in the filter is always found, and about one in 10,000 others is too. Only keys
-    that were inserted may be removed, or another key with the same tag would be lost.
+    that were inserted may be removed, or another key with the same tag would be lost. A filter
+    can be changed if its ``content`` is a ``bytearray``.
     """
 
-    def __init__(self, content: bytes):
-        self._buckets = np.frombuffer(content, "<u2").reshape(-1, _SLOTS).copy()
+    def __init__(self, content: bytes | bytearray):
+        self._buckets = np.frombuffer(content, "<u2").reshape(-1, _SLOTS)
 
     @classmethod
     def of(cls, keys: np.ndarray) -> "CuckooFilter":
@@ -31,7 +32,7 @@ class CuckooFilter:
         n_buckets = 1
         while True:
             if len(keys) <= _MAX_LOAD * _SLOTS * n_buckets:
-                empty = cls(bytes(2 * _SLOTS * n_buckets))
+                empty = cls(bytearray(2 * _SLOTS * n_buckets))
                 try:
                     empty.insert(keys)
                     return empty

@@ -7,9 +7,10 @@ A line's key is the line without white space at its ends and with A-Z in lower c
 - ``common``: the keys that enough documents hold, with the one document that keeps them;
 - ``filters``: those keys again, in sharded cuckoo filters of a few bytes per key.
 
-The filters dismiss almost every ordinary line, and the exact table rules on the rest, so a false
-positive never costs a line. Deleting documents takes their references back, and keys that are no
-longer common leave the filters. The index is then as if the documents had never been inserted.
+The filters dismiss almost every ordinary line, and keep the documents that have no other out of
+all shuffles. The exact table rules on the rest, so a false positive never costs a line. Deleting
+documents takes their references back, and keys that are no longer common leave the filters. The
+index is then as if the documents had never been inserted.
 """
 
 import json
@@ -26,18 +27,11 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import groups
 from ordermill.llm.cuckoo import CuckooFilter, FilterFullError
-from ordermill.llm.tasks import (
-    Batches,
-    arrow_schema,
-    map_batches,
-    ship_library,
-    text_function,
-    tuples_of,
-)
-from ordermill.llm.texts import ROW_KEY, ROW_KEY_COLUMNS, keyed, text_bytes
+from ordermill.llm.tasks import arrow_schema, ship_library
+from ordermill.llm.texts import ROW_KEY, keyed, text_bytes
 from ordermill.operators.joins import skew_join
 from ordermill.sources.folders import ScratchFolder, SharedFiles, subfolder
-from ordermill.sources.storage import materialize, release
+from ordermill.sources.storage import materialize
 
 # Filters of up to this size in all are sent to every executor. Larger ones are probed in place.
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -85,6 +79,7 @@ class LineIndex:
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: LineRule = LineRule()):
+        ship_library(spark)
         self._spark, self._folder, self._rule = spark, folder, rule
         self._files, self._version = SharedFiles(spark, folder), _Version()
         if numbers := self._files.numbered("versions"):
@@ -129,12 +124,12 @@ class LineIndex:
             "document.doc_id",
             n_lines.cast("bigint").alias("n_lines"),
             F.coalesce(F.array_size("dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
-            self._remaining_text().alias("text"),
+            "text",
         )
 
     def remove_common_lines(self, documents: DataFrame) -> DataFrame:
         """Return every row with the remaining text, which is empty if all its lines are dropped."""
-        rows = self._with_dropped_lines(documents).withColumn("text", self._remaining_text())
+        rows = self._with_dropped_lines(documents)
         cleaned = F.col("document").withField("text", F.col("text"))
         return rows.select(cleaned.alias("document")).select("document.*")
 
@@ -186,16 +181,18 @@ class LineIndex:
 
     def _beside_filters(self, keys: DataFrame):
         """Group distinct keys by shard, each group together with the shard's filter."""
-        ship_library(self._spark)
         sharded = keys.withColumn("shard", F.pmod("key_high", F.lit(self._rule.n_shards)))
         return sharded.groupBy("shard").cogroup(self._table("filters").groupBy("shard"))
 
-    def _suspect_lines(self, rows: DataFrame) -> DataFrame:
-        """The lines whose key passes the filters."""
+    def _broadcast_filters(self) -> Broadcast | None:
         filters = self._table("filters")
-        if (filters.agg(F.sum(F.length("content"))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-            contents = {shard: bytes(content) for shard, content in filters.collect()}
-            return _lines(rows, self._rule, self._spark.sparkContext.broadcast(contents))
+        if (filters.agg(F.sum(F.length("content"))).first()[0] or 0) > MAX_BROADCAST_BYTES:
+            return None
+        contents = {shard: bytes(content) for shard, content in filters.collect()}
+        return self._spark.sparkContext.broadcast(contents)
+
+    def _probe_in_place(self, lines: DataFrame) -> DataFrame:
+        """The lines whose key passes the filters, found by sending each key to its shard."""
 
         def probe(keys: pa.Table, stored: pa.Table) -> pa.Table:
             if not len(stored):
@@ -203,25 +200,23 @@ class LineIndex:
             passes = CuckooFilter(stored["content"][0].as_py()).contains(keys["key_low"].to_numpy())
             return keys.select(_KEY).filter(passes)
 
-        lines = materialize(_lines(rows, self._rule))
         shards = self._beside_filters(lines.select(*_KEY).distinct())
-        keys = shards.applyInArrow(probe, _KEY_COLUMNS)
-        return materialize(skew_join(lines, keys, _KEY, "left_semi"), instead_of=[lines])
+        return skew_join(lines, shards.applyInArrow(probe, _KEY_COLUMNS), _KEY, "left_semi")
 
     def _with_dropped_lines(self, documents: DataFrame) -> DataFrame:
-        rows = keyed(documents)
-        suspects = self._suspect_lines(rows)
+        rows, filters = keyed(documents), self._broadcast_filters()
+        suspects = _lines(rows, self._rule, filters)
+        if filters is None:
+            suspects, may_change = self._probe_in_place(suspects), F.lit(True)
+        else:
+            may_change = F.size(_line_keys(self._rule, filters)) > 0
         confirmed = skew_join(suspects, self._table("common"), _KEY)
         surplus = confirmed.where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         dropped = materialize(surplus.groupBy(*ROW_KEY).agg(F.collect_set("line").alias("dropped")))
-        release(suspects)
-        return skew_join(rows, dropped, ROW_KEY, "left")
-
-    def _remaining_text(self) -> Column:
-        without = text_function(self._spark, _without_lines, "binary")
-        # Texts that lose nothing stay out of Python.
-        changing = F.when(F.isnotnull("dropped"), text_bytes("document.text"))
-        return F.coalesce(without(changing, "dropped").cast("string"), "document.text")
+        joined = skew_join(rows.where(may_change), dropped, ROW_KEY, "left")
+        changed = joined.select("document", "dropped", _remaining_text().alias("text"))
+        intact = rows.where(~may_change).select("document", "document.text")
+        return changed.unionByName(intact, allowMissingColumns=True)
 
     def _table(self, name: str) -> DataFrame:
         return self._read(name, self._version.tables.get(name, []))
@@ -244,7 +239,7 @@ def _changed_filter(
 ) -> CuckooFilter:
     """Apply a change to a shard's filter, or build it from the exact keys if there is no room."""
     if stored:
-        changed = CuckooFilter(stored[0])
+        changed = CuckooFilter(bytearray(stored[0]))
         changed.remove(keys[before & ~after])
         try:
             changed.insert(keys[after & ~before])
@@ -255,28 +250,32 @@ def _changed_filter(
 
 
 def _lines(rows: DataFrame, rule: LineRule, filters: Broadcast | None = None) -> DataFrame:
-    """The key and ``line`` number of each line that is long enough, and passes any ``filters``."""
-    columns = f"{ROW_KEY_COLUMNS}, doc_id bigint, line bigint, {_KEY_COLUMNS}"
-    schema = arrow_schema(columns)
-
-    def split(batches: Batches) -> Batches:
-        shards = filters and {shard: CuckooFilter(one) for shard, one in filters.value.items()}
-        for batch in batches:
-            places, digests = [], []
-            for row, (text,) in enumerate(tuples_of([batch.select(["text"])])):
-                for number, digest in _line_digests(text, rule.min_chars):
-                    places += row, number
-                    digests.append(digest)
-            high, low = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
-            owner, line = np.array(places, np.int64).reshape(-1, 2).T
-            passes = np.full(len(line), filters is None)
-            for shard, own in groups(high % rule.n_shards) if shards else ():
-                passes[own] = shard in shards and shards[shard].contains(low[own])
-            owners = batch.drop_columns("text").take(owner[passes]).columns
-            yield pa.record_batch([*owners, line[passes], high[passes], low[passes]], schema=schema)
-
     doc_id = F.col("document.doc_id").cast("bigint").alias("doc_id")
-    return map_batches(rows.select(*ROW_KEY, doc_id, text_bytes("document.text")), split, columns)
+    return rows.select(*ROW_KEY, doc_id, F.inline(_line_keys(rule, filters)))
+
+
+def _line_keys(rule: LineRule, filters: Broadcast | None) -> Column:
+    """The number ``line`` and key of a keyed row's lines that are long enough and pass filters."""
+
+    def split(texts):
+        bounds, numbers, digests = [0], [], bytearray()
+        for text in texts:
+            for number, digest in _line_digests(text.as_py(), rule.min_chars):
+                numbers.append(number)
+                digests += digest
+            bounds.append(len(numbers))
+        high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
+
+        passes = np.full(len(numbers), filters is None)
+        for shard, own in groups(high % rule.n_shards) if filters else ():
+            if content := filters.value.get(shard):
+                passes[own] = CuckooFilter(content).contains(low[own])
+        fields = [np.array(numbers, np.int64)[passes], high[passes], low[passes]]
+        lines = pa.StructArray.from_arrays(fields, ["line", *_KEY])
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(passes))[bounds], lines)
+
+    returns = f"array<struct<line bigint, {_KEY_COLUMNS}>>"
+    return F.arrow_udf(split, returns)(text_bytes("document.text"))
 
 
 def _line_digests(text: bytes, min_chars: int) -> Iterator[tuple[int, bytes]]:
@@ -287,8 +286,13 @@ def _line_digests(text: bytes, min_chars: int) -> Iterator[tuple[int, bytes]]:
             yield number, xxhash.xxh3_128_digest(key)
 
 
-def _without_lines(text: bytes | None, numbers: list[int] | None) -> bytes | None:
-    if text is None:
-        return None
-    dropped = set(numbers)
-    return b"\n".join(line for n, line in enumerate(text.split(b"\n")) if n not in dropped)
+def _remaining_text() -> Column:
+    """The text of ``document`` without the lines whose numbers are in ``dropped``."""
+
+    def remaining(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+
+    # As the argument of a lambda, the text is split once and not again for every line.
+    rejoined = F.transform(F.array(F.split("document.text", "\n")), remaining)[0]
+    return F.when(F.isnotnull("dropped"), rejoined).otherwise(F.col("document.text"))

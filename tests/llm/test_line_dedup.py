@@ -26,7 +26,7 @@ def pages(first, end):
 
 def test_a_filter_finds_all_its_keys_and_few_others():
     keys = random_keys(1, 6000)
-    cuckoo = CuckooFilter(CuckooFilter.of(keys).to_bytes())
+    cuckoo = CuckooFilter(bytearray(CuckooFilter.of(keys).to_bytes()))
     assert cuckoo.contains(keys).all() and len(cuckoo.to_bytes()) < 3 * len(keys)
     assert cuckoo.contains(random_keys(2, 100_000)).mean() < 0.0005
 
