@@ -40,9 +40,7 @@ def pack_documents(
         raise ValueError("capacity must be positive")
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = encoding.encoder()
-        for doc_id, text in rows:
-            ids = np.frombuffer(encoder.encode(text), encoding.id_type)
+        for doc_id, ids in encoding.encoder().encode_rows(rows):
             for piece, start in enumerate(range(0, len(ids), capacity)):
                 own = ids[start : start + capacity]
                 yield doc_id, piece, start, len(own), ids_crc32(own), own.tobytes()

@@ -113,6 +113,8 @@ def in_chunks(
 
 
 def _slices_of(batch: pa.RecordBatch | pa.Table) -> Iterator[Iterator[tuple]]:
+    # Workers are reused, and Arrow would go on holding the memory of all earlier batches.
+    pa.default_memory_pool().release_unused()
     step = max(1, len(batch) * _SLICE_BYTES // max(batch.nbytes, 1))
     for start in range(0, len(batch), step):
         yield zip(*(column.to_pylist() for column in batch.slice(start, step).columns))

@@ -138,8 +138,7 @@ def _train_dictionary(
     sample = texts.where(short & (F.pmod(draw, F.lit(one_in)) == 0)).select(draw.alias("d"), "text")
 
     def train(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = encoding.encoder()
-        samples = [encoder.encode(text) for _, text in rows]
+        samples = [ids.tobytes() for _, ids in encoding.encoder().encode_rows(rows)]
         # A dictionary larger than a fraction of its samples would cost more than it saves.
         worthwhile = min(size, sum(map(len, samples)) // 16)
         try:
@@ -164,20 +163,18 @@ def _write_frames(
     """Write a file for each ``part``, and return its index, with ``start`` counted in the file."""
 
     def write(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder, id_bytes = encoding.encoder(), np.dtype(encoding.id_type).itemsize
         codec = zstandard.ZstdCompressor(
             level, _as_dictionary(dictionary), write_checksum=True, write_dict_id=False
         )
         system, path = _open_folder(data)
-        for part, documents in groupby(rows, itemgetter(0)):
+        for part, documents in groupby(encoding.encoder().encode_rows(rows), itemgetter(0)):
             system.create_dir(path)
             name, offset, start = f"{part:06}-{uuid.uuid4().hex}.bin", 0, 0
             with system.open_output_stream(f"{path}/{name}", buffer_size=2**20) as file:
-                for _, doc_id, text in documents:
-                    ids = encoder.encode(text)
-                    n_bytes, n_tokens = file.write(codec.compress(ids)), len(ids) // id_bytes
-                    yield doc_id, name, offset, n_bytes, start, n_tokens, part
-                    offset, start = offset + n_bytes, start + n_tokens
+                for _, doc_id, ids in documents:
+                    n_bytes = file.write(codec.compress(ids.tobytes()))
+                    yield doc_id, name, offset, n_bytes, start, len(ids), part
+                    offset, start = offset + n_bytes, start + len(ids)
 
     return map_tuples(ordered, write, f"{_INDEX}, part int")
 

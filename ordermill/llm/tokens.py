@@ -1,22 +1,33 @@
 """Encoding texts with a tokenizer file of the ``tokenizers`` library, inside tasks."""
 
 import os
+import re
 import zlib
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
+from xxhash import xxh3_128_digest
+
+from ordermill.llm.arrays import ranges
+from ordermill.llm.tasks import in_chunks
 
 MAX_TOKENIZER_BYTES = 128 * 2**20
 
-_REMEMBERED_WORDS = 1_300_000
-_LONGEST_REMEMBERED = 64
+# With ids of two bytes, the remembered words take 61 MB in each Python worker.
+_WORD_SLOTS, _IDS_PER_SLOT = 2**21, 10
+_BYTES_AT_ONCE = 2**18
+_SMALL_LETTERS = re.compile("[a-zß-öø-ÿ]+")
+_BYTE_LEVEL = ByteLevel(add_prefix_space=False, use_regex=False)
 # A tokenizer must encode this the same whole and word by word before any word is remembered.
-_PROBE = "  The cat's\tHat,\n\nIt is 12.5 (or so). Élan, e\u0301 \u0301x end.\r\n".encode()
+_PROBE = "  The cat's\tHat,\n\nIt is 12.5 (or so). Élan, déjà e\u0301 \u0301x end.\r\n".encode()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -59,55 +70,93 @@ class Encoding:
 
 
 class Encoder:
-    """Turns UTF-8 texts into serialized ids, without the tokenizer's own special tokens.
+    """Turns UTF-8 texts into ids, without the tokenizer's own special tokens.
 
     A tokenizer whose tokens mark the ends of words encodes each word by itself. Words recur, so
     remembering their ids is several times faster than encoding whole texts, with the same result.
     """
 
     def __init__(self, definition: str, end_id: int, id_type: str):
-        self._tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
+        self._tokenizer, self._end = Tokenizer.from_str(definition), np.array([end_id], id_type)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end = np.array([end_id], id_type).tobytes()
-        self._words = _WordIds(self._encode_whole)
-        marks_word_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        agrees = self._encode_by_word(_PROBE) == self._encode_whole(_PROBE)
-        self._encode = self._encode_by_word if marks_word_ends and agrees else self._encode_whole
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a document, with the end id."""
-        return self._encode(text) + self._end
-
-    def _encode_whole(self, text: bytes) -> bytes:
-        encoded = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoded.ids, self._id_type).tobytes()
-
-    def _encode_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self._words.__getitem__, text.split()))
-
-
-class _WordIds(dict):
-    """The serialized ids of words, worked out on first use."""
+        self._model, self._words = self._tokenizer.model, _WordIds(self._encode_word, id_type)
+        marks_word_ends = getattr(self._model, "end_of_word_suffix", None)
+        agrees = self._encode_by_word([_PROBE])[0].tolist() == self._encode_whole(_PROBE)
+        self._by_word = marks_word_ends and agrees
+
+    def encode_rows(self, rows: Iterable[tuple]) -> Iterator[tuple]:
+        """Replace the text that ends each row by the array of its ids and the end id."""
+        for chunk in in_chunks(rows, lambda row: len(row[-1]), _BYTES_AT_ONCE):
+            texts = [row[-1] for row in chunk]
+            found = self._encode_by_word(texts) if self._by_word else map(self._encode_whole, texts)
+            for row, ids in zip(chunk, found):
+                yield *row[:-1], np.concatenate([np.asarray(ids, self._end.dtype), self._end])
+
+    def _encode_whole(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
+    def _encode_word(self, word: bytes) -> list[int]:
+        # Small letters need neither normalising nor splitting, which take most of the time.
+        if _SMALL_LETTERS.fullmatch(text := word.decode(errors="replace")):
+            symbols = text if text.isascii() else _BYTE_LEVEL.pre_tokenize_str(text)[0][0]
+            return [token.id for token in self._model.tokenize(symbols)]
+        return self._encode_whole(word)
+
+    def _encode_by_word(self, texts: list[bytes]) -> list[np.ndarray]:
+        words = [text.split() for text in _with_fewer_word_forms(texts)]
+        ids, counts = self._words.look_up(list(chain.from_iterable(words)))
+        return np.split(ids, np.append(0, np.cumsum(counts))[np.cumsum(list(map(len, words)))])[:-1]
+
+
+def _with_fewer_word_forms(texts: list[bytes]) -> list[bytes]:
+    """Write ``The end.`` as ``the end .``, which a tokenizer that passes the probe reads alike."""
+    joined = np.frombuffer(bytearray(b" ").join([b"", *texts, b""]), np.uint8)
+    small, capital = (joined - np.uint8(ord(first)) < 26 for first in "aA")
+    joined[1 + np.flatnonzero((joined[:-2] <= ord(" ")) & capital[1:-1] & small[2:])] |= 0x20
+    stop = (joined == ord(".")) | (joined == ord(","))
+    gaps = 1 + np.flatnonzero(small[:-1] & stop[1:])
+    spaced = np.insert(joined, gaps, ord(" ")).tobytes()
+    bounds = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    bounds = (bounds + np.searchsorted(gaps, bounds)).tolist()
+    return [spaced[start:end] for start, end in zip(bounds, bounds[1:])]
+
+
+class _WordIds:
+    """The ids of recent words, in a table of fixed size.
+
+    Half of a word's 128-bit digest chooses its slot, and the other half tells who is in it.
+    """
 
-    def __init__(self, encode):
-        super().__init__()
+    def __init__(self, encode: Callable[[bytes], list[int]], id_type: str):
         self._encode = encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        if word[-1] in b".," and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
-        elif word.istitle() and word.isalpha():
-            ids = self[word.lower()]
-        else:
-            ids = self._encode(word)
-        if len(self) >= _REMEMBERED_WORDS:
-            # The words met first are the commonest, so the latest make room.
-            for _ in range(_REMEMBERED_WORDS // 8):
-                self.popitem()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
+        self._tags, self._counts = np.zeros(_WORD_SLOTS, np.int64), np.zeros(_WORD_SLOTS, np.uint8)
+        self._ids = np.zeros(_WORD_SLOTS * _IDS_PER_SLOT, id_type)
+
+    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words``, end to end, and how many each has."""
+        digests = np.frombuffer(b"".join(map(xxh3_128_digest, words)), np.int64)
+        tags, slots = digests[::2], digests[1::2] % len(self._tags)
+        unknown = self._tags[slots] != tags
+        _, first, which = np.unique(tags[unknown], return_index=True, return_inverse=True)
+        new = np.flatnonzero(unknown)[first]
+        encoded = [self._encode(words[place]) for place in new.tolist()]
+        new_ids = np.fromiter(chain.from_iterable(encoded), self._ids.dtype)
+        new_counts = np.fromiter(map(len, encoded), np.int64)
+        new_starts = np.cumsum(new_counts) - new_counts
+
+        counts = self._counts[slots].astype(np.int64)
+        counts[unknown] = new_counts[which]
+        ids = self._ids.take(ranges(slots * _IDS_PER_SLOT, counts), mode="clip")
+        ids[np.repeat(unknown, counts)] = new_ids[ranges(new_starts[which], new_counts[which])]
+
+        fitting = np.flatnonzero(new_counts <= _IDS_PER_SLOT)
+        taken, winners = np.unique(slots[new[fitting]], return_index=True)
+        kept = fitting[winners]
+        self._tags[taken], self._counts[taken] = tags[new[kept]], new_counts[kept]
+        room = ranges(taken * _IDS_PER_SLOT, new_counts[kept])
+        self._ids[room] = new_ids[ranges(new_starts[kept], new_counts[kept])]
+        return ids, counts
 
 
 @lru_cache(maxsize=1)

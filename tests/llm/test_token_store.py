@@ -13,28 +13,31 @@ from ordermill.llm.tokens import Encoding, ids_crc32, tokenizer_file
 from tests.llm.corpora import Document, awkward_documents, bag, prose
 
 TRICKY = ["It", "'s", "'", ".", ",", " ", "\n", "a", "J", "̌", "Σ", "1", "<|endoftext|>", "\x1c"]
-TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=25).map("".join)
+PIECES = st.sampled_from(TRICKY) | st.text(max_size=3) | st.characters(max_codepoint=0xFF)
+TEXTS = st.lists(PIECES, max_size=25).map("".join)
 
 
-def encoded(encoding, text):
-    return np.frombuffer(encoding.encoder().encode(text.encode()), encoding.id_type).tolist()
+def encoded(encoder, *texts):
+    return [ids.tolist() for (ids,) in encoder.encode_rows((text.encode(),) for text in texts)]
 
 
 @settings(deadline=None, max_examples=1000)
-@given(TEXTS)
-def test_remembered_words_give_the_ids_of_the_whole_text(encoding, token_ids, text):
-    assert encoded(encoding, text) == token_ids(text)
+@given(st.lists(TEXTS, max_size=3))
+def test_remembered_words_give_the_ids_of_the_whole_text(encoding, token_ids, texts):
+    assert encoded(encoding.encoder(), *texts) == list(map(token_ids, texts))
 
 
-def test_forgetting_words_changes_no_id(encoding, token_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 16)
-    assert encoded(encoding, prose(1, 500)) == token_ids(prose(1, 500))
+def test_words_that_push_each_other_out_keep_their_ids(encoding, token_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "_WORD_SLOTS", 64)
+    crowded = tokens.Encoder(encoding.definition.value, encoding.end_id, encoding.id_type)
+    for text in [prose(seed, 200, letters=(1, 30)) for seed in (1, 2, 1, 1)]:
+        assert encoded(crowded, text) == [token_ids(text)]
 
 
 def test_a_tokenizer_that_sees_white_space_gets_whole_texts_and_wide_ids(spark):
     path, text = tokenizer_file("byte_bpe_50k.json"), "Two  spaces,\n\nThen more."
     whole = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
-    assert encoded(Encoding.load(spark, path, 70_000), text) == [*whole, 70_000]
+    assert encoded(Encoding.load(spark, path, 70_000).encoder(), text) == [[*whole, 70_000]]
 
 
 def test_awkward_documents_come_back_whole_and_in_order(awkward, encoding, token_ids, tmp_path):
