@@ -213,7 +213,8 @@ class LineIndex:
         confirmed = skew_join(suspects, self._table("common"), _KEY)
         surplus = confirmed.where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         dropped = materialize(surplus.groupBy(*ROW_KEY).agg(F.collect_set("line").alias("dropped")))
-        joined = skew_join(rows.where(may_change), dropped, ROW_KEY, "left")
+        # This table grows with the corpus, so it is not broadcast even while it is small.
+        joined = skew_join(rows.where(may_change), dropped.hint("merge"), ROW_KEY, "left")
         changed = joined.select("document", "dropped", _remaining_text().alias("text"))
         intact = rows.where(~may_change).select("document", "document.text")
         return changed.unionByName(intact, allowMissingColumns=True)
