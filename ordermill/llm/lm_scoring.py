@@ -17,11 +17,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from ordermill.functions.numbers import sum_or_zero
 from ordermill.llm.arrays import groups, scramble
 from ordermill.llm.tasks import (
     Batches,
@@ -76,6 +76,10 @@ class _Extent:
     documents: int
     tokens: int
 
+    @classmethod
+    def of(cls, encoded: DataFrame) -> "_Extent":
+        return cls(*encoded.agg(F.count("*"), sum_or_zero("n_tokens")).first())
+
 
 def cross_entropy_difference(
     documents: DataFrame,
@@ -91,10 +95,10 @@ def cross_entropy_difference(
     is no advantage; its repeats stay in. An end marker is a token too, so even a null or empty
     text has a score. Without any target, both models are uniform and all scores are 0.
     """
-    encoded, n_symbols = _encode(documents, target_ids, shape.min_share)
-    totals = encoded.groupBy("is_target").agg(F.count("*"), F.sum("n_tokens")).collect()
-    corpus = _Extent(sum(row[1] for row in totals), sum(row[2] for row in totals))
-    target = next((_Extent(*row[1:]) for row in totals if row.is_target), _Extent(0, 0))
+    encoded, n_symbols = _encode(documents, shape.min_share)
+    wanted = target_ids.select("doc_id").distinct()
+    members = materialize(skew_join(encoded.drop("ids"), wanted, "doc_id", "left_semi"))
+    corpus, target = _Extent.of(encoded), _Extent.of(members)
     n_shards = max(1, math.ceil(corpus.tokens / tokens_per_shard))
     schemas = {columns: arrow_schema(columns) for columns in (_COUNTS, _TOTALS, _LOSSES)}
 
@@ -104,18 +108,19 @@ def cross_entropy_difference(
     def add_up(bucket: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(list(_add_up(bucket)), schemas[_TOTALS])
 
-    def score(shard: pa.Table, replies: pa.Table) -> pa.Table:
-        losses = _Shard(shard, shape).losses(replies, n_shards, target, corpus, n_symbols)
-        return pa.table([shard["doc_id"], shard["n_tokens"], *losses], schema=schemas[_LOSSES])
+    def score(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        shard = _Shard(rows, shape)
+        losses = shard.losses(replies, n_shards, target, corpus, n_symbols)
+        return pa.table([*shard.documents.columns, *losses], schema=schemas[_LOSSES])
 
     # The rows are few but heavy, so adaptive execution must not merge these partitions.
     tasks = min(n_shards, shuffle_partitions(documents.sparkSession))
 
-    def shards():
+    def shards() -> GroupedData:
+        # A second row without ids marks a target document. A join would shuffle all ids again.
+        rows = encoded.unionByName(members, allowMissingColumns=True)
         shard = F.pmod(F.xxhash64("row_number"), F.lit(n_shards)).cast("int")
-        columns = [F.col(name).alias(name) for name in ("doc_id", "is_target", "n_tokens", "ids")]
-        rows = encoded.select(shard.alias("shard"), *columns)
-        return rows.repartition(tasks, "shard").groupBy("shard")
+        return rows.withColumn("shard", shard).repartition(tasks, "shard").groupBy("shard")
 
     counts = shards().applyInArrow(count, _COUNTS).repartition(tasks, "bucket")
     replies = counts.groupBy("bucket").applyInArrow(add_up, _TOTALS).repartition(tasks, "shard")
@@ -143,7 +148,7 @@ def _vocabulary(texts: DataFrame, min_share: float) -> np.ndarray:
     return common.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy()
 
 
-def _encode(documents: DataFrame, target_ids: DataFrame, min_share: float) -> tuple[DataFrame, int]:
+def _encode(documents: DataFrame, min_share: float) -> tuple[DataFrame, int]:
     """Store the documents as token ids, and tell how many tokens a model can predict."""
     vocabulary = _vocabulary(documents.select(text_bytes()), min_share)
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
@@ -160,11 +165,9 @@ def _encode(documents: DataFrame, target_ids: DataFrame, min_share: float) -> tu
 
     texts = documents.select(F.col("doc_id").cast("bigint"), text_bytes())
     encoded = map_tuples(texts, encode, "doc_id bigint, n_tokens bigint, ids binary")
-    targets = target_ids.select(F.col("doc_id").cast("bigint")).distinct()
-    flagged = skew_join(encoded, targets.withColumn("is_target", F.lit(True)), "doc_id", "left")
     # Stored numbers are stable, and spread even equal rows evenly over the shards.
-    numbered = flagged.withColumn("row_number", F.monotonically_increasing_id())
-    return materialize(numbered.fillna({"is_target": False})), len(vocabulary) + 2
+    numbered = encoded.withColumn("row_number", F.monotonically_increasing_id())
+    return materialize(numbered), len(vocabulary) + 2
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -198,9 +201,13 @@ class _Shard:
 
     def __init__(self, rows: pa.Table, shape: ModelShape):
         self._number, self._prior = rows["shard"][0].as_py(), shape.prior
+        marked = rows["row_number"].filter(rows["ids"].is_null()).to_numpy()
+        rows = rows.filter(rows["ids"].is_valid())
+        self.documents = rows.select(["doc_id", "n_tokens"])
         self._lengths = rows["n_tokens"].to_numpy()
         self._starts = np.cumsum(self._lengths) - self._lengths
-        self._is_target = np.repeat(pc.cast(rows["is_target"], "int8").to_numpy(), self._lengths)
+        is_target = np.isin(rows["row_number"].to_numpy(), marked).astype(np.int8)
+        self._is_target = np.repeat(is_target, self._lengths)
 
         ngrams = np.concatenate([_unpack(ids) for ids in rows["ids"].to_pylist()])
         earlier, distinct, self._codes = ngrams, [], []
