@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.models import (
+    arrival,
     demand,
     lapse,
     membership_effect,
@@ -39,6 +40,14 @@ def trip_duration_model(
     return _reported(backtest, "trip_duration_model", output_dir)
 
 
+def delivery_eta_model(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, cutoff: date = MODEL_CUTOFF
+) -> DataFrame:
+    """Quote an incoming order its minutes to the door, and a promise kept nine times in ten."""
+    backtest = arrival.delivery_eta_model(*load(spark, source_dir, "items", "deliveries"), cutoff)
+    return _reported(backtest, "delivery_eta_model", output_dir)
+
+
 def cancellation_risk_model(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, cutoff: date = MODEL_CUTOFF
 ) -> DataFrame:

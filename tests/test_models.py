@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import midnight
+from ordermill.models.arrival import delivery_eta_model
 from ordermill.models.demand import hourly_demand_forecast
 from ordermill.models.evaluation import risk_quality
 from ordermill.models.lapse import customer_lapse_model
@@ -105,6 +106,31 @@ def test_trip_duration(load):
     assert_same_predictions(backtest, trip_duration_model(slower, MODEL_CUTOFF))
 
 
+def test_delivery_quotes_beat_constant_ones_without_seeing_held_out_trips(load, typical_dir):
+    examples = f"""
+        SELECT order_id, epoch(min(pickup + to_minutes(minutes)) - placed) / 60 AS to_door,
+            placed < '2021-05-01'
+        FROM {PLACED_ORDERS} JOIN {HANDOVERS} USING (order_id) WHERE delivered
+        GROUP BY order_id, placed HAVING to_door >= 0"""
+    orders = sql_rows(typical_dir, examples)
+    items, deliveries = load("items", "deliveries")
+    backtest = delivery_eta_model(items, deliveries, MODEL_CUTOFF)
+    quotes = backtest.predictions.collect()
+    assert_rows([row[:2] for row in quotes], [row[:2] for row in orders if not row[2]])
+
+    actual, predicted, promised = np.array([row[1:] for row in quotes]).T
+    median, high = np.quantile([row[1] for row in orders if row[2]], [0.5, 0.9])
+    cost, baseline = (np.maximum(9 * (actual - p), p - actual).mean() for p in (promised, high))
+    assert (0 < predicted).all() and (predicted <= promised).all()
+    assert np.abs(predicted - actual).mean() <= 0.85 * np.abs(median - actual).mean()
+    assert 0.85 <= (actual <= promised).mean() <= 0.95 and cost <= 0.92 * baseline
+    assert backtest.quality.first().promise_cost == pytest.approx(cost)
+
+    longer = F.col("duration_min_corrected") + 500
+    slower = altered_for(backtest, deliveries, "duration_min_corrected", longer)
+    assert_same_predictions(backtest, delivery_eta_model(items, slower, MODEL_CUTOFF))
+
+
 def test_cancellation_risk(load):
     items, deliveries = load("items", "deliveries")
     backtest = cancellation_risk_model(items, deliveries, MODEL_CUTOFF)
