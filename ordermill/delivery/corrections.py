@@ -1,5 +1,7 @@
 """Late corrections of the courier log. An update is its order's whole new record."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,13 +91,23 @@ def delivery_version_history(updates: DataFrame) -> DataFrame:
     """List the periods in which each corrected order kept its courier and cancellation state."""
     state = F.struct("runner_id", (~is_delivered()).alias("cancelled")).alias("state")
     states = clean_updates(updates).select("order_id", *UPDATE_ORDER, state)
+    return scan_updates(states, _versions)
+
+
+def scan_updates(
+    states: DataFrame, scan: Callable[[DataFrame, Column | None], DataFrame]
+) -> DataFrame:
+    """Apply ``scan(states, block)``, which follows each order's updates and looks for changes.
+
+    Only an order with very many updates is cut into blocks, as ``scan_in_order`` takes them.
+    """
     [ordinary], hot = split_hot_keys([states], "order_id")
     # A resent update follows its twin and changes nothing, so ordinary orders need no distinct.
-    history = _versions(ordinary, block=None)
+    scanned = scan(ordinary, None)
     if not hot:
-        return history
+        return scanned
     in_blocks = with_range_blocks(hot[0].distinct(), ["order_id", *UPDATE_ORDER])
-    return history.unionByName(_versions(in_blocks, F.col("block")))
+    return scanned.unionByName(scan(in_blocks, F.col("block")).drop("block"))
 
 
 def _versions(states: DataFrame, block: Column | None) -> DataFrame:

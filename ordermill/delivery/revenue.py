@@ -160,22 +160,3 @@ def revenue_lost_to_cancellations(
             sum_or_zero("value").cast(MONEY_TOTAL).alias("lost_revenue"),
         )
     )
-
-
-def runner_weekly_pay(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
-    """State each courier's pay for each week from Monday. Trips without a pickup have no week.
-
-    A courier is paid once per delivered order, for the greatest distance that they entered.
-    ``n_unmeasured`` counts the trips that cannot be paid until their distance is corrected.
-    """
-    trips = (
-        deliveries.where(is_delivered() & F.col("runner_id").isNotNull())
-        .groupBy("runner_id", "order_id")
-        .agg(F.min("pickup_time").cast("date").alias("day"), F.max("distance_km").alias("km"))
-    )
-    return trips.groupBy("runner_id", F.trunc("day", "week").alias("week_start")).agg(
-        F.count("*").alias("n_trips"),
-        F.count_if(F.isnull("km")).alias("n_unmeasured"),
-        sum_or_zero("km").alias("total_km"),
-        (sum_or_zero("km") * F.lit(tariff.pay_per_km)).cast(EARNINGS_TOTAL).alias("pay"),
-    )

@@ -4,9 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.delivery import couriers, ratings, revenue, territories, trips, waits
+from ordermill.delivery import couriers, pay, ratings, retention, territories, trips, waits
 from ordermill.plans.inputs import load
 
+# The last day that the courier log covers in full.
+LAST_LOGGED_DAY = date(2021, 6, 30)
+
 
 def deliveries_by_runner(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each courier's successful deliveries."""
@@ -31,7 +34,15 @@ def runner_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def runner_weekly_pay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each courier's trips, distance and pay, week by week."""
-    return revenue.runner_weekly_pay(*load(spark, source_dir, "deliveries"))
+    return pay.runner_weekly_pay(*load(spark, source_dir, "paid_trips"))
+
+
+def runner_survival_curve(
+    spark: SparkSession, source_dir: str, last_day: date = LAST_LOGGED_DAY
+) -> DataFrame:
+    """How long each quarter's new couriers work before their first absence of four weeks."""
+    tables = load(spark, source_dir, "runners", "deliveries")
+    return retention.runner_survival_curve(*tables, last_day)
 
 
 def distance_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:

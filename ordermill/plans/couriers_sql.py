@@ -5,6 +5,7 @@ from ordermill.plans.inputs_sql import (
     DISTINCT_HANDOVERS,
     HANDOVERS,
     ITEM_HANDOVERS,
+    PAID_TRIPS,
     PLACED_ORDERS,
     rounded,
 )
@@ -40,13 +41,34 @@ GROUP BY runner_id, registration_date, avg_rating
 """
 
 RUNNER_WEEKLY_PAY = f"""
-SELECT runner_id, date_trunc('week', left_at)::DATE AS week_start, count(*) AS n_trips,
-    count(*) - count(distance) AS n_unmeasured,
-    coalesce(sum(distance), 0)::DECIMAL(20,2) AS total_km, (0.30 * total_km)::DECIMAL(24,3) AS pay
+SELECT runner_id, date_trunc('week', pickup)::DATE AS week_start, count(*) AS n_trips,
+    count(*) - count(km) AS n_unmeasured,
+    coalesce(sum(km), 0)::DECIMAL(20,2) AS total_km, (0.30 * total_km)::DECIMAL(24,3) AS pay
+FROM {PAID_TRIPS} GROUP BY runner_id, week_start
+"""
+
+RUNNER_SURVIVAL_CURVE = f"""
+WITH worked AS (
+    SELECT DISTINCT runner_id, pickup::DATE AS day FROM {HANDOVERS} WHERE pickup < '2021-07-01'
+), lapses AS (
+    SELECT own.runner_id, min(own.day) + 28 AS lapse FROM worked own ANTI JOIN worked later
+    ON later.runner_id = own.runner_id AND later.day BETWEEN own.day + 1 AND own.day + 28
+    GROUP BY ALL
+), exits AS (
+    SELECT date_trunc('quarter', registration_date)::DATE AS cohort,
+        (least(lapse, DATE '2021-06-30') - started)::INTEGER AS tenure_days,
+        count(*) FILTER (lapse <= '2021-06-30') AS n_lapsed,
+        count(*) FILTER (lapse > '2021-06-30') AS n_censored
+    FROM runners JOIN lapses USING (runner_id)
+    JOIN (SELECT runner_id, min(day) AS started FROM worked GROUP BY ALL) USING (runner_id)
+    GROUP BY ALL
+)
+SELECT cohort, tenure_days, n_at_risk::BIGINT AS n_at_risk, n_lapsed, n_censored,
+    product(1 - n_lapsed / n_at_risk) OVER (PARTITION BY cohort ORDER BY tenure_days) AS survival
 FROM (
-    SELECT runner_id, order_id, min(pickup) AS left_at, max(km) AS distance
-    FROM {HANDOVERS} WHERE delivered AND runner_id IS NOT NULL GROUP BY ALL
-) GROUP BY runner_id, week_start
+    SELECT *, sum(n_lapsed + n_censored) OVER longer AS n_at_risk
+    FROM exits WINDOW longer AS (PARTITION BY cohort ORDER BY tenure_days DESC)
+)
 """
 
 DISTANCE_BY_CUSTOMER = f"""

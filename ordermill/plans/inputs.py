@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.delivery.cleaning import clean_deliveries, clean_order_items
+from ordermill.delivery.corrections import clean_updates
+from ordermill.delivery.pay import paid_trips
 from ordermill.delivery.per_order import delivered_items
 from ordermill.sources.tables import read_table
 
@@ -10,12 +12,14 @@ from ordermill.sources.tables import read_table
 _DERIVED = {
     "items": (clean_order_items, ["customer_orders"]),
     "deliveries": (clean_deliveries, ["runner_orders"]),
+    "updates": (clean_updates, ["runner_order_updates"]),
+    "paid_trips": (paid_trips, ["deliveries"]),
     "delivered_items": (delivered_items, ["items", "deliveries"]),
 }
 
 
 def load(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
-    """Read source tables, or the cleaned ``items``, ``deliveries`` and ``delivered_items``."""
+    """Read source tables, or inputs derived from them such as ``items`` and ``deliveries``."""
     return [_load_one(spark, source_dir, name) for name in names]
 
 

@@ -42,6 +42,10 @@ UPDATES = _typed_log("(SELECT DISTINCT * FROM runner_order_updates)", ", updated
 IS_LATEST_UPDATE = (
     "row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, update_id DESC) = 1"
 )
+PAID_TRIPS = f"""(
+    SELECT * FROM {HANDOVERS} WHERE delivered
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY km DESC, pickup, runner_id) = 1
+)"""
 
 ITEMS = """(
     SELECT * REPLACE (

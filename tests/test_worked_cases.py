@@ -234,6 +234,23 @@ def test_revenue_lost_to_cancellations(run):
     )
 
 
+def test_runner_survival_curve(run):
+    # Courier 1 returns just in time and courier 2 a day too late. Courier 5 works after the end.
+    worked = {1: [1, 29, 50], 2: [1, 1, 30], 3: [32], 4: [33], 5: [61], 6: [60], 7: [1]}
+    handovers = [handover(1, at("12:00", n), who) for who, days in worked.items() for n in days]
+    runners = [*((who, day(1)) for who in range(1, 6)), (6, None)]
+    tables, quarter = {"runners": runners, "runner_orders": handovers}, date(2024, 1, 1)
+    assert_rows(
+        run("runner_survival_curve", {"last_day": day(60)}, **tables),
+        [
+            (quarter, 27, 4, 0, 1, 1.0),
+            (quarter, 28, 3, 2, 0, 1 / 3),
+            (quarter, 59, 1, 0, 1, 1 / 3),
+            (None, 0, 1, 0, 1, 1.0),
+        ],
+    )
+
+
 def test_runner_weekly_pay(run):
     # The fourth of March is a Monday.
     handovers = [handover(1, at("00:00", 4), 5, "2km"), handover(1, at("00:10", 4), 5, "2.5km")]
