@@ -19,6 +19,7 @@ _JOB_OPTIONS = {
     "table": ("--table", str, "name of the catalog table to replace"),
     "customer_ids": ("--customer", str, "a card to report on; may be repeated"),
     "products": ("--product", json.loads, "pizza_id, pizza_name and toppings as a JSON object"),
+    "load_number": ("--load-number", int, "number under which the source rows are one new load"),
     "ids_per_range": ("--ids-per-range", int, "order ids in one bucket of a stored table"),
     "days_per_bucket": ("--days-per-bucket", int, "days in one bucket of a stream's tables"),
 }

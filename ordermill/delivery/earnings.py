@@ -1,5 +1,8 @@
 """A stored table of daily revenue and courier pay that follows new orders and late corrections."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +11,7 @@ from ordermill.delivery.corrections import UPDATE_ORDER, clean_updates, newer_up
 from ordermill.delivery.per_order import handover_summary, item_summary
 from ordermill.delivery.revenue import EARNINGS_TOTAL, STANDARD_TARIFF, Tariff
 from ordermill.functions.numbers import MONEY_TOTAL, sum_or_zero
+from ordermill.functions.times import midnight
 from ordermill.sources.bucketing import IDS_PER_RANGE, ByHash, ByIdRange
 from ordermill.sources.folders import subfolder
 from ordermill.sources.storage import materialize, release
@@ -30,6 +34,8 @@ class DailyEarnings:
     A change first notes the days that it makes stale, so that a run that stops halfway is
     completed by the next. Only those days are totalled again, and one that is left without a
     delivered order disappears. Input that changes nothing writes nothing.
+
+    Feed a folder either whole orders, by ``load``, or the logs' new rows, by ``append``.
     """
 
     def __init__(
@@ -45,18 +51,16 @@ class DailyEarnings:
         self._updates = VersionedTable(spark, subfolder(folder, "updates"), _CORRECTIONS, by_order)
         self._stale = VersionedTable(spark, subfolder(folder, "stale"), "order_date date", whole)
         self._days = VersionedTable(spark, subfolder(folder, "days"), _DAYS, whole)
+        self._history = VersionedTable(
+            spark, subfolder(folder, "history"), f"load_number int, {_DAYS}", whole
+        )
 
     def load(self, items: DataFrame, deliveries: DataFrame, names: DataFrame) -> None:
         """Take in the orders of the uncorrected logs that are new, or differ from those stored.
 
         The logs may be limited to recent orders, but must hold all rows of each.
         """
-        priced = items.join(self._tariff.price_list(names), "pizza_id", "left")
-        orders = (
-            item_summary(priced, sum_or_zero("price").cast(MONEY_TOTAL).alias("revenue"))
-            .join(handover_summary(deliveries), "order_id", "left")
-            .select("order_id", F.to_date("order_time").alias("order_date"), "revenue", *_TRIP)
-        )
+        orders = self._summaries(items, deliveries, names, "left")
         stored = self._orders.read().select("order_id", F.struct("*").alias("stored"))
         compared = orders.join(stored, "order_id", "left")
         changed = compared.where(~F.struct(*orders.columns).eqNullSafe(F.col("stored")))
@@ -68,6 +72,31 @@ class DailyEarnings:
         self._apply(self._orders, changed.drop("was_on"), days)
         release(changed)
 
+    def append(
+        self,
+        number: int,
+        items: DataFrame,
+        deliveries: DataFrame,
+        updates: DataFrame,
+        names: DataFrame,
+    ) -> None:
+        """Add the rows that the logs have gained since the last load, and record the days after it.
+
+        An order's rows may be spread over any loads. Loads must come in the order of their
+        ``number``: one that is not above the last complete load counts as a repeat, and is skipped.
+        """
+        if number <= self._history.current().batch_id:
+            return
+        if not self._orders.current().includes(number):
+            parts = materialize(self._summaries(items, deliveries, names, "full"))
+            earlier = self._orders.read_around(parts).join(parts, "order_id", "left_semi")
+            days = earlier.unionByName(parts).where(_has_items()).select("order_date")
+            self._stale.append(days.distinct())
+            self._orders.upsert(parts, ["order_id"], _merge_parts, batch_id=number)
+            release(parts)
+        self.refresh(updates)
+        self._history.append(self.read().withColumn("load_number", F.lit(number)), number)
+
     def refresh(self, updates: DataFrame) -> None:
         """Apply raw ``updates``, new or seen before. One for an unknown order waits for it."""
         cleaned = clean_updates(updates).withColumn("delivered", is_delivered())
@@ -80,6 +109,20 @@ class DailyEarnings:
         """The stored days."""
         return self._days.read()
 
+    def history(self) -> DataFrame:
+        """The days as they were stored after each ``load_number`` that was appended."""
+        return self._history.read()
+
+    def _summaries(
+        self, items: DataFrame, deliveries: DataFrame, names: DataFrame, how: str
+    ) -> DataFrame:
+        priced = items.join(self._tariff.price_list(names), "pizza_id", "left")
+        return (
+            item_summary(priced, sum_or_zero("price").cast(MONEY_TOTAL).alias("revenue"))
+            .join(handover_summary(deliveries), "order_id", how)
+            .select("order_id", F.to_date("order_time").alias("order_date"), "revenue", *_TRIP)
+        )
+
     def _apply(self, table: VersionedTable, changed: DataFrame, days: DataFrame) -> None:
         if not changed.isEmpty():
             self._stale.append(days.distinct())
@@ -101,7 +144,7 @@ class DailyEarnings:
         revenue = F.sum("revenue")
         pay = sum_or_zero("distance_km") * F.lit(self._tariff.pay_per_km)
         return (
-            orders.where("delivered")
+            orders.where(F.col("delivered") & _has_items())
             .groupBy("order_date")
             .agg(
                 F.count("*").alias("n_orders"),
@@ -112,6 +155,26 @@ class DailyEarnings:
         )
 
 
+def load_number_of(time: str, load_starts: Sequence[date]) -> Column:
+    """The load, from 1, of a row at ``time``. Each start opens another; null joins the last."""
+    begun = (F.coalesce(F.col(time) >= midnight(start), F.lit(True)) for start in load_starts)
+    return sum((flag.cast("int") for flag in begun), F.lit(1))
+
+
+def _has_items() -> Column:
+    """Handovers wait for their items in an order that has no revenue yet, not even 0."""
+    return F.isnotnull("revenue")
+
+
+def _merge_parts(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("order_id").agg(
+        F.min("order_date").alias("order_date"),
+        F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
+        F.bool_or("delivered").alias("delivered"),
+        F.max("distance_km").alias("distance_km"),
+    )
+
+
 def _on_days_of(orders: DataFrame) -> Column:
     """A never-null filter for the days of ``orders``, as literals by which Parquet skips data."""
     days = {day for (day,) in orders.select("order_date").distinct().collect()}

@@ -1,22 +1,31 @@
 """Jobs that build or maintain a stored table, and return what is then stored."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.delivery import catalogue, per_order, ratings
+from ordermill.delivery import catalogue, pay, per_order, ratings
 from ordermill.delivery.corrections import CourierLog
-from ordermill.delivery.earnings import DailyEarnings
+from ordermill.delivery.earnings import DailyEarnings, load_number_of
 from ordermill.plans.inputs import load
 from ordermill.sources.bucketing import IDS_PER_RANGE
 from ordermill.sources.folders import output_folder, subfolder
 from ordermill.sources.schemas import SCHEMAS
-from ordermill.sources.storage import recreate_catalog_table, replace_table
+from ordermill.sources.storage import materialize, recreate_catalog_table, release, replace_table
 from ordermill.sources.tables import read_table
 
 RATINGS_TABLE = "ordermill_ratings"
 
+# The first days of the second and third load in which the history of earnings is taken in.
+LOAD_STARTS = (date(2021, 5, 1), date(2021, 6, 1))
+_LOG_TIMES = {
+    "items": "order_time",
+    "deliveries": "pickup_time",
+    "runner_order_updates": "updated_at",
+}
+
 # The pizzas being introduced.
 NEW_PRODUCTS = [
     {"pizza_id": 3, "pizza_name": "Supreme", "toppings": "1, 2, 3, 4, 5, 6, 7, 8, 9, 10"},
@@ -116,3 +125,45 @@ def daily_earnings_refresh(
     earnings.load(*load(spark, source_dir, "items", "deliveries", "pizza_names"))
     earnings.refresh(read_table(spark, source_dir, "runner_order_updates"))
     return earnings.read()
+
+
+def daily_earnings_append(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    ids_per_range: int = IDS_PER_RANGE,
+    load_number: int | None = None,
+    load_starts: Sequence[date] = LOAD_STARTS,
+) -> DataFrame:
+    """Add the logs to the stored daily earnings load by load, and return the days after each.
+
+    The history is cut into loads at ``load_starts``. To go on from there, name a folder that holds
+    only the new rows, and the next ``load_number``.
+    """
+    folder = subfolder(output_folder(spark, output_dir), "daily_earnings_by_load")
+    earnings = DailyEarnings(spark, folder, ids_per_range=ids_per_range)
+    *logs, names = load(spark, source_dir, *_LOG_TIMES, "pizza_names")
+    if load_number is not None:
+        earnings.append(load_number, *logs, names)
+        return earnings.history()
+    numbers = [load_number_of(time, load_starts) for time in _LOG_TIMES.values()]
+    for number in range(1, len(load_starts) + 2):
+        arrived = (log.where(own == number) for log, own in zip(logs, numbers))
+        earnings.append(number, *arrived, names)
+    return earnings.history()
+
+
+def runner_pay_adjustments(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store what each late correction adds to a courier's pay or takes from it.
+
+    The ledger replaces the stored one only after it has been reconciled with the corrected log.
+    """
+    trips, updates = load(spark, source_dir, "paid_trips", "updates")
+    trips = materialize(trips)
+    ledger = materialize(pay.pay_adjustments(trips, updates))
+    pay.reconcile(ledger, trips, updates)
+    published = replace_table(ledger, output_folder(spark, output_dir), "runner_pay_adjustments")
+    release(trips, ledger)
+    return published

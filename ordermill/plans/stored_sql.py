@@ -5,7 +5,9 @@ from ordermill.plans.inputs_sql import (
     IS_LATEST_UPDATE,
     ITEM_HANDOVERS,
     ITEMS,
+    PAID_TRIPS,
     PIZZAS,
+    RAW_AND_TYPED_HANDOVERS,
     UPDATES,
     rounded,
 )
@@ -83,3 +85,41 @@ SELECT order_date, count(*) AS n_orders, sum(value)::DECIMAL(22,2) AS revenue,
     sum(pay)::DECIMAL(24,3) AS courier_pay, sum(value - pay)::DECIMAL(24,3) AS net_earnings
 FROM orders JOIN paid USING (order_id) GROUP BY ALL
 """
+
+
+def _earnings_before(load_number: int, end: str) -> str:
+    return f"""
+    WITH early_handovers AS (
+        SELECT order_id, runner_id, pickup_time, distance, duration, note AS cancellation
+        FROM {RAW_AND_TYPED_HANDOVERS} WHERE pickup < '{end}'
+    ), early_items AS (FROM customer_orders WHERE order_time < '{end}'),
+    early_updates AS (FROM runner_order_updates WHERE updated_at < '{end}')
+    SELECT {load_number} AS load_number, * FROM (
+        WITH customer_orders AS (FROM early_items), runner_orders AS (FROM early_handovers),
+            runner_order_updates AS (FROM early_updates)
+        FROM ({DAILY_EARNINGS_REFRESH})
+    )
+    """
+
+
+DAILY_EARNINGS_APPEND = f"""
+({_earnings_before(1, "2021-05-01")})
+UNION ALL ({_earnings_before(2, "2021-06-01")})
+UNION ALL SELECT 3, * FROM ({DAILY_EARNINGS_REFRESH})
+"""
+
+RUNNER_PAY_ADJUSTMENTS = f"""
+WITH debts AS (
+    SELECT order_id, update_id, updated_at, runner_id, if(delivered, coalesce(km, 0), 0) AS paid_km
+    FROM {UPDATES}
+    UNION ALL SELECT order_id, NULL, NULL, runner_id, coalesce(km, 0) FROM {PAID_TRIPS}
+), postings AS (
+    FROM debts
+    UNION ALL
+    SELECT order_id, update_id, updated_at, lag(runner_id) OVER steps, -lag(paid_km) OVER steps
+    FROM debts WINDOW steps AS (PARTITION BY order_id ORDER BY updated_at NULLS FIRST, update_id)
+)
+SELECT update_id, runner_id, order_id, updated_at,
+    (0.30 * sum(paid_km))::DECIMAL(24,3) AS adjustment
+FROM postings WHERE update_id IS NOT NULL GROUP BY ALL HAVING sum(paid_km) <> 0
+"""
