@@ -108,6 +108,14 @@ class LineIndex:
         """
         self._change(documents, -1, batch)
 
+    def compact(self) -> None:
+        """Fold the log of references into net counts, so that later changes read less of it.
+
+        No verdict changes, and the documents that are in the index can still be deleted.
+        """
+        held = self._table("references").groupBy(*_KEY, "doc_id").agg(F.sum("change").alias("net"))
+        self._commit({"references": [self._write("references", held.where(F.col("net") != 0))]})
+
     def common_keys(self) -> DataFrame:
         """The digest of each common key, its ``n_documents`` and the id of its ``keeper``."""
         return self._table("common")
@@ -142,10 +150,13 @@ class LineIndex:
         filters = self._write("filters", self._updated_filters(self._read("common", [common])))
 
         logs = [*self._version.tables.get("references", []), log]
+        self._commit({"references": logs, "common": [common], "filters": [filters]}, batch)
+
+    def _commit(self, tables: Mapping[str, list[str]], batch: str | None = None) -> None:
         version = replace(
             self._version,
             number=self._version.number + 1,
-            tables={"references": logs, "common": [common], "filters": [filters]},
+            tables={**self._version.tables, **tables},
             batches=self._version.batches + ([batch] if batch else []),
         )
         manifest = json.dumps({"rule": asdict(self._rule), "version": asdict(version)})

@@ -72,6 +72,10 @@ def test_deleting_documents_undoes_their_insertion(spark, corpus, tmp_path):
     assert_holds(pages(0, 40))
 
     index.delete(corpus(pages(6, 40)))
+    logs = set(tmp_path.glob("references/*"))
+    index.compact()
+    [compacted] = set(tmp_path.glob("references/*")) - logs
+    assert {row.doc_id for row in spark.read.parquet(str(compacted)).collect()} == set(range(6))
     assert bag(index.common_keys()) == at_first
     with pytest.raises(ValueError, match="not in the index"):
         index.delete(corpus(pages(5, 7)))
