@@ -1,6 +1,9 @@
 """Groups of restaurant customers with similar taste."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,8 +40,15 @@ def customer_taste_segments(
     profiles = materialize(customers.select("customer_id", "n_items", profile.alias("features")))
     if profiles.isEmpty():
         return profiles.drop("features").withColumn("segment", F.lit(0))
-    k_means = KMeans(k=segments, maxIter=100, tol=1e-3, predictionCol="segment")
-    fits = (k_means.setSeed(seed).fit(profiles) for seed in range(attempts))
+
+    @inheritable_thread_target(profiles.sparkSession)
+    def fit_from(seed: int) -> KMeansModel:
+        k_means = KMeans(k=segments, maxIter=100, tol=1e-3, predictionCol="segment", seed=seed)
+        return k_means.fit(profiles)
+
+    # Every iteration waits for its slowest task, and the other attempts use the idle cores.
+    with ThreadPoolExecutor(attempts) as pool:
+        fits = list(pool.map(fit_from, range(attempts)))
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(profiles).drop("features")
 
 
