@@ -5,9 +5,10 @@ matched: same vocabulary, order and smoothing, and the background's counts are s
 of the target. A document resembles the target if the target model finds it less surprising.
 The loss is a mean per token, so it does not notice that a text repeats itself.
 
-The count tables grow with the corpus and never leave the cluster. Each shard of documents sends
-its distinct n-grams, already counted, to the buckets that own them, and gets the totals back. The
-commonest n-gram thus costs one entry per shard, like the rarest.
+The vocabulary and the count tables grow with the corpus and never leave the cluster. Each shard of
+documents sends its distinct words, already counted, to the buckets that own them, and learns which
+are unknown. It then sends its n-grams likewise and gets the totals back. The commonest n-gram thus
+costs one entry per shard, like the rarest. Words and n-grams are named by 64-bit hashes.
 """
 
 import math
@@ -28,23 +29,24 @@ from ordermill.llm.tasks import (
     arrow_schema,
     in_chunks,
     map_batches,
-    map_tuples,
     shuffle_partitions,
     tuples_of,
 )
 from ordermill.llm.texts import text_bytes, word_hashes
 from ordermill.operators.joins import skew_join
-from ordermill.sources.storage import materialize, release
+from ordermill.sources.storage import materialize
 
-# An n-gram is its token ids side by side in one integer. No id is 0, so orders cannot collide.
-_ID_BITS = 21
-_START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
+# The tokens that are not words, and so have no hash.
+_START, _END, _UNKNOWN = np.uint64(1), np.uint64(2), np.uint64(3)
+_MIN_COUNT = 2
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(b'.,;:!?"()', b" " * 9)
-_BYTES_PER_COUNT = 2**24
 
-_COUNTS = "bucket int, shard int, ngrams binary, in_target binary, in_corpus binary"
-_TOTALS = "shard int, bucket int, in_target binary, in_corpus binary"
+_SHARDS = "doc_ids array<bigint>, lengths array<bigint>, words binary, counts binary, ids binary"
+_WORDS = "bucket int, shard bigint, words binary, counts binary"
+_VERDICTS = "shard bigint, unknown binary, n_known bigint"
+_COUNTS = "bucket int, shard bigint, ngrams binary, in_target binary, in_corpus binary"
+_TOTALS = "shard bigint, bucket int, in_target binary, in_corpus binary"
 _LOSSES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -53,20 +55,18 @@ class ModelShape:
     """What the two models have in common.
 
     Tokens are words without punctuation, with A-Z in lower case. The vocabulary has every word
-    that occurs twice and makes up ``min_share`` of the corpus, so at most ``1 / min_share`` words,
-    which bounds its broadcast. The others are counted and scored as one unknown word. Each order
-    is smoothed with ``prior`` pseudo-counts, spread as the order below predicts.
+    that occurs twice, however large the corpus, unless the caller also asks for a ``min_share`` of
+    all words. The others are counted and scored as one unknown word. Each order is smoothed with
+    ``prior`` pseudo-counts, spread as the order below predicts.
     """
 
     order: int = 2
-    min_share: float = 5e-7
+    min_share: float = 0.0
     prior: float = 1000.0
 
     def __post_init__(self):
-        if not 1 <= self.order <= 64 // _ID_BITS:
-            raise ValueError(f"order must be between 1 and {64 // _ID_BITS}")
-        if self.min_share * (2**_ID_BITS - _FIRST_WORD) < 1:
-            raise ValueError(f"min_share would allow more words than {_ID_BITS} bits can number")
+        if self.order < 1:
+            raise ValueError("order must be positive")
 
 
 @dataclass(frozen=True)
@@ -77,8 +77,8 @@ class _Extent:
     tokens: int
 
     @classmethod
-    def of(cls, encoded: DataFrame) -> "_Extent":
-        return cls(*encoded.agg(F.count("*"), sum_or_zero("n_tokens")).first())
+    def of(cls, listed: DataFrame) -> "_Extent":
+        return cls(*listed.agg(F.count("*"), sum_or_zero("n_tokens")).first())
 
 
 def cross_entropy_difference(
@@ -95,32 +95,40 @@ def cross_entropy_difference(
     is no advantage; its repeats stay in. An end marker is a token too, so even a null or empty
     text has a score. Without any target, both models are uniform and all scores are 0.
     """
-    encoded, n_symbols = _encode(documents, shape.min_share)
+    encoded = _encode(documents, tokens_per_shard)
+    entries = F.posexplode(F.arrays_zip("doc_ids", "lengths")).alias("place", "entry")
+    listed = encoded.select("shard", entries).select("shard", "place", "entry.*")
+    listed = listed.toDF("shard", "place", "doc_id", "n_tokens")
     wanted = target_ids.select("doc_id").distinct()
-    members = materialize(skew_join(encoded.drop("ids"), wanted, "doc_id", "left_semi"))
-    corpus, target = _Extent.of(encoded), _Extent.of(members)
-    n_shards = max(1, math.ceil(corpus.tokens / tokens_per_shard))
+    members = materialize(skew_join(listed, wanted, "doc_id", "left_semi"))
+    corpus, target = _Extent.of(listed), _Extent.of(members)
+    n_buckets = max(1, math.ceil(corpus.tokens / tokens_per_shard))
+    # The rows are few but heavy, so adaptive execution must not merge these partitions.
+    tasks = min(n_buckets, shuffle_partitions(documents.sparkSession))
+
+    min_count = max(_MIN_COUNT, math.ceil(shape.min_share * (corpus.tokens - corpus.documents)))
+    verdicts = _judge_words(encoded, min_count, n_buckets, tasks)
+    # A model can also predict the unknown word and the end marker.
+    n_symbols = verdicts.agg(sum_or_zero("n_known")).first()[0] + 2
     schemas = {columns: arrow_schema(columns) for columns in (_COUNTS, _TOTALS, _LOSSES)}
 
     def count(shard: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(_Shard(shard, shape).counts(n_shards)), schemas[_COUNTS])
+        return pa.Table.from_pylist(list(_Shard(shard, shape).counts(n_buckets)), schemas[_COUNTS])
 
     def add_up(bucket: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(list(_add_up(bucket)), schemas[_TOTALS])
 
     def score(rows: pa.Table, replies: pa.Table) -> pa.Table:
         shard = _Shard(rows, shape)
-        losses = shard.losses(replies, n_shards, target, corpus, n_symbols)
-        return pa.table([*shard.documents.columns, *losses], schema=schemas[_LOSSES])
-
-    # The rows are few but heavy, so adaptive execution must not merge these partitions.
-    tasks = min(n_shards, shuffle_partitions(documents.sparkSession))
+        losses = shard.losses(replies, n_buckets, target, corpus, n_symbols)
+        return pa.table([*shard.documents, *losses], schema=schemas[_LOSSES])
 
     def shards() -> GroupedData:
-        # A second row without ids marks a target document. A join would shuffle all ids again.
-        rows = encoded.unionByName(members, allowMissingColumns=True)
-        shard = F.pmod(F.xxhash64("row_number"), F.lit(n_shards)).cast("int")
-        return rows.withColumn("shard", shard).repartition(tasks, "shard").groupBy("shard")
+        # Further rows name a shard's targets and unknown words. A join would shuffle all ids again.
+        rows = encoded.drop("counts")
+        for marks in (members.select("shard", "place"), verdicts.select("shard", "unknown")):
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        return rows.repartition(tasks, "shard").groupBy("shard")
 
     counts = shards().applyInArrow(count, _COUNTS).repartition(tasks, "bucket")
     replies = counts.groupBy("bucket").applyInArrow(add_up, _TOTALS).repartition(tasks, "shard")
@@ -129,45 +137,63 @@ def cross_entropy_difference(
 
 
 def _token_hashes(text: bytes) -> np.ndarray:
-    return word_hashes(text.lower().translate(_PUNCTUATION_TO_SPACE).split()).view(np.int64)
+    return np.append(word_hashes(text.lower().translate(_PUNCTUATION_TO_SPACE).split()), _END)
+
+
+def _encode(documents: DataFrame, tokens_per_shard: int) -> DataFrame:
+    """Store one row per shard. Its token ``ids`` are places in its own sorted list of ``words``."""
+    schema = arrow_schema(_SHARDS)
+
+    def encode(batches: Batches) -> Batches:
+        hashed = ((doc_id, _token_hashes(text)) for doc_id, text in tuples_of(batches))
+        for chunk in in_chunks(hashed, lambda row: len(row[1]), tokens_per_shard):
+            doc_ids, tokens = zip(*chunk)
+            ids, words = pd.factorize(np.concatenate(tokens), sort=True)
+            shard = {
+                "doc_ids": doc_ids,
+                "lengths": [len(own) for own in tokens],
+                "words": _pack_sorted(words),
+                "counts": _pack(np.bincount(ids)),
+                "ids": _pack(ids),
+            }
+            yield pa.RecordBatch.from_pylist([shard], schema)
 
+    texts = documents.select(F.col("doc_id").cast("bigint"), text_bytes())
+    encoded = map_batches(texts, encode, _SHARDS)
+    # Stored, so that the numbers stay the same when a later task is repeated.
+    return materialize(encoded.withColumn("shard", F.monotonically_increasing_id()))
 
-def _vocabulary(texts: DataFrame, min_share: float) -> np.ndarray:
-    """The hashes of the words in the vocabulary, commonest first."""
 
-    def count_words(batches: Batches) -> Batches:
-        for chunk in in_chunks((text for (text,) in tuples_of(batches)), len, _BYTES_PER_COUNT):
-            words = np.concatenate([_token_hashes(text) for text in chunk])
-            yield pa.record_batch(list(np.unique(words, return_counts=True)), ["word", "count"])
+def _judge_words(encoded: DataFrame, min_count: int, n_buckets: int, tasks: int) -> DataFrame:
+    """Store each shard's ``unknown`` words. ``n_known`` adds up to the size of the vocabulary."""
+    schemas = {columns: arrow_schema(columns) for columns in (_WORDS, _VERDICTS)}
 
-    partial = map_batches(texts, count_words, "word bigint, count bigint")
-    counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
-    n_words = counts.agg(F.sum("count")).first()[0] or 0
-    common = counts.where(F.col("count") >= max(2, math.ceil(min_share * n_words))).toArrow()
-    release(counts)
-    return common.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy()
+    def send(batches: Batches) -> Batches:
+        for shard, words, counts in tuples_of(batches):
+            words, counts = _unpack_sorted(words), _unpack(counts)
+            requests = [
+                (bucket, shard, _pack_sorted(words[owned]), _pack(counts[owned]))
+                for bucket, owned in _buckets(words, n_buckets)
+            ]
+            yield pa.record_batch(list(map(list, zip(*requests))), schema=schemas[_WORDS])
 
+    def judge(bucket: pa.Table) -> pa.Table:
+        sent = [_unpack_sorted(words) for words in bucket["words"].to_pylist()]
+        counts = np.concatenate([_unpack(part) for part in bucket["counts"].to_pylist()])
+        codes, words = pd.factorize(np.concatenate(sent))
+        is_word, is_rare = words != _END, np.bincount(codes, counts) < min_count
+        flags = np.split((is_word & is_rare)[codes], np.cumsum([len(own) for own in sent]))
+        unknown = [_pack_sorted(own[flagged]) for own, flagged in zip(sent, flags)]
+        n_known = [np.count_nonzero(is_word & ~is_rare)] + [0] * (len(sent) - 1)
+        return pa.table([bucket["shard"], unknown, n_known], schema=schemas[_VERDICTS])
 
-def _encode(documents: DataFrame, min_share: float) -> tuple[DataFrame, int]:
-    """Store the documents as token ids, and tell how many tokens a model can predict."""
-    vocabulary = _vocabulary(documents.select(text_bytes()), min_share)
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    requests = map_batches(encoded.select("shard", "words", "counts"), send, _WORDS)
+    buckets = requests.repartition(tasks, "bucket").groupBy("bucket")
+    return materialize(buckets.applyInArrow(judge, _VERDICTS))
 
-    def encode(rows: Iterator[tuple]) -> Iterator[tuple]:
-        words = pd.Index(shared.value)
-        for chunk in in_chunks(rows, lambda row: len(row[1]), 2**20):
-            hashes = [_token_hashes(text) for _, text in chunk]
-            # A word outside the vocabulary is found at -1, which makes it the unknown word.
-            ids = words.get_indexer(np.concatenate(hashes)) + _FIRST_WORD
-            bounds = np.cumsum([len(one) for one in hashes])
-            for (doc_id, _), own in zip(chunk, np.split(ids, bounds)):
-                yield doc_id, len(own) + 1, _pack(np.append(own, _END))
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), text_bytes())
-    encoded = map_tuples(texts, encode, "doc_id bigint, n_tokens bigint, ids binary")
-    # Stored numbers are stable, and spread even equal rows evenly over the shards.
-    numbered = encoded.withColumn("row_number", F.monotonically_increasing_id())
-    return materialize(numbered), len(vocabulary) + 2
+def _buckets(hashes: np.ndarray, n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    return groups(scramble(hashes) % np.uint64(n_buckets))
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -182,10 +208,18 @@ def _unpack(packed: bytes) -> np.ndarray:
     return planes.T.copy().view(f"<u{packed[0]}").ravel().astype(np.int64)
 
 
+def _pack_sorted(hashes: np.ndarray) -> bytes:
+    return _pack(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def _unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed).view(np.uint64))
+
+
 def _add_up(bucket: pa.Table) -> Iterator[dict]:
     """Answer each shard with the corpus-wide counts of the n-grams that it sent, in its order."""
     requests = bucket.to_pylist()
-    sent = [np.cumsum(_unpack(request["ngrams"])) for request in requests]
+    sent = [_unpack_sorted(request["ngrams"]) for request in requests]
     codes = pd.factorize(np.concatenate(sent))[0]
     bounds = np.cumsum([len(ngrams) for ngrams in sent])
     for name in ("in_target", "in_corpus"):
@@ -201,20 +235,23 @@ class _Shard:
 
     def __init__(self, rows: pa.Table, shape: ModelShape):
         self._number, self._prior = rows["shard"][0].as_py(), shape.prior
-        marked = rows["row_number"].filter(rows["ids"].is_null()).to_numpy()
-        rows = rows.filter(rows["ids"].is_valid())
-        self.documents = rows.select(["doc_id", "n_tokens"])
-        self._lengths = rows["n_tokens"].to_numpy()
+        stored = rows.filter(rows["ids"].is_valid())
+        self.documents = [stored[name][0].values for name in ("doc_ids", "lengths")]
+        self._lengths = self.documents[1].to_numpy()
         self._starts = np.cumsum(self._lengths) - self._lengths
-        is_target = np.isin(rows["row_number"].to_numpy(), marked).astype(np.int8)
+        is_target = np.zeros(len(self._lengths), np.int8)
+        is_target[rows["place"].drop_null().to_numpy()] = 1
         self._is_target = np.repeat(is_target, self._lengths)
 
-        ngrams = np.concatenate([_unpack(ids) for ids in rows["ids"].to_pylist()])
+        words = _unpack_sorted(stored["words"][0].as_py())
+        unknown = [_unpack_sorted(part) for part in rows["unknown"].drop_null().to_pylist()]
+        words[np.searchsorted(words, np.concatenate(unknown))] = _UNKNOWN
+        ngrams = words[_unpack(stored["ids"][0].as_py())]
         earlier, distinct, self._codes = ngrams, [], []
         for back in range(shape.order):
             if back:
                 earlier = self._of_previous_token(earlier, _START)
-                ngrams = ngrams | (earlier << (back * _ID_BITS))
+                ngrams = scramble(ngrams) ^ earlier
             found, codes = np.unique(ngrams, return_inverse=True)
             self._codes.append((codes + sum(map(len, distinct))).astype(np.int32))
             distinct.append(found)
@@ -226,11 +263,11 @@ class _Shard:
         in_corpus = sum(np.bincount(codes, minlength=size) for codes in self._codes)
         targeted = self._is_target.astype(bool)
         in_target = sum(np.bincount(codes[targeted], minlength=size) for codes in self._codes)
-        for bucket, owned in self._buckets(n_buckets):
+        for bucket, owned in _buckets(self._ngrams, n_buckets):
             yield {
                 "bucket": bucket,
                 "shard": self._number,
-                "ngrams": _pack(np.diff(self._ngrams[owned], prepend=0)),
+                "ngrams": _pack_sorted(self._ngrams[owned]),
                 "in_target": _pack(in_target[owned]),
                 "in_corpus": _pack(in_corpus[owned]),
             }
@@ -239,7 +276,7 @@ class _Shard:
         self, replies: pa.Table, n_buckets: int, target: _Extent, corpus: _Extent, n_symbols: int
     ) -> list[np.ndarray]:
         """Each document's mean loss under the target model and under the background model."""
-        asked = np.concatenate([owned for _, owned in self._buckets(n_buckets)])
+        asked = np.concatenate([owned for _, owned in _buckets(self._ngrams, n_buckets)])
         replies = replies.sort_by("bucket")
         own_counts = [self._counts_in_own_document(codes) for codes in self._codes]
         own_length = np.repeat(self._lengths, self._lengths)
@@ -260,9 +297,6 @@ class _Shard:
         everyone = np.ones_like(self._is_target)
         return [loss("in_target", target, self._is_target), loss("in_corpus", corpus, everyone)]
 
-    def _buckets(self, n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-        return groups(scramble(self._ngrams.view(np.uint64)) % np.uint64(n_buckets))
-
     def _of_previous_token(self, values: np.ndarray, at_start: int | np.ndarray) -> np.ndarray:
         shifted = np.roll(values, 1)
         shifted[self._starts] = at_start

@@ -63,6 +63,29 @@ def test_losses_equal_those_of_models_without_the_document(spark, corpus, order)
     assert found[:, 4] == pytest.approx(found[:, 2] - found[:, 3])
 
 
+def test_a_word_seen_twice_stays_known_among_millions(spark, corpus):
+    # Made-up filler, which leaves each other word less than one in two million.
+    filler = ["x " * 100_000] * 42
+    texts = ["apple", "pear", *filler, "apple", "pear", "plum"]
+    documents = corpus([Document(n, text) for n, text in enumerate(texts)])
+    scored = cross_entropy_difference(documents, spark.range(1).toDF("doc_id"), ModelShape(1))
+    *_, apple, pear, plum = (row.target_loss for row in sorted(scored.collect()))
+    # The target has two tokens. The five symbols are x, apple, pear, the unknown word and the end.
+    seen, unseen = -math.log2(2 / 7), -math.log2(1 / 7)
+    assert [apple, pear, plum] == pytest.approx([seen, (seen + unseen) / 2, (seen + unseen) / 2])
+
+
+@pytest.mark.parametrize("order", [2, 4])
+def test_rare_words_are_counted_across_shards(spark, corpus, order):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(300)}" for _ in range(20)) for _ in range(24)]
+    documents = [Document(n, f"{text} {chain(n, 1, 8)}") for n, text in enumerate(texts)]
+    shape, target = ModelShape(order, prior=5), spark.range(10).toDF("doc_id")
+    scored = cross_entropy_difference(corpus(documents), target, shape, tokens_per_shard=80)
+    found = np.array(sorted(scored.collect()))
+    assert found[:, 1:4] == pytest.approx(np.array(list(losses(documents, range(10), shape))))
+
+
 def test_word_order_alone_separates_documents_outside_the_target(spark, corpus):
     documents = corpus([Document(n, chain(n, 1 + n % 2, 150)) for n in range(300)])
     scored = cross_entropy_difference(documents, spark.range(0, 100, 2).toDF("doc_id"))
