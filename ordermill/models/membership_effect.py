@@ -24,7 +24,7 @@ def membership_effect_model(
     """Estimate the extra spend per member in the ``days`` after joining.
 
     Comparing members with their own past misleads, because people join while they are active.
-    So each member's join day is matched with days of non-members that are alike in month, in
+    So each member's join day is matched with all days of non-members that are alike in month, in
     having a visit or not, and in recent visits, recent spend and length of history. The ``effect``
     is how much more the members' spend rose from the ``days`` before to the ``days`` after.
 
@@ -65,16 +65,22 @@ def membership_effect_model(
 
 def _estimates(compared: DataFrame) -> DataFrame:
     joined, before, after = F.col("joined"), F.col("before"), F.col("after")
+    n_days = F.col("n_days")
+    matching_days = F.sum(F.when(~joined, n_days))
+
+    def usual(amount: Column) -> Column:
+        return F.sum(F.when(~joined, n_days * amount)) / matching_days
+
     strata = (
         compared.groupBy(*_STRATUM)
         .agg(
-            F.try_divide(F.count_if(joined), F.count_if(~joined)).alias("match_weight"),
-            F.avg(F.when(~joined, before)).alias("usual_before"),
-            F.avg(F.when(~joined, after - before)).alias("usual_rise"),
+            (F.count_if(joined) / matching_days).alias("match_weight"),
+            usual(before).alias("usual_before"),
+            usual(after - before).alias("usual_rise"),
         )
         .where(F.col("match_weight") > 0)
     )
-    weight = F.when(joined, 1.0).otherwise(-F.col("match_weight"))
+    weight = F.when(joined, 1.0).otherwise(-F.col("match_weight") * n_days)
     per_customer = (
         skew_join(compared, strata, _STRATUM)
         .withColumn("cohort", F.explode(F.array("month", F.lit("all"))))
@@ -107,7 +113,10 @@ def _estimates(compared: DataFrame) -> DataFrame:
 def _comparable_days(
     visits: DataFrame, members: DataFrame, days: int, first: date | None, last: date | None
 ) -> DataFrame:
-    """Each join day, and the days of customers who stay out for ``days`` more, with strata."""
+    """Each join day, and the days of customers who stay out for ``days`` more, with strata.
+
+    A row stands for the ``n_days`` from its ``order_date`` on, which agree in all other columns.
+    """
     day, spend = F.unix_date("order_date"), F.col("spend").cast("double")
     customer = Window.partitionBy("customer_id")
     timeline = customer.orderBy(day)
@@ -115,9 +124,10 @@ def _comparable_days(
     until_joining = F.datediff("join_date", "order_date")
     stays_out = F.col("enrolled").isNull() | (until_joining > days)
     return (
-        _calendar(visits, members, first, last)
+        _calendar(visits, members, days, first, last)
         .withColumns(
             {
+                "n_days": F.coalesce(F.lead(day).over(timeline) - day, F.lit(1)),
                 "before": F.coalesce(F.sum(spend).over(earlier), F.lit(0.0)),
                 "after": F.coalesce(F.sum(spend).over(later), F.lit(0.0)),
                 # A non-member is only known by some purchase, so none matches one who never buys.
@@ -127,7 +137,7 @@ def _comparable_days(
             }
         )
         .join(members.withColumn("enrolled", F.lit(True)), "customer_id", "left")
-        .where((until_joining == 0) | stays_out)
+        .where((until_joining == 0) | (stays_out & F.col("ever_buys")))
         .withColumns(
             {
                 "joined": ~stays_out,
@@ -136,22 +146,32 @@ def _comparable_days(
                 "spend_band": _band(F.col("before"), per_doubling=2),
             }
         )
-        .select("customer_id", "order_date", "joined", "before", "after", *_STRATUM)
+        .select("customer_id", "order_date", "n_days", "joined", "before", "after", *_STRATUM)
     )
 
 
 def _calendar(
-    visits: DataFrame, members: DataFrame, first: date | None, last: date | None
+    visits: DataFrame, members: DataFrame, days: int, first: date | None, last: date | None
 ) -> DataFrame:
-    """Each customer's visits, join day and one day of every week; ``spend`` is null off visits.
+    """The first day of each of a customer's runs of like days; ``spend`` is null off visits.
 
-    The windows of neighbouring days are nearly the same, so one day stands for its week.
+    A run begins when a visit enters or leaves a window, when joining comes within ``days`` or
+    takes place, with each month, and at both ends of the period that has whole windows.
     """
-    weekday = F.pmod(F.hash("customer_id"), F.lit(7))
-    offsets = F.sequence(F.lit(0), F.lit(max(0, (last - first).days) if first else 0), F.lit(7))
-    weekly = visits.select("customer_id").distinct().withColumn("offset", F.explode(offsets))
-    day = F.date_add(F.lit(first).cast("date"), F.col("offset") + weekday)
-    other_days = members.select("customer_id", "join_date").union(weekly.select("customer_id", day))
+
+    def around(rows: DataFrame, day: str, *offsets: int) -> DataFrame:
+        shifted = F.array(*(F.date_add(day, offset) for offset in offsets))
+        return rows.select("customer_id", F.explode(shifted))
+
+    start, end = (F.lit(day).cast("date") for day in (first, last))
+    months = F.sequence(F.trunc(start, "month"), F.greatest(start, end), F.expr("INTERVAL 1 MONTH"))
+    shared = F.concat(months, F.array(F.date_add(start, days), F.date_sub(end, days - 1)))
+    buyers = visits.select("customer_id").distinct()
+    other_days = (
+        around(visits, "order_date", -days, 1, days + 1)
+        .union(around(members, "join_date", -days, 0))
+        .union(buyers.select("customer_id", F.explode(shared)))
+    )
     return (
         visits.select("customer_id", "order_date", "spend")
         .union(other_days.dropna().withColumn("spend", F.lit(None)))

@@ -327,3 +327,60 @@ def test_members_who_join_without_a_visit_count_too(table, extra_visit_chance):
     assert overall.n_short_window == len(members) - 1 - with_window
     assert overall.n_members + overall.n_unmatched == with_window
     assert 1 <= overall.n_unmatched < 0.02 * with_window
+
+
+def effect_day_by_day(spend, joins, calendar, days):
+    """The overall membership estimate, from one entry for each customer and day."""
+    strata = defaultdict(lambda: ([], []))
+    for customer, visits in spend.items():
+        for day in calendar[days:-days]:
+            until_joining = (joins.get(customer, date.max) - day).days
+            if until_joining == 0 or until_joining > days:
+                before = [paid for at, paid in visits.items() if 0 < (day - at).days <= days]
+                after = [paid for at, paid in visits.items() if 0 < (at - day).days <= days]
+                amounts = np.array([len(before), sum(before), sum(at <= day for at in visits)])
+                bands = np.floor([2, 2, 1] * np.log2(1 + amounts))
+                entry = customer, sum(before), sum(after) - sum(before)
+                strata[(day.month, day in visits, *bands)][until_joining == 0].append(entry)
+
+    excess, gaps, matches = defaultdict(float), {}, set()
+    for others, joiners in filter(all, strata.values()):
+        usual_before, usual_rise = np.mean([entry[1:] for entry in others], axis=0)
+        for customer, before, rise in joiners:
+            gaps[customer] = before - usual_before
+            excess[customer] += rise - usual_rise
+        for customer, _, rise in others:
+            matches.add(customer)
+            excess[customer] -= (rise - usual_rise) * len(joiners) / len(others)
+    effect = sum(excess.values()) / len(gaps)
+    spread = sum((own - effect * (customer in gaps)) ** 2 for customer, own in excess.items())
+    return {
+        "n_members": len(gaps),
+        "n_unmatched": sum(day in calendar[days:-days] for day in joins.values()) - len(gaps),
+        "n_non_members": len(matches),
+        "prior_gap": np.mean(list(gaps.values())),
+        "effect": effect,
+        "standard_error": spread**0.5 / len(gaps),
+    }
+
+
+def test_members_are_compared_with_every_day_of_the_others(table):
+    rng = random.Random(6)
+    calendar = [date(2024, 1, 10) + timedelta(days=n) for n in range(110)]
+    spend = {
+        str(customer): {day: rng.choice([10, 25]) for day in rng.sample(calendar, 1 + customer % 9)}
+        for customer in range(120)
+    }
+    spend["regular"] = dict.fromkeys(calendar, 10)
+    joins = {customer: rng.choice(calendar) for customer in list(spend)[1::2]}
+    joins["idle"] = calendar[50]
+    purchases = [(customer, *visit) for customer in spend for visit in spend[customer].items()]
+    estimates = membership_effect_model(
+        table("purchases", purchases),
+        table("menu", [(10, "soup", Decimal(10)), (25, "curry", Decimal(25))]),
+        table("members", list(joins.items())),
+        days=10,
+    )
+    overall = estimates.where("cohort = 'all'").first()
+    expected = effect_day_by_day(spend, joins, calendar, 10)
+    assert {name: overall[name] for name in expected} == pytest.approx(expected)
