@@ -23,20 +23,18 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def improve_by_exchanges(
-    lengths: np.ndarray, bins: np.ndarray, capacity: int, max_sweeps: int = 8
-) -> np.ndarray:
+def improve_by_exchanges(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
     """Exchange items between underfull bins while that raises the sum of their squared fills.
 
     That sum rewards making a full bin fuller at the cost of an emptier one, so the free room
     gathers in a few bins until they are empty. An exchange gives one or two items of a bin for one
     item of another, or for nothing. A sweep lets every underfull bin, emptiest first, make its
-    best exchanges. Returns the items' new bins, of which there are never more than before.
+    best exchanges. Sweeps go on until one changes nothing, which must happen as the sum is bounded.
+    Returns the items' new bins, of which there are never more than before.
     """
     search = _Search(lengths, bins, capacity)
-    for _ in range(max_sweeps):
-        if not search.sweep():
-            break
+    while search.sweep():
+        pass
     return search.bins
 
 

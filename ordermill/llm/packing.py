@@ -2,11 +2,14 @@
 
 Pieces are dealt at random into pools of bounded size, so each pool has the mix of lengths of the
 whole corpus. A task packs a pool by best fit and improves it by exchanges. The sequences that stay
-roomy are pooled once more and searched again. Only lengths are shuffled for this, never tokens.
+underfull are dealt into new pools and searched again, until their number stops falling. Only
+lengths are shuffled for this, never tokens.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +23,7 @@ from ordermill.llm.texts import text_bytes
 from ordermill.llm.tokens import Encoding, ids_crc32
 from ordermill.sources.storage import materialize
 
-# A sequence with at least this share of its room unused takes part in the second search.
-_ROOMY = 1 / 64
-_PLACEMENTS = "piece_id bigint, length bigint, sequence_id bigint, offset bigint"
+_PLACEMENTS = "piece_id bigint, length bigint, sequence_id bigint, offset bigint, fill bigint"
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary"
 
 
@@ -61,14 +62,20 @@ def place_pieces(pieces: DataFrame, capacity: int, pieces_per_pool: int = 8192)
     pieces = pieces.select("piece_id", F.col("length").cast("bigint"))
     alone = pieces.select("*", F.col("piece_id").alias("sequence_id"))
     full = F.col("length") == capacity
-    first = materialize(_search_pools(alone.where(~full), capacity, pieces_per_pool, afresh=True))
-
-    fills = first.groupBy("sequence_id").agg(F.sum("length").alias("fill"))
-    roomy = materialize(fills.where(F.col("fill") <= (1 - _ROOMY) * capacity).drop("fill"))
-    reopened, closed = (first.join(roomy, "sequence_id", how) for how in ("semi", "anti"))
-    second = _search_pools(reopened, capacity, pieces_per_pool, afresh=False)
-    whole = alone.where(full).withColumn("offset", F.lit(0).cast("bigint"))
-    return whole.unionByName(closed).unionByName(second)
+    closed = [alone.where(full).withColumn("offset", F.lit(0).cast("bigint"))]
+    remaining, underfull = alone.where(~full), F.col("fill") < capacity
+    n_pieces, n_before = remaining.count(), math.inf
+    for deal in count():
+        n_pools = max(1, math.ceil(n_pieces / pieces_per_pool))
+        placed = materialize(_search_pools(remaining, capacity, n_pools, deal))
+        closed.append(placed.where(~underfull).drop("fill"))
+        remaining = placed.where(underfull).drop("fill")
+        sizes = remaining.agg(F.count("*"), F.count_if(F.col("offset") == 0))
+        n_pieces, n_underfull = sizes.first()
+        # In a single pool, every sequence has already met all the others.
+        if n_pools == 1 or n_underfull >= n_before:
+            return reduce(DataFrame.unionByName, [*closed, remaining])
+        n_before = n_underfull
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -83,17 +90,17 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.piece").alias("pieces"))
 
 
-def _search_pools(
-    pieces: DataFrame, capacity: int, pieces_per_pool: int, afresh: bool
-) -> DataFrame:
-    """Deal whole sequences into pools, and improve each, from a new best fit if ``afresh``."""
-    n_pools = max(1, math.ceil(pieces.count() / pieces_per_pool))
+def _search_pools(pieces: DataFrame, capacity: int, n_pools: int, deal: int) -> DataFrame:
+    """Deal whole sequences into pools, anew for each ``deal``, and improve each pool.
+
+    Deal 0 starts from a best fit. ``fill`` is the number of tokens in the piece's sequence.
+    """
     schema = arrow_schema(_PLACEMENTS)
 
     def search(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by("piece_id")
         ids, lengths = pool["piece_id"].to_numpy(), pool["length"].to_numpy()
-        if afresh:
+        if deal == 0:
             bins = best_fit_decreasing(lengths, capacity)
         else:
             bins = np.unique(pool["sequence_id"].to_numpy(), return_inverse=True)[1]
@@ -103,10 +110,12 @@ def _search_pools(
         ids, lengths, starts = ids[order], lengths[order], run_starts(bins[order])
         leader = np.repeat(starts, np.diff(starts, append=len(ids)))
         before = np.cumsum(lengths) - lengths
-        return pa.table([ids, lengths, ids[leader], before - before[leader]], schema=schema)
+        fills = np.bincount(leader, lengths).astype(np.int64)[leader]
+        return pa.table([ids, lengths, ids[leader], before - before[leader], fills], schema=schema)
 
     ship_library(pieces.sparkSession)
-    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("sequence_id"), F.lit(n_pools)))
+    lot = F.xxhash64("sequence_id", F.lit(deal))
+    pooled = pieces.withColumn("pool", F.pmod(lot, F.lit(n_pools)))
     # A pool is a few bytes but much work, so adaptive execution must not merge these partitions.
     tasks = min(n_pools, shuffle_partitions(pieces.sparkSession))
     return pooled.repartition(tasks, "pool").groupBy("pool").applyInArrow(search, _PLACEMENTS)

@@ -43,6 +43,24 @@ def test_the_search_empties_bins_that_best_fit_needs():
     assert len(fills(lengths, improve_by_exchanges(lengths, start, 10))) == 60
 
 
+def test_the_search_ends_only_when_no_exchange_is_left():
+    lengths = np.random.default_rng(5).lognormal(7, 0.4, 2000).astype(int).clip(1, 4096)
+    bins = improve_by_exchanges(lengths, best_fit_decreasing(lengths, 4096), 4096)
+    assert np.array_equal(improve_by_exchanges(lengths, bins, 4096), bins)
+
+
+def test_nearly_full_sequences_find_partners_in_other_pools(spark):
+    # Any two pieces fill a sequence to within a hundredth, unless they overfill it.
+    lengths = np.random.default_rng(2).integers(2030, 2060, 600)
+    pieces = spark.createDataFrame(list(enumerate(lengths.tolist())), "piece_id long, length int")
+    placed = place_pieces(pieces, 4096, pieces_per_pool=30).toPandas()
+    assert sorted(placed.piece_id) == list(range(600))
+    pooled = fills(placed.length, placed.sequence_id)
+    bins = improve_by_exchanges(lengths, best_fit_decreasing(lengths, 4096), 4096)
+    assert pooled.max() == 4096
+    assert sum(pooled == 4096) >= 0.95 * sum(fills(lengths, bins) == 4096)
+
+
 def test_small_pools_waste_little_once_their_remainders_meet(spark):
     lengths = np.random.default_rng(1).lognormal(4, 1, 3000).astype(int).clip(1, 512)
     pieces = spark.createDataFrame(list(enumerate(lengths.tolist())), "piece_id long, length int")
