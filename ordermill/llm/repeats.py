@@ -105,6 +105,11 @@ def candidate_segments(rows: DataFrame, windowing: Windowing, copies_per_shard:
 
 def routed_segments(rows: DataFrame, candidates: DataFrame, windowing: Windowing) -> DataFrame:
     """Cut the candidates out of the texts, and sort them into tasks for ``shards_of``."""
+    return by_route(cut_segments(rows, candidates, windowing))
+
+
+def cut_segments(rows: DataFrame, candidates: DataFrame, windowing: Windowing) -> DataFrame:
+    """Cut the candidates out of the texts, as rows with the fields of a ``Segment``."""
 
     def cut(texts: Iterator[tuple]) -> Iterator[tuple]:
         seen = Counter()
@@ -118,8 +123,12 @@ def routed_segments(rows: DataFrame, candidates: DataFrame, windowing: Windowing
                     yield *key, *segment, content
 
     columns = f"{STRETCH_COLUMNS}, spread boolean, route bigint, content binary"
-    segments = map_tuples(skew_join(_texts(rows), candidates, ROW_KEY), cut, columns)
-    tasks = shuffle_partitions(rows.sparkSession)
+    return map_tuples(skew_join(_texts(rows), candidates, ROW_KEY), cut, columns)
+
+
+def by_route(segments: DataFrame) -> DataFrame:
+    """Sort segments into tasks for ``shards_of``."""
+    tasks = shuffle_partitions(segments.sparkSession)
     return segments.repartition(tasks, "route").sortWithinPartitions("spread", "route")
 
 

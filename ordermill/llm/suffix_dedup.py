@@ -3,20 +3,25 @@
 Shards are chosen by content, through minimizers, so that the copies of a string meet in one shard
 and not every pair of shards must be compared. Each shard sorts its suffixes and reads its repeats
 off their common prefixes. A passage with too many copies for one shard is spread over several.
-These pass on their distinct windows in suffix order, and the runs are merged by binary search.
-Hashes only decide where bytes go; whether they are equal is always decided on the bytes.
+These compare short hashes of their distinct windows, and pass on only the windows that another
+shard may have too, in sorted runs that are merged by binary search. Hashes only decide where bytes
+go; whether they are equal is always decided on the bytes.
+
+The larger a corpus, the greater the share of it that has a common anchor. So these shuffles run in
+waves of limited size, and each frees its files before the next begins.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordermill.llm import repeats
-from ordermill.llm.arrays import groups, ranges, scramble
+from ordermill.llm.arrays import groups, ranges, run_starts, scramble
 from ordermill.llm.repeats import STRETCH_COLUMNS, Segment
 from ordermill.llm.suffix_array import common_prefixes, eight_byte_words, merge_runs, suffix_array
 from ordermill.llm.tasks import (
@@ -28,12 +33,20 @@ from ordermill.llm.tasks import (
     tuples_of,
 )
 from ordermill.llm.texts import keyed, text_bytes, word_hashes
-from ordermill.sources.storage import materialize
+from ordermill.sources.storage import materialize, release
 
 _WINDOWS_PER_MERGE = 2**18
+_HASHES_PER_GROUP = 2**20
+_MIN_WAVE_BYTES = 2**26
 # The low bits of a hash hold its place among the bytes that are anchored at once.
 _PLACE_BITS = np.uint64(17)
 
+# A shard's distinct windows of spread anchors, left overlapping in the ``text`` of their segments.
+# ``marks`` has a byte for each of the text, which is 0 unless such a window starts there.
+_LISTING_COLUMNS = "shard bigint, n_listed bigint, text binary, marks binary, owners binary"
+_ALONE, _REPEATED = 1, 2
+_HASH_TYPE = np.dtype([("hash", "<u4"), ("start", "<i4"), ("alone", "?")])
+
 
 def remove_repeated_bytes(
     documents: DataFrame,
@@ -41,6 +54,7 @@ def remove_repeated_bytes(
     *,
     shard_bytes: int = 2**17,
     copies_per_shard: int = 256,
+    wave_bytes: int | None = None,
 ) -> DataFrame:
     """Remove each byte under a string of ``min_bytes`` that also starts somewhere else.
 
@@ -48,18 +62,24 @@ def remove_repeated_bytes(
     ``start`` and ``end``, and the bytes that are ``kept``. These are binary, because a span can
     end inside a character. All copies go, also within one document and between repeated rows, and
     no match crosses documents. A null text keeps no bytes, and a short one keeps all.
+
+    A wave shuffles about ``wave_bytes`` of segments or windows, by default half the corpus.
     """
     rows, windowing = keyed(documents), _ByteWindows(min_bytes)
+    wave_bytes = wave_bytes or max(_total(documents, F.octet_length("text")) // 2, _MIN_WAVE_BYTES)
     candidates = repeats.candidate_segments(rows, windowing, copies_per_shard)
-    spread = candidates.select(F.inline("segments")).where("spread")
-    most_windows = spread.agg(F.sum("n_windows")).first()[0] or 0
-    n_merges = max(1, math.ceil(most_windows / _WINDOWS_PER_MERGE))
-
-    segments = repeats.routed_segments(rows, candidates, windowing)
-    indexed = _index_shards(segments, min_bytes, shard_bytes, n_merges)
-    indexed = materialize(indexed, instead_of=[candidates])
-    within = indexed.where(F.isnull("merge")).drop("merge", "run")
-    across = _merge_shards(indexed.select("merge", "run").dropna(), min_bytes)
+    # Stored, so that the shuffled texts are freed before the segments are shuffled.
+    segments = repeats.cut_segments(rows, candidates, windowing)
+    segments = materialize(segments, instead_of=[candidates])
+
+    indexed = reduce(DataFrame.union, _index_shards(segments, min_bytes, shard_bytes, wave_bytes))
+    release(segments)
+    listings = indexed.where(F.isnotnull("shard"))
+    contested = list(_contested_windows(listings, min_bytes, wave_bytes))
+    across = _merge_shards(listings, reduce(DataFrame.union, contested), min_bytes, wave_bytes)
+    within = indexed.where(F.isnull("shard")).select(arrow_schema(STRETCH_COLUMNS).names)
+    repeated = reduce(DataFrame.union, across, within)
+    release(*contested)
 
     def remove(text: bytes, stretches: list | None) -> tuple:
         spans = repeats.covered_spans(stretches, min_bytes)
@@ -68,7 +88,7 @@ def remove_repeated_bytes(
     returns = "n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
     result = text_function(documents.sparkSession, remove, returns)
     return (
-        repeats.with_stretches(rows, within.unionByName(across))
+        repeats.with_stretches(rows, repeated)
         .select("document.doc_id", result(text_bytes("document.text"), "stretches").alias("result"))
         .select("doc_id", "result.*")
     )
@@ -106,63 +126,168 @@ def _run_type(width: int) -> np.dtype:
     return np.dtype([("window", f"S{width}"), ("repeated", "?"), *place])
 
 
-def _index_shards(segments: DataFrame, width: int, shard_bytes: int, n_merges: int) -> DataFrame:
-    """Rows of two kinds: a stretch repeated in its shard, or a sorted ``run`` for one ``merge``."""
-    columns = f"{STRETCH_COLUMNS}, merge int, run binary"
+def _total(rows: DataFrame, amount: Column) -> int:
+    return rows.agg(F.sum(amount)).first()[0] or 0
+
+
+def _waves(n_bytes: int, wave_bytes: int, n_groups: int = 1) -> list[range]:
+    """Number at least ``n_groups`` equal shares of ``n_bytes``, and divide them among waves."""
+    n_waves = max(1, math.ceil(n_bytes / wave_bytes))
+    n_groups = n_waves * max(1, math.ceil(n_groups / n_waves))
+    return [range(wave, n_groups, n_waves) for wave in range(n_waves)]
+
+
+def _windows(text: bytes, width: int) -> np.ndarray:
+    return np.ndarray(len(text) - width + 1, f"S{width}", text, strides=1)
+
+
+def _index_shards(
+    segments: DataFrame, width: int, shard_bytes: int, wave_bytes: int
+) -> Iterator[DataFrame]:
+    """Store, wave by wave, rows of two kinds: a stretch repeated in its shard, or a listing."""
+    columns = f"{STRETCH_COLUMNS}, {_LISTING_COLUMNS}"
     schema = arrow_schema(columns)
 
     def index(batches: Batches) -> Batches:
         for shard in repeats.shards_of(tuples_of(batches), shard_bytes):
-            repeated, run = _index_shard(shard, width)
+            repeated, listing = _index_shard(shard, width)
             stretches = repeats.stretches_of(shard, repeated)
-            yield pa.record_batch(stretches + [[None] * len(stretches[0])] * 2, schema=schema)
-            if len(run):
-                parts = dict(groups(word_hashes(run["window"].tolist()) % np.uint64(n_merges)))
-                runs = [list(parts), [run[part].tobytes() for part in parts.values()]]
-                yield pa.record_batch([[None] * len(parts)] * 4 + runs, schema=schema)
+            yield pa.record_batch(stretches + [pa.nulls(len(stretches[0]))] * 5, schema=schema)
+            if listing:
+                yield pa.record_batch([[None]] * 4 + [[value] for value in listing], schema=schema)
+
+    for wave in _waves(_total(segments, F.col("n_windows") + width - 1), wave_bytes):
+        routes = segments.where(F.pmod("route", F.lit(wave.step)) == wave.start)
+        yield materialize(map_batches(repeats.by_route(routes), index, columns))
 
-    return map_batches(segments, index, columns)
 
+def _index_shard(shard: Sequence[Segment], width: int) -> tuple[np.ndarray, tuple | None]:
+    """Flag the shard's repeated windows, and list the distinct ones of spread anchors, if any.
 
-def _index_shard(shard: Sequence[Segment], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Flag the shard's repeated windows, and list in order the distinct ones of spread anchors."""
-    data = b"".join(segment.content for segment in shard)
-    row_id, row_digest, first, n_windows, spread = np.array([segment[:5] for segment in shard]).T
+    Segments of equal bytes enter the suffix array once.
+    """
+    seen: dict[bytes, int] = {}
+    earliest = [seen.setdefault(segment.content, n) for n, segment in enumerate(shard)]
+    distinct, twin, copies = np.unique(earliest, return_inverse=True, return_counts=True)
+    data = b"".join(seen)
+    fields = np.array([shard[n][:6] for n in distinct.tolist()])
+    row_id, row_digest, first, n_windows, spread, route = fields.T
     sizes = n_windows + width - 1
     offsets = np.cumsum(sizes) - sizes
-    starts = ranges(offsets, n_windows)
     segment_at = np.full(len(data), -1, np.int32)
-    segment_at[starts] = np.repeat(np.arange(len(shard)), n_windows)
+    segment_at[ranges(offsets, n_windows)] = np.repeat(np.arange(len(distinct)), n_windows)
 
     suffixes = suffix_array(data, depth=width)
     suffixes = suffixes[segment_at[suffixes] >= 0]
+    owner = segment_at[suffixes]
     like_previous = common_prefixes(data, suffixes, width) == width
     repeated = np.zeros(len(data), bool)
-    repeated[suffixes] = like_previous | np.roll(like_previous, -1)
+    repeated[suffixes] = like_previous | np.roll(like_previous, -1) | (copies[owner] > 1)
+    flags = repeated[ranges(offsets[twin], n_windows[twin])]
+
+    listed = suffixes[~like_previous & (spread[owner] == 1)]
+    if not len(listed):
+        return flags, None
+    marks = np.zeros(len(data), np.uint8)
+    marks[listed] = np.where(repeated[listed], _REPEATED, _ALONE)
+    kept = np.unique(segment_at[listed])
+    kept_bytes = ranges(offsets[kept], sizes[kept])
+    owners = [row_id[kept], row_digest[kept], first[kept], np.cumsum(sizes[kept]) - sizes[kept]]
+    parts = np.frombuffer(data, np.uint8)[kept_bytes], marks[kept_bytes], np.array(owners)
+    # A route lies in one shard only, and so can name it.
+    return flags, (int(route[kept[0]]), len(listed), *(part.tobytes() for part in parts))
+
+
+def _in_groups(
+    shards: DataFrame, records_of: Callable[..., tuple[np.ndarray, np.ndarray]], wave: range
+) -> GroupedData:
+    """Bring together the packed ``records`` of all shards whose hashes fall in one ``group``.
+
+    ``records_of`` takes the columns after ``shard``, and returns records and their hashes.
+    """
+    columns = "group int, shard bigint, records binary"
+    schema = arrow_schema(columns)
 
-    listed = suffixes[~like_previous & (spread[segment_at[suffixes]] == 1)]
-    owner = segment_at[listed]
-    run = np.empty(len(listed), _run_type(width))
-    run["window"] = np.ndarray(len(data) - width + 1, f"S{width}", data, strides=1)[listed]
-    run["repeated"] = repeated[listed]
-    run["row_id"], run["row_digest"] = row_id[owner], row_digest[owner]
-    run["first"] = first[owner] + listed - offsets[owner]
-    return repeated[starts], run
+    def deal(batches: Batches) -> Batches:
+        for shard, *listing in tuples_of(batches):
+            records, hashes = records_of(*listing)
+            dealt = groups(hashes % np.uint64(wave.stop))
+            if parts := {group: records[part].tobytes() for group, part in dealt if group in wave}:
+                values = [list(parts), [shard] * len(parts), list(parts.values())]
+                yield pa.record_batch(values, schema=schema)
 
+    tasks = shuffle_partitions(shards.sparkSession)
+    return map_batches(shards, deal, columns).repartition(tasks, "group").groupBy("group")
+
+
+def _contested_windows(listings: DataFrame, width: int, wave_bytes: int) -> Iterator[DataFrame]:
+    """Store, wave by wave, the ``starts`` of the windows that a ``shard`` must pass on.
+
+    These share their hash with another window, and not all with that hash are known to repeat.
+    """
 
-def _merge_shards(runs: DataFrame, width: int) -> DataFrame:
-    """The windows that are alone in their own shard, but equal to a window of another."""
-    schema = arrow_schema(STRETCH_COLUMNS)
+    def hashed(text: bytes, marks: bytes) -> tuple[np.ndarray, np.ndarray]:
+        mark = np.frombuffer(marks, np.uint8)
+        starts = np.flatnonzero(mark)
+        hashes = word_hashes(_windows(text, width)[starts].tolist())
+        records = np.empty(len(starts), _HASH_TYPE)
+        records["hash"], records["start"] = hashes >> np.uint64(32), starts
+        records["alone"] = mark[starts] == _ALONE
+        return records, hashes
+
+    def compare(group: pa.Table) -> pa.Table:
+        parts = group["records"].to_pylist()
+        records = np.frombuffer(b"".join(parts), _HASH_TYPE)
+        _, same, copies = np.unique(records["hash"], return_inverse=True, return_counts=True)
+        contested = ((copies > 1) & (np.bincount(same, records["alone"]) > 0))[same]
+        sizes = [len(part) // _HASH_TYPE.itemsize for part in parts]
+        shard = np.repeat(group["shard"].to_numpy(), sizes)[contested]
+        begins = run_starts(shard)
+        edges = np.append(begins, len(shard)).astype(np.int32)
+        starts = pa.ListArray.from_arrays(edges, records["start"][contested])
+        return pa.table({"shard": shard[begins], "starts": starts})
+
+    n_listed = _total(listings, F.col("n_listed"))
+    n_groups = math.ceil(n_listed / _HASHES_PER_GROUP)
+    for wave in _waves(n_listed * _HASH_TYPE.itemsize, wave_bytes, n_groups):
+        by_hash = _in_groups(listings.select("shard", "text", "marks"), hashed, wave)
+        yield materialize(by_hash.applyInArrow(compare, "shard bigint, starts array<int>"))
+
+
+def _merge_shards(
+    listings: DataFrame, contested: DataFrame, width: int, wave_bytes: int
+) -> Iterator[DataFrame]:
+    """Store, wave by wave, the windows that are alone in their shard, but equal one of another."""
+    schema, run_type = arrow_schema(STRETCH_COLUMNS), _run_type(width)
+
+    def sorted_run(
+        text: bytes, marks: bytes, owners: bytes, wanted: list[int]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        windows, starts = _windows(text, width), np.array(wanted)
+        starts = starts[np.argsort(windows[starts])]
+        row_id, row_digest, first, offsets = np.frombuffer(owners, np.int64).reshape(4, -1)
+        owner = np.searchsorted(offsets, starts, side="right") - 1
+        run = np.empty(len(starts), run_type)
+        run["window"] = windows[starts]
+        run["repeated"] = np.frombuffer(marks, np.uint8)[starts] == _REPEATED
+        run["row_id"], run["row_digest"] = row_id[owner], row_digest[owner]
+        run["first"] = first[owner] + starts - offsets[owner]
+        return run, word_hashes(run["window"].tolist())
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrivals = (np.frombuffer(run, _run_type(width)) for _, run in tuples_of(batches))
+        arrivals = (np.frombuffer(run, run_type) for *_, run in tuples_of(batches))
         for found in _merge_all(arrivals):
             if len(found):
                 places = [found[name].copy() for name in ("row_id", "row_digest", "first")]
                 yield pa.record_batch([*places, np.ones(len(found), np.int64)], schema=schema)
 
-    by_merge = runs.repartition(shuffle_partitions(runs.sparkSession), "merge").groupBy("merge")
-    return by_merge.applyInArrow(merge, STRETCH_COLUMNS)
+    by_shard = contested.groupBy("shard").agg(F.flatten(F.collect_list("starts")).alias("wanted"))
+    passing_on = listings.select("shard", "text", "marks", "owners").join(by_shard, "shard")
+    n_windows = _total(contested, F.size("starts"))
+    n_merges = math.ceil(n_windows / _WINDOWS_PER_MERGE)
+    for wave in _waves(n_windows * run_type.itemsize, wave_bytes, n_merges):
+        by_merge = _in_groups(passing_on, sorted_run, wave)
+        yield materialize(by_merge.applyInArrow(merge, STRETCH_COLUMNS))
 
 
 def _merge_all(runs: Iterator[np.ndarray]) -> Iterator[np.ndarray]:

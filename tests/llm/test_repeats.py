@@ -2,6 +2,7 @@
 
 import os
 import random
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -12,6 +13,7 @@ from ordermill.llm.recompression import levels, window_anchors
 from ordermill.llm.substring_dedup import remove_repeated_passages
 from ordermill.llm.suffix_dedup import remove_repeated_bytes
 from ordermill.llm.texts import word_hashes
+from ordermill.sources.folders import shared_folder
 from tests.llm.brute_force import removed_units, spans_of, words_of
 from tests.llm.corpora import Document, awkward_documents, bag, prose
 
@@ -103,6 +105,26 @@ def test_copies_that_are_spread_over_shards_still_find_each_other(corpus, check,
     check(corpus(documents), documents, width, shard_bytes=1, copies_per_shard=1)
 
 
+def test_a_common_phrase_is_not_stored_once_for_each_window_around_it(spark, corpus):
+    # Made up for the test: one phrase of 150 bytes, always amid other text.
+    phrase = prose("phrase", 60, words_per_line=99)[:150]
+    documents = [Document(n, f"{prose(n, 30)} {phrase} {prose(f'x{n}', 30)}") for n in range(1500)]
+    folder = Path(shared_folder(spark))
+    earlier = set(folder.glob("step-*/*.parquet"))
+    assert_bytes_removed(corpus(documents), documents, 200)
+    stored = sum(file.stat().st_size for file in set(folder.glob("step-*/*.parquet")) - earlier)
+    assert 0 < stored < 2 * sum(len(document.text) for document in documents)
+
+
+def test_repeats_are_the_same_when_shuffled_in_several_waves(corpus):
+    # Made up for the test: texts that each share their first half with one other.
+    documents = [Document(n, f"{prose(n // 2, 45)} {prose(f'x{n}', 20)}") for n in range(40)]
+    n_bytes = sum(len(document.text) for document in documents)
+    for copies_per_shard, wave_bytes in [(256, n_bytes), (1, 3 * n_bytes)]:
+        sizes = {"shard_bytes": 1, "copies_per_shard": copies_per_shard, "wave_bytes": wave_bytes}
+        assert_bytes_removed(corpus(documents), documents, 40, **sizes)
+
+
 @pytest.mark.parametrize(
     "check, width",
     [
