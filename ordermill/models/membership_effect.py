@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.loyalty.purchases import visit_spend
 from ordermill.operators.joins import skew_join
+from ordermill.operators.partitions import partition_by_rows
 from ordermill.operators.periods import observed_period
 from ordermill.sources.storage import materialize
 
@@ -172,10 +173,10 @@ def _calendar(
         .union(around(members, "join_date", -days, 0))
         .union(buyers.select("customer_id", F.explode(shared)))
     )
+    visit_days = visits.select("customer_id", "order_date", "spend")
+    all_days = visit_days.union(other_days.dropna().withColumn("spend", F.lit(None)))
     return (
-        visits.select("customer_id", "order_date", "spend")
-        .union(other_days.dropna().withColumn("spend", F.lit(None)))
-        .repartition("customer_id")
+        partition_by_rows(all_days, "customer_id", all_days.count())
         .groupBy("customer_id", "order_date")
         .agg(F.max("spend").alias("spend"))
     )
