@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import skew_join
+from ordermill.operators.partitions import partition_by_rows, total_rows
 from ordermill.sources.storage import materialize
 
 # A key with about this many rows, or more, is spread over several tasks. A session can change it.
@@ -64,8 +65,9 @@ def within_each_key(
     """Apply ``compute(join, *tables)``, whose aggregations and joins all stay within a ``key``.
 
     ``join`` is an inner join of distinct rows on the key; say ``paired`` if both of its sides can
-    have many for one key. For ordinary keys neither it nor the aggregations shuffle again. For hot
-    keys each aggregation combines before its shuffle and each join is split.
+    have many for one key. Ordinary keys are dealt into tasks of a bounded number of rows, where
+    neither it nor the aggregations shuffle again. For hot keys each aggregation combines before
+    its shuffle and each join is split.
     """
 
     def join_hot(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -74,7 +76,9 @@ def within_each_key(
         return (block_join if paired else skew_join)(materialize(left), materialize(right), key)
 
     ordinary, hot = split_hot_keys(tables, key, paired)
-    result = compute(lambda a, b: a.join(b, key), *(table.repartition(key) for table in ordinary))
+    n_rows = total_rows(tables)
+    dealt = (partition_by_rows(table, key, n_rows) for table in ordinary)
+    result = compute(lambda a, b: a.join(b, key), *dealt)
     return result.unionByName(compute(join_hot, *hot)) if hot else result
 
 

@@ -14,6 +14,7 @@ TASKS = 40
 # Each job, with a table whose rows it groups or sorts.
 GROUPED_TABLES = {
     "membership_effect_model": "purchases",
+    "distance_by_customer": "customer_orders",
 }
 
 
