@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from ordermill.sources.storage import materialize
 
 # Weights are whole multiples of one over this, so their sums do not depend on the order of rows.
 _WEIGHT_UNITS = 2**30
+# Customers are scored in blocks that add up about this many weights.
+_TERMS_PER_BLOCK = 2**21
 
 
 def product_recommendations(
@@ -96,20 +100,67 @@ def _rank(
 ) -> DataFrame:
     """Each customer's best products. One without evidence can only win by its popularity."""
     customer = ["customer_id", F.size("tried").alias("n_tried")]
-    tried = customers.select(*customer, F.explode("tried").alias("place"))
-    supported = skew_join(tried, weights.withColumnRenamed("a", "place"), "place")
     popular = customers.select(*customer, F.explode(_most_popular_untried(k)), F.lit(0))
-    # A null weight marks a product that the customer has tried already.
     candidates = (
-        supported.select("customer_id", "n_tried", F.col("b").alias("place"), "weight")
+        _supported_contenders(customers, products, weights, k, influence)
         .union(popular)
-        .union(tried.withColumn("weight", F.lit(None)))
         .groupBy("customer_id", "n_tried", "place")
-        .agg(F.sum("weight").alias("weight"), F.bool_and(F.isnotnull("weight")).alias("untried"))
-        .where("untried")
+        .agg(F.sum("weight").alias("weight"))
     )
     evidence = F.col("weight") / _WEIGHT_UNITS / F.sqrt("n_tried")
     score = F.log1p("buyers") + influence * evidence
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(score.desc(), "place"))
     ranked = skew_join(candidates, products, "place").withColumn("rank", rank)
     return ranked.where(F.col("rank") <= k).select("customer_id", "rank", "product_id", "place")
+
+
+def _supported_contenders(
+    customers: DataFrame, products: DataFrame, weights: DataFrame, k: int, influence: float
+) -> DataFrame:
+    """The summed ``weight`` of a customer's ``k`` best and ``k`` most popular untried products.
+
+    Each block of customers is multiplied with its weights as sparse matrices. The sums are
+    complete there, so a product that cannot win never becomes a row.
+    """
+
+    # Nested, so that Spark ships it to executors that do not have this package installed.
+    def multiply(block: pa.Table, links: pa.Table) -> pa.Table:
+        links, histories = links.sort_by("a"), block["tried"].combine_chunks()
+        a, b, weight, prior = (links[name].to_numpy() for name in ("a", "b", "weight", "prior"))
+        tried, n_tried = histories.flatten().to_numpy(), histories.value_lengths().to_numpy()
+        width = max(b.max(initial=0), tried.max(initial=0)) + 1
+        row_starts = np.repeat(np.arange(len(block)) * width, n_tried)
+
+        first = np.searchsorted(a, tried)
+        n_links = np.searchsorted(a, tried, side="right") - first
+        link = np.repeat(first + n_links - np.cumsum(n_links), n_links) + np.arange(n_links.sum())
+        cells = np.repeat(row_starts, n_links) + b[link]
+        order = np.argsort(cells)
+        cells, link = cells[order], link[order]
+        starts = np.flatnonzero(np.diff(cells, prepend=-1))
+        untried = ~np.isin(cells[starts], row_starts + tried)
+        total = np.add.reduceat(weight[link], starts)[untried]
+        owner, link = cells[starts[untried]] // width, link[starts[untried]]
+
+        score = prior[link] + influence * (total / _WEIGHT_UNITS / np.sqrt(n_tried[owner]))
+        # The sort is stable, so equal scores stay in the order of their places.
+        by_score = np.lexsort((-score, owner))
+        kept = b[link] <= block["last_popular"].to_numpy()[owner]
+        kept[by_score[np.arange(len(owner)) - np.searchsorted(owner, owner) < k]] = True
+        owner = owner[kept]
+        columns = [block["customer_id"].take(owner), n_tried[owner], b[link[kept]], total[kept]]
+        return pa.table(columns, names=["customer_id", "n_tried", "place", "weight"])
+
+    popularity = products.select("place", "buyers")
+    n_terms = weights.join(popularity.toDF("a", "buyers"), "a").agg(F.sum("buyers")).first()[0]
+    number = F.pmod(F.xxhash64("customer_id"), F.lit((n_terms or 0) // _TERMS_PER_BLOCK + 1))
+    last_popular = F.array_max(_most_popular_untried(k)).alias("last_popular")
+    blocks = customers.select(number.alias("block"), "customer_id", "tried", last_popular)
+    needed = customers.select(number.alias("block"), F.explode("tried").alias("a")).distinct()
+    priors = products.select(F.col("place").alias("b"), F.log1p("buyers").alias("prior"))
+    supplied = skew_join(needed, skew_join(weights, priors, "b"), "a")
+
+    id_type = customers.schema["customer_id"].dataType.simpleString()
+    returns = f"customer_id {id_type}, n_tried int, place bigint, weight bigint"
+    by_block = blocks.groupBy("block").cogroup(supplied.groupBy("block"))
+    return by_block.applyInArrow(multiply, returns)

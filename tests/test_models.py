@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import midnight
+from ordermill.models import recommendations
 from ordermill.models.arrival import delivery_eta_model
 from ordermill.models.demand import hourly_demand_forecast
 from ordermill.models.evaluation import risk_quality
@@ -235,6 +236,35 @@ def test_a_rare_product_of_a_long_menu_is_recommended_on_merit(table):
     assert offers.where("customer_id = 'newcomer' AND rank = 1").first().product_id == 1
 
 
+def test_only_contenders_leave_a_block_and_the_best_products_are_among_them(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_TERMS_PER_BLOCK", 500)
+    rng, places, unit = random.Random(3), range(1, 61), recommendations._WEIGHT_UNITS
+    # Few distinct values make ties common, and the last five products speak for no other.
+    buyers = {place: 30 - place // 4 for place in places}
+    pairs = [(a, b) for a in places[:-5] for b in rng.sample(places, 30)]
+    weights = {pair: rng.randint(1, 2) * unit for pair in pairs}
+    histories = {f"c{n}": rng.sample(places, rng.choice([1, 1, 4, 9, 58, 60])) for n in range(150)}
+
+    expected = []
+    for customer, tried in histories.items():
+        summed = {b: sum(weights.get((a, b), 0) for a in tried) for b in places if b not in tried}
+        scored = sorted(
+            (-np.log1p(buyers[b]) - 2 * (total / unit / np.sqrt(len(tried))), b)
+            for b, total in summed.items()
+        )
+        expected += [(customer, rank, b, b) for rank, (_, b) in enumerate(scored[:5], start=1)]
+
+    rows = {
+        "customer_id string, tried array<bigint>": list(histories.items()),
+        "product_id bigint, buyers bigint, place bigint": [(b, n, b) for b, n in buyers.items()],
+        "a bigint, b bigint, weight bigint": [(*pair, weight) for pair, weight in weights.items()],
+    }
+    tables = [spark.createDataFrame(values, columns) for columns, values in rows.items()]
+    assert sorted(recommendations._rank(*tables, 5, 2.0).collect()) == sorted(expected)
+    contenders = recommendations._supported_contenders(*tables, 5, 2.0).collect()
+    assert max(Counter(row.customer_id for row in contenders).values()) <= 10
+
+
 def test_recommendations_run_out_only_with_the_menu(spark, awkward_dir):
     purchases, menu = inputs.load(spark, awkward_dir, "purchases", "menu")
     backtest = product_recommendations(purchases, menu, MODEL_CUTOFF)
