@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ordermill.delivery.per_order import delivery_counts, item_summary
 from ordermill.functions.sketches import distinct_estimate, distinct_sketch
 from ordermill.functions.times import weekday_from_sunday
+from ordermill.operators.hot_keys import Join, within_each_key
 from ordermill.operators.ranking import ascending, top_k
 
 
@@ -35,9 +36,13 @@ def customer_product_mix(delivered: DataFrame, names: DataFrame) -> DataFrame:
 
 def largest_delivery(items: DataFrame, deliveries: DataFrame, k: int = 1) -> DataFrame:
     """Find the ``k`` orders with most delivered items; ties go to the smallest order id."""
-    size = (F.col("n_items") * F.col("times_delivered")).alias("num_pizzas_ordered")
-    orders = item_summary(items).join(delivery_counts(deliveries), "order_id")
-    return top_k(orders.select("order_id", size), "num_pizzas_ordered", "order_id", k)
+
+    def order_sizes(join: Join, items: DataFrame, deliveries: DataFrame) -> DataFrame:
+        size = (F.col("n_items") * F.col("times_delivered")).alias("num_pizzas_ordered")
+        return join(item_summary(items), delivery_counts(deliveries)).select("order_id", size)
+
+    orders = within_each_key([items, deliveries], "order_id", order_sizes)
+    return top_k(orders, "num_pizzas_ordered", "order_id", k)
 
 
 def modification_breakdown(delivered: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from ordermill.delivery.per_order import handover_summary, item_summary
 from ordermill.functions.numbers import MONEY_TOTAL, sum_or_zero
 from ordermill.functions.parsing import CANCELLED_SUFFIX, LIST_SEPARATOR, split_list
 from ordermill.functions.times import month_start
+from ordermill.operators.hot_keys import Join, within_each_key
 
 EARNINGS_TOTAL = "decimal(24,3)"
 
@@ -89,15 +90,16 @@ def net_earnings(
 
     A handover without a distance, or an order without a priced pizza, adds neither.
     """
-    travelled = (
-        deliveries.where(is_delivered())
-        .groupBy("order_id")
-        .agg(F.count("distance_km").alias("handovers"), F.sum_distinct("distance_km").alias("km"))
-    )
+
+    def order_values(join: Join, priced: DataFrame, delivered: DataFrame) -> DataFrame:
+        travelled = delivered.groupBy("order_id").agg(
+            F.count("distance_km").alias("handovers"), F.sum_distinct("distance_km").alias("km")
+        )
+        return join(priced.groupBy("order_id").agg(F.sum("price").alias("value")), travelled)
+
     earned = F.col("value") * F.col("handovers") - F.col("km") * F.lit(tariff.pay_per_km)
     priced = items.join(tariff.price_list(names), "pizza_id")
-    values = priced.groupBy("order_id").agg(F.sum("price").alias("value"))
-    orders = values.join(travelled, "order_id")
+    orders = within_each_key([priced, deliveries.where(is_delivered())], "order_id", order_values)
     return orders.agg(F.sum(earned).cast(EARNINGS_TOTAL).alias("net_earnings"))
 
 

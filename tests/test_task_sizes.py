@@ -15,6 +15,8 @@ TASKS = 40
 GROUPED_TABLES = {
     "membership_effect_model": "purchases",
     "distance_by_customer": "customer_orders",
+    "largest_delivery": "customer_orders",
+    "net_earnings": "runner_orders",
 }
 
 
