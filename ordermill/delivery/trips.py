@@ -9,6 +9,7 @@ from ordermill.functions.times import period_number, plus_minutes, whole_seconds
 from ordermill.operators.hot_keys import Join, split_hot_keys, within_each_key
 from ordermill.operators.intervals import interval_boundaries
 from ordermill.operators.joins import skew_join
+from ordermill.operators.partitions import partition_by_rows
 from ordermill.operators.ranking import ascending, lower_median
 from ordermill.operators.windows import scan_in_order
 
@@ -102,7 +103,8 @@ def runner_trip_overlap(deliveries: DataFrame) -> DataFrame:
     overlap. An ordinary courier is swept in one task, and a very busy account week by week.
     """
     [ordinary], hot = split_hot_keys([deliveries], "runner_id")
-    overlaps = _sweep_trips(ordinary.repartition("runner_id"), block=None)
+    n_instants = 2 * deliveries.count()
+    overlaps = _sweep_trips(partition_by_rows(ordinary, "runner_id", n_instants), block=None)
     if not hot:
         return overlaps
     return overlaps.unionByName(_sweep_trips(hot[0], period_number(F.col("instant"), days=7)))

@@ -17,6 +17,7 @@ GROUPED_TABLES = {
     "distance_by_customer": "customer_orders",
     "largest_delivery": "customer_orders",
     "net_earnings": "runner_orders",
+    "runner_trip_overlap": "runner_orders",
 }
 
 
