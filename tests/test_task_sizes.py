@@ -18,6 +18,7 @@ GROUPED_TABLES = {
     "largest_delivery": "customer_orders",
     "net_earnings": "runner_orders",
     "runner_trip_overlap": "runner_orders",
+    "pickup_minutes_by_runner": "customer_orders",
 }
 
 
