@@ -19,6 +19,7 @@ GROUPED_TABLES = {
     "net_earnings": "runner_orders",
     "runner_trip_overlap": "runner_orders",
     "pickup_minutes_by_runner": "customer_orders",
+    "delivery_report": "customer_orders",
 }
 
 
