@@ -20,6 +20,7 @@ GROUPED_TABLES = {
     "runner_trip_overlap": "runner_orders",
     "pickup_minutes_by_runner": "customer_orders",
     "delivery_report": "customer_orders",
+    "delivery_report_corrected": "customer_orders",
 }
 
 
