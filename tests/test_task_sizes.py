@@ -21,6 +21,7 @@ GROUPED_TABLES = {
     "pickup_minutes_by_runner": "customer_orders",
     "delivery_report": "customer_orders",
     "delivery_report_corrected": "customer_orders",
+    "prep_time_by_order_size": "customer_orders",
 }
 
 
