@@ -22,6 +22,7 @@ GROUPED_TABLES = {
     "delivery_report": "customer_orders",
     "delivery_report_corrected": "customer_orders",
     "prep_time_by_order_size": "customer_orders",
+    "delivery_territories": "customer_orders",
 }
 
 
